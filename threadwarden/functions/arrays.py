@@ -22,6 +22,16 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
+def unit_length(numbers: Column) -> Column:
+    """The vector scaled to Euclidean length 1. Zeros stay zeros."""
+
+    def scaled(vector: Column) -> Column:
+        norm = F.sqrt(total(F.transform(vector, lambda x: x * x)))
+        return bind(norm, lambda n: F.transform(vector, lambda x: F.coalesce(F.try_divide(x, n), x)))
+
+    return bind(numbers, scaled)
+
+
 def argmax(numbers: Column) -> Column:
     """The index, from 0, of the first largest element."""
     return (F.array_position(numbers, F.array_max(numbers)) - 1).cast("int")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadwarden.functions.arrays import bind
+
 # The markers with which every vocabulary begins, and their ids.
 MARKERS = ("<s>", "<pad>", "</s>", "<unk>")
 START_ID, PAD_ID, END_ID, UNKNOWN_ID = range(len(MARKERS))
@@ -27,6 +29,21 @@ def frame_ids(ids: Column, length: int = TRAINING_LENGTH) -> Column:
     return F.slice(framed, 1, length)
 
 
+def frame_all_ids(ids: Column, length: int = TRAINING_LENGTH) -> Column:
+    """As many results of :func:`frame_ids`, end to end, as it takes to hold all ids; one at least."""
+    room = length - 2
+
+    def frames(ids: Column) -> Column:
+        def frame_from(first: Column) -> Column:
+            own = F.transform(F.sequence(first, first + room - 1), lambda i: F.get(ids, i))
+            return frame_ids(F.array_compact(own), length)
+
+        firsts = F.sequence(F.lit(0), F.greatest(F.size(ids) - 1, F.lit(0)), F.lit(room))
+        return F.flatten(F.transform(firsts, frame_from))
+
+    return bind(ids, frames)
+
+
 def attention_mask(n_active: Column, length: int = TRAINING_LENGTH) -> Column:
     """``n_active`` ones, then zeros up to ``length``."""
     return F.concat(F.array_repeat(F.lit(1), n_active), F.array_repeat(F.lit(0), length - n_active))

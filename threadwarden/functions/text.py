@@ -134,6 +134,11 @@ def strip_emoji(text: Column) -> Column:
     return _replace(text, _EMOJI)
 
 
+def without_repeats(text: Column) -> Column:
+    """:func:`collapse_repeats` without the squeeze, for use inside other expressions."""
+    return F.regexp_replace(text, _STRETCHED, "$1")
+
+
 def collapse_repeats(text: Column) -> Column:
     """Shrink each run of one word character to a single one: ``gooood`` becomes ``god``."""
     return _replace(text, _STRETCHED, "$1")

@@ -7,6 +7,7 @@ from threadwarden.execution import concurrently, fetch_at_most, with_column_once
 from threadwarden.functions import spans
 from threadwarden.functions.arrays import argmax, bind, constant
 from threadwarden.operators import examples
+from threadwarden.operators.encoding import LabelCodes
 from threadwarden.operators.lookup import Getter, Lookup, lookup_from
 from threadwarden.operators.tfidf import Tfidf
 from threadwarden.sources.tables import has_table, read_table
@@ -170,6 +171,35 @@ def resolve_abbreviations(
     return rows.withColumns(results).drop("_spans")
 
 
+def example_features(sheets: DataFrame) -> DataFrame:
+    """The sparse feature vector of each sound example, as one row per value that is not 0.
+
+    It has three blocks: a place for each abbreviation in the sheets, one for each of the
+    :data:`POSITIONS`, and one for each context term.
+    """
+    codes, context = concurrently(
+        sheets.sparkSession,
+        lambda: LabelCodes(sheets, "abb"),
+        lambda: examples.fit_context_terms(sheets),
+    )
+    first_position = codes.table.count()
+    first_term = first_position + POSITIONS
+
+    def feature(index: Column, value: Column | float = 1.0) -> Column:
+        return F.struct(index.alias("feature_index"), F.lit(value).alias("feature_value"))
+
+    positions = spans.span_mask(F.col("start_index"), F.col("end_index"), POSITIONS)
+    features = F.concat(
+        F.array(feature(F.col("code"))),
+        F.transform(positions, lambda position: feature(first_position + position)),
+        F.transform(
+            context.weights(F.col("cmt")), lambda t: feature(first_term + t.term_index, t.weight)
+        ),
+    )
+    sound = examples.dedup_keep_last(sheets).where(examples.is_sound())
+    return codes.encode(sound, "abb", "code").select("example_id", F.inline(features))
+
+
 def expansion_accuracy(predicted: DataFrame) -> DataFrame:
     """Per sheet and abbreviation, how often ``predicted`` is the annotated meaning."""
     return (

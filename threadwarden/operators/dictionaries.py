@@ -31,6 +31,11 @@ def usable_rules(rules: DataFrame, dict_name: str) -> DataFrame:
     )
 
 
+def blank_rules(rules: DataFrame) -> DataFrame:
+    """The rules of any dictionary that lack a key or a value, and are therefore skipped."""
+    return rules.where(f"NOT {_USABLE}")
+
+
 class OrderedRules:
     """A dictionary whose rules are folded over a text in their order.
 
@@ -155,7 +160,7 @@ def describe_rules(rules: DataFrame) -> DataFrame:
             "final_value",
         )
     )
-    blank = rules.where(f"NOT {_USABLE}").selectExpr("rule_order", "dict_name", "false AS usable")
+    blank = blank_rules(rules).selectExpr("rule_order", "dict_name", "false AS usable")
     return usable.unionByName(blank, allowMissingColumns=True)
 
 

@@ -16,6 +16,11 @@ def is_sound() -> Column:
     return spans.span_holds(F.col("cmt"), F.col("start_index"), F.col("end_index"), F.col("abb"))
 
 
+def is_usable() -> Column:
+    """Whether an example is sound and has a meaning. Never null."""
+    return is_sound() & F.col("origin").isNotNull()
+
+
 def _sheet_no() -> Column:
     """The sheet's place in the order train, dev, test, any other."""
     known = F.nullifzero(F.array_position(F.lit(list(SHEETS)), F.col("split_name")))
@@ -53,7 +58,7 @@ def splice_annotations(examples: DataFrame) -> DataFrame:
     it gathers no more spans than it has characters.
     """
     settled = (
-        examples.where(is_sound() & F.col("origin").isNotNull())
+        examples.where(is_usable())
         .groupBy("cmt", "start_index")
         .agg(F.max_by(F.struct("start_index", "end_index", "origin"), "example_id").alias("span"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadwarden.functions.arrays import argmax, total
-from threadwarden.functions.labels import N_LABELS, cross_entropy, ratio, softmax
+from threadwarden.functions.labels import N_LABELS, cross_entropy, is_flagged, ratio, softmax
 
 # Macro-F1 values that agree to this many decimals are a tie.
 F1_DECIMALS = 9
@@ -65,6 +65,18 @@ def _class_counts(label: int) -> tuple[Column, Column, Column]:
     return F.count_if(is_label), F.count_if(is_predicted), F.count_if(is_label & is_predicted)
 
 
+def model_quality(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: right predictions, abuse that passed as clean, accuracy and macro-F1."""
+    missed = is_flagged(F.col("label_id")) & ~is_flagged(F.col("predicted"))
+    return predictions.groupBy(*by).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_correct()).alias("n_correct"),
+        F.count_if(missed).alias("n_missed"),
+        accuracy().alias("accuracy"),
+        macro_f1().alias("macro_f1"),
+    )
+
+
 def epoch_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Mean accuracy and ``loss`` per group, weighing rows equally and weighing batches equally.
 

@@ -44,3 +44,11 @@ def with_place_in_group(
         .withColumn(name, F.col(name) - F.col("_first") + 1)
         .drop("_first")
     )
+
+
+def time_slice(rows: DataFrame, clock: str, n_slices: int) -> Column:
+    """Into which of that many equal slices of the rows' time span a row falls, from 0."""
+    instant = F.unix_micros(clock)
+    first, last = rows.agg(F.zeroifnull(F.min(instant)), F.zeroifnull(F.max(instant))).first()
+    width = (last - first) // n_slices + 1
+    return F.call_function("div", instant - first, F.lit(width))

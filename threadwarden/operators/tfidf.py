@@ -69,6 +69,10 @@ class Tfidf:
         """One row per :class:`Term`."""
         return local_table(spark, self.terms, schemas.TABLES["context_terms"])
 
+    def knows(self, term: Column) -> Column:
+        """Whether the term was chosen."""
+        return self._known.get(term).isNotNull()
+
     def weights(self, text: Column) -> Column:
         """The text's sparse vector, as structs of ``term``, ``term_index`` and ``weight``."""
 

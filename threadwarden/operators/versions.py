@@ -1,6 +1,6 @@
 """Stored comments come once per sighting. These operators settle which version is current."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadwarden.functions.times import parse_event_time
@@ -8,6 +8,10 @@ from threadwarden.functions.times import parse_event_time
 # The greatest row by these columns is a comment's current version; null is lowest. The first two
 # carry the meaning, and the rest make the choice independent of row order.
 VERSION = ("updated_time", "fetched_at", "comment_text", "video_id", "author", "author_url")
+SCHEMA = (
+    "comment_id bigint, updated_time timestamp, fetched_at timestamp, comment_text string, "
+    "video_id string, author string, author_url string"
+)
 
 
 def with_updated_time(sightings: DataFrame) -> DataFrame:
@@ -17,15 +21,20 @@ def with_updated_time(sightings: DataFrame) -> DataFrame:
 
 
 def latest_versions(sightings: DataFrame) -> DataFrame:
-    """One row per ``comment_id`` with the :data:`VERSION` columns of its current version.
+    """One row per ``comment_id`` with the :data:`VERSION` columns of its current version."""
+    return greatest_versions(with_updated_time(sightings))
+
+
+def greatest_versions(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Reduce rows of :data:`SCHEMA` to each comment's current version, plus any aggregates.
 
     This is an aggregate and not a window, so copies are reduced before the shuffle.
     """
     return (
-        with_updated_time(sightings)
-        .groupBy("comment_id")
-        .agg(F.max(F.struct(*VERSION)).alias("version"))
-        .select("comment_id", "version.*")
+        rows.groupBy("comment_id")
+        .agg(F.max(F.struct(*VERSION)).alias("version"), *aggregates)
+        .select("*", "version.*")
+        .drop("version")
     )
 
 

@@ -30,6 +30,19 @@ class BatchTable:
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, schema: str) -> "BatchTable":
+        """A table that must be new, because earlier batches would be taken for repeats."""
+        if folders.exists(spark, path):
+            raise FileExistsError(path)
+        return cls(spark, path, schema)
+
+    @classmethod
+    def replace(cls, rows: DataFrame, path: str) -> DataFrame:
+        """Save the rows as the newest snapshot in the folder, and read them back."""
+        table = cls(rows.sparkSession, path, rows.schema.toDDL())
+        return table.read([table.append(rows)])
+
     def batch_ids(self) -> list[int]:
         """The complete batches, in order."""
         names = folders.list_names(self.spark, self.path)
@@ -63,7 +76,7 @@ class UpsertTable:
     """A keyed table on plain Parquet.
 
     ``merge`` reduces any rows to one per key, and must give the same result in whatever portions
-    it gets them. An upsert stores only its own merged rows, so it costs as much as the batch and
+    it gets them. An upsert stores only its own rows, so it costs as much as the batch and
     not as much as the table. Every ``rewrite_every`` batches the changes are folded into a new copy
     of the whole table; a read merges that copy with the changes since.
     """
@@ -82,8 +95,8 @@ class UpsertTable:
         self._rewrite_every = rewrite_every
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge the rows into the table, once per batch id."""
-        batch_id = self._changes.append(self._merge(rows), batch_id)
+        """Merge rows with distinct keys into the table, once per batch id."""
+        batch_id = self._changes.append(rows, batch_id)
         if (batch_id + 1) % self._rewrite_every == 0:
             self.rewrite()
 

@@ -25,18 +25,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
-def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
+def write_tables(folder: str, **tables: DataFrame) -> None:
     """Save tables that belong together as one new folder, which appears whole or not at all."""
+    spark = _session_of(tables)
     if folders.exists(spark, folder):
         raise FileExistsError(folder)
+    folders.write_atomically(spark, folder, partial(add_tables, **tables))
 
-    def write_all(pending: str) -> None:
-        concurrently(
-            spark,
-            *(
-                partial(table.write.parquet, table_path(pending, name))
-                for name, table in tables.items()
-            ),
-        )
 
-    folders.write_atomically(spark, folder, write_all)
+def add_tables(folder: str, **tables: DataFrame) -> None:
+    """Save new tables in a folder that may hold others. None is ever overwritten."""
+    writes = (partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items())
+    concurrently(_session_of(tables), *writes)
+
+
+def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
+    return next(iter(tables.values())).sparkSession

@@ -7,8 +7,9 @@ Either kind gives and takes rows of :data:`threadwarden.schemas.MESSAGE`: a JSON
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadwarden import schemas
 from threadwarden.sources import folders
@@ -37,8 +38,14 @@ def open_topic(location: str) -> Topic:
     return KafkaTopic(servers, name)
 
 
+def message_key(messages: DataFrame) -> Column:
+    """The messages' ``msg_key``. In a log without keys, the offset stands in."""
+    column = "msg_key" if "msg_key" in messages.columns else "msg_offset"
+    return F.col(column).cast("string").alias("msg_key")
+
+
 def stream_folder(
-    spark: SparkSession, path: str, schema: str, max_batch_bytes: int = 64 << 30
+    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int = 64 << 30
 ) -> DataFrame:
     """Stream the Parquet files that land anywhere under a folder. A backlog comes in portions."""
     folders.make_folder(spark, path)
