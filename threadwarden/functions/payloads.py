@@ -17,20 +17,22 @@ def parse_object(payload: Column, fields: str) -> Column:
     """The ``fields`` of a payload that is exactly one valid JSON object, else null.
 
     Declare fields as ``string`` or ``variant``, which accept any value, so that a field of the
-    wrong type does not condemn its message. ``from_json`` ignores whatever follows the first value;
-    reading the payload as the first of two array elements makes such a tail an error.
+    wrong type does not condemn its message. ``from_json`` ignores whatever follows the first value,
+    so the payload is read as the first of two array elements. The second is a checksum, which the
+    parser reaches only if the payload has no such tail.
     """
+    seal = F.xxhash64(payload)
     parsed = F.from_json(
-        F.concat(F.lit('{"elements":['), payload, F.lit(",null]}")),
-        f"elements array<struct<{fields}>>, corrupt string",
+        F.concat(F.lit('{"pair":['), payload, F.lit(',{"_seal":'), seal, F.lit("}]}")),
+        f"pair array<struct<{fields}, _seal string>>, corrupt string",
         _STRICT,
     )
-    return bind(
-        parsed,
-        lambda wrapper: F.when(
-            wrapper.corrupt.isNull() & (F.size(wrapper.elements) == 2), F.get(wrapper.elements, 0)
-        ),
-    )
+
+    def checked(wrapper: Column) -> Column:
+        sealed = F.get(wrapper.pair, 1)["_seal"] == seal.cast("string")
+        return F.when(wrapper.corrupt.isNull() & sealed, F.get(wrapper.pair, 0))
+
+    return bind(parsed, checked)
 
 
 def json_integer(value: Column, data_type: str = "bigint") -> Column:

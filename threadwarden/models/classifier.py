@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadwarden import schemas
-from threadwarden.execution import concurrently, fetch_at_most, local_table
+from threadwarden.execution import concurrently, fetch_at_most, local_table, with_column_once
 from threadwarden.functions import sequences, text
 from threadwarden.functions.arrays import argmax
 from threadwarden.functions.labels import N_LABELS, softmax
@@ -123,13 +123,13 @@ class TextClassifier:
         """Add the ``probabilities`` of the three labels, and the first largest as ``predicted``."""
         network = self._design.network(len(self._tokens), len(self._labels))
         predictor = Predictor(rows.sparkSession, network, self._weights)
-        features = _features(self._design, column, self._tokens)
+        rows = with_column_once(rows, "_ids", _features(self._design, column, self._tokens))
         by_label = (
             F.col("probabilities")[self._labels.index(label)] if label in self._labels else F.lit(0.0)
             for label in range(N_LABELS)
         )
         return (
-            predictor.with_logits(rows, features)
+            predictor.with_logits(rows, "_ids")
             .withColumn("probabilities", softmax(F.col("logits")))
             .withColumn("probabilities", F.array(*by_label))
             .withColumn("predicted", argmax(F.col("probabilities")))

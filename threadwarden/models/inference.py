@@ -35,9 +35,13 @@ class Predictor:
 
         self._logits = network_logits
 
-    def with_logits(self, rows: DataFrame, features: Column) -> DataFrame:
-        """Add ``logits``, one score per class. Null features count as an empty text."""
-        return with_column_once(rows, "logits", self._logits(features))
+    def with_logits(self, rows: DataFrame, features: str) -> DataFrame:
+        """Replace the column ``features`` by ``logits``. Null features count as an empty text.
+
+        Features that lambdas compute must come from :func:`with_column_once`: Spark fails to plan a
+        Python function that has nested lambdas in its argument.
+        """
+        return with_column_once(rows, "logits", self._logits(features)).drop(features)
 
 
 def minibatches(

@@ -45,10 +45,9 @@ class ServingModel:
         """Add the text's ``logits`` and its ``label``, the first largest. A null text has neither."""
         rows = self._vectors.embed(rows, column, "_vectors", last=SERVING_LENGTH)
         return (
-            self._predictor.with_logits(rows, F.col("_vectors"))
+            self._predictor.with_logits(rows, "_vectors")
             .withColumn("logits", F.when(F.col(column).isNotNull(), F.col("logits")))
             .withColumn("label", argmax(F.col("logits")))
-            .drop("_vectors")
         )
 
 

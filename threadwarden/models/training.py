@@ -191,7 +191,7 @@ def _evaluate(dev: DataFrame, network: Network, weights: Weights) -> tuple:
     """The loss, accuracy and macro-F1 on the rows, and whether their predictions differ at all."""
     return (
         Predictor(dev.sparkSession, network, weights)
-        .with_logits(dev, F.col("features"))
+        .with_logits(dev, "features")
         .withColumn("predicted", argmax(F.col("logits")))
         .agg(
             F.avg(cross_entropy(F.col("logits"), F.col("label_id"))),

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadwarden.execution import checkpointed, fetch_if_small
+from threadwarden.execution import checkpointed, fetch_if_small, with_column_once
 from threadwarden.functions import text
 from threadwarden.functions.arrays import last_elements
 from threadwarden.models.networks import lengths_of, sum_by
@@ -42,7 +42,7 @@ class WordVectors:
         if self._joined:
             rows = look_up_each(rows, name, text.words(F.col(column)), self._joined)
             known = F.coalesce(F.array_compact(name), F.array())
-            return rows.withColumn(name, last_elements(known, last) if last else known)
+            return with_column_once(rows, name, last_elements(known, last) if last else known)
         shared = self._shared
 
         @F.arrow_udf("array<array<float>>")
@@ -56,7 +56,7 @@ class WordVectors:
             offsets = np.searchsorted(owners[kept], np.arange(len(words) + 1)).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, embeddings.take(found.drop_null().filter(kept)))
 
-        return rows.withColumn(name, word_vectors(F.lower(column)))
+        return with_column_once(rows, name, F.lower(column)).withColumn(name, word_vectors(name))
 
     def mean(self, vectors: Column) -> Column:
         """The mean of what :meth:`embed` gave, or zeros for a text without known words."""

@@ -32,8 +32,7 @@ def next_token(body: Column) -> Column:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse each body once and add ``status``, ``next_token`` and ``comments``.
 
-    ``comments`` has one element per item, null where the item holds no comment, and is empty
-    unless the status is :data:`OK`.
+    ``comments`` has one element per item, null where the item holds no comment.
     """
     page = F.col("_page")
     items = F.try_variant_get(page["items"], "$", _ITEMS)
@@ -43,7 +42,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(F.size("comments") > 0, OK)
         .otherwise(EMPTY)
     )
-    comments = F.when(page.error.isNull(), items.snippet.topLevelComment.snippet)
+    comments = items.snippet.topLevelComment.snippet
     parsed = with_column_once(pages, "_page", parse_object(F.col("body"), _BODY))
     return (
         with_column_once(parsed, "comments", F.coalesce(comments, F.array()))
@@ -53,8 +52,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_report(parsed: DataFrame) -> DataFrame:
-    """Each parsed page's status, with its numbers of items, comments and comments with text."""
-    return parsed.select(
+    """Each parsed page's status and, if that is :data:`OK`, its items, comments and texts."""
+    counted = F.when(F.col("status") == OK, F.col("comments")).otherwise(F.array())
+    return parsed.withColumn("comments", counted).select(
         "page_id",
         "status",
         "next_token",

@@ -16,6 +16,8 @@ from threadwarden.sources import folders
 from threadwarden.sources.batches import BatchTable
 
 _KAFKA_SCHEME = "kafka://"
+# A backlog of files is worked off in batches of this size, so that progress is saved on the way.
+_BATCH_BYTES = 64 << 30
 
 
 class Topic(Protocol):
@@ -44,13 +46,11 @@ def message_key(messages: DataFrame) -> Column:
     return F.col(column).cast("string").alias("msg_key")
 
 
-def stream_folder(
-    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int = 64 << 30
-) -> DataFrame:
-    """Stream the Parquet files that land anywhere under a folder. A backlog comes in portions."""
+def stream_folder(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
+    """Stream the files, by default Parquet, that land anywhere under a folder."""
     folders.make_folder(spark, path)
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_batch_bytes}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    defaults = {"format": "parquet", "recursiveFileLookup": True, "maxBytesPerTrigger": _BATCH_BYTES}
+    return spark.readStream.load(path, schema=schema, **{**defaults, **options})
 
 
 @dataclass(frozen=True)
