@@ -1,6 +1,8 @@
 """Reading tables without Spark, and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -25,6 +27,13 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def records(result: DataFrame) -> list[dict]:
     """All rows of a result."""
     return result.toArrow().to_pylist()

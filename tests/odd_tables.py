@@ -220,6 +220,8 @@ def _mixed_payloads() -> list[str | None]:
         {"user": "An", "most_hate_speech": 3},
         {"sentiment": "HATE", "count": 99, "id": 1},
         {"user": None, "timestamp": 20240301, "label": None, "nested": {"timestamp": TIMES[0]}},
+        {"nested": {"timestamp": TIMES[0]}, "user": None, "timestamp": TIMES[1]},
+        {"label": 1.0, "timestamp": TIMES[2]},
         {},
     ]
     return [*map(json.dumps, details + counts + others + details[:3]), *BROKEN_JSON]

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -78,6 +79,31 @@ def test_subwords_cover_the_whole_text(spark):
     assert split == ["s", "low", "l", "y", "lower", "😀"]
 
 
+def test_subword_length_histogram(spark, data_dir):
+    rows = sorted(table(data_dir, "labeled_comments"), key=lambda row: row["row_id"])
+    train = [row["free_text"] for row in rows if row["split_name"] == "train"]
+    texts = [text.lower() for text in train if text is not None]
+    uses = Counter(
+        word[start:end]
+        for word in regex.findall(r"[\p{L}\p{M}]{1,64}|\P{White_Space}", " ".join(texts))
+        for start in range(len(word))
+        for end in range(start + 1, min(start + 8, len(word)) + 1)
+    )
+    ranked = sorted(uses, key=lambda piece: (-uses[piece], piece))
+    pieces = {piece for piece in ranked[:4000] if uses[piece] > 1}
+
+    def count_pieces(text):
+        place = count = 0
+        while place < len(text):
+            count += not regex.match(r"\p{White_Space}", text[place])
+            place += max((n for n in range(1, 9) if text[place : place + n] in pieces), default=1)
+        return count
+
+    commonest = Counter(map(count_pieces, texts)).most_common(100)
+    expected = [(*entry, place) for place, entry in enumerate(commonest, start=1)]
+    assert_same_rows(features.subword_length_histogram(spark, data_dir), expected)
+
+
 def test_frames_hold_all_ids(spark):
     rows = local_table(spark, [[[]], [[7, 8]], [[7, 8, 9]]], "ids array<int>")
     assert_same_rows(

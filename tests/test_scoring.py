@@ -98,7 +98,8 @@ def test_score_comments(spark, data_dir):
 def test_rerun_replaces_the_scored_archive(spark, odd_dir, tmp_path):
     archive, scorer = read_table(spark, odd_dir, "video_comments"), jobs.Scorer.load(spark, odd_dir)
     jobs.score_archive(archive.limit(5), scorer, str(tmp_path))
-    assert_same_rows(jobs.score_archive(archive, scorer, str(tmp_path)), scored_archive(odd_dir))
+    jobs.score_archive(archive, scorer, str(tmp_path))
+    assert_same_rows(jobs.read_scored_archive(spark, str(tmp_path)), scored_archive(odd_dir))
 
 
 def test_score_comment_pages(spark, data_dir):

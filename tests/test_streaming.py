@@ -15,7 +15,7 @@ from threadwarden.sources.tables import read_table
 from threadwarden.sources.topics import FolderTopic
 from threadwarden.streaming import monitor
 from threadwarden.streaming.counts import CountsWithoutReplays
-from threadwarden.streaming.dashboard import Dashboard
+from threadwarden.streaming.dashboard import RELAY, Dashboard, Relay
 from threadwarden.streaming.monitor import Monitor
 from threadwarden.streaming.replay import replay
 from threadwarden.streaming.running import Progress, await_all, start
@@ -66,6 +66,23 @@ def test_dashboard_tables_are_whole_after_crashes(spark, odd_dir, tmp_path, cras
     assert_same_rows(job.flagged.read().select("msg_offset"), flagged)
 
 
+def test_relay_changes_only_the_timestamp_and_logs_once(spark, odd_dir, tmp_path, crashing):
+    topic, log = FolderTopic(f"{tmp_path}/topic"), read_table(spark, odd_dir, "monitor_messages")
+    job = Relay(spark, topic, f"{tmp_path}/log")
+
+    replay(log, "arrived_at", crashing(job.start), f"{tmp_path}/replay")
+
+    received = dict(tuples(log.select("msg_offset", "payload")))
+    for offset, payload in tuples(topic.sent_by(spark, RELAY).read()["msg_offset", "payload"]):
+        expected = json.loads(received[offset])
+        if isinstance(expected.get("timestamp"), str):
+            expected["timestamp"] = expected["timestamp"][:19]
+        assert repr(json.loads(payload)) == repr(expected)
+    logged = f"""SELECT msg_offset, arrival_seconds FROM ({streams_sql.RELAY_WITH_ARRIVAL_LOG})
+                 WHERE n_keys > 3"""
+    assert_same_rows(job.arrival_log.read(), run_sql(odd_dir, logged))
+
+
 def test_sending_the_whole_topic_again_adds_only_replays(spark, odd_dir, tmp_path, crashing):
     log = read_table(spark, odd_dir, "scored_messages")
     twice = log.union(log.withColumn("arrived_at", F.expr("arrived_at + INTERVAL 1 YEAR")))

@@ -74,13 +74,14 @@ def cached(rows: DataFrame):
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores before costly work on each row.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal a small scan, or rows that were reduced from it, out to all cores before costly work.
 
-    A scan with more splits than there are cores is left alone, so large inputs are not shuffled.
+    A scan with a split for every core is left alone, so large inputs are not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows if n_splits >= cores else rows.repartition(cores)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

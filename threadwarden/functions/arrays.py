@@ -1,7 +1,9 @@
 """Array helpers that Spark's built-in functions lack."""
 
 import json
-from collections.abc import Callable
+import sys
+import zlib
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,23 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 
 
+def constant_map(mapping: Mapping[str, object], value_type: str) -> Column:
+    """A literal for :func:`value_in`.
+
+    Spark searches a map from its first entry on, so the entries are dealt into many tiny maps by a
+    checksum of the key. A lookup then costs the same whatever the mapping's size.
+    """
+    maps = [{} for _ in range(len(mapping) // 2 + 1)]
+    for key, value in mapping.items():
+        maps[zlib.crc32(key.encode()) % len(maps)][key] = value
+    return constant(maps, f"array<map<string, {value_type}>>")
+
+
+def value_in(maps: Column, key: Column) -> Column:
+    """The key's value in a :func:`constant_map`, or null."""
+    return maps[F.crc32(key.cast("binary")) % F.size(maps)][key]
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` mentions it."""
     return F.get(F.transform(F.array(value), body), 0)
@@ -26,8 +45,12 @@ def unit_length(numbers: Column) -> Column:
     """The vector scaled to Euclidean length 1. Zeros stay zeros."""
 
     def scaled(vector: Column) -> Column:
-        norm = F.sqrt(total(F.transform(vector, lambda x: x * x)))
-        return bind(norm, lambda n: F.transform(vector, lambda x: F.coalesce(F.try_divide(x, n), x)))
+        return F.aggregate(
+            vector,
+            F.lit(sys.float_info.min),
+            lambda squares, x: squares + x * x,
+            lambda squares: F.transform(vector, lambda x: x / F.sqrt(squares)),
+        )
 
     return bind(numbers, scaled)
 
@@ -49,18 +72,18 @@ def tally(items: Column) -> Column:
     """
 
     def runs(ordered: Column) -> Column:
-        ends = F.transform(
-            ordered, lambda item, i: F.when(~item.eqNullSafe(F.get(ordered, i + 1)), i)
-        )
-        return bind(
-            F.array_compact(ends),
-            lambda ends: F.transform(
+        def counted(ends: Column) -> Column:
+            return F.transform(
                 ends,
                 lambda end, run: F.struct(
-                    F.get(ordered, end).alias("item"),
+                    ordered[end].alias("item"),
                     (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("n"),
                 ),
-            ),
+            )
+
+        ends = F.transform(
+            ordered, lambda item, i: F.when(~item.eqNullSafe(F.get(ordered, i + 1)), i)
         )
+        return bind(F.array_compact(ends), counted)
 
     return bind(F.sort_array(items), runs)

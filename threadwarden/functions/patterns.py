@@ -1,7 +1,7 @@
 """Java regular expressions built from word lists."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from itertools import groupby
 from math import isqrt
 from os.path import commonprefix
@@ -30,6 +30,15 @@ def any_of(keys: Iterable[str], nesting: int = _MAX_NESTING) -> str:
     return f"{re.escape(shared)}(?:{branches}{'|' if shared in keys else ''})"
 
 
+def each_of(keys: Collection[str]) -> str:
+    """A pattern that captures the longest key at every position, so overlapping ones too.
+
+    It consumes one character, which rules most positions out at once, and looks for keys from there.
+    """
+    firsts = "".join(map(re.escape, sorted({key[0] for key in keys})))
+    return f"[{firsts}](?<=(?=({any_of(keys)}))[{firsts}])" if firsts else "((?!))"
+
+
 def _by_range(branches: list[tuple[str, str]]) -> str:
     """Join patterns that come with their first characters, in descending order."""
     if len(branches) <= _FEW_BRANCHES:

@@ -1,10 +1,11 @@
 """Strict reading and writing of JSON messages."""
 
+import json
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadwarden.functions.arrays import bind
-
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -13,26 +14,25 @@ _STRICT = {
 _UTC_MILLIS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 
 
-def parse_object(payload: Column, fields: str) -> Column:
-    """The ``fields`` of a payload that is exactly one valid JSON object, else null.
+def parse_sealed(payload: Column, fields: str) -> Column:
+    """Parse the ``fields`` of a payload, for :func:`whole_object` to judge.
 
     Declare fields as ``string`` or ``variant``, which accept any value, so that a field of the
     wrong type does not condemn its message. ``from_json`` ignores whatever follows the first value,
     so the payload is read as the first of two array elements. The second is a checksum, which the
     parser reaches only if the payload has no such tail.
     """
-    seal = F.xxhash64(payload)
-    parsed = F.from_json(
-        F.concat(F.lit('{"pair":['), payload, F.lit(',{"_seal":'), seal, F.lit("}]}")),
+    return F.from_json(
+        F.concat(F.lit('{"pair":['), payload, F.lit(',{"_seal":'), F.xxhash64(payload), F.lit("}]}")),
         f"pair array<struct<{fields}, _seal string>>, corrupt string",
         _STRICT,
     )
 
-    def checked(wrapper: Column) -> Column:
-        sealed = F.get(wrapper.pair, 1)["_seal"] == seal.cast("string")
-        return F.when(wrapper.corrupt.isNull() & sealed, F.get(wrapper.pair, 0))
 
-    return bind(parsed, checked)
+def whole_object(payload: Column, parsed: Column) -> Column:
+    """The parsed fields if the payload is exactly one valid JSON object, else null."""
+    sealed = F.get(parsed.pair, 1)["_seal"] == F.xxhash64(payload).cast("string")
+    return F.when(parsed.corrupt.isNull() & sealed, F.get(parsed.pair, 0))
 
 
 def json_integer(value: Column, data_type: str = "bigint") -> Column:
@@ -50,11 +50,20 @@ def to_payload(*fields: Column | str, keep_nulls: bool = False) -> Column:
     return F.to_json(F.struct(*fields), {**_UTC_MILLIS, "ignoreNullFields": str(not keep_nulls)})
 
 
-def with_string_field(payload: Column, name: str, value: Column) -> Column:
-    """A JSON object with a new value in its top-level field ``name``; the others keep theirs."""
-    fields = F.from_json(payload, "map<string, variant>")
-    return F.to_json(
-        F.transform_values(
-            fields, lambda key, old: F.when(key == name, value.cast("variant")).otherwise(old)
-        )
+def cut_string_field(payload: Column, name: str, length: int) -> Column:
+    """A JSON object whose top-level string ``name`` is cut to ``length`` characters.
+
+    The text is edited in place, which keeps every other byte. Only where that is ambiguous, because
+    the name comes twice or the string has escapes, is the object parsed and written anew.
+    """
+    key = re.escape(json.dumps(name))
+    plain = rf'({key}\s*:\s*"[^"\\]{{{length}}})[^"\\]*+"'
+    rewritten = F.transform_values(
+        F.from_json(payload, "map<string, variant>"),
+        lambda field, value: F.when(
+            field == name, F.substring(value.cast("string"), 1, length).cast("variant")
+        ).otherwise(value),
     )
+    unambiguous = payload.rlike(plain) & (F.regexp_count(payload, F.lit(key)) == 1)
+    in_place = F.regexp_replace(payload, plain, '$1"')
+    return F.when(unambiguous, in_place).otherwise(F.to_json(rewritten))

@@ -1,25 +1,27 @@
-"""Ordered dictionary rewrites.
+"""Ordered dictionary rewrites. Each gives null for a text that holds no key.
 
 Later rules see what earlier ones wrote, so the rules are folded over the text one by one; a single
-alternation would give other results. A text without any key cannot change, though, and one search
-for all keys lets most comments skip the fold.
+alternation would give other results. Few rules matter to any one text, though: those whose keys it
+holds, which one search finds, and those whose keys an earlier rule might write.
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threadwarden.functions.arrays import constant
-from threadwarden.functions.patterns import any_of
+from threadwarden.functions.arrays import constant, constant_map, value_in
+from threadwarden.functions.patterns import each_of
 
 Rule = tuple[str, str]
 
 
 def replace_substrings(text: Column, rules: Sequence[Rule]) -> Column:
     """Replace each key, even inside words, by its value with a space on each side."""
-    return _replace_literally(text, [(key, f" {value} ") for key, value in rules])
+    steps = [(key, f" {value} ") for key, value in rules]
+    return _fold(text, steps, _fed_by_earlier(steps, parts_of=list), _replace_literally)
 
 
 def replace_phrases(text: Column, rules: Sequence[Rule], compat: bool = False) -> Column:
@@ -27,31 +29,58 @@ def replace_phrases(text: Column, rules: Sequence[Rule], compat: bool = False) -
 
     With ``compat`` a match uses up both spaces, so the middle of `` k k k `` is missed.
     """
-    if compat:
-        return _replace_literally(text, [(f" {key} ", f" {value} ") for key, value in rules])
-    steps = [
-        [f"{key} ", f" {key} ", _between_spaces(re.escape(key)), re.sub(r"[\\$]", r"\\\g<0>", value)]
-        for key, value in rules
-    ]
 
-    def apply(so_far: Column, step: Column) -> Column:
-        # A search is quickest when its first character is rare, which a space is not.
-        hint, spaced, pattern, replacement = (step[i] for i in range(4))
-        present = so_far.contains(hint) & so_far.contains(spaced)
-        return F.when(present, F.regexp_replace(so_far, pattern, replacement)).otherwise(so_far)
-
-    replaced = F.aggregate(constant(steps, "array<array<string>>"), text, apply)
-    return F.when(text.rlike(any_of(f" {key} " for key, _ in rules)), replaced).otherwise(text)
-
-
-def _between_spaces(pattern: str) -> str:
-    return f"{pattern}(?<= {pattern})(?= )"
-
-
-def _replace_literally(text: Column, rules: Sequence[Rule]) -> Column:
-    replaced = F.aggregate(
-        constant(list(rules), "array<array<string>>"),
+    def step_for(key: str, value: str) -> tuple[str, ...]:
+        neighbours = f" {key} {key} " if key == key.strip(" ") else f" {key} "
+        pattern, template = f"(?<= ){re.escape(key)}(?= )", re.sub(r"[\\$]", r"\\\g<0>", value)
+        return f" {key} ", f" {value} ", neighbours, pattern, template
+
+    def replace(so_far: Column, step: Column) -> Column:
+        # Only matches that share a space need a pattern, which is compiled anew for every use.
+        by_pattern = F.when(so_far.contains(step[2]), F.regexp_replace(so_far, step[3], step[4]))
+        return by_pattern.otherwise(_replace_literally(so_far, step))
+
+    steps = [step_for(*rule) for rule in rules]
+    fed = _fed_by_earlier(rules, parts_of=lambda phrase: phrase.split(" "))
+    return _fold(text, steps, fed, _replace_literally if compat else replace)
+
+
+def _replace_literally(so_far: Column, step: Column) -> Column:
+    return F.replace(so_far, step[0], step[1])
+
+
+def _fed_by_earlier(rules: Sequence[Rule], parts_of: Callable[[str], Iterable[str]]) -> list[int]:
+    """The places of the rules whose key has a part in common with an earlier rule's value."""
+    fed, written = [], set()
+    for place, (key, value) in enumerate(rules):
+        if not written.isdisjoint(parts_of(key)):
+            fed.append(place)
+        written.update(parts_of(value))
+    return fed
+
+
+def _fold(
+    text: Column,
+    steps: Sequence[tuple[str, ...]],
+    always: list[int],
+    apply: Callable[[Column, Column], Column],
+) -> Column:
+    """Apply the steps whose first element the text holds, and those in the places ``always``."""
+    places = defaultdict(list)
+    for place, (sought, *_) in enumerate(steps):
+        places[sought].append(place)
+    # The search reports the longest key at each position, which stands for its beginnings too.
+    implied = {
+        key: [place for end in range(len(key)) for place in places.get(key[: end + 1], ())]
+        for key in places
+    }
+    pattern = each_of(places)
+    held = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern)))
+    due = F.flatten(F.transform(held, lambda key: value_in(constant_map(implied, "array<int>"), key)))
+    table = constant(list(steps), "array<array<string>>")
+    folded = F.aggregate(
+        F.sort_array(F.array_union(due, constant(always, "array<int>"))),
         text,
-        lambda so_far, rule: F.replace(so_far, rule[0], rule[1]),
+        lambda so_far, place: apply(so_far, table[place]),
     )
-    return F.when(text.rlike(any_of(key for key, _ in rules)), replaced).otherwise(text)
+    return F.when(text.rlike(pattern), folded)

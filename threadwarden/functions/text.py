@@ -1,13 +1,15 @@
 """Cleaning rules that need no dictionary.
 
-Every rule maps null to null, takes time linear in the text and ends with a :func:`squeeze`. Rules
-look for a tell-tale substring before they start a regular expression, so most mention their
-argument more than once: give each its own projection, as the ``Cleaner`` does, instead of
-nesting them.
+Every rule maps null to null, takes time linear in the text and ends with a :func:`squeeze`. Most
+comments are untouched by most rules, so each looks for a tell-tale sign before it rewrites. With
+``squeezed=True``, which promises that the text is squeezed already, that look is all such a comment
+costs. A rule mentions its argument more than once: give each its own projection, as the ``Cleaner``
+does, instead of nesting them.
 """
 
 import operator
-from functools import reduce
+from collections.abc import Callable
+from functools import reduce, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,8 +25,8 @@ STANDARD_LAUGH = " ha ha "
 # Java patterns. The look-behinds pin a match to the start of a run, which keeps matching linear.
 _TOKEN = rf"(?U)[^{_SPACE}]+"
 _TOKEN_WITHOUT_DIGIT = rf"(?U)(?<![^{_SPACE}])[^{_SPACE}\d]++(?![^{_SPACE}])"
-_DIGIT_OR_ODD_SPACE = rf"(?U)[\d{_SPACE}&&[^ ]]"
-_ODD_SPACE = rf"(?U)[{_SPACE}&&[^ ]]"
+_DIGIT_OR_ODD_SPACE = rf"(?U)[[^a-z ]&&[\d{_SPACE}]]"
+_ODD_SPACE = rf"(?U)[[^ -~]&&[{_SPACE}]]"
 _LAUGH = rf"(?U)(?<![^{_SPACE}])[^{_SPACE}]*?(?:{'|'.join(LAUGHS)})[^{_SPACE}]*"
 _URL = r"(?U)(?:https?://|www\.)\S+"
 _TAG = r"(?U)(?:[@#]|://)\S+"
@@ -34,29 +36,50 @@ _SENTENCE_PUNCT = "[.,?!]"
 _SYMBOL = r"[[\p{Punct}&&[^']]\p{Nd}“”´]"
 _STRETCHED = r"(?U)(\w)\1++"
 # Pictographs, technical signs, dingbats, arrows and flag tags, then the joiner, the keycap and
-# the two variation selectors.
+# the two variation selectors. The range in front holds them all, and spares letters the rest.
 _EMOJI = (
-    r"[\x{1F000}-\x{1FAFF}\x{2300}-\x{23FF}\x{2600}-\x{27BF}\x{2B00}-\x{2BFF}\x{E0020}-\x{E007F}"
-    r"\x{200D}\x{20E3}\x{FE0E}-\x{FE0F}]"
+    r"[\x{200D}-\x{E007F}&&["
+    r"\x{1F000}-\x{1FAFF}\x{2300}-\x{23FF}\x{2600}-\x{27BF}\x{2B00}-\x{2BFF}\x{E0020}-\x{E007F}"
+    r"\x{200D}\x{20E3}\x{FE0E}-\x{FE0F}]]"
 )
 
 
 def squeeze(text: Column) -> Column:
     """Turn runs of spaces into one and strip white space of any kind from both ends."""
-    return rewrite_where(F.lit(False), text, text)
+    return _stripped(F.when(text.contains("  "), _single_spaces(text)).otherwise(text))
 
 
-def rewrite_where(may_change: Column, text: Column, rewritten: Column) -> Column:
-    """``squeeze(rewritten)``, given that ``rewritten`` equals ``text`` unless ``may_change``."""
-    tidied = F.regexp_replace(rewritten, "  +", " ")
-    result = F.when(may_change | text.contains("  "), tidied).otherwise(text)
-    return F.btrim(result, F.lit(WHITE_SPACE))
+def settle(changed: Column, text: Column, squeezed: bool = False) -> Column:
+    """``squeeze(changed)``, or the squeezed ``text`` where ``changed`` is null."""
+    return F.coalesce(_stripped(_single_spaces(changed)), text if squeezed else squeeze(text))
+
+
+def _single_spaces(text: Column) -> Column:
+    return F.regexp_replace(text, "  +", " ")
+
+
+def _stripped(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def _rule(change: Callable[..., Column]) -> Callable[..., Column]:
+    """Make a rule of a rewrite that gives null where it has nothing to do."""
+
+    @wraps(change)
+    def rule(text: Column, *, squeezed: bool = False, **options) -> Column:
+        return settle(change(text, **options), text, squeezed)
+
+    return rule
 
 
 def _replace(text: Column, pattern: str, by: str = " ", signs: tuple[str, ...] = ()) -> Column:
-    """Replace ``pattern`` and squeeze. If ``signs`` are given, every match holds one of them."""
-    may_change = reduce(operator.or_, map(text.contains, signs)) if signs else F.lit(True)
-    return rewrite_where(may_change, text, F.regexp_replace(text, pattern, by))
+    """Replace ``pattern``. If ``signs`` are given, every match holds one of them."""
+    found = _holds_any(text, signs) if signs else text.rlike(pattern)
+    return F.when(found, F.regexp_replace(text, pattern, by))
+
+
+def _holds_any(text: Column, signs: tuple[str, ...]) -> Column:
+    return reduce(operator.or_, map(text.contains, signs))
 
 
 def tokens(text: Column) -> Column:
@@ -69,26 +92,34 @@ def token_count(text: Column) -> Column:
     return F.array_size(tokens(text))
 
 
-def single_spaced(text: Column) -> Column:
-    """The tokens joined by single spaces."""
-    return rewrite_where(text.rlike(_ODD_SPACE), text, F.regexp_replace(text, _ODD_SPACE, " "))
-
-
 def words(text: Column) -> Column:
     """The tokens of the lower-cased text, which is how the models read a comment."""
     return tokens(F.lower(text))
 
 
+def without_repeats(text: Column) -> Column:
+    """:func:`collapse_repeats` without the squeeze, for use inside other expressions."""
+    return F.regexp_replace(text, _STRETCHED, "$1")
+
+
 def normalize_text(text: Column) -> Column:
     """Lower-case and squeeze. Accents are neither composed nor decomposed."""
     return F.lower(squeeze(text))
 
 
+@_rule
+def single_spaced(text: Column) -> Column:
+    """Join the tokens by single spaces."""
+    return _replace(text, _ODD_SPACE)
+
+
+@_rule
 def strip_urls(text: Column) -> Column:
     """Blank each link up to the next white space. A link may begin inside a word."""
     return _replace(text, _URL, signs=("://", "www."))
 
 
+@_rule
 def strip_emails(text: Column, compat: bool = False) -> Column:
     """Blank e-mail addresses.
 
@@ -98,22 +129,26 @@ def strip_emails(text: Column, compat: bool = False) -> Column:
     return _replace(text, _EMAIL_ACROSS_SPACES if compat else _EMAIL, signs=("@",))
 
 
+@_rule
 def strip_tags(text: Column) -> Column:
     """Blank mentions, hashtags and the ``://`` tails of links with other schemes."""
     return _replace(text, _TAG, signs=("@", "#", "://"))
 
 
+@_rule
 def drop_digit_tokens(text: Column) -> Column:
     """Drop the tokens that hold a decimal digit of any script and join the rest by spaces."""
     kept = F.array_join(F.regexp_extract_all(text, F.lit(_TOKEN_WITHOUT_DIGIT), 0), " ")
-    return rewrite_where(text.rlike(_DIGIT_OR_ODD_SPACE), text, kept)
+    return F.when(text.rlike(_DIGIT_OR_ODD_SPACE), kept)
 
 
+@_rule
 def strip_sentence_punct(text: Column) -> Column:
     """Blank ``. , ? !`` and keep the other symbols, which dictionary keys may hold."""
     return _replace(text, _SENTENCE_PUNCT)
 
 
+@_rule
 def normalize_laughter(text: Column, compat: bool = False) -> Column:
     """Turn each token that holds one of :data:`LAUGHS` into ``ha ha``.
 
@@ -126,24 +161,22 @@ def normalize_laughter(text: Column, compat: bool = False) -> Column:
     replaced = F.aggregate(
         laughs, text, lambda so_far, laugh: F.replace(so_far, laugh, F.lit(STANDARD_LAUGH))
     )
-    return rewrite_where(text.rlike("|".join(LAUGHS)), text, replaced)
+    return F.when(_holds_any(text, LAUGHS), replaced)
 
 
+@_rule
 def strip_emoji(text: Column) -> Column:
     """Blank emoji, including the parts of flags, skin tones and joined sequences."""
     return _replace(text, _EMOJI)
 
 
-def without_repeats(text: Column) -> Column:
-    """:func:`collapse_repeats` without the squeeze, for use inside other expressions."""
-    return F.regexp_replace(text, _STRETCHED, "$1")
-
-
+@_rule
 def collapse_repeats(text: Column) -> Column:
     """Shrink each run of one word character to a single one: ``gooood`` becomes ``god``."""
     return _replace(text, _STRETCHED, "$1")
 
 
+@_rule
 def strip_symbols(text: Column) -> Column:
     """Blank digits, curly double quotes, the acute accent and ASCII punctuation except ``'``."""
     return _replace(text, _SYMBOL)

@@ -7,20 +7,20 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_WHOLE_SECONDS = len("yyyy-MM-ddTHH:mm:ss")
-_TIME_TEXT = r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(?:\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+SHOWN_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
+
+_TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def parse_event_time(text: Column) -> Column:
     """Read ISO 8601 text with a zone, without its fraction. Other or impossible text is null."""
-    return F.when(
-        text.rlike(_TIME_TEXT), F.regexp_replace(text, _TIME_TEXT, "$1$2").try_cast("timestamp")
-    )
+    instant = F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp"))
+    return F.timestamp_seconds(F.unix_seconds(instant))
 
 
 def shown_time(text: Column) -> Column:
     """Time text as the dashboard shows it: without fraction and zone, and not converted."""
-    return F.substring(text, 1, _WHOLE_SECONDS)
+    return F.substring(text, 1, SHOWN_LENGTH)
 
 
 def period_no(instant: Column, seconds: int) -> Column:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadwarden.execution import cached, concurrently, spread
+from threadwarden.execution import cached, checkpointed, concurrently, spread
 from threadwarden.functions.labels import label_name
 from threadwarden.models.serving import ServingModel
 from threadwarden.operators import messages, pages
@@ -15,6 +15,11 @@ from threadwarden.sources.topics import FolderTopic, Topic
 
 SCORER = "scorer"
 
+_SCORED_ARCHIVE = (
+    "comment_id bigint, video_id string, author string, fetched_at timestamp, clean_text string, "
+    "label int, sentiment string"
+)
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -87,9 +92,9 @@ def published_comments(spark: SparkSession, topic: FolderTopic) -> DataFrame:
 
 def check_pages(landed: DataFrame, quarantine: str) -> DataFrame:
     """Report on every page, and write the broken ones with their bodies to the quarantine."""
-    parsed = pages.parse_pages(spread(landed))
-    quarantine_table(landed.sparkSession, quarantine).append(pages.broken_pages(parsed))
-    return pages.page_report(parsed)
+    report = checkpointed(pages.page_report(pages.parse_pages(spread(landed))))
+    quarantine_table(landed.sparkSession, quarantine).append(pages.broken_pages(report))
+    return report.drop("body")
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> BatchTable:
@@ -97,7 +102,13 @@ def quarantine_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, folder, pages.REJECTS)
 
 
-def score_archive(comments: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
-    """Label every stored comment, save the result in place of any earlier one, and return it."""
+def score_archive(comments: DataFrame, scorer: Scorer, folder: str) -> None:
+    """Label every stored comment. The result takes the place of any earlier one, all at once."""
     kept = comments.select("comment_id", "video_id", "author", "fetched_at", "comment_text")
-    return BatchTable.replace(scorer.score(spread(kept)).drop("comment_text"), folder)
+    scored = scorer.score(spread(kept)).drop("comment_text")
+    BatchTable(comments.sparkSession, folder, _SCORED_ARCHIVE).append(scored)
+
+
+def read_scored_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """What the last complete run of :func:`score_archive` has saved."""
+    return BatchTable(spark, folder, _SCORED_ARCHIVE).read_latest()

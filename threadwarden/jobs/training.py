@@ -53,8 +53,7 @@ def retrain_and_score(
     def labelled(cleaned: DataFrame, key: str) -> DataFrame:
         return model.predict(cleaned, "clean_text").select(key, "clean_text", "predicted")
 
-    current = versions.latest_versions(archive).where("comment_text IS NOT NULL")
-    scored = labelled(cleaner.clean(current, "comment_text"), "comment_id")
+    scored = labelled(cleaner.clean(versions.current_texts(archive), "comment_text"), "comment_id")
     return labelled(split_of(rows, TEST), "row_id"), BatchTable.replace(scored, f"{folder}/archive")
 
 
@@ -73,4 +72,4 @@ def train_and_apply_expansions(sheets: DataFrame, folder: str) -> DataFrame:
         lambda: add_tables(f"{folder}/set_aside", abbreviation_examples=unusable),
     )
     model = ExpansionModel.load(spark, f"{folder}/model")
-    return model.predict_examples(split_of(usable, DEV, TEST))
+    return model.predict_examples(spread(split_of(usable, DEV, TEST)))

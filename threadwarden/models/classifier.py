@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from threadwarden import schemas
 from threadwarden.execution import concurrently, fetch_at_most, local_table, with_column_once
 from threadwarden.functions import sequences, text
-from threadwarden.functions.arrays import argmax
+from threadwarden.functions.arrays import argmax, constant_map, value_in
 from threadwarden.functions.labels import N_LABELS, softmax
 from threadwarden.models import training
 from threadwarden.models.inference import Predictor, weights_from, weights_table
@@ -20,7 +20,7 @@ from threadwarden.models.networks import BagOfWords, EncoderWithHead, Network, W
 from threadwarden.models.training import Schedule
 from threadwarden.operators import subwords
 from threadwarden.operators.corpus import TRAIN, split_of
-from threadwarden.operators.lookup import Getter, InlineLookup
+from threadwarden.operators.lookup import Getter
 from threadwarden.sources.batches import BatchTable
 from threadwarden.sources.tables import add_tables, read_table
 
@@ -73,7 +73,7 @@ class SubwordsInContext:
 
     schedule = Schedule(learning_rate=0.01)
 
-    def __init__(self, n_subwords: int = 4_000, dimensions: int = 16):
+    def __init__(self, n_subwords: int = subwords.DEFAULT_PIECES, dimensions: int = 16):
         self._n_subwords = n_subwords
         self._dimensions = dimensions
 
@@ -173,8 +173,8 @@ def train_classifier(
 
 
 def _features(design: Design, column: str, tokens: list[str]) -> Column:
-    ids = InlineLookup({token: i for i, token in enumerate(tokens)}, "int")
-    return design.features(F.col(column), tokens, ids.get)
+    ids = constant_map({token: i for i, token in enumerate(tokens)}, "int")
+    return design.features(F.col(column), tokens, lambda token: value_in(ids, token))
 
 
 def _epochs(folder: str) -> tuple[str, str]:

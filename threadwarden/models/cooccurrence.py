@@ -74,14 +74,24 @@ def _profiles(pairs: DataFrame, width: int) -> DataFrame:
     chances = totals.select(F.col("token").alias("neighbour"), (weight / all_weight).alias("chance"))
     information = F.greatest(F.log(F.col("n") / F.col("n_token") / F.col("chance")), F.lit(0.0))
     lot = F.xxhash64("neighbour")
-    places = F.sequence(F.lit(0), F.lit(width - 1))
-    dense = F.transform(places, lambda place: F.coalesce(F.col("sums")[place], F.lit(0.0)))
+    profile = unit_length(_dense(F.col("sums"), width))
     return (
         pairs.join(chances, "neighbour")
         .join(totals, "token")
         .groupBy("token", "n_token", F.pmod(lot, F.lit(width)).cast("int").alias("place"))
         .agg(F.sum(F.signum(lot) * information).alias("sum"))
         .groupBy("token", "n_token")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place", "sum"))).alias("sums"))
-        .select("token", "n_token", array_to_vector(unit_length(dense)).alias("profile"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "sum"))).alias("sums"))
+        .select("token", "n_token", array_to_vector(profile).alias("profile"))
     )
+
+
+def _dense(sums: Column, width: int) -> Column:
+    """Structs of ``place`` and ``sum``, in order, as an array with zeros in the other places."""
+
+    def up_to(entry: Column, i: Column) -> Column:
+        n_zeros = entry.place - F.coalesce(F.get(sums, i - 1).place + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(0.0), n_zeros), entry["sum"])
+
+    filled = F.flatten(F.transform(sums, up_to))
+    return F.slice(F.concat(filled, F.array_repeat(F.lit(0.0), width)), 1, width)

@@ -32,7 +32,7 @@ def train_expansion_model(examples: DataFrame, folder: str) -> None:
     spark = examples.sparkSession
     n_examples, context = concurrently(spark, examples.count, lambda: Tfidf.fit(examples, "cmt"))
     if not n_examples:
-        raise ValueError("there are no sound examples to learn from")
+        raise ValueError("there are no usable examples to learn from")
     counts = checkpointed(
         examples.select("origin", F.inline(_features(context)))
         .groupBy("origin", "feature_kind", "feature")

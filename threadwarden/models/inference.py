@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadwarden import schemas
@@ -41,7 +41,9 @@ class Predictor:
         Features that lambdas compute must come from :func:`with_column_once`: Spark fails to plan a
         Python function that has nested lambdas in its argument.
         """
-        return with_column_once(rows, "logits", self._logits(features)).drop(features)
+        # In a plain projection the call is fused with a Python function that makes the features.
+        scored = rows.withColumn("logits", self._logits(features)).drop(features)
+        return with_column_once(scored, "logits", F.col("logits"))
 
 
 def minibatches(

@@ -43,7 +43,7 @@ def find_abbreviations(rows: DataFrame, column: str, listed: Lookup, name: str)
         listed_spans = bind(pieces, lambda pieces: spans.piece_spans(pieces, is_listed))
         return F.filter(listed_spans, lambda span: span.end_index <= POSITIONS)
 
-    return listed.with_column(rows, name, pieces, found)
+    return with_column_once(listed.with_column(rows, name, pieces, found), name, F.col(name))
 
 
 class ExpansionModel:
@@ -86,6 +86,9 @@ class ExpansionModel:
         seen = F.when(F.size(found) > 0, F.substring(column, 1, POSITIONS))
         meanings = constant(self._meanings, "array<string>")
 
+        def term_key(term: Column) -> Column:
+            return _key("term", self._context.term_at(term.term_index))
+
         def chosen(weights_of: Getter) -> Column:
             def choose(span: Column, shared: Column) -> Column:
                 return F.aggregate(
@@ -102,17 +105,18 @@ class ExpansionModel:
             return F.aggregate(
                 terms,
                 F.coalesce(weights_of(F.lit(_BIAS)), F.array_repeat(F.lit(0.0), F.size(meanings))),
-                lambda scores, t: _plus(scores, weights_of(_key("term", t.term)), t.weight),
+                lambda scores, term: _plus(scores, weights_of(term_key(term)), term.weight),
                 lambda shared: F.transform(found, lambda span: choose(span, shared)),
             )
 
         keys = F.concat(
             F.array(F.lit(_BIAS)),
-            F.transform(terms.term, lambda term: _key("term", term)),
+            F.transform(terms, term_key),
             F.flatten(F.transform(found, _span_keys)),
         )
         rows = rows.withColumn("_terms", self._context.weights(seen))
-        return self._weights.with_column(rows, name, keys, chosen).drop("_terms")
+        rows = self._weights.with_column(rows, name, keys, chosen).drop("_terms")
+        return with_column_once(rows, name, found)
 
     def predict_examples(self, annotated: DataFrame) -> DataFrame:
         """Add the ``predicted`` meaning of each example's own span."""

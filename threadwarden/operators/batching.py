@@ -5,6 +5,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadwarden.execution import spread
 from threadwarden.functions.arrays import constant
 from threadwarden.operators.ordering import with_place
 
@@ -12,8 +13,9 @@ SEED = 1234
 BATCH_SIZE = 128
 EPOCHS = 20
 
-# Two rows move alike through all swaps with a chance of one in 2**_SWAPS.
-_SWAPS = 16
+# Two rows move alike through all swaps with a chance of one in 2**_SWAPS. With many more swaps,
+# the generated method grows too large for the JVM to compile.
+_SWAPS = 10
 
 
 def assign_batches(
@@ -26,14 +28,17 @@ def assign_batches(
     swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), so more epochs need no more sorting.
     """
     placed = with_place(rows, [F.xxhash64(F.lit(seed), key), key], "_place", start=0)
-    n_rows = max(placed.count(), 1)
-    shuffled = placed.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    n_rows, chance = max(placed.count(), 1), random.Random(seed)
+    pivots = [[chance.getrandbits(62) for _ in range(_SWAPS)] for _ in range(epochs)]
+    shuffled = spread(placed).select(
+        "*", F.posexplode(constant(pivots, "array<array<bigint>>")).alias("epoch", "_pivots")
+    )
     place = F.col("_place")
     for swap in range(_SWAPS):
-        # Places that add up to the epoch's pivot are partners, and toss one coin to trade.
-        chance = random.Random(f"{seed}/{swap}")
-        pivots = constant([chance.randrange(n_rows) for _ in range(epochs)], "array<bigint>")
-        partner = F.pmod(F.element_at(pivots, F.col("epoch")) - place, F.lit(n_rows))
-        coin = F.xxhash64(F.lit(chance.getrandbits(63)), "epoch", F.greatest(place, partner))
-        shuffled = shuffled.withColumn("_place", F.when(coin < 0, partner).otherwise(place))
-    return shuffled.withColumn("batch_no", F.expr(f"_place div {batch_size:d}")).drop("_place")
+        # Places that add up to the pivot are partners, and toss one coin to trade.
+        pivot = F.get("_pivots", swap)
+        partner = F.pmod(pivot - place, F.lit(n_rows))
+        trade = F.xxhash64(pivot, F.greatest(place, partner)) < 0
+        shuffled = shuffled.withColumn("_place", F.when(trade, partner).otherwise(place))
+    numbers = {"epoch": F.col("epoch") + 1, "batch_no": F.expr(f"_place div {batch_size:d}")}
+    return shuffled.withColumns(numbers).drop("_place", "_pivots")

@@ -33,7 +33,9 @@ def _in_place(rule: Callable[..., Column], **options) -> Rewrite:
 
 
 def _step(rule: Callable[..., Column], has_compat: bool = False) -> Step:
-    return Step(rule.__name__, _in_place(rule), _in_place(rule, compat=True) if has_compat else None)
+    """A step after the first. Each leaves the text squeezed for the next."""
+    compat = _in_place(rule, squeezed=True, compat=True) if has_compat else None
+    return Step(rule.__name__, _in_place(rule, squeezed=True), compat)
 
 
 @dataclass(frozen=True)
@@ -79,15 +81,16 @@ class Cleaner:
         because a phrase may expand to one.
         """
         emoticons = Step(
-            "emoticon_to_emoji", partial(dictionaries.emoticon_to_emoji, emoticons=self.emoticons)
+            "emoticon_to_emoji",
+            partial(dictionaries.emoticon_to_emoji, emoticons=self.emoticons, squeezed=True),
         )
-        phrases = partial(dictionaries.expand_phrases, phrases=self.phrases)
+        phrases = partial(dictionaries.expand_phrases, phrases=self.phrases, squeezed=True)
         resolve = partial(
             abbreviations.resolve_abbreviations, listed=self.ambiguous, model=self.expansions
         )
         cut = _in_place(F.substring, pos=1, len=abbreviations.POSITIONS)
         return [
-            _step(text.normalize_text),
+            Step("normalize_text", _in_place(text.normalize_text)),
             emoticons,
             _step(text.strip_urls),
             _step(text.strip_emails, has_compat=True),

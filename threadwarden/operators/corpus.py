@@ -1,10 +1,11 @@
 """Profiles and vocabularies of the annotated corpus and the comment archive."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadwarden.functions import text
-from threadwarden.functions.arrays import tally
 from threadwarden.functions.labels import N_LABELS, SENTIMENTS
 from threadwarden.operators.ordering import with_place
 
@@ -32,12 +33,14 @@ def split_sizes(corpus: DataFrame) -> DataFrame:
     )
 
 
-def token_length_histogram(corpus: DataFrame, top: int = 100) -> DataFrame:
-    """The commonest text lengths in tokens. Among ties, the one with the lowest ``row_id`` leads."""
+def token_length_histogram(
+    corpus: DataFrame, tokenize: Callable[[Column], Column] = text.tokens, top: int = 100
+) -> DataFrame:
+    """The commonest text lengths in tokens. Among ties, that with the lowest ``row_id`` leads."""
     order = (F.desc("n_rows"), "first_row")
     return (
         corpus.where("free_text IS NOT NULL")
-        .groupBy(text.token_count(F.col("free_text")).alias("n_tokens"))
+        .groupBy(F.size(tokenize(F.col("free_text"))).alias("n_tokens"))
         .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("first_row"))
         .orderBy(*order)
         .limit(top)
@@ -45,18 +48,24 @@ def token_length_histogram(corpus: DataFrame, top: int = 100) -> DataFrame:
     )
 
 
-def word_counts(rows: DataFrame, column: str) -> DataFrame:
-    """Each ``token`` of the lower-cased texts with its ``n_uses`` and the ``n_rows`` holding it."""
+def token_counts(rows: DataFrame, tokens: Column) -> DataFrame:
+    """Each ``token`` of the rows' arrays, with its ``n_uses`` and the ``n_rows`` that hold it."""
+    # After all of a row's tokens come its distinct ones, so that one pass gives both counts.
+    listed = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("place", "token")
+    is_use = F.col("place") < F.col("n_tokens")
     return (
-        rows.select(F.inline(tally(text.words(F.col(column)))))
-        .groupBy(F.col("item").alias("token"))
-        .agg(F.sum("n").alias("n_uses"), F.count("*").alias("n_rows"))
+        rows.select(tokens.alias("tokens"))
+        .withColumn("n_tokens", F.size("tokens"))
+        .select("n_tokens", listed)
+        .groupBy("token")
+        .agg(F.count_if(is_use).alias("n_uses"), F.count_if(~is_use).alias("n_rows"))
     )
 
 
 def fit_vocabulary(rows: DataFrame, column: str) -> DataFrame:
-    """All tokens with a ``token_id`` from 1, the most used first. 0 stays free for padding."""
-    ranked = with_place(word_counts(rows, column), [F.desc("n_uses"), "token"], "token_id")
+    """All words with a ``token_id`` from 1, the most used first. 0 stays free for padding."""
+    counts = token_counts(rows, text.words(F.col(column)))
+    ranked = with_place(counts, [F.desc("n_uses"), "token"], "token_id")
     return ranked.select("token", "token_id", "n_uses", "n_rows")
 
 

@@ -1,7 +1,8 @@
 """The hand-kept dictionaries: emoticons, emoji, phrases and slang.
 
 All four live in one table of ``rule_order``, ``dict_name``, ``rule_key`` and ``rule_value``, and
-their rules apply in rising order. Each operator here rewrites a text column in place.
+their rules apply in rising order. Each operator here rewrites a text column in place;
+``squeezed`` promises that it has no spare white space, which saves work on texts without a key.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -48,15 +49,22 @@ class OrderedRules:
         self._whole = self._fetch(self._table)
 
     def apply(
-        self, rows: DataFrame, column: str, fold: Callable[[Column, Sequence[Rule]], Column]
+        self,
+        rows: DataFrame,
+        column: str,
+        fold: Callable[[Column, Sequence[Rule]], Column],
+        squeezed: bool,
+        margin: str = "",
     ) -> DataFrame:
-        """Rewrite the column with ``fold`` and squeeze it."""
-        if self._whole is None:
-            for part in self._halves(self._table):
-                rows = checkpointed(rows.withColumn(column, fold(F.col(column), part)))
-        else:
-            rows = rows.withColumn(column, fold(F.col(column), self._whole))
-        return rows.withColumn(column, text.squeeze(F.col(column)))
+        """Rewrite the column with ``fold``, which sees a ``margin`` at both ends, and squeeze it."""
+        given = F.col(column)
+        framed = F.concat(F.lit(margin), given, F.lit(margin)) if margin else given
+        if self._whole is not None:
+            return rows.withColumn(column, text.settle(fold(framed, self._whole), given, squeezed))
+        rows = rows.withColumn(column, framed)
+        for part in self._halves(self._table):
+            rows = checkpointed(rows.withColumn(column, F.coalesce(fold(given, part), given)))
+        return rows.withColumn(column, text.squeeze(given))
 
     @staticmethod
     def _fetch(table: DataFrame) -> list[Rule] | None:
@@ -76,22 +84,30 @@ class OrderedRules:
             yield from self._halves(half) if part is None else [part]
 
 
-def emoticon_to_emoji(rows: DataFrame, column: str, emoticons: OrderedRules) -> DataFrame:
+def emoticon_to_emoji(
+    rows: DataFrame, column: str, emoticons: OrderedRules, squeezed: bool = False
+) -> DataFrame:
     """Turn typed emoticons, even those glued to a word, into emoji that stand alone."""
-    return emoticons.apply(rows, column, replace_substrings)
+    return emoticons.apply(rows, column, replace_substrings, squeezed)
 
 
-def emoji_to_word(rows: DataFrame, column: str, emoji_words: OrderedRules) -> DataFrame:
+def emoji_to_word(
+    rows: DataFrame, column: str, emoji_words: OrderedRules, squeezed: bool = False
+) -> DataFrame:
     """Turn emoji into words, so that their meaning outlasts the removal of emoji."""
-    return emoji_words.apply(rows, column, replace_substrings)
+    return emoji_words.apply(rows, column, replace_substrings, squeezed)
 
 
 def expand_phrases(
-    rows: DataFrame, column: str, phrases: OrderedRules, compat: bool = False
+    rows: DataFrame,
+    column: str,
+    phrases: OrderedRules,
+    compat: bool = False,
+    squeezed: bool = False,
 ) -> DataFrame:
     """Spell out shorthand that stands between spaces and may hold symbols or several words."""
-    padded = rows.withColumn(column, F.concat(F.lit(" "), column, F.lit(" ")))
-    return phrases.apply(padded, column, partial(replace_phrases, compat=compat))
+    fold = partial(replace_phrases, compat=compat)
+    return phrases.apply(rows, column, fold, squeezed, margin=" ")
 
 
 def slang_lookup(rules: DataFrame) -> Lookup:

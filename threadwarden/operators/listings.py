@@ -3,12 +3,13 @@
 from collections import defaultdict, deque
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadwarden.execution import staged
 from threadwarden.operators.chains import shortest_hops
-from threadwarden.operators.pages import next_token
+from threadwarden.operators.pages import with_next_token
 
 MAX_PAGES_PER_TASK = 200_000
 
@@ -19,48 +20,48 @@ def number_pages(pages: DataFrame, max_pages_per_task: int = MAX_PAGES_PER_TASK)
     """Each page's ``page_no`` and whether its listing breaks off after it (``next_missing``).
 
     First pages, which have no token, are number 1; any other is one more than the earliest page
-    that leads to it, or null if none does. A listing of ordinary size is walked within one task,
-    for a single shuffle in all. Larger ones are followed with joins.
+    that leads to it, or null if none does. Listings of ordinary size are walked within tasks, for a
+    single shuffle in all. Larger ones are followed with joins.
     """
-    links = staged(
-        pages.select(
-            "page_id",
-            # Wrapped, because structs that hold nulls are equal in joins.
-            F.struct("video_url").alias("listing"),
-            "page_token",
-            next_token(F.col("body")).alias("next_token"),
-        )
-    )
-    large = links.groupBy("listing").count().where(F.col("count") > max_pages_per_task)
-    if large.isEmpty():
-        return _walk_in_tasks(links)
-    return _walk_in_tasks(links.join(large, "listing", "left_anti")).union(
+    # The link is wrapped, because structs that hold nulls are equal in joins.
+    listing = F.struct("video_url").alias("listing")
+    links = staged(with_next_token(pages).select("page_id", listing, "page_token", "next_token"))
+    sizes = links.groupBy("listing").count()
+    n_pages, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    n_groups = links.sparkSession.sparkContext.defaultParallelism + n_pages // max_pages_per_task
+    if largest <= max_pages_per_task:
+        return _walk_in_tasks(links, n_groups)
+    large = staged(sizes.where(F.col("count") > max_pages_per_task))
+    return _walk_in_tasks(links.join(large, "listing", "left_anti"), n_groups).union(
         _follow_with_joins(staged(links.join(large, "listing", "left_semi")))
     )
 
 
-def _walk_in_tasks(links: DataFrame) -> DataFrame:
-    def walk(listing: pa.Table) -> pa.Table:
-        asked, given = listing["page_token"].to_pylist(), listing["next_token"].to_pylist()
-        leads_to = defaultdict(list)
-        for token, following in zip(asked, given):
-            leads_to[token].append(following)
-        number, waiting = {None: 1}, deque([None])
-        while waiting:
-            token = waiting.popleft()
-            for following in leads_to.get(token, ()):
-                if following not in number:
-                    number[following] = number[token] + 1
-                    waiting.append(following)
-        return pa.table(
-            {
-                "page_id": listing["page_id"],
-                "page_no": pa.array([number.get(token) for token in asked], pa.int32()),
-                "next_missing": [token is not None and token not in leads_to for token in given],
-            }
-        )
+def _walk_in_tasks(links: DataFrame, n_groups: int) -> DataFrame:
+    """Most listings have a page or two, so a task is handed many at a time."""
+    grouped = links.withColumn("group", F.pmod(F.xxhash64("listing"), F.lit(n_groups)))
+    return grouped.groupBy("group").applyInArrow(_walk, _RESULT)
+
 
-    return links.groupBy("listing").applyInArrow(walk, _RESULT)
+def _walk(pages: pa.Table) -> pa.Table:
+    """Search breadth first from the first pages. A request is a link with a token."""
+    links = pc.struct_field(pages["listing"], "video_url").to_pylist()
+    asked = list(zip(links, pages["page_token"].to_pylist()))
+    offered = list(zip(links, pages["next_token"].to_pylist()))
+    leads_to = defaultdict(list)
+    for request, following in zip(asked, offered):
+        leads_to[request].append(following)
+    number = {(link, None): 1 for link in links}
+    waiting = deque(number)
+    while waiting:
+        request = waiting.popleft()
+        for following in leads_to.get(request, ()):
+            if following not in number:
+                number[following] = number[request] + 1
+                waiting.append(following)
+    missing = [token is not None and (link, token) not in leads_to for link, token in offered]
+    page_no = pa.array(map(number.get, asked), pa.int32())
+    return pa.table({"page_id": pages["page_id"], "page_no": page_no, "next_missing": missing})
 
 
 def _follow_with_joins(links: DataFrame) -> DataFrame:

@@ -5,16 +5,15 @@ with the plan, so the texts stay where they are and the lookup also works on a s
 beyond the limits in :mod:`threadwarden.execution` is joined instead, with the same result.
 """
 
-import zlib
 from collections.abc import Callable, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadwarden.execution import checkpointed, fetch_if_small
-from threadwarden.functions.arrays import constant
+from threadwarden.functions.arrays import bind, constant_map, value_in
 from threadwarden.functions.patterns import any_of
 
 # Maps a key to its value, or to null if it has none.
@@ -51,33 +50,22 @@ def look_up_each(rows: DataFrame, name: str, keys: Column, lookup: Lookup) -> Da
 
 
 class InlineLookup:
-    """A small table as a constant in the plan.
-
-    Spark searches a map from its first entry on, so the entries are dealt into many tiny maps by a
-    checksum of the key. A lookup then costs the same whatever the table's size.
-    """
+    """A small table as a constant in the plan."""
 
     def __init__(self, mapping: Mapping[str, object], value_type: str):
         self._keys = list(mapping)
-        self._mask = (1 << (len(mapping) // 2).bit_length()) - 1
-        maps = [{} for _ in range(self._mask + 1)]
-        for key, value in mapping.items():
-            maps[zlib.crc32(key.encode()) & self._mask][key] = value
-        self._maps = constant(maps, f"array<map<string, {value_type}>>")
+        self._maps = constant_map(mapping, value_type)
 
     @cached_property
     def key_pattern(self) -> str | None:
         # Spark compares a pattern with its compiled copy on every row, so long ones do not pay.
         return any_of(self._keys) if sum(map(len, self._keys)) <= _MAX_PATTERN_CHARS else None
 
-    def get(self, key: Column) -> Column:
-        """The value of one key, or null."""
-        return self._maps[F.crc32(key.cast("binary")).bitwiseAND(self._mask)][key]
-
     def with_column(
         self, rows: DataFrame, name: str, keys: Column, value: Callable[[Getter], Column]
     ) -> DataFrame:
-        return rows.withColumn(name, value(self.get))
+        # Bound to a name, the table is in the plan once however often it is consulted.
+        return rows.withColumn(name, bind(self._maps, lambda maps: value(partial(value_in, maps))))
 
 
 class JoinedLookup:

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from threadwarden.execution import with_column_once
 from threadwarden.functions.labels import known_sentiment, label_name
 from threadwarden.functions.payloads import (
+    cut_string_field,
     json_integer,
     json_string,
-    parse_object,
+    parse_sealed,
     to_payload,
-    with_string_field,
+    whole_object,
 )
-from threadwarden.functions.times import parse_event_time, shown_time
+from threadwarden.functions.times import SHOWN_LENGTH, parse_event_time, shown_time
 
 DETAIL, COUNT, OFFENDER = "detail", "count", "offender"
 IGNORED, UNREADABLE = "ignored", "unreadable"
@@ -31,6 +32,13 @@ _MIXED = (
 )
 
 
+def with_json_object(rows: DataFrame, source: str, name: str, fields: str) -> DataFrame:
+    """Add the struct ``name`` with the ``fields`` of a text, or null unless it is one JSON object."""
+    payload = F.col(source)
+    parsed = with_column_once(rows, "_parsed", parse_sealed(payload, fields))
+    return with_column_once(parsed, name, whole_object(payload, F.col("_parsed"))).drop("_parsed")
+
+
 def encode_scored() -> Column:
     """The scored message of a comment. All five fields are always present."""
     datetime = F.col("updated_at").alias("datetime")
@@ -44,23 +52,18 @@ def decode_scored(messages: DataFrame) -> DataFrame:
     ``readable`` and has only nulls.
     """
     fields = F.col("payload")
-    label = json_integer(fields.label, "int")
-    return (
-        with_column_once(messages, "payload", parse_object(fields, _SCORED))
-        .withColumns(
-            {
-                "readable": fields.isNotNull(),
-                "user_name": fields.author,
-                "time_text": fields.datetime,
-                "event_time": parse_event_time(fields.datetime),
-                "raw_comment": fields.raw_comment,
-                "clean_comment": fields.clean_comment,
-                "label": label,
-            }
-        )
-        .withColumn("sentiment", label_name(F.col("label")))
-        .drop("payload")
+    decoded = with_json_object(messages, "payload", "payload", _SCORED).withColumns(
+        {
+            "readable": fields.isNotNull(),
+            "user_name": fields.author,
+            "time_text": fields.datetime,
+            "event_time": parse_event_time(fields.datetime),
+            "raw_comment": fields.raw_comment,
+            "clean_comment": fields.clean_comment,
+        }
     )
+    labelled = with_column_once(decoded, "label", json_integer(fields.label, "int"))
+    return labelled.withColumn("sentiment", label_name(F.col("label"))).drop("payload")
 
 
 def encode_detail() -> Column:
@@ -98,7 +101,7 @@ def route_messages(messages: DataFrame) -> DataFrame:
     )
     label = json_integer(fields.label)
     counter = F.when(n_keys == 2, known_sentiment(json_string(fields.sentiment)))
-    parsed = with_column_once(messages, "_fields", parse_object(F.col("payload"), _MIXED))
+    parsed = with_json_object(messages, "payload", "_fields", _MIXED)
     names = F.when(fields.isNotNull(), F.array_distinct(F.json_object_keys("payload")))
     return (
         with_column_once(parsed, "field_names", names)
@@ -134,6 +137,6 @@ def count_messages(routed: DataFrame) -> DataFrame:
 
 def with_short_timestamps(routed: DataFrame) -> DataFrame:
     """The readable messages, with ``shown_time`` as the timestamp of their payload."""
-    payload, shown = F.col("payload"), F.col("shown_time")
-    shortened = F.when(shown != F.col("time_text"), with_string_field(payload, "timestamp", shown))
+    payload, is_long = F.col("payload"), F.length("time_text") > SHOWN_LENGTH
+    shortened = F.when(is_long, cut_string_field(payload, "timestamp", SHOWN_LENGTH))
     return routed.where("n_keys IS NOT NULL").withColumn("payload", shortened.otherwise(payload))

@@ -1,17 +1,19 @@
 """Landed responses of the comment service: one JSON ``body`` per page of a video's listing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadwarden.execution import with_column_once
 from threadwarden.functions.links import video_id
-from threadwarden.functions.payloads import json_string, parse_object
+from threadwarden.functions.payloads import json_string
+from threadwarden.operators.messages import with_json_object
 
 UNREADABLE, ERROR, EMPTY, OK = "unreadable", "error", "empty", "ok"
 NO_TEXT = "no_text"
 
 REJECTS = "page_id bigint, item_index int, reason string, body string"
 
+_BROKEN = (UNREADABLE, ERROR)
 _BODY = "error string, nextPageToken variant, items variant"
 _COMMENT = (
     "struct<authorDisplayName string, authorChannelUrl string, textDisplay string, updatedAt string>"
@@ -24,9 +26,10 @@ def pages_of_video(pages: DataFrame, link: str) -> DataFrame:
     return pages.where(video_id(F.col("video_url")) == video_id(F.lit(link)))
 
 
-def next_token(body: Column) -> Column:
-    """The token of the following page, for jobs that need nothing else from the body."""
-    return json_string(parse_object(body, "nextPageToken variant").nextPageToken)
+def with_next_token(pages: DataFrame) -> DataFrame:
+    """Add the token of the following page, for jobs that need nothing else from the body."""
+    parsed = with_json_object(pages, "body", "next_token", "nextPageToken variant")
+    return parsed.withColumn("next_token", json_string(F.col("next_token.nextPageToken")))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .otherwise(EMPTY)
     )
     comments = items.snippet.topLevelComment.snippet
-    parsed = with_column_once(pages, "_page", parse_object(F.col("body"), _BODY))
+    parsed = with_json_object(pages, "body", "_page", _BODY)
     return (
         with_column_once(parsed, "comments", F.coalesce(comments, F.array()))
         .withColumns({"status": status, "next_token": json_string(page.nextPageToken)})
@@ -52,7 +55,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_report(parsed: DataFrame) -> DataFrame:
-    """Each parsed page's status and, if that is :data:`OK`, its items, comments and texts."""
+    """Each parsed page's status, with counts if it is :data:`OK` and its ``body`` if it is broken."""
     counted = F.when(F.col("status") == OK, F.col("comments")).otherwise(F.array())
     return parsed.withColumn("comments", counted).select(
         "page_id",
@@ -61,6 +64,7 @@ def page_report(parsed: DataFrame) -> DataFrame:
         F.size("comments").alias("n_items"),
         F.size(F.array_compact("comments")).alias("n_comments"),
         F.size(F.array_compact("comments.textDisplay")).alias("n_texts"),
+        F.when(F.col("status").isin(*_BROKEN), F.col("body")).alias("body"),
     )
 
 
@@ -82,7 +86,7 @@ def flatten_comments(parsed: DataFrame) -> DataFrame:
 
 def broken_pages(parsed: DataFrame) -> DataFrame:
     """The unreadable and refused pages with their bodies, as :data:`REJECTS`."""
-    return parsed.where(F.col("status").isin(UNREADABLE, ERROR)).select(
+    return parsed.where(F.col("status").isin(*_BROKEN)).select(
         "page_id",
         F.lit(None).cast("int").alias("item_index"),
         F.col("status").alias("reason"),

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadwarden.execution import checkpointed
 from threadwarden.functions.arrays import total
 from threadwarden.functions.labels import HATE, OFFENSIVE, SENTIMENTS, is_flagged, ratio
 from threadwarden.operators.ordering import with_place
@@ -91,7 +92,8 @@ def feed_entries(details: DataFrame) -> DataFrame:
 
 def comment_feed(entries: DataFrame) -> DataFrame:
     """Number :func:`feed_entries` from the latest arrival on."""
-    placed = with_place(entries, [F.desc("msg_offset")], "place")
+    # A sort reads its input twice, first to sample it. The checkpoint saves parsing it again.
+    placed = with_place(checkpointed(entries), [F.desc("msg_offset")], "place")
     return placed.select("msg_offset", "place", *entries.drop("msg_offset").columns)
 
 

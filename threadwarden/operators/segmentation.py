@@ -10,6 +10,9 @@ from threadwarden.operators.lookup import Getter, lookup_from
 
 COMPOUNDS = "compound"
 
+# Set around each compound. It is white space, so no token holds it.
+_FENCE = "\N{NO-BREAK SPACE}"
+
 
 class Lexicon:
     """The compounds of a word list: entries of two or more tokens with single spaces between."""
@@ -37,9 +40,11 @@ class Lexicon:
         if compound is None:
             rows = self._mark_lengths(rows, column)
             compound = "|".join(rf"\t{{{n}}}[^ ]++(?: [^ ]++){{{n - 1}}}" for n in self._lengths)
-        fenced = F.regexp_replace(F.concat(F.lit(" "), column), f" ({compound})(?![^ ])", " \n$1\n")
+        fenced = F.regexp_replace(
+            F.concat(F.lit(" "), column), f" ({compound})(?![^ ])", f" {_FENCE}$1{_FENCE}"
+        )
         pieces = F.transform(
-            F.split(fenced, "\n"),
+            F.split(fenced, _FENCE),
             lambda piece, i: F.when(i.bitwiseAND(1) == 0, piece).otherwise(
                 F.replace(piece, F.lit(" "), F.lit("_"))
             ),

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from threadwarden.functions.patterns import any_of
 
+DEFAULT_PIECES = 4000
 MAX_PIECE_LENGTH = 8
 
 # Runs of letters, and single signs. A very long run counts as several, so that cutting stays cheap.
 _WORD = r"(?U)[\p{L}\p{M}]{1,64}|\S"
 
 
-def common_pieces(texts: DataFrame, column: str, n_pieces: int) -> list[str]:
+def common_pieces(texts: DataFrame, column: str, n_pieces: int = DEFAULT_PIECES) -> list[str]:
     """The stretches of words that the lower-cased texts use most, and more than once."""
     word = F.col("word")
     words = F.regexp_extract_all(F.lower(column), F.lit(_WORD), 0)

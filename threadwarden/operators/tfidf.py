@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from threadwarden import schemas
 from threadwarden.execution import fetch_at_most, local_table
-from threadwarden.functions.arrays import bind, tally, total
-from threadwarden.operators.lookup import InlineLookup
+from threadwarden.functions.arrays import bind, constant, constant_map, tally, unit_length, value_in
+from threadwarden.operators.corpus import token_counts
 
 DEFAULT_TERMS = 1200
 MAX_TERMS = 100_000
@@ -36,10 +36,7 @@ class Tfidf:
 
     def __init__(self, terms: Iterable[Term]):
         self.terms = sorted(terms)
-        self._known = InlineLookup(
-            {t.term: {"term_index": t.term_index, "idf": t.idf} for t in self.terms},
-            "struct<term_index int, idf double>",
-        )
+        self._indexes = constant_map({t.term: t.term_index for t in self.terms}, "int")
 
     @classmethod
     def fit(cls, documents: DataFrame, column: str, n_terms: int = DEFAULT_TERMS) -> "Tfidf":
@@ -47,16 +44,13 @@ class Tfidf:
         if n_terms > MAX_TERMS:
             raise ValueError(f"n_terms must not exceed {MAX_TERMS}")
         # Every document also holds the empty term, whose row counts them in the same pass.
-        counts = tally(F.array_append(terms_of(F.col(column)), ""))
         top = (
-            documents.select(F.inline(counts))
-            .groupBy("item")
-            .agg(F.sum("n").alias("n_uses"), F.count("*").alias("n_docs"))
-            .orderBy(F.col("item") != "", F.desc("n_uses"), "item")
+            token_counts(documents, F.array_append(terms_of(F.col(column)), ""))
+            .orderBy(F.col("token") != "", F.desc("n_uses"), "token")
             .take(n_terms + 1)
         )
         return cls(
-            Term(term, index, n_uses, n_docs, math.log((1 + top[0].n_docs) / (1 + n_docs)) + 1)
+            Term(term, index, n_uses, n_docs, math.log((1 + top[0].n_rows) / (1 + n_docs)) + 1)
             for index, (term, n_uses, n_docs) in enumerate(sorted(top[1:]))
         )
 
@@ -71,30 +65,19 @@ class Tfidf:
 
     def knows(self, term: Column) -> Column:
         """Whether the term was chosen."""
-        return self._known.get(term).isNotNull()
+        return value_in(self._indexes, term).isNotNull()
+
+    def term_at(self, index: Column) -> Column:
+        """The term with that ``term_index``."""
+        return constant([t.term for t in self.terms], "array<string>")[index]
 
     def weights(self, text: Column) -> Column:
-        """The text's sparse vector, as structs of ``term``, ``term_index`` and ``weight``."""
-
-        def weigh(counted: Column) -> Column:
-            known = self._known.get(counted.item)
-            return bind(
-                known,
-                lambda known: F.when(
-                    known.isNotNull(), _entry(counted.item, known.term_index, counted.n * known.idf)
-                ),
-            )
-
-        def scale(raw: Column) -> Column:
-            return bind(
-                F.sqrt(total(F.transform(raw.weight, lambda weight: weight * weight))),
-                lambda norm: F.transform(
-                    raw, lambda entry: _entry(entry.term, entry.term_index, entry.weight / norm)
-                ),
-            )
-
-        return bind(F.array_compact(F.transform(tally(terms_of(text)), weigh)), scale)
-
-
-def _entry(term: Column, index: Column, weight: Column) -> Column:
-    return F.struct(term.alias("term"), index.alias("term_index"), weight.alias("weight"))
+        """The text's sparse vector, as structs of ``term_index`` and ``weight``."""
+        idf = constant([t.idf for t in self.terms], "array<double>")
+
+        def vector(counts: Column) -> Column:
+            raw = F.transform(counts, lambda counted: counted.n * idf[counted.item])
+            return F.arrays_zip(counts.item, unit_length(raw))
+
+        known = F.array_compact(F.transform(terms_of(text), lambda t: value_in(self._indexes, t)))
+        return bind(tally(known), vector).cast("array<struct<term_index int, weight double>>")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadwarden.execution import spread
 from threadwarden.functions.times import parse_event_time
 
 # The greatest row by these columns is a comment's current version; null is lowest. The first two
@@ -25,6 +26,11 @@ def latest_versions(sightings: DataFrame) -> DataFrame:
     return greatest_versions(with_updated_time(sightings))
 
 
+def current_texts(archive: DataFrame) -> DataFrame:
+    """The current versions that have a text, laid out for costly work on each."""
+    return spread(latest_versions(archive).where("comment_text IS NOT NULL"), archive)
+
+
 def greatest_versions(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Reduce rows of :data:`SCHEMA` to each comment's current version, plus any aggregates.
 

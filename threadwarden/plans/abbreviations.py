@@ -57,7 +57,8 @@ def resolve_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_expansion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each abbreviation how often the saved model picks the annotated meaning."""
-    usable = examples.dedup_keep_last(_sheets(spark, data_dir)).where(examples.is_usable())
+    sheets = _sheets(spark, data_dir)
+    usable = spread(examples.dedup_keep_last(sheets).where(examples.is_usable()), sheets)
     predicted = ExpansionModel.load(spark, data_dir).predict_examples(usable)
     return abbreviations.expansion_accuracy(predicted)
 

@@ -25,7 +25,7 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag doubled characters, spaces and non-letters, to see which comments need cleaning."""
     comment = F.col("comment_text")
-    return _comments(spark, data_dir).select(
+    return _archive(spark, data_dir).select(
         "comment_id",
         text.has_repeated_char(comment).alias("has_repeat"),
         text.has_space(comment).alias("has_space"),
@@ -153,9 +153,12 @@ def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rewrite_rules")
 
 
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "video_comments")
+
+
 def _comments(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
-    archive = read_table(spark, data_dir, "video_comments")
-    return spread(archive.select("comment_id", "comment_text", *more_columns))
+    return spread(_archive(spark, data_dir).select("comment_id", "comment_text", *more_columns))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,14 +167,14 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rewritten(spark: SparkSession, data_dir: str, rule: Callable[..., Column]) -> DataFrame:
     cleaned = rule(F.col("comment_text"))
-    return _comments(spark, data_dir).select("comment_id", cleaned.alias("clean_text"))
+    return _archive(spark, data_dir).select("comment_id", cleaned.alias("clean_text"))
 
 
 def _rewritten_both_ways(
     spark: SparkSession, data_dir: str, rule: Callable[..., Column]
 ) -> DataFrame:
     comment = F.col("comment_text")
-    return _comments(spark, data_dir).select(
+    return _archive(spark, data_dir).select(
         "comment_id",
         rule(comment).alias("clean_text"),
         rule(comment, compat=True).alias("compat_text"),

@@ -29,6 +29,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(_logged(spark, data_dir), _PASS)
 
 
+def classification_report_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report with labels and predictions swapped, to compare with older training logs."""
+    return metrics.classification_report(_logged(spark, data_dir), _PASS, compat=True)
+
+
 def select_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which epochs of each run were worth saving, and which one to keep."""
     return metrics.select_best_model(_logged(spark, data_dir))

@@ -1,13 +1,14 @@
 """The results of :mod:`threadwarden.plans.evaluation`, stated in DuckDB SQL."""
 
-_PREDICTIONS = """predictions AS (
+_LOGGED = """
     SELECT *, (list_position(logits, top) - 1)::INT AS predicted, predicted = label_id AS correct,
            list_sum([exp(logit - top) FOR logit IN logits]) AS odds,
            ln(odds) + (top - logits[label_id + 1]) AS loss
     FROM (SELECT DISTINCT *, list_max(logits) AS top FROM epoch_logits
           WHERE label_id IN (0, 1, 2) AND len(logits) = 3
-            AND len([logit FOR logit IN logits IF isfinite(logit)]) = 3)),
-classes AS (
+            AND len([logit FOR logit IN logits IF isfinite(logit)]) = 3)"""
+
+_SCORES = """classes AS (
     SELECT run_id, epoch, split_name, class,
            count(*) FILTER (label_id = class) AS n_true,
            count(*) FILTER (predicted = class) AS n_predicted,
@@ -20,6 +21,8 @@ scores AS (
            2 * n_right / (n_true + n_predicted) AS f1_score
     FROM classes)"""
 
+_PREDICTIONS = f"predictions AS ({_LOGGED}), {_SCORES}"
+
 ARGMAX_WITH_LOSS = f"""
 WITH {_PREDICTIONS}
 SELECT run_id, epoch, row_id, predicted, correct, loss FROM predictions"""
@@ -43,10 +46,9 @@ cells AS (
 SELECT run_id, epoch, split_name, label_id AS true_label, predicted, count(row_id) AS n
 FROM cells LEFT JOIN predictions USING (run_id, epoch, split_name, label_id, predicted) GROUP BY ALL"""
 
-CLASSIFICATION_REPORT = f"""
-WITH {_PREDICTIONS}
-SELECT run_id, epoch, split_name, class::TEXT AS class_name, precision_score, recall_score, f1_score,
-       n_true
+_REPORT = """
+SELECT run_id, epoch, split_name, class::TEXT AS class_name, precision_score, recall_score,
+       f1_score, n_true
 FROM scores
 UNION ALL
 SELECT run_id, epoch, split_name, 'macro', avg(precision_score), avg(recall_score), avg(f1_score),
@@ -57,6 +59,13 @@ SELECT run_id, epoch, split_name, 'weighted', weighted_avg(precision_score, n_tr
        weighted_avg(recall_score, n_true), weighted_avg(f1_score, n_true), sum(n_true)::BIGINT
 FROM scores GROUP BY run_id, epoch, split_name"""
 
+CLASSIFICATION_REPORT = f"WITH {_PREDICTIONS} {_REPORT}"
+
+CLASSIFICATION_REPORT_COMPAT = f"""
+WITH predictions AS (
+    SELECT * REPLACE (predicted AS label_id, label_id AS predicted) FROM ({_LOGGED})),
+{_SCORES} {_REPORT}"""
+
 SELECT_BEST_EPOCH = f"""
 WITH {_PREDICTIONS},
 history AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadwarden.execution import spread
-from threadwarden.operators import batching, corpus, encoding
+from threadwarden.operators import batching, corpus, encoding, subwords
 from threadwarden.operators.corpus import TRAIN, split_of
 from threadwarden.operators.encoding import LabelCodes
 from threadwarden.operators.tfidf import Tfidf
@@ -39,6 +39,13 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.token_length_histogram(split_of(_corpus(spark, data_dir), TRAIN))
 
 
+def subword_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 100 commonest lengths of training texts in subwords, which the encoder reads."""
+    train = split_of(_texts(spark, data_dir), TRAIN)
+    pieces = subwords.common_pieces(train, "free_text")
+    return corpus.token_length_histogram(train, lambda text: subwords.split_into(text, pieces))
+
+
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the words of the training split by frequency, and save them for later jobs."""
     folder = scratch_folder(spark, "vocabulary")
@@ -50,8 +57,10 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every text into TF-IDF features that are fitted on the training split."""
     texts = _texts(spark, data_dir)
-    weights = Tfidf.fit(split_of(texts, TRAIN), "free_text").weights(F.col("free_text"))
-    return texts.select("row_id", F.inline(weights)).drop("term_index")
+    fitted = Tfidf.fit(split_of(texts, TRAIN), "free_text")
+    return texts.select("row_id", F.inline(fitted.weights(F.col("free_text")))).select(
+        "row_id", fitted.term_at(F.col("term_index")).alias("term"), "weight"
+    )
 
 
 def texts_to_padded_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,13 +36,14 @@ def score_comment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and label the whole comment archive, and store the result as a table."""
     archive, folder = read_table(spark, data_dir, "video_comments"), scratch_folder(spark, "scored")
-    return scoring.score_archive(archive, Scorer.load(spark, data_dir), folder)
+    scoring.score_archive(archive, Scorer.load(spark, data_dir), folder)
+    return scoring.read_scored_archive(spark, folder)
 
 
 def video_moderation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every video how many comments are abusive, and who writes most of them."""
-    current = versions.latest_versions(read_table(spark, data_dir, "video_comments"))
-    placed = current.dropna(subset=["video_id", "comment_text"])
+    current = versions.current_texts(read_table(spark, data_dir, "video_comments"))
+    placed = current.where("video_id IS NOT NULL")
     return reports.video_report(Scorer.load(spark, data_dir).score(placed))
 
 

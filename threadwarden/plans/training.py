@@ -59,7 +59,7 @@ def retrain_and_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn word vectors from the cleaned archive, so that new slang gets a vector."""
-    current = versions.latest_versions(read_table(spark, data_dir, "video_comments"))
+    current = versions.current_texts(read_table(spark, data_dir, "video_comments"))
     cleaned = Cleaner.load(spark, data_dir).clean(current, "comment_text")
     return cooccurrence.train_word_vectors(cleaned, "clean_text")
 

@@ -8,7 +8,7 @@ from threadwarden.functions.payloads import to_payload
 from threadwarden.functions.times import HOUR, period_start
 from threadwarden.operators import messages, reports
 from threadwarden.sources.batches import UpsertTable
-from threadwarden.streaming.running import FEW_KEYS, MANY_KEYS, Progress, start
+from threadwarden.streaming.running import MANY_KEYS, Progress, start
 
 
 class HourlyCounts:
@@ -27,7 +27,7 @@ class HourlyCounts:
         timed = messages.decode_scored(scored).where("event_time IS NOT NULL")
         hour = period_start(F.col("event_time"), HOUR).alias("hour_start")
         counts = reports.sentiment_counts(timed, hour)
-        return [start(counts, self.table.upsert, progress, "update", FEW_KEYS)]
+        return [start(counts, self.table.upsert, progress, "update", MANY_KEYS)]
 
     @staticmethod
     def _newest(counts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadwarden.execution import checkpointed
+from threadwarden.execution import checkpointed, spread, staged
 from threadwarden.jobs.scoring import Scorer, publish_scored_pages
 from threadwarden.operators import versions
 from threadwarden.sources.batches import UpsertTable
@@ -50,15 +50,16 @@ class VideoCounts:
 
     def _update(self, sightings: DataFrame, batch_id: int) -> None:
         version, counter = F.struct(*versions.VERSION), F.struct("video_id", "sentiment")
-        stored = self.labels.read(before=batch_id, keys=sightings.select("comment_id")).select(
+        # As a table the batch has a known size, by which Spark decides whether to broadcast it.
+        arrived = staged(versions.latest_versions(sightings))
+        stored = self.labels.read(before=batch_id, keys=arrived.select("comment_id")).select(
             "comment_id", version.alias("old_version"), counter.alias("old_counter")
         )
-        newer = (
-            versions.latest_versions(sightings)
-            .join(stored, "comment_id", "left")
-            .where(F.col("old_version").isNull() | (version > F.col("old_version")))
+        newer = arrived.join(stored, "comment_id", "left").where(
+            F.col("old_version").isNull() | (version > F.col("old_version"))
         )
-        scored = checkpointed(self._scorer.score(newer).drop("old_version", "clean_text"))
+        scored = self._scorer.score(spread(newer, sightings))
+        scored = checkpointed(scored.drop("old_version", "clean_text"))
         changes = scored.select(
             F.stack(F.lit(2), counter, F.lit(1), "old_counter", F.lit(-1)).alias("counter", "n")
         )
