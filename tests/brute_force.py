@@ -125,7 +125,8 @@ class Cleaner:
     """The steps that need the dictionaries, word lists and abbreviation model of a folder."""
 
     def __init__(self, folder):
-        self.rules, self.lists, self.weights = defaultdict(list), defaultdict(set), defaultdict(dict)
+        self.rules, self.lists = defaultdict(list), defaultdict(set)
+        self.weights = defaultdict(dict)
         for rule in sorted(table(folder, "rewrite_rules"), key=lambda rule: rule["rule_order"]):
             if rule["rule_key"] and rule["rule_value"] is not None:
                 self.rules[rule["dict_name"]].append((rule["rule_key"], rule["rule_value"]))
@@ -195,7 +196,8 @@ class Cleaner:
         waiting, words = text.split(), []
         while waiting:
             lengths = range(2, self.longest + 1)
-            n = max((n for n in lengths if " ".join(waiting[:n]) in self.lists["compound"]), default=1)
+            listed = (n for n in lengths if " ".join(waiting[:n]) in self.lists["compound"])
+            n = max(listed, default=1)
             words.append("_".join(waiting[:n]))
             del waiting[:n]
         return " ".join(words)

@@ -6,17 +6,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
-from threadwarden.execution import MAX_SMALL_ROWS
+from threadwarden.execution import MAX_SMALL_ROWS, SESSION_DEFAULTS
 
-# The tests run thousands of tiny jobs, whose time goes into compiling and bookkeeping.
-QUICK_START = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-}
+# The tests run thousands of tiny jobs, for which the JVM's optimizing compiler does not pay.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +23,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config(map=QUICK_START)
+        .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
+        .config(map=SESSION_DEFAULTS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -52,7 +52,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both hold the same rows, equally often, in any order."""
     actual, expected = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
-        same = len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        same = all(_close(*pair, tolerance) for pair in zip(got, wanted, strict=True))
         assert same, f"got {got!r:.600}, expected {wanted!r:.600}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 

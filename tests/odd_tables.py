@@ -19,18 +19,18 @@ START = datetime(2024, 3, 1, 23, 58, tzinfo=UTC)
 TEXTS = [
     None,
     "",
-    " \t\n ",
+    " \t\n\u00a0",
     "Việt Nam ĐẸPPP quá :) kkk https://a.test/x #vui top10, ko dc!",
     "mail a@b.test now, hi @bob. you fool",
     "k k k v/v a$ kk kkk",
     "đi cv nt 😀 cv chơi cv",
     "làm cv\tcv. nt",
-    "việt nam \x1cko\x1f ２０ x² “q” it's",
+    "vie\u0323\u0302t nam \x1cko\x1f ２０ x² “q” it's",
     'a "quoted", back\\slash\\"\r\nand\rmore ',
     "a b c d a b c d e",
     "nan",
     "<s> <pad> </s> <unk> bad",
-    "👍🏽 1️⃣ :)) :( wink",
+    "👍🏽 1\ufe0f\u20e3 :)) :( wink",
     "x" * 7997 + " cv cv",
     "xy " * 2666 + "cvs nt",
     "bad worse vui " * 40,
@@ -59,7 +59,13 @@ BROKEN_JSON += ['[{"label": 1}]', "null", "7", "{'label': 1}", "<html>", '{"labe
 RULES = {
     "emoticon": [(":)", "🙂"), (":))", "😄"), (":(", "🙁"), (None, "x"), ("", "x"), ("🙁", "😢")],
     "emoji_word": [("🙂", "vui"), ("👍", "tốt"), ("😀", None)],
-    "phrase": [("k", "không"), ("v/v", "về việc"), ("a$", "$1 \\"), ("wink", ":)"), ("về việc", "vv")],
+    "phrase": [
+        ("k", "không"),
+        ("v/v", "về việc"),
+        ("a$", "$1 \\"),
+        ("wink", ":)"),
+        ("về việc", "vv"),
+    ],
     "token": [("ko", "hok"), ("hok", "không"), ("b", "c"), ("a", "b"), ("dc", "được rồi")],
     "": [(" spaced ", '"\r\n')],
 }
@@ -70,7 +76,7 @@ WORD_LISTS = {
     "compound": ["việt nam", "công việc", "a b", "b c d", "c d", "c d e", "a  b", "ha", None, ""],
 }
 
-VOCABULARY = ["<s>", "<pad>", "</s>", "<unk>", "bad", "worse", "vui", "không", "việt_nam", "a", "cv"]
+VOCABULARY = "<s> <pad> </s> <unk> bad worse vui không việt_nam a cv".split()
 
 
 def write(folder: Path, **replacements: list[tuple]) -> str:
@@ -107,7 +113,8 @@ def _tables() -> dict[str, list[tuple]]:
     chance = random.Random(7)
     rules = [(name, *rule) for name, own in RULES.items() for rule in own]
     entries = [(name, entry) for name, own in WORD_LISTS.items() for entry in own]
-    splits, labels = ["train", "dev", "train", "test", "train"], [0, 1, 2, 0, None, 10, -1, 2, 1, 0, 0]
+    splits = ["train", "dev", "train", "test", "train"]
+    labels = [0, 1, 2, 0, None, 10, -1, 2, 1, 0, 0]
     return {
         "video_comments": _comments(chance),
         "comment_pages": _pages(),
@@ -245,7 +252,7 @@ def _examples() -> list[tuple]:
         ("dev", "v n", 7, 10, "😀 Làm cv nt làm", "overlap"),
         ("extra", "cv", 7999, 8001, long, "công viên"),
         ("test", "làm", 8002, 8005, long, "late"),
-        ("train", "cv", 0, 2, "cv a_b 12 ée", None),
+        ("train", "cv", 0, 2, "cv a_b 12 e\u0301e", None),
         *[("train", None, None, None, None, None)] * 2,
         *(
             ("dev", "cv", start, end, "a cv", "công việc")
@@ -260,7 +267,8 @@ def _logits(chance: random.Random) -> list[tuple]:
     awkward = [None, [], [1.0, 2.0], [1.0, None, 0.0], [nan, 0.0, 0.0], [0.0, -inf, 0.0], [0.0] * 4]
     awkward += [[0.0, 0.0, 0.0], [1.0, 3.0, 3.0], [900.0, -900.0, 899.0]]
     rows = [
-        (1, epoch, split, i // 7, first + i, chance.choice([0, 0, 1, 2, None, 5]), _eighths(chance, 3))
+        (1, epoch, split, i // 7, first + i)
+        + (chance.choice([0, 0, 1, 2, None, 5]), _eighths(chance, 3))
         for epoch in range(1, 5)
         for split, first in [("train", 0), ("dev", 30), ("test", 60)]
         for i in range(18)

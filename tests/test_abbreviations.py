@@ -25,7 +25,8 @@ def merged_examples(folder):
 def test_resolve_abbreviations(spark, data_dir):
     plain = brute_force.cleaner(data_dir)
     expected = [
-        (row["comment_id"], raw and plain.resolve_abbreviations(raw), len(plain.occurrences(raw or "")))
+        (row["comment_id"], raw and plain.resolve_abbreviations(raw))
+        + (len(plain.occurrences(raw or "")),)
         for row in table(data_dir, "video_comments")
         for raw in [row["comment_text"]]
     ]
@@ -73,8 +74,9 @@ def test_learned_model_sets_bad_examples_aside_and_serves_the_cleaner(spark, odd
 
     assert {row["abb"]: row["predicted"] for row in predicted}.keys() == {"cv", "v n", "làm"}
     assert {row["predicted"] for row in predicted} <= {"công việc", "nhắn tin"}
-    set_aside = {row["example_id"] for row in table(f"{tmp_path}/set_aside", "abbreviation_examples")}
-    assert set_aside == {row["example_id"] for row in merged_examples(odd_dir) if not is_usable(row)}
+    set_aside = table(f"{tmp_path}/set_aside", "abbreviation_examples")
+    unusable = {row["example_id"] for row in merged_examples(odd_dir) if not is_usable(row)}
+    assert {row["example_id"] for row in set_aside} == unusable
     cleaner = Cleaner.load(spark, odd_dir, expansion_model=f"{tmp_path}/model")
     cleaned = cleaner.clean(spark.sql("SELECT 'Đi cv nt' AS raw"), "raw")
     assert cleaned.first().clean_text == "đi công_việc nhắn tin"

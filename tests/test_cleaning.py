@@ -16,7 +16,7 @@ from threadwarden.plans import cleaning
 
 # The addresses and names in these examples are made up.
 EXAMPLES = [
-    (text.normalize_text, " ĐẸP   Quá ", "đẹp quá"),
+    (text.normalize_text, " ĐẸP   Quá\u00a0", "đẹp quá"),
     (text.strip_urls, "xem https://a.test/x nhé", "xem nhé"),
     (text.strip_urls, "awww.ok", "a"),
     (text.strip_emails, "mail a@b.test now", "mail now"),
@@ -32,12 +32,13 @@ EXAMPLES = [
     (text.strip_symbols, "a_b-c it's 9“x”", "a b c it's x"),
     (text.has_repeated_char, "a  b", False),
     (text.has_repeated_char, "a!!", True),
-    (text.has_space, "a b", False),
+    (text.has_space, "a\u00a0b", False),
     (text.has_non_alpha, "đẹp", False),
     (text.has_non_alpha, "", False),
 ]
 
-FRAGMENTS = [*"aabk     @@..#:/_'!1２²Σİ\t\n \x1c\x85́‍😀𝐚", "kk", "haha", "www.", "http://"]
+FRAGMENTS = [*"aabk     @@..#:/_'!1２²Σİ\t\n\u00a0\x1c\x85\u0301\u200d😀𝐚"]
+FRAGMENTS += ["kk", "haha", "www.", "http://"]
 
 
 def random_texts(fragments, n, seed=1):
@@ -110,7 +111,8 @@ def check_dictionary_steps(spark, folder):
     for name in ("emoticon_to_emoji", "expand_tokens", "segment_words"):
         expected = expected_rows(folder, getattr(plain, name))
         assert_same_rows(getattr(cleaning, name)(spark, folder), expected)
-    expected = expected_rows(folder, plain.expand_phrases, partial(plain.expand_phrases, compat=True))
+    rule = plain.expand_phrases
+    expected = expected_rows(folder, rule, partial(rule, compat=True))
     assert_same_rows(cleaning.expand_phrases(spark, folder), expected)
 
 
@@ -173,7 +175,8 @@ def test_clean_comments_compat(spark, data_dir):
 
 
 def test_cleaning_step_audit(spark, data_dir):
-    traces = [trace for _, trace in expected_rows(data_dir, brute_force.cleaner(data_dir).trace) if trace]
+    traced = expected_rows(data_dir, brute_force.cleaner(data_dir).trace)
+    traces = [trace for _, trace in traced if trace]
     expected = [
         (
             step,
@@ -194,7 +197,8 @@ def test_unknown_words(spark, data_dir):
         for word in brute_force.cleaner(data_dir).clean(row["comment_text"] or "").split():
             uses.setdefault(word, []).append(row)
     expected = [
-        (word, len(rows), *(len({row[key] for row in rows} - {None}) for key in ("comment_id", "video_id")))
+        (word, len(rows))
+        + tuple(len({row[key] for row in rows} - {None}) for key in ("comment_id", "video_id"))
         for word, rows in uses.items()
         if word not in known
     ]
@@ -202,7 +206,7 @@ def test_unknown_words(spark, data_dir):
 
 
 def test_long_hostile_texts_take_linear_time(spark, odd_dir):
-    units = ["a", "ab", "a.", "a@", "@", " ", "\t", "k ", "kk ", "a b ", "cv ", ":)", "www", "1a", "😀"]
+    units = "a|ab|a.|a@|@| |\t|k |kk |a b |cv |:)|www|1a|😀".split("|")
     rows = local_table(spark, [["x" + unit * 150_000 + "x"] for unit in units], "raw string")
     cleaned = Cleaner.load(spark, odd_dir).clean(rows.repartition(8), "raw")
     started = time.monotonic()

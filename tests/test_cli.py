@@ -50,7 +50,8 @@ def test_stages_run_one_by_one_or_together(spark, raw_pages, tmp_path):
     drain("dashboard", "tables", source=tmp_path / "relayed")
     drain("moderate", "together", **raw_pages)
 
-    apart, together = (Dashboard(spark, f"{tmp_path}/{f}") for f in ("tables", "together/dashboard"))
+    apart = Dashboard(spark, f"{tmp_path}/tables")
+    together = Dashboard(spark, f"{tmp_path}/together/dashboard")
     assert_same_rows(apart.feed.read().select("raw_comment"), [["Ko dc!"], ["bad"], ["vui"]])
     assert_same_rows(apart.summary(), together.summary())
 

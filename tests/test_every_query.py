@@ -102,4 +102,4 @@ def test_costly_expressions_are_computed_once(spark, odd_dir):
 
 
 def test_popular_video_is_cut_down_before_the_shuffle(spark, odd_dir):
-    assert re.search(r"row_number\(\), 20, Partial", plan_of(QUERIES["recent_comments"](spark, odd_dir)))
+    assert "row_number(), 20, Partial" in plan_of(QUERIES["recent_comments"](spark, odd_dir))

@@ -42,7 +42,8 @@ def test_gradients_match_finite_differences(network, texts):
     for name, weight in weights.items():
         step = chance.normal(0, 1e-7, weight.shape)
         change = forward({name: weight + step})[0] - forward({name: weight - step})[0]
-        assert (gradients[name] * step).sum() == pytest.approx((change * d_logits).sum() / 2, rel=1e-5)
+        expected = (change * d_logits).sum() / 2
+        assert (gradients[name] * step).sum() == pytest.approx(expected, rel=1e-5)
 
 
 @pytest.mark.parametrize(("network", "texts"), CASES.values(), ids=CASES)

@@ -13,7 +13,7 @@ from threadwarden.jobs import scoring as jobs
 from threadwarden.models.serving import ServingModel
 from threadwarden.plans import ingestion_sql, reports_sql, scoring, streams
 from threadwarden.sources.tables import read_table
-from threadwarden.sources.topics import FolderTopic
+from threadwarden.sources.topics import FolderTopic, stream_folder
 
 
 def cleaned_and_labelled(folder, raw):
@@ -79,13 +79,15 @@ def test_conv_scores_with_vectors_too_large_to_broadcast(spark, odd_dir, large_d
     ],
 )
 def test_model_whose_sizes_do_not_fit_is_rejected(spark, odd_dir, damage):
-    vectors, units = (read_table(spark, odd_dir, name) for name in ("token_vectors", "conv_weights"))
+    vectors = read_table(spark, odd_dir, "token_vectors")
+    units = read_table(spark, odd_dir, "conv_weights")
     with pytest.raises(ValueError, match="units"):
         ServingModel(vectors, damage(units))
 
 
 def test_vectors_of_unequal_length_are_rejected(spark, odd_dir):
-    vectors, units = (read_table(spark, odd_dir, name) for name in ("token_vectors", "conv_weights"))
+    vectors = read_table(spark, odd_dir, "token_vectors")
+    units = read_table(spark, odd_dir, "conv_weights")
     ragged = vectors.withColumn("embedding", F.expr("slice(embedding, 1, if(token = 'a', 3, 4))"))
     with pytest.raises(ValueError, match="same length"):
         ServingModel(ragged, units)
@@ -102,6 +104,19 @@ def test_rerun_replaces_the_scored_archive(spark, odd_dir, tmp_path):
     assert_same_rows(jobs.read_scored_archive(spark, str(tmp_path)), scored_archive(odd_dir))
 
 
+def test_scorer_applies_directly_to_a_stream(spark, odd_dir, tmp_path):
+    archive = read_table(spark, odd_dir, "video_comments")
+    stream = stream_folder(spark, odd_dir, archive.schema, pathGlobFilter="video_comments.*")
+    scored = jobs.Scorer.load(spark, odd_dir).score(stream)
+    writer = scored.drop("author_url", "updated_at", "comment_text").writeStream
+
+    writer.trigger(availableNow=True).start(
+        f"{tmp_path}/scored", checkpointLocation=f"{tmp_path}/checkpoint"
+    ).awaitTermination()
+
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scored"), scored_archive(odd_dir))
+
+
 def test_score_comment_pages(spark, data_dir):
     assert_same_rows(scoring.score_comment_pages(spark, data_dir), scored_pages(data_dir))
 
@@ -120,9 +135,11 @@ def test_messages_have_all_fields_and_the_rest_is_quarantined(spark, odd_dir, tm
     fields = {tuple(json.loads(message["payload"])) for message in sent}
     assert fields == {("author", "datetime", "raw_comment", "clean_comment", "label")}
     set_aside = records(jobs.quarantine_table(spark, quarantine).read())
-    assert Counter(row["reason"] for row in set_aside) == {"unreadable": 13, "error": 2, "no_text": 8}
+    reasons = Counter(row["reason"] for row in set_aside)
+    assert reasons == {"unreadable": 13, "error": 2, "no_text": 8}
     bodies = {page["page_id"]: page["body"] for page in table(odd_dir, "comment_pages")}
-    assert all(row["body"] == bodies[row["page_id"]] for row in set_aside if row["item_index"] is None)
+    whole_pages = [row for row in set_aside if row["item_index"] is None]
+    assert all(row["body"] == bodies[row["page_id"]] for row in whole_pages)
 
 
 def test_moderate_pages_end_to_end(spark, data_dir):
@@ -131,7 +148,8 @@ def test_moderate_pages_end_to_end(spark, data_dir):
     for label, sentiment in enumerate(SENTIMENTS):
         authors = [row[2] for row in scored if row[-1] == label]
         n_authors = len(set(authors) - {None})
-        expected.append((sentiment, len(authors), n_authors, len(scored), len(authors) / len(scored)))
+        share = len(authors) / len(scored)
+        expected.append((sentiment, len(authors), n_authors, len(scored), share))
     assert_same_rows(streams.moderate_pages_end_to_end(spark, data_dir), expected)
 
 
@@ -159,7 +177,8 @@ def test_evaluate_serving_model(spark, data_dir):
     for row in table(data_dir, "labeled_comments"):
         raw = row["free_text"]
         if raw is not None and row["label_id"] in (0, 1, 2):
-            for variant, text in [("raw", raw), ("cleaned", brute_force.cleaner(data_dir).clean(raw))]:
+            variants = {"raw": raw, "cleaned": brute_force.cleaner(data_dir).clean(raw)}
+            for variant, text in variants.items():
                 predicted = brute_force.conv_model(data_dir).label(text)
                 outcomes[variant, row["split_name"]].append((row["label_id"], predicted))
     expected = []

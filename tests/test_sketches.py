@@ -42,7 +42,8 @@ def test_daily_offenders(spark, data_dir):
     for day in found:
         rows = by_day[day["day_name"]]
         assert day["n_messages"] == len(rows)
-        for column, counted in [("n_users", rows), ("n_offenders", [r for r in rows if r["label"]])]:
+        flagged = [row for row in rows if row["label"]]
+        for column, counted in [("n_users", rows), ("n_offenders", flagged)]:
             exact = len({row["user_name"] for row in counted})
             assert abs(day[column] - exact) <= max(2, 0.05 * exact)
 
@@ -67,7 +68,8 @@ def test_length_quantiles(spark, data_dir):
     texts = (row["comment_text"] for row in table(data_dir, "video_comments"))
     lengths = [len(text.split()) for text in texts if text is not None]
     found = tuples(reports.approx_length_quantiles(spark, data_dir))
-    assert [(pct, n) for pct, _, n in found] == [(p, len(lengths)) for p in (25, 50, 75, 90, 95, 99)]
+    assert [percent for percent, _, _ in found] == [25, 50, 75, 90, 95, 99]
+    assert {n_rows for _, _, n_rows in found} == {len(lengths)}
     for percent, length, _ in found:
         assert_has_rank(length, percent, lengths)
 
@@ -79,7 +81,8 @@ def test_delay_quantiles(spark, data_dir):
             arrived, written = row["arrived_at"], row["event_time"].replace(tzinfo=UTC)
             delays[arrived.date()].append(math.floor((arrived - written).total_seconds()))
     found = tuples(reports.approx_delay_quantiles(spark, data_dir))
-    assert sorted(row[:2] for row in found) == [(d, p) for d in sorted(delays) for p in (50, 90, 99)]
+    expected_keys = [(day, percent) for day in sorted(delays) for percent in (50, 90, 99)]
+    assert sorted(row[:2] for row in found) == expected_keys
     for day, percent, delay, n_messages in found:
         assert n_messages == len(delays[day])
         assert_has_rank(delay, percent, delays[day])

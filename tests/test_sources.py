@@ -16,9 +16,10 @@ from threadwarden.sources.tables import write_tables
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    fragments = [*'",\\\r\n \t#;\0﻿ \x85😀a', "\r\n", '""', "nan", "null", "NA", "\\N"]
+    fragments = [*'",\\\r\n \t#;\0\ufeff\u2028\x85😀a', "\r\n", '""', "nan", "null", "NA", "\\N"]
     texts = [None, *fragments, *random_texts(fragments, 3000), "x" * 200_000]
-    rows = [(i, ["train", "007", "a b/c=d"][i % 3], text, i % 5 or None) for i, text in enumerate(texts)]
+    splits = ["train", "007", "a b/c=d"]
+    rows = [(i, splits[i % 3], text, i % 5 or None) for i, text in enumerate(texts)]
     corpus = local_table(spark, rows, schemas.TABLES["labeled_comments"])
 
     csv_files.write_sheets(corpus, "labeled_comments", f"{tmp_path}/sheets")
@@ -87,12 +88,15 @@ def test_topic_locations():
         "startingOffsets": "latest",
     }
     assert kafka.write_options().items() >= {"topic": "scored", "kafka.acks": "all"}.items()
+    from_start = topics.open_topic("kafka://one.test:9092/scored?startingOffsets=earliest")
+    assert from_start.read_options()["startingOffsets"] == "earliest"
     with pytest.raises(ValueError):
         topics.open_topic("kafka://one.test:9092")
 
 
 def test_messages_survive_as_kafka_records(spark):
-    sent = local_table(spark, [("k", '{"a": "đ😀"}'), (None, None)], "msg_key string, payload string")
+    rows = [("k", '{"a": "đ😀"}'), (None, None)]
+    sent = local_table(spark, rows, "msg_key string, payload string")
     position = {"partition": F.lit(2), "offset": F.lit(7), "timestamp": F.lit(odd_tables.START)}
     assert_same_rows(
         topics.from_records(topics.to_records(sent).withColumns(position)),

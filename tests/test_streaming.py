@@ -55,14 +55,16 @@ def test_monitor_neither_loses_nor_repeats_after_crashes(spark, odd_dir, tmp_pat
 
 
 def test_dashboard_tables_are_whole_after_crashes(spark, odd_dir, tmp_path, crashing):
-    job, log = Dashboard(spark, f"{tmp_path}/tables"), read_table(spark, odd_dir, "monitor_messages")
+    job = Dashboard(spark, f"{tmp_path}/tables")
+    log = read_table(spark, odd_dir, "monitor_messages")
 
     replay(log, "arrived_at", crashing(job.start), f"{tmp_path}/replay")
 
     assert_same_rows(job.summary(), run_sql(odd_dir, streams_sql.STREAM_DASHBOARD))
     feed = run_sql(odd_dir, reports_sql.COMMENT_FEED).drop("place")
     assert_same_rows(job.feed.read(), feed)
-    flagged = [[r["msg_offset"]] for r in feed.to_pylist() if r["sentiment"] in ("OFFENSIVE", "HATE")]
+    abusive = ("OFFENSIVE", "HATE")
+    flagged = [[row["msg_offset"]] for row in feed.to_pylist() if row["sentiment"] in abusive]
     assert_same_rows(job.flagged.read().select("msg_offset"), flagged)
 
 

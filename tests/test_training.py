@@ -68,14 +68,17 @@ def test_best_epoch_is_kept_and_test_labels_change_nothing(spark, sample_dir, tm
     reloaded = records(TextClassifier.load(spark, folder, Words()).predict(dev, "free_text"))
     pairs = [(row["label_id"], row["predicted"]) for row in reloaded]
     assert brute_force.macro_f1(pairs) == pytest.approx(max(scores))
-    assert sum(row["n"] for row in table(folder, "test_confusion")) == len(usable(sample_dir, "test"))
+    n_judged = sum(row["n"] for row in table(folder, "test_confusion"))
+    assert n_judged == len(usable(sample_dir, "test"))
     assert {row["class_name"] for row in table(folder, "test_report")} >= {"macro", "weighted"}
     with pytest.raises(FileExistsError):
         train_and_evaluate(corpus, folder, Words())
 
 
 @pytest.mark.parametrize("design", DESIGNS.values(), ids=DESIGNS)
-@pytest.mark.parametrize("left_out", ["split_name = 'train' AND label_id = 1", "split_name = 'dev'"])
+@pytest.mark.parametrize(
+    "left_out", ["split_name = 'train' AND label_id = 1", "split_name = 'dev'"]
+)
 def test_training_on_odd_rows(spark, odd_dir, tmp_path, design, left_out):
     everything = read_table(spark, odd_dir, "labeled_comments")
     corpus = usable_rows(everything).where(f"NOT ({left_out})")
@@ -83,7 +86,8 @@ def test_training_on_odd_rows(spark, odd_dir, tmp_path, design, left_out):
     train_classifier(corpus, "free_text", str(tmp_path), design, Schedule(0.01, epochs=2))
 
     model = TextClassifier.load(spark, str(tmp_path), design)
-    chances = np.array([row["probabilities"] for row in records(model.predict(everything, "free_text"))])
+    predicted = records(model.predict(everything, "free_text"))
+    chances = np.array([row["probabilities"] for row in predicted])
     assert np.allclose(chances.sum(axis=1), 1)
     assert (chances[:, 1] == 0).all() == ("label_id" in left_out)
 
@@ -104,7 +108,8 @@ def test_trained_conv_head_is_a_serving_model(spark, odd_dir, tmp_path):
     serving.train_conv_head(corpus, vectors, folder, Schedule(0.01, epochs=2))
 
     for row in records(serving.ServingModel.load(spark, folder).score(corpus, "free_text")):
-        assert row["logits"] == pytest.approx(brute_force.conv_model(folder).logits(row["free_text"]))
+        expected = brute_force.conv_model(folder).logits(row["free_text"])
+        assert row["logits"] == pytest.approx(expected)
 
 
 def newton_probabilities(folder):
@@ -123,7 +128,8 @@ def newton_probabilities(folder):
         p, seen = chances[train], x[train]
         slope = ((p - (labels[:, None] == classes)).T @ seen).ravel() / len(seen)
         spread = p[:, :, None] * (np.eye(len(classes)) - p[:, None, :])
-        curve = np.einsum("nab,ni,nj->aibj", spread, seen, seen).reshape(weights.size, -1) / len(seen)
+        curve = np.einsum("nab,ni,nj->aibj", spread, seen, seen) / len(seen)
+        curve = curve.reshape(weights.size, weights.size)
         step = np.linalg.pinv(curve + np.diag(penalty), 1e-12) @ (slope + penalty * weights.ravel())
         weights -= step.reshape(weights.shape)
     by_label = np.zeros((len(rows), 3))
@@ -132,10 +138,12 @@ def newton_probabilities(folder):
 
 
 def check_pooled_classifier(spark, folder):
-    rows, expected = records(training.fit_pooled_classifier(spark, folder)), newton_probabilities(folder)
+    rows = records(training.fit_pooled_classifier(spark, folder))
+    expected = newton_probabilities(folder)
     assert len(rows) == len(expected)
     for row in rows:
-        assert [row[name] for name in PROBABILITIES] == pytest.approx(expected[row["row_id"]], rel=0.005)
+        found = [row[name] for name in PROBABILITIES]
+        assert found == pytest.approx(expected[row["row_id"]], rel=0.005)
 
 
 def test_pooled_classifier_finds_the_minimum(spark, data_dir):
@@ -154,7 +162,8 @@ def test_retrain_and_score_comments(spark, sample_dir):
     rows = records(training.retrain_and_score_comments(spark, sample_dir))
 
     clean = brute_force.cleaner(sample_dir).clean
-    expected = [("test", row["row_id"], clean(row["free_text"])) for row in usable(sample_dir, "test")]
+    test = usable(sample_dir, "test")
+    expected = [("test", row["row_id"], clean(row["free_text"])) for row in test]
     expected += [
         ("archive", row["comment_id"], clean(row["comment_text"]))
         for row in run_sql(sample_dir, ingestion_sql.UPSERT_COMMENT_STORE).to_pylist()
@@ -178,7 +187,8 @@ def test_words_that_keep_the_same_company_get_near_vectors(spark):
     assert len(learned) == 60
     vectors = np.array([row["embedding"] for row in learned])
     nearest = (vectors @ vectors.T - 2 * np.eye(len(learned))).argmax(axis=1)
-    assert all(row["token"][0] == learned[other]["token"][0] for row, other in zip(learned, nearest))
+    topic_of = np.array([row["token"][0] for row in learned])
+    assert (topic_of[nearest] == topic_of).all()
 
 
 def test_word_vectors_form_a_vocabulary(spark, odd_dir):

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadwarden.execution import spread
+from threadwarden.execution import SESSION_DEFAULTS, spread
 from threadwarden.jobs import scoring, training
 from threadwarden.jobs.scoring import Scorer
 from threadwarden.jobs.store import CommentStore
@@ -218,5 +218,5 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. The cluster's settings come from ``spark-submit``."""
     options = vars(build_parser().parse_args(arguments))
-    builder = SparkSession.builder.appName("threadwarden").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("threadwarden").config(map=SESSION_DEFAULTS)
     options.pop("run")(builder.getOrCreate(), **options)

@@ -13,6 +13,16 @@ from pyspark.sql.types import StructType
 
 from threadwarden.sources.folders import scratch_folder, shared_root
 
+# Settings for a session that runs these jobs. None changes a result.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression slows the building of long plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let the batches and restarts of a stream reuse the code that Spark has generated.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Session settings that bound a table which is sent whole to every task, with their defaults.
 MAX_SMALL_ROWS = "spark.threadwarden.smallTable.maxRows"
 MAX_SMALL_BYTES = "spark.threadwarden.smallTable.maxBytes"
@@ -24,10 +34,13 @@ def small_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
-def fetch_if_small(table: DataFrame) -> pa.Table | None:
-    """The whole table if it is small enough to send to every task, else None."""
-    max_rows = small_limit(table.sparkSession, MAX_SMALL_ROWS)
+def fetch_if_small(table: DataFrame, row_bytes: int = 1) -> pa.Table | None:
+    """The whole table if it is small enough to send to every task, else None.
+
+    No more than one row beyond the limit is ever fetched. For wide rows, give their least size.
+    """
     max_bytes = small_limit(table.sparkSession, MAX_SMALL_BYTES)
+    max_rows = min(small_limit(table.sparkSession, MAX_SMALL_ROWS), max_bytes // row_bytes)
     fetched = table.limit(max_rows + 1).toArrow()
     return fetched if fetched.num_rows <= max_rows and fetched.nbytes <= max_bytes else None
 

@@ -46,4 +46,4 @@ def cross_entropy(logits: Column, label: Column) -> Column:
 
 
 def _odds(logits: Column) -> Column:
-    return F.transform(logits, lambda logit: F.exp(logit - F.array_max(logits)))
+    return bind(logits, lambda own: F.transform(own, lambda one: F.exp(one - F.array_max(own))))

@@ -33,7 +33,7 @@ def any_of(keys: Iterable[str], nesting: int = _MAX_NESTING) -> str:
 def each_of(keys: Collection[str]) -> str:
     """A pattern that captures the longest key at every position, so overlapping ones too.
 
-    It consumes one character, which rules most positions out at once, and looks for keys from there.
+    It consumes one character, which rules out most positions at once, and looks for keys there.
     """
     firsts = "".join(map(re.escape, sorted({key[0] for key in keys})))
     return f"[{firsts}](?<=(?=({any_of(keys)}))[{firsts}])" if firsts else "((?!))"

@@ -23,7 +23,9 @@ def parse_sealed(payload: Column, fields: str) -> Column:
     parser reaches only if the payload has no such tail.
     """
     return F.from_json(
-        F.concat(F.lit('{"pair":['), payload, F.lit(',{"_seal":'), F.xxhash64(payload), F.lit("}]}")),
+        F.concat(
+            F.lit('{"pair":['), payload, F.lit(',{"_seal":'), F.xxhash64(payload), F.lit("}]}")
+        ),
         f"pair array<struct<{fields}, _seal string>>, corrupt string",
         _STRICT,
     )

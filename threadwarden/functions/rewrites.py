@@ -76,7 +76,8 @@ def _fold(
     }
     pattern = each_of(places)
     held = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern)))
-    due = F.flatten(F.transform(held, lambda key: value_in(constant_map(implied, "array<int>"), key)))
+    places_by_key = constant_map(implied, "array<int>")
+    due = F.flatten(F.transform(held, lambda key: value_in(places_by_key, key)))
     table = constant(list(steps), "array<array<string>>")
     folded = F.aggregate(
         F.sort_array(F.array_union(due, constant(always, "array<int>"))),

@@ -30,7 +30,7 @@ def frame_ids(ids: Column, length: int = TRAINING_LENGTH) -> Column:
 
 
 def frame_all_ids(ids: Column, length: int = TRAINING_LENGTH) -> Column:
-    """As many results of :func:`frame_ids`, end to end, as it takes to hold all ids; one at least."""
+    """As many results of :func:`frame_ids`, end to end, as hold all ids; at least one."""
     room = length - 2
 
     def frames(ids: Column) -> Column:

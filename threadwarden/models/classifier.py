@@ -124,10 +124,8 @@ class TextClassifier:
         network = self._design.network(len(self._tokens), len(self._labels))
         predictor = Predictor(rows.sparkSession, network, self._weights)
         rows = with_column_once(rows, "_ids", _features(self._design, column, self._tokens))
-        by_label = (
-            F.col("probabilities")[self._labels.index(label)] if label in self._labels else F.lit(0.0)
-            for label in range(N_LABELS)
-        )
+        seen = {label: F.col("probabilities")[code] for code, label in enumerate(self._labels)}
+        by_label = (seen.get(label, F.lit(0.0)) for label in range(N_LABELS))
         return (
             predictor.with_logits(rows, "_ids")
             .withColumn("probabilities", softmax(F.col("logits")))

@@ -71,7 +71,7 @@ def _profiles(pairs: DataFrame, width: int) -> DataFrame:
     totals = staged(pairs.groupBy("token").agg(F.sum("n").alias("n_token")))
     weight = F.pow("n_token", _SMOOTHING_POWER)
     all_weight = totals.agg(F.sum(weight)).first()[0]
-    chances = totals.select(F.col("token").alias("neighbour"), (weight / all_weight).alias("chance"))
+    chances = totals.select("token", weight / all_weight).toDF("neighbour", "chance")
     information = F.greatest(F.log(F.col("n") / F.col("n_token") / F.col("chance")), F.lit(0.0))
     lot = F.xxhash64("neighbour")
     profile = unit_length(_dense(F.col("sums"), width))

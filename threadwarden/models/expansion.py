@@ -42,7 +42,8 @@ def train_expansion_model(examples: DataFrame, folder: str) -> None:
     per_meaning = counts.where(kind == "bias").select("origin", n.alias("n_meaning"))
     per_feature = counts.groupBy(kind, "feature").agg(F.sum(n).alias("n_feature"))
     by_chance = F.col("n_meaning") / n_examples * F.col("n_feature")
-    weight = F.when(kind == "bias", _PRIOR_GAIN * F.log(n)).when(kind == "abb", _SEEN_WITH + F.log1p(n))
+    weight = F.when(kind == "bias", _PRIOR_GAIN * F.log(n))
+    weight = weight.when(kind == "abb", _SEEN_WITH + F.log1p(n))
     for name, (assumed, gain) in _SMOOTHING_AND_GAIN.items():
         weight = weight.when(kind == name, gain * F.log((n + assumed) / (by_chance + assumed)))
     weights = (

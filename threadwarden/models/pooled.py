@@ -49,7 +49,8 @@ def fit_pooled_classifier(train: DataFrame, folder: str, penalty: float = PENALT
             )
         )
         biases, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
-        units, losses = zip(labels, biases.tolist(), weights.tolist()), model.summary.objectiveHistory
+        units = zip(labels, biases.tolist(), weights.tolist())
+        losses = model.summary.objectiveHistory
     write_tables(
         folder,
         linear_weights=local_table(spark, units, schemas.TABLES["linear_weights"]),

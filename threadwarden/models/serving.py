@@ -42,7 +42,7 @@ class ServingModel:
         return cls(*(read_table(spark, folder, name) for name in ("token_vectors", "conv_weights")))
 
     def score(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the text's ``logits`` and its ``label``, the first largest. A null text has neither."""
+        """Add the text's ``logits`` and ``label``, the first largest. A null text has neither."""
         rows = self._vectors.embed(rows, column, "_vectors", last=SERVING_LENGTH)
         return (
             self._predictor.with_logits(rows, "_vectors")

@@ -36,6 +36,8 @@ MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1_000, 2_000_000
 
 _AVERAGED_PER_KEY = 16_384
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.999
+# Later steps of a pass get shorter, so that a large shard ends near a minimum.
+_FULL_RATE_STEPS = 100
 # An epoch makes progress if it gains this much dev macro-F1 or sheds this share of the dev loss.
 _MIN_PROGRESS = 0.01
 
@@ -178,7 +180,8 @@ class _Adam:
 
     def step(self, gradients: Weights) -> None:
         self._n_steps += 1
-        rate = self._schedule.learning_rate / (1 - _MOMENTUM**self._n_steps)
+        slowing = min(1, math.sqrt(_FULL_RATE_STEPS / self._n_steps))
+        rate = self._schedule.learning_rate * slowing / (1 - _MOMENTUM**self._n_steps)
         for name, (mean, square) in self._moments.items():
             mean = _MOMENTUM * mean + (1 - _MOMENTUM) * gradients[name]
             square = _SCALE_MEMORY * square + (1 - _SCALE_MEMORY) * gradients[name] ** 2

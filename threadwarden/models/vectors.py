@@ -38,7 +38,7 @@ class WordVectors:
             raise ValueError("there must be word vectors, and all of the same length")
 
     def embed(self, rows: DataFrame, column: str, name: str, last: int | None = None) -> DataFrame:
-        """Add the vectors of the text's known words, in order: all of them, or the ``last`` ones."""
+        """Add the vectors of the text's known words, in order: all, or the ``last`` ones."""
         if self._joined:
             rows = look_up_each(rows, name, text.words(F.col(column)), self._joined)
             known = F.coalesce(F.array_compact(name), F.array())
@@ -54,7 +54,8 @@ class WordVectors:
             ends = np.searchsorted(owners, np.arange(len(words)), side="right")
             kept = ends[owners] - np.arange(len(owners)) <= (last or len(owners))
             offsets = np.searchsorted(owners[kept], np.arange(len(words) + 1)).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, embeddings.take(found.drop_null().filter(kept)))
+            vectors = embeddings.take(found.drop_null().filter(kept))
+            return pa.ListArray.from_arrays(offsets, vectors)
 
         return with_column_once(rows, name, F.lower(column)).withColumn(name, word_vectors(name))
 
@@ -66,7 +67,8 @@ class WordVectors:
         def mean_vector(texts: pa.Array) -> pa.Array:
             lengths = lengths_of(texts)
             owners = np.repeat(np.arange(len(texts)), lengths)
-            sums = sum_by(owners, texts.flatten().flatten().to_numpy().reshape(-1, size), len(texts))
+            numbers = texts.flatten().flatten().to_numpy()
+            sums = sum_by(owners, numbers.reshape(-1, size), len(texts))
             offsets = np.arange(0, sums.size + 1, size, dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, (sums / lengths.clip(1)[:, None]).ravel())
 

@@ -139,7 +139,8 @@ def _by_feature(weights: DataFrame) -> tuple[list[str], Lookup]:
         constant(meanings, "array<string>"),
         lambda meaning: F.coalesce(F.col("given")[meaning], F.lit(0.0)),
     )
-    return meanings, lookup_from(with_column_once(grouped, "given", F.col("given")), "key", dense)
+    grouped = with_column_once(grouped, "given", F.col("given"))
+    return meanings, lookup_from(grouped, "key", dense, row_bytes=8 * (len(meanings) + 1))
 
 
 def _key(kind: str, feature: Column) -> Column:
@@ -148,7 +149,8 @@ def _key(kind: str, feature: Column) -> Column:
 
 def _span_keys(span: Column) -> Column:
     positions = spans.span_mask(span.start_index, span.end_index, POSITIONS)
-    return F.array_append(F.transform(positions, lambda p: _key("position", p)), _key("abb", span.abb))
+    keys = F.transform(positions, lambda position: _key("position", position))
+    return F.array_append(keys, _key("abb", span.abb))
 
 
 def _plus(scores: Column, weights: Column, value: Column) -> Column:

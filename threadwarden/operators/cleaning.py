@@ -54,7 +54,9 @@ class Cleaner:
     lexicon: Lexicon
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, expansion_model: str | None = None) -> "Cleaner":
+    def load(
+        cls, spark: SparkSession, folder: str, expansion_model: str | None = None
+    ) -> "Cleaner":
         """Load ``rewrite_rules`` and ``word_lists`` from the folder.
 
         The abbreviation model comes from there too, unless ``expansion_model`` names its own.
@@ -111,7 +113,7 @@ class Cleaner:
     def clean(
         self, rows: DataFrame, source: str, target: str = "clean_text", compat: bool = False
     ) -> DataFrame:
-        """Add the cleaned ``source`` as ``target``. Null stays null, and other columns pass through.
+        """Add the cleaned ``source`` as ``target``. Null stays null; other columns pass through.
 
         ``compat`` selects the lossier rules that older models were fed: e-mail addresses span
         white space, laughs are replaced inside words, neighbouring phrases are missed and long

@@ -56,7 +56,7 @@ class OrderedRules:
         squeezed: bool,
         margin: str = "",
     ) -> DataFrame:
-        """Rewrite the column with ``fold``, which sees a ``margin`` at both ends, and squeeze it."""
+        """Rewrite the column with ``fold``, which sees a ``margin`` at both ends, and squeeze."""
         given = F.col(column)
         framed = F.concat(F.lit(margin), given, F.lit(margin)) if margin else given
         if self._whole is not None:
@@ -184,7 +184,7 @@ def slang_usage(comments: DataFrame, rules: DataFrame) -> DataFrame:
     """How often each slang key is used, and in how many comments. Unused keys have zeros."""
     ends = final_values(rules)
     met = (
-        comments.select("comment_id", F.explode(text.words(F.col("comment_text"))).alias("rule_key"))
+        comments.withColumn("rule_key", F.explode(text.words(F.col("comment_text"))))
         .join(ends, "rule_key", "left_semi")
         .groupBy("rule_key")
         .agg(F.count("*").alias("n_uses"), F.count_distinct("comment_id").alias("n_comments"))

@@ -34,7 +34,8 @@ class LabelCodes:
 
 def token_ids(vocabulary: DataFrame) -> Lookup:
     """The ``token_id`` of each ``token``. A token listed twice keeps its smallest id."""
-    return lookup_from(vocabulary.groupBy("token").agg(F.min("token_id").alias("id")), "token", "id")
+    first_ids = vocabulary.groupBy("token").agg(F.min("token_id").alias("token_id"))
+    return lookup_from(first_ids, "token", "token_id")
 
 
 def texts_to_ids(
@@ -89,5 +90,5 @@ def embed_tokens(rows: DataFrame, token_vectors: DataFrame) -> DataFrame:
     zeros = F.array_repeat(F.lit(0).cast("float"), dimensions)
     keys = F.col("input_ids").cast("array<string>")
     return embeddings.with_column(
-        rows, "vectors", keys, lambda get: F.transform(keys, lambda key: F.coalesce(get(key), zeros))
+        rows, "vectors", keys, lambda get: F.transform(keys, lambda k: F.coalesce(get(k), zeros))
     )

@@ -50,7 +50,7 @@ def latest_counts(counts: DataFrame) -> DataFrame:
 
 
 def arrival_throughput(arrivals: DataFrame) -> DataFrame:
-    """Per UTC minute of ``arrived_at``: arrivals, their running total and the longest standstill."""
+    """Per UTC minute of ``arrived_at``: arrivals, their running total and the longest gap."""
     instants = (
         arrivals.groupBy(F.col("arrived_at").alias("earliest"))
         .count()

@@ -34,10 +34,12 @@ class Lookup(Protocol):
         """Add or replace a column whose ``value`` may look up any of the row's array ``keys``."""
 
 
-def lookup_from(table: DataFrame, key: Column | str, value: Column | str) -> Lookup:
+def lookup_from(
+    table: DataFrame, key: Column | str, value: Column | str, row_bytes: int = 1
+) -> Lookup:
     """The lookup that suits the table's size. Keys must be unique; null keys are ignored."""
     entries = table.select(key, value).toDF("key", "value").where("key IS NOT NULL")
-    fetched = fetch_if_small(entries)
+    fetched = fetch_if_small(entries, row_bytes)
     if fetched is None:
         return JoinedLookup(checkpointed(entries))
     mapping = dict(zip(fetched["key"].to_pylist(), fetched["value"].to_pylist()))

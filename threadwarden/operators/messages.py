@@ -33,7 +33,7 @@ _MIXED = (
 
 
 def with_json_object(rows: DataFrame, source: str, name: str, fields: str) -> DataFrame:
-    """Add the struct ``name`` with the ``fields`` of a text, or null unless it is one JSON object."""
+    """Add the struct ``name``: the ``fields`` of a text, or null unless it is one JSON object."""
     payload = F.col(source)
     parsed = with_column_once(rows, "_parsed", parse_sealed(payload, fields))
     return with_column_once(parsed, name, whole_object(payload, F.col("_parsed"))).drop("_parsed")
@@ -69,7 +69,7 @@ def decode_scored(messages: DataFrame) -> DataFrame:
 def encode_detail() -> Column:
     """The detail message of a decoded scored message. Null fields are left out."""
     columns = ("user_name", "event_time", "raw_comment", "clean_comment", "label")
-    return to_payload(*(F.col(column).alias(field) for column, field in zip(columns, DETAIL_FIELDS)))
+    return to_payload(*(F.col(old).alias(new) for old, new in zip(columns, DETAIL_FIELDS)))
 
 
 def encode_count() -> Column:
@@ -79,7 +79,8 @@ def encode_count() -> Column:
 
 def encode_offender() -> Column:
     """The leaderboard message of a row with ``user_name`` and ``n_flagged``."""
-    return to_payload(F.col("user_name").alias("user"), F.col("n_flagged").alias("most_hate_speech"))
+    user, n_flagged = F.col("user_name"), F.col("n_flagged")
+    return to_payload(user.alias("user"), n_flagged.alias("most_hate_speech"))
 
 
 def route_messages(messages: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def route_messages(messages: DataFrame) -> DataFrame:
     unreadable = F.when(fields.isNull(), UNREADABLE)
     by_count = unreadable.when(n_keys > 3, DETAIL).when(n_keys == 2, COUNT).otherwise(IGNORED)
     by_name = (
-        unreadable.when(F.array_contains(keys, "sentiment") & F.array_contains(keys, "count"), COUNT)
+        unreadable.when(F.size(F.array_intersect(keys, F.lit(["sentiment", "count"]))) == 2, COUNT)
         .when(F.array_contains(keys, "most_hate_speech"), OFFENDER)
         .when(F.arrays_overlap(keys, F.lit(list(DETAIL_FIELDS))), DETAIL)
         .otherwise(IGNORED)

@@ -146,7 +146,9 @@ def classification_report(
         ratio(total(F.zip_with(classes[score], classes.n_true, lambda a, b: a * b)), n_rows)
         for score in _SCORES
     ]
-    averages = F.array(_report_row("macro", macro, n_rows), _report_row("weighted", weighted, n_rows))
+    averages = F.array(
+        _report_row("macro", macro, n_rows), _report_row("weighted", weighted, n_rows)
+    )
     return (
         predictions.groupBy(*by)
         .agg(F.array_compact(F.array(*map(class_row, range(n_classes)))).alias("classes"))

@@ -16,7 +16,8 @@ REJECTS = "page_id bigint, item_index int, reason string, body string"
 _BROKEN = (UNREADABLE, ERROR)
 _BODY = "error string, nextPageToken variant, items variant"
 _COMMENT = (
-    "struct<authorDisplayName string, authorChannelUrl string, textDisplay string, updatedAt string>"
+    "struct<authorDisplayName string, authorChannelUrl string, textDisplay string, "
+    "updatedAt string>"
 )
 _ITEMS = f"array<struct<snippet struct<topLevelComment struct<snippet {_COMMENT}>>>>"
 
@@ -55,7 +56,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_report(parsed: DataFrame) -> DataFrame:
-    """Each parsed page's status, with counts if it is :data:`OK` and its ``body`` if it is broken."""
+    """Each parsed page's status, with counts if it is :data:`OK` and its ``body`` if broken."""
     counted = F.when(F.col("status") == OK, F.col("comments")).otherwise(F.array())
     return parsed.withColumn("comments", counted).select(
         "page_id",

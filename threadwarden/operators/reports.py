@@ -103,7 +103,7 @@ def sentiment_changes(rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(old).alias("old_sentiment"),
             F.lit(new).alias("new_sentiment"),
-            F.count_if((F.col("old_sentiment") == old) & (F.col("new_sentiment") == new)).alias("n"),
+            F.count_if(F.expr(f"old_sentiment = '{old}' AND new_sentiment = '{new}'")).alias("n"),
         )
         for old in SENTIMENTS
         for new in SENTIMENTS

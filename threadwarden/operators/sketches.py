@@ -22,13 +22,14 @@ def daily_offenders(scored: DataFrame) -> DataFrame:
     """Estimated distinct users and offenders per UTC day of arrival, and over :data:`ALL_TIME`."""
     # Names are hashed first because the sketch would skip an empty one.
     user = F.xxhash64("user_name")
+    offender = F.when(is_flagged(F.col("label")), user)
     days = checkpointed(
         scored.where("user_name IS NOT NULL")
         .groupBy(utc_day(F.col("arrived_at")).alias("day"))
         .agg(
             F.count("*").alias("n_messages"),
             F.hll_sketch_agg(user, _HLL_BITS).alias("users"),
-            F.hll_sketch_agg(F.when(is_flagged(F.col("label")), user), _HLL_BITS).alias("offenders"),
+            F.hll_sketch_agg(offender, _HLL_BITS).alias("offenders"),
         )
     )
     all_time = days.agg(

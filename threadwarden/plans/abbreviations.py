@@ -75,7 +75,8 @@ def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "video_comments").select("comment_id", "comment_text"))
+    archive = read_table(spark, data_dir, "video_comments")
+    return spread(archive.select("comment_id", "comment_text"))
 
 
 def _listed(spark: SparkSession, data_dir: str) -> Lookup:

@@ -53,11 +53,13 @@ features AS (
     UNION ALL SELECT spans, 'abb', abb, 1 FROM spans
     UNION ALL SELECT spans, 'position', unnest(range(start_index, least(end_index, 8000)))::TEXT, 1
               FROM spans
-    UNION ALL SELECT spans, 'term', term, weight FROM spans JOIN ({term_weights("seen")}) ON doc = cmt),
+    UNION ALL SELECT spans, 'term', term, weight
+              FROM spans JOIN ({term_weights("seen")}) ON doc = cmt),
 shares AS (
     SELECT span, origin, amount * weight AS share
     FROM features JOIN expansion_weights USING (feature_kind, feature)
-    UNION ALL SELECT spans, unnest((SELECT list(DISTINCT origin) FROM expansion_weights)), 0 FROM spans),
+    UNION ALL
+    SELECT spans, unnest((SELECT list(DISTINCT origin) FROM expansion_weights)), 0 FROM spans),
 chosen AS (
     SELECT span.*, origin AS meaning, score
     FROM (SELECT span, origin, sum(share) AS score FROM shares GROUP BY ALL)

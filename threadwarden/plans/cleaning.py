@@ -143,7 +143,7 @@ def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the dictionaries as CSV and import them: numbered, checked and with chains resolved."""
+    """Export the dictionaries as CSV and import them: numbered, checked and chains resolved."""
     folder = scratch_folder(spark, "dictionaries")
     write_sheets(_rules(spark, data_dir), "rewrite_rules", f"{folder}/sheets")
     return import_dictionaries(spark, f"{folder}/sheets", f"{folder}/blank_rules")

@@ -32,7 +32,8 @@ SELECT comment_id,
        END AS has_repeat,
        contains(comment_text, ' ') AS has_space,
        regexp_matches(comment_text, '\PL') AS has_non_letter
-FROM (SELECT *, regexp_extract_all({squeeze("comment_text")}, '(?s).') AS chars FROM video_comments)"""
+FROM (SELECT *, regexp_extract_all({squeeze("comment_text")}, '(?s).') AS chars
+      FROM video_comments)"""
 
 STRIP_URLS = _cleaned(_blanked(rf"(https?://|www\.)[^{WHITE_SPACE}]+"))
 
@@ -46,7 +47,7 @@ STRIP_TAGS = _cleaned(_blanked(f"(@|#|://)[^{WHITE_SPACE}]+"))
 
 DROP_DIGIT_TOKENS = _cleaned(
     rf"""array_to_string(
-    list_filter({tokens("comment_text")}, lambda token: NOT regexp_matches(token, '\p{{Nd}}')), ' ')"""
+    [token FOR token IN {tokens("comment_text")} IF NOT regexp_matches(token, '\p{{Nd}}')], ' ')"""
 )
 
 STRIP_SENTENCE_PUNCT = _cleaned(_blanked("[.,?!]"))
@@ -68,7 +69,8 @@ _FINAL_VALUES = f"""slang AS (SELECT * FROM rewrite_rules WHERE dict_name = 'tok
 final_values AS (
     SELECT rule_key, list_reduce(list_prepend([rule_key], rules),
                lambda word, rule: if(word[1] = rule[1], [rule[2]], word))[1] AS final_value
-    FROM (SELECT rule_key, (SELECT list([rule_key, rule_value] ORDER BY rule_order) FROM slang) AS rules
+    FROM (SELECT rule_key,
+                 (SELECT list([rule_key, rule_value] ORDER BY rule_order) FROM slang) AS rules
           FROM slang GROUP BY rule_key))"""
 
 EXPAND_TOKENS = f"""

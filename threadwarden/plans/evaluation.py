@@ -11,7 +11,8 @@ _PASS = ("run_id", "epoch", "split_name")
 def argmax_with_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each logged output into a predicted label and a cross-entropy loss."""
     correct = metrics.is_correct().alias("correct")
-    return _logged(spark, data_dir).select("run_id", "epoch", "row_id", "predicted", correct, "loss")
+    rows = _logged(spark, data_dir)
+    return rows.select("run_id", "epoch", "row_id", "predicted", correct, "loss")
 
 
 def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ cells AS (
     SELECT run_id, epoch, split_name, (cell // 3)::INT AS label_id, (cell % 3)::INT AS predicted
     FROM (SELECT DISTINCT run_id, epoch, split_name, unnest(range(9)) AS cell FROM classes))
 SELECT run_id, epoch, split_name, label_id AS true_label, predicted, count(row_id) AS n
-FROM cells LEFT JOIN predictions USING (run_id, epoch, split_name, label_id, predicted) GROUP BY ALL"""
+FROM cells LEFT JOIN predictions USING (run_id, epoch, split_name, label_id, predicted)
+GROUP BY ALL"""
 
 _REPORT = """
 SELECT run_id, epoch, split_name, class::TEXT AS class_name, precision_score, recall_score,

@@ -30,7 +30,8 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the labels seen in training, apply that map to every split, and map back."""
     rows = _corpus(spark, data_dir)
     codes = LabelCodes(split_of(rows, TRAIN), "label_id")
-    rows = codes.decode(codes.encode(rows, "label_id", "class_index"), "class_index", "decoded_label")
+    rows = codes.encode(rows, "label_id", "class_index")
+    rows = codes.decode(rows, "class_index", "decoded_label")
     return rows.select("row_id", "class_index", "decoded_label")
 
 
@@ -85,7 +86,8 @@ def embed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the training split, repeatably, into batches of 128 for each of 20 epochs."""
     train = split_of(_corpus(spark, data_dir), TRAIN).select("row_id", "label_id")
-    return batching.assign_batches(train, "row_id").select("epoch", "row_id", "label_id", "batch_no")
+    batches = batching.assign_batches(train, "row_id")
+    return batches.select("epoch", "row_id", "label_id", "batch_no")
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:

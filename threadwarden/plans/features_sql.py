@@ -12,7 +12,8 @@ with_ids AS (
     SELECT row_id, label_id, coalesce(ids, []) AS ids
     FROM texts LEFT JOIN (
         SELECT row_id, list(token_id ORDER BY place) AS ids
-        FROM (SELECT row_id, unnest(words) AS token, generate_subscripts(words, 1) AS place FROM texts)
+        FROM (SELECT row_id, unnest(words) AS token, generate_subscripts(words, 1) AS place
+              FROM texts)
         LEFT JOIN token_vectors USING (token) GROUP BY row_id) USING (row_id))"""
 
 LOAD_LABELED_SPLITS = """
@@ -29,7 +30,8 @@ FROM labeled_comments GROUP BY ALL"""
 
 ENCODE_LABELS = """
 WITH classes AS (
-    SELECT label_id AS decoded_label, (row_number() OVER (ORDER BY label_id) - 1)::INT AS class_index
+    SELECT label_id AS decoded_label,
+           (row_number() OVER (ORDER BY label_id) - 1)::INT AS class_index
     FROM labeled_comments WHERE split_name = 'train' AND label_id IS NOT NULL GROUP BY label_id)
 SELECT row_id, class_index, decoded_label
 FROM labeled_comments LEFT JOIN classes ON label_id = decoded_label"""

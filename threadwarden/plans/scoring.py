@@ -29,7 +29,8 @@ def score_comment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "scored-pages")
     topic = FolderTopic(f"{folder}/topic")
     landed = read_table(spark, data_dir, "comment_pages")
-    scoring.publish_scored_pages(landed, Scorer.load(spark, data_dir), topic, f"{folder}/quarantine")
+    scorer = Scorer.load(spark, data_dir)
+    scoring.publish_scored_pages(landed, scorer, topic, f"{folder}/quarantine")
     return scoring.published_comments(spark, topic)
 
 
@@ -65,4 +66,5 @@ def rescore_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     published = messages.decode_scored(spread(read_table(spark, data_dir, "scored_messages")))
     judged = published.select(F.col("sentiment").alias("old_sentiment"), "clean_comment").dropna()
     rescored = ServingModel.load(spark, data_dir).score(judged, "clean_comment")
-    return reports.sentiment_changes(rescored.withColumn("new_sentiment", label_name(F.col("label"))))
+    renamed = rescored.withColumn("new_sentiment", label_name(F.col("label")))
+    return reports.sentiment_changes(renamed)

@@ -9,7 +9,8 @@ SENTIMENTS = "(VALUES ('CLEAN'), ('OFFENSIVE'), ('HATE')) AS sentiments(sentimen
 
 def squeeze(text: str) -> str:
     """The text with single spaces and without white space at its ends."""
-    return f"regexp_replace(regexp_replace({text}, ' +', ' ', 'g'), '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
+    stripped = f"regexp_replace({text}, '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
+    return f"regexp_replace({stripped}, ' +', ' ', 'g')"
 
 
 def tokens(text: str) -> str:
@@ -38,7 +39,8 @@ def event_time(text: str) -> str:
 
 def json_object(text: str) -> str:
     """The text as JSON if it is one valid object, else null."""
-    return rf"CASE WHEN json_valid({text}) AND regexp_matches({text}, '^\s*\{{') THEN {text}::JSON END"
+    is_object = rf"json_valid({text}) AND regexp_matches({text}, '^\s*\{{')"
+    return f"CASE WHEN {is_object} THEN {text}::JSON END"
 
 
 def json_integer(field: str, data_type: str = "BIGINT") -> str:

@@ -18,7 +18,8 @@ from threadwarden.sources.tables import read_table
 
 def train_evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a word classifier, keep the best epoch by dev macro-F1, and label the test split."""
-    return train_and_evaluate(_corpus(spark, data_dir), scratch_folder(spark, "classifier"), Words())
+    folder = scratch_folder(spark, "classifier")
+    return train_and_evaluate(_corpus(spark, data_dir), folder, Words())
 
 
 def fine_tune_encoder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,12 +52,12 @@ class BatchTable:
         """Write the rows as that batch unless it exists, or as the next one. Returns its id."""
         if batch_id is None:
             batch_id = max(self.batch_ids(), default=-1) + 1
-        if folders.exists(self.spark, self._folder(batch_id)):
+        elif folders.exists(self.spark, self._folder(batch_id)):
             # A stream saves its state only while its batch is read, so a repeat is read too.
             rows.write.format("noop").mode("append").save()
-        else:
-            writer = rows.write.format(self.file_format).options(**self.options)
-            folders.write_atomically(self.spark, self._folder(batch_id), writer.save)
+            return batch_id
+        writer = rows.write.format(self.file_format).options(**self.options)
+        folders.write_atomically(self.spark, self._folder(batch_id), writer.save)
         return batch_id
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:

@@ -35,7 +35,9 @@ def write_tables(folder: str, **tables: DataFrame) -> None:
 
 def add_tables(folder: str, **tables: DataFrame) -> None:
     """Save new tables in a folder that may hold others. None is ever overwritten."""
-    writes = (partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items())
+    writes = (
+        partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items()
+    )
     concurrently(_session_of(tables), *writes)
 
 

@@ -6,6 +6,7 @@ Either kind gives and takes rows of :data:`threadwarden.schemas.MESSAGE`: a JSON
 
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from threadwarden import schemas
 from threadwarden.sources import folders
 from threadwarden.sources.batches import BatchTable
 
-_KAFKA_SCHEME = "kafka://"
 # A backlog of files is worked off in batches of this size, so that progress is saved on the way.
 _BATCH_BYTES = 64 << 30
 
@@ -31,13 +31,16 @@ class Topic(Protocol):
 
 
 def open_topic(location: str) -> Topic:
-    """The topic at ``kafka://<servers>/<name>``, or else in the folder of that path."""
-    if not location.startswith(_KAFKA_SCHEME):
+    """The topic at ``kafka://<servers>/<name>``, or else in the folder of that path.
+
+    Options for the Kafka connector go into a query, such as ``?startingOffsets=earliest``.
+    """
+    scheme, servers, path, query, _ = urlsplit(location)
+    if scheme != "kafka":
         return FolderTopic(location)
-    servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not servers or not name:
+    if not servers or not path.strip("/"):
         raise ValueError(f"expected kafka://<servers>/<topic>, got {location}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, path.strip("/"), dict(parse_qsl(query)))
 
 
 def message_key(messages: DataFrame) -> Column:
@@ -49,7 +52,7 @@ def message_key(messages: DataFrame) -> Column:
 def stream_folder(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Stream the files, by default Parquet, that land anywhere under a folder."""
     folders.make_folder(spark, path)
-    defaults = {"format": "parquet", "recursiveFileLookup": True, "maxBytesPerTrigger": _BATCH_BYTES}
+    defaults = dict(format="parquet", recursiveFileLookup=True, maxBytesPerTrigger=_BATCH_BYTES)
     return spark.readStream.load(path, schema=schema, **{**defaults, **options})
 
 

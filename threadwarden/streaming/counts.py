@@ -38,7 +38,8 @@ class CountsWithoutReplays:
     """Counts each comment once, however often and however late its message is sent again.
 
     State holds a digest per comment. It is an aggregate and not ``dropDuplicates``, which would
-    shuffle every copy of a much repeated message to one task.
+    shuffle every copy of a much repeated message to one task. Of the digests that a batch touches,
+    those are new whose messages all came in one batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -53,7 +54,8 @@ class CountsWithoutReplays:
         changed = (
             messages.decode_scored(scored)
             .where("label IS NOT NULL")
-            .select("sentiment", F.explode(digests).alias("digest"), F.now().alias("batch_time"))
+            .select("sentiment", F.explode(digests).alias("digest"))
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy("sentiment", "digest")
             .agg(
                 F.count("*").alias("n"),

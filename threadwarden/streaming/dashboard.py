@@ -12,7 +12,9 @@ from threadwarden.streaming.running import Progress, start
 
 RELAY = "relay"
 
-_FEED = "msg_offset bigint, user_name string, shown_time string, raw_comment string, sentiment string"
+_FEED = (
+    "msg_offset bigint, user_name string, shown_time string, raw_comment string, sentiment string"
+)
 _FLAGGED = "msg_offset bigint, user_name string, clean_comment string, sentiment string"
 _COUNTERS = "sentiment string, last_offset bigint, latest_count bigint, n_details bigint"
 
@@ -46,7 +48,7 @@ class Dashboard:
         return [start(routed, self._update, progress)]
 
     def summary(self) -> DataFrame:
-        """Per sentiment, the last count received, its share and the details seen, and their total."""
+        """Per sentiment: the last count received, its share, the details seen and their total."""
         return reports.sentiment_table(
             self._counters.read(),
             lambda has_it: {
