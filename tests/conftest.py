@@ -6,11 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
+from tests.helpers import run_side_by_side
 from threadwarden.execution import MAX_SMALL_ROWS, SESSION_DEFAULTS
 
-# The tests run thousands of tiny jobs, for which the JVM's optimizing compiler does not pay.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +21,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
         .config(map=SESSION_DEFAULTS)
         .getOrCreate()
     )
@@ -50,6 +47,19 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def outcomes(request, spark, data_dir):
+    """The outcome on this folder of every query that a selected test is marked with."""
+    names = {mark.args[0] for test in request.session.items for mark in test.iter_markers("query")}
+    return run_side_by_side(spark, data_dir, names)
+
+
+@pytest.fixture
+def result(request, outcomes):
+    """The rows of the query that the test is marked with, as an Arrow table."""
+    return outcomes[request.node.get_closest_marker("query").args[0]].result()
+
+
 @pytest.fixture
 def large_dictionaries(spark):
     """Makes every table of more than three rows count as too large to send to the tasks."""

@@ -2,6 +2,9 @@
 
 import io
 import math
+import re
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from functools import cache
@@ -10,7 +13,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from threadwarden.plans.catalog import all_queries
 
 
 @cache
@@ -27,6 +32,21 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def run_side_by_side(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future]:
+    """Run queries to their end, several at a time, since small ones leave most cores idle.
+
+    Each future holds the rows. It fails if the plan pairs all rows or calls Python row by row.
+    """
+
+    def run(name: str) -> pa.Table:
+        result = all_queries()[name](spark, folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        return result.toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as text."""
     with redirect_stdout(io.StringIO()) as printed:
@@ -34,9 +54,9 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
-def records(result: DataFrame) -> list[dict]:
+def records(result: DataFrame | pa.Table) -> list[dict]:
     """All rows of a result."""
-    return result.toArrow().to_pylist()
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
 def tuples(rows) -> list[tuple]:

@@ -22,7 +22,8 @@ def merged_examples(folder):
     return run_sql(folder, abbreviations_sql.MERGE_ABBREVIATION_EXAMPLES).to_pylist()
 
 
-def test_resolve_abbreviations(spark, data_dir):
+@pytest.mark.query("resolve_abbreviations")
+def test_resolve_abbreviations(result, data_dir):
     plain = brute_force.cleaner(data_dir)
     expected = [
         (row["comment_id"], raw and plain.resolve_abbreviations(raw))
@@ -30,17 +31,18 @@ def test_resolve_abbreviations(spark, data_dir):
         for row in table(data_dir, "video_comments")
         for raw in [row["comment_text"]]
     ]
-    assert_same_rows(abbreviations.resolve_abbreviations(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_splice_expansions(spark, data_dir):
+@pytest.mark.query("splice_expansions")
+def test_splice_expansions(result, data_dir):
     taken = defaultdict(list)
     usable = filter(is_usable, table(data_dir, "abbreviation_examples"))
     for row in sorted(usable, key=lambda row: (row["start_index"], -row["example_id"])):
         if all(end <= row["start_index"] for _, end, _ in taken[row["cmt"]]):
             taken[row["cmt"]].append((row["start_index"], row["end_index"], row["origin"]))
     expected = [(cmt, brute_force.splice(cmt, spans), len(spans)) for cmt, spans in taken.items()]
-    assert_same_rows(abbreviations.splice_expansions(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(

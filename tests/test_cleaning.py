@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force, odd_tables
-from tests.helpers import assert_same_rows, table, tuples
+from tests.helpers import assert_same_rows, run_side_by_side, table, tuples
 from threadwarden.execution import local_table
 from threadwarden.functions import text
 from threadwarden.operators.cleaning import Cleaner
@@ -95,29 +95,32 @@ def test_rule_on_random_texts(spark, name, options):
     )
 
 
-def test_normalize_laughter(spark, data_dir):
+@pytest.mark.query("normalize_laughter")
+def test_normalize_laughter(result, data_dir):
     rule = brute_force.normalize_laughter
     expected = expected_rows(data_dir, rule, partial(rule, compat=True))
-    assert_same_rows(cleaning.normalize_laughter(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_collapse_repeats(spark, data_dir):
+@pytest.mark.query("collapse_repeats")
+def test_collapse_repeats(result, data_dir):
     expected = expected_rows(data_dir, brute_force.collapse_repeats)
-    assert_same_rows(cleaning.collapse_repeats(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def check_dictionary_steps(spark, folder):
-    plain = brute_force.cleaner(folder)
-    for name in ("emoticon_to_emoji", "expand_tokens", "segment_words"):
-        expected = expected_rows(folder, getattr(plain, name))
-        assert_same_rows(getattr(cleaning, name)(spark, folder), expected)
-    rule = plain.expand_phrases
-    expected = expected_rows(folder, rule, partial(rule, compat=True))
-    assert_same_rows(cleaning.expand_phrases(spark, folder), expected)
+def expected_phrases(folder):
+    rule = brute_force.cleaner(folder).expand_phrases
+    return expected_rows(folder, rule, partial(rule, compat=True))
+
+
+@pytest.mark.query("expand_phrases")
+def test_expand_phrases(result, data_dir):
+    assert_same_rows(result, expected_phrases(data_dir))
 
 
-def test_dictionary_steps(spark, data_dir):
-    check_dictionary_steps(spark, data_dir)
+@pytest.mark.query("segment_words")
+def test_segment_words(result, data_dir):
+    assert_same_rows(result, expected_rows(data_dir, brute_force.cleaner(data_dir).segment_words))
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -135,14 +138,19 @@ def test_random_dictionaries_whose_rules_feed_each_other(spark, tmp_path, seed):
         rewrite_rules=[(i, name, cell(), cell()) for i, name in enumerate(names)],
         word_lists=[(i, "compound", entry) for i, entry in enumerate(compounds)],
     )
-    check_dictionary_steps(spark, folder)
-    expected = expected_rows(folder, brute_force.cleaner(folder).clean)
-    assert_same_rows(cleaning.clean_comments(spark, folder), expected)
+    plain = brute_force.cleaner(folder)
+    steps = ("emoticon_to_emoji", "expand_tokens", "segment_words")
+    expected = {name: expected_rows(folder, getattr(plain, name)) for name in steps}
+    expected["expand_phrases"] = expected_phrases(folder)
+    expected["clean_comments"] = expected_rows(folder, plain.clean)
+    for name, outcome in run_side_by_side(spark, folder, expected).items():
+        assert_same_rows(outcome.result(), expected[name])
 
 
-def test_clean_comments(spark, data_dir):
+@pytest.mark.query("clean_comments")
+def test_clean_comments(result, data_dir):
     expected = expected_rows(data_dir, brute_force.cleaner(data_dir).clean)
-    assert_same_rows(cleaning.clean_comments(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_clean_comments_on_random_texts(spark, tmp_path):
@@ -166,15 +174,17 @@ def test_clean_comments_without_any_dictionary(spark, tmp_path):
     assert_same_rows(cleaning.clean_comments(spark, folder), expected)
 
 
-def test_clean_comments_compat(spark, data_dir):
+@pytest.mark.query("clean_comments_compat")
+def test_clean_comments_compat(result, data_dir):
     clean = brute_force.cleaner(data_dir).clean
     both = expected_rows(data_dir, partial(clean, compat=True), clean)
     expected = [(comment_id, old, old != new) for comment_id, old, new in both]
     assert any(differs for _, _, differs in expected)
-    assert_same_rows(cleaning.clean_comments_compat(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_cleaning_step_audit(spark, data_dir):
+@pytest.mark.query("cleaning_step_audit")
+def test_cleaning_step_audit(result, data_dir):
     traced = expected_rows(data_dir, brute_force.cleaner(data_dir).trace)
     traces = [trace for _, trace in traced if trace]
     expected = [
@@ -186,12 +196,13 @@ def test_cleaning_step_audit(spark, data_dir):
         )
         for step in range(1, 17)
     ]
-    audit = tuples(cleaning.cleaning_step_audit(spark, data_dir))
+    audit = tuples(result)
     assert_same_rows([(step, *counts) for step, _, *counts in audit], expected)
     assert [step for step, name, *_ in audit if name == "emoticon_to_emoji"] == [2, 10]
 
 
-def test_unknown_words(spark, data_dir):
+@pytest.mark.query("unknown_words")
+def test_unknown_words(result, data_dir):
     known, uses = {row["token"] for row in table(data_dir, "token_vectors")}, {}
     for row in table(data_dir, "video_comments"):
         for word in brute_force.cleaner(data_dir).clean(row["comment_text"] or "").split():
@@ -202,7 +213,7 @@ def test_unknown_words(spark, data_dir):
         for word, rows in uses.items()
         if word not in known
     ]
-    assert_same_rows(cleaning.unknown_words(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_long_hostile_texts_take_linear_time(spark, odd_dir):

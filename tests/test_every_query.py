@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests import odd_tables
-from tests.helpers import plan_of, tuples
+from tests.helpers import plan_of, run_side_by_side, tuples
 from threadwarden.functions.sequences import MARKERS
 from threadwarden.plans.catalog import all_queries
 
@@ -44,8 +44,9 @@ ROWS_WITHOUT_INPUT = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return odd_tables.write(tmp_path_factory.mktemp("empty"), **dict.fromkeys(GROWING_TABLES, []))
+def empty_outcomes(spark, tmp_path_factory):
+    folder = odd_tables.write(tmp_path_factory.mktemp("empty"), **dict.fromkeys(GROWING_TABLES, []))
+    return run_side_by_side(spark, folder, QUERIES)
 
 
 @pytest.fixture
@@ -57,19 +58,17 @@ def many_splits(spark):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - NEED_TRAINING_ROWS))
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    counts = [column for column in result.columns if re.fullmatch("n|n_.*|total_.*", column)]
-    rows = tuples(result.select(result.columns[0], *counts))
-    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
-    assert all(count == 0 for _, *own in rows for count in own)
+def test_empty_tables(empty_outcomes, name):
+    result = empty_outcomes[name].result()
+    assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+    counts = [column for column in result.column_names if re.fullmatch("n|n_.*|total_.*", column)]
+    assert all(count == 0 for row in tuples(result.select(counts)) for count in row)
 
 
 @pytest.mark.parametrize("name", sorted(NEED_TRAINING_ROWS))
-def test_training_without_rows_is_refused(spark, empty_dir, name):
+def test_training_without_rows_is_refused(empty_outcomes, name):
     with pytest.raises(ValueError, match="no usable"):
-        QUERIES[name](spark, empty_dir)
+        empty_outcomes[name].result()
 
 
 @pytest.mark.parametrize(

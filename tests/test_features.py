@@ -79,7 +79,8 @@ def test_subwords_cover_the_whole_text(spark):
     assert split == ["s", "low", "l", "y", "lower", "😀"]
 
 
-def test_subword_length_histogram(spark, data_dir):
+@pytest.mark.query("subword_length_histogram")
+def test_subword_length_histogram(result, data_dir):
     rows = sorted(table(data_dir, "labeled_comments"), key=lambda row: row["row_id"])
     train = [row["free_text"] for row in rows if row["split_name"] == "train"]
     texts = [text.lower() for text in train if text is not None]
@@ -101,7 +102,7 @@ def test_subword_length_histogram(spark, data_dir):
 
     commonest = Counter(map(count_pieces, texts)).most_common(100)
     expected = [(*entry, place) for place, entry in enumerate(commonest, start=1)]
-    assert_same_rows(features.subword_length_histogram(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_frames_hold_all_ids(spark):

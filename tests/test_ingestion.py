@@ -12,7 +12,7 @@ from threadwarden.execution import local_table
 from threadwarden.functions.links import video_id
 from threadwarden.jobs.store import CommentStore
 from threadwarden.operators.listings import number_pages
-from threadwarden.plans import ingestion, ingestion_sql
+from threadwarden.plans import ingestion_sql
 from threadwarden.sources.tables import read_table
 
 LINKS = {
@@ -38,10 +38,11 @@ def test_video_id_of_awkward_links(spark):
     assert_same_rows(links.select("link", video_id(F.col("link"))), LINKS.items())
 
 
-def test_video_ids(spark, data_dir):
+@pytest.mark.query("video_ids")
+def test_video_ids(result, data_dir):
     pages = table(data_dir, "comment_pages")
     expected = [(page["page_id"], video_of(page["video_url"])) for page in pages]
-    assert_same_rows(ingestion.video_ids(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("max_pages_per_task", [10, 1000])

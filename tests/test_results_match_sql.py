@@ -13,12 +13,12 @@ def stated_queries():
     for name, query in all_queries().items():
         beside = f"{query.__module__}_sql"
         if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
-            yield pytest.param(query, sql, id=name)
+            yield pytest.param(sql, id=name, marks=pytest.mark.query(name))
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_result_matches_sql(spark, data_dir, query, sql):
-    result, expected = query(spark, data_dir), run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
+@pytest.mark.parametrize("sql", list(stated_queries()))
+def test_result_matches_sql(result, data_dir, sql):
+    expected = run_sql(data_dir, sql)
+    assert result.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(result, expected)

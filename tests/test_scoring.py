@@ -11,7 +11,7 @@ from tests.helpers import assert_same_rows, records, run_sql, table
 from threadwarden.functions.labels import SENTIMENTS
 from threadwarden.jobs import scoring as jobs
 from threadwarden.models.serving import ServingModel
-from threadwarden.plans import ingestion_sql, reports_sql, scoring, streams
+from threadwarden.plans import ingestion_sql, reports_sql, scoring
 from threadwarden.sources.tables import read_table
 from threadwarden.sources.topics import FolderTopic, stream_folder
 
@@ -58,8 +58,9 @@ def expected_conv_scores(folder):
     ]
 
 
-def test_conv_scores(spark, data_dir):
-    assert_same_rows(scoring.conv_scores(spark, data_dir), expected_conv_scores(data_dir))
+@pytest.mark.query("conv_scores")
+def test_conv_scores(result, data_dir):
+    assert_same_rows(result, expected_conv_scores(data_dir))
 
 
 def test_conv_scores_with_vectors_too_large_to_broadcast(spark, odd_dir, large_dictionaries):
@@ -93,8 +94,9 @@ def test_vectors_of_unequal_length_are_rejected(spark, odd_dir):
         ServingModel(ragged, units)
 
 
-def test_score_comments(spark, data_dir):
-    assert_same_rows(scoring.score_comments(spark, data_dir), scored_archive(data_dir))
+@pytest.mark.query("score_comments")
+def test_score_comments(result, data_dir):
+    assert_same_rows(result, scored_archive(data_dir))
 
 
 def test_rerun_replaces_the_scored_archive(spark, odd_dir, tmp_path):
@@ -117,12 +119,14 @@ def test_scorer_applies_directly_to_a_stream(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/scored"), scored_archive(odd_dir))
 
 
-def test_score_comment_pages(spark, data_dir):
-    assert_same_rows(scoring.score_comment_pages(spark, data_dir), scored_pages(data_dir))
+@pytest.mark.query("score_comment_pages")
+def test_score_comment_pages(result, data_dir):
+    assert_same_rows(result, scored_pages(data_dir))
 
 
-def test_stream_score_pages(spark, data_dir):
-    assert_same_rows(streams.stream_score_pages(spark, data_dir), scored_pages(data_dir))
+@pytest.mark.query("stream_score_pages")
+def test_stream_score_pages(result, data_dir):
+    assert_same_rows(result, scored_pages(data_dir))
 
 
 def test_messages_have_all_fields_and_the_rest_is_quarantined(spark, odd_dir, tmp_path):
@@ -142,7 +146,8 @@ def test_messages_have_all_fields_and_the_rest_is_quarantined(spark, odd_dir, tm
     assert all(row["body"] == bodies[row["page_id"]] for row in whole_pages)
 
 
-def test_moderate_pages_end_to_end(spark, data_dir):
+@pytest.mark.query("moderate_pages_end_to_end")
+def test_moderate_pages_end_to_end(result, data_dir):
     scored = scored_pages(data_dir)
     expected = []
     for label, sentiment in enumerate(SENTIMENTS):
@@ -150,29 +155,32 @@ def test_moderate_pages_end_to_end(spark, data_dir):
         n_authors = len(set(authors) - {None})
         share = len(authors) / len(scored)
         expected.append((sentiment, len(authors), n_authors, len(scored), share))
-    assert_same_rows(streams.moderate_pages_end_to_end(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_video_moderation_report(spark, data_dir):
+@pytest.mark.query("video_moderation_report")
+def test_video_moderation_report(result, data_dir):
     expected = []
     for video, comments in current_labels(data_dir).items():
         n = Counter(label for _, label in comments)
         offences = Counter(author for author, label in comments if label and author is not None)
         worst = max(sorted(offences), key=offences.get, default=None)
         expected.append((video, n[0], n[1], n[2], 1 - n[0] / len(comments), len(offences), worst))
-    assert_same_rows(scoring.video_moderation_report(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_video_label_counts(spark, data_dir):
+@pytest.mark.query("stream_video_label_counts")
+def test_stream_video_label_counts(result, data_dir):
     expected = [
         (video, SENTIMENTS[label], n)
         for video, comments in current_labels(data_dir).items()
         for label, n in Counter(label for _, label in comments).items()
     ]
-    assert_same_rows(streams.stream_video_label_counts(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_evaluate_serving_model(spark, data_dir):
+@pytest.mark.query("evaluate_serving_model")
+def test_evaluate_serving_model(result, data_dir):
     outcomes = defaultdict(list)
     for row in table(data_dir, "labeled_comments"):
         raw = row["free_text"]
@@ -187,14 +195,15 @@ def test_evaluate_serving_model(spark, data_dir):
         n_missed = sum(label > 0 == predicted for label, predicted in pairs)
         scores = n_right / len(pairs), brute_force.macro_f1(pairs)
         expected.append((*group, len(pairs), n_right, n_missed, *scores))
-    assert_same_rows(scoring.evaluate_serving_model(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_rescore_agreement(spark, data_dir):
+@pytest.mark.query("rescore_agreement")
+def test_rescore_agreement(result, data_dir):
     changes = Counter(
         (row["sentiment"], SENTIMENTS[brute_force.conv_model(data_dir).label(row["clean_comment"])])
         for row in run_sql(data_dir, reports_sql.DECODE_SCORED_MESSAGES).to_pylist()
         if row["clean_comment"] is not None
     )
     expected = [(old, new, changes[old, new]) for old in SENTIMENTS for new in SENTIMENTS]
-    assert_same_rows(scoring.rescore_agreement(spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -4,9 +4,11 @@ import math
 from collections import Counter, defaultdict
 from datetime import UTC
 
+import pytest
+
 from tests.helpers import records, run_sql, table, tuples
 from threadwarden.operators import sketches
-from threadwarden.plans import reports, reports_sql
+from threadwarden.plans import reports_sql
 
 
 def scored_messages(folder):
@@ -29,14 +31,15 @@ def assert_frequent(found, exact):
         assert abs(estimate - exact[name]) <= 0.0025 * total <= exact[name]
 
 
-def test_daily_offenders(spark, data_dir):
+@pytest.mark.query("approx_daily_offenders")
+def test_daily_offenders(result, data_dir):
     by_day = defaultdict(list)
     for row in scored_messages(data_dir):
         if row["user_name"] is not None:
             by_day["all"].append(row)
             by_day[str(row["arrived_at"].date())].append(row)
 
-    found = records(reports.approx_daily_offenders(spark, data_dir))
+    found = records(result)
 
     assert sorted(day["day_name"] for day in found) == sorted(by_day)
     for day in found:
@@ -48,10 +51,11 @@ def test_daily_offenders(spark, data_dir):
             assert abs(day[column] - exact) <= max(2, 0.05 * exact)
 
 
-def test_frequent_offenders(spark, data_dir):
+@pytest.mark.query("approx_frequent_offenders")
+def test_frequent_offenders(result, data_dir):
     flagged = (row["user_name"] for row in scored_messages(data_dir) if row["label"])
     exact = Counter(name for name in flagged if name is not None)
-    assert_frequent(tuples(reports.approx_frequent_offenders(spark, data_dir)), exact)
+    assert_frequent(tuples(result), exact)
 
 
 def test_frequent_offenders_among_far_more_users_than_counters(spark):
@@ -64,23 +68,25 @@ def test_frequent_offenders_among_far_more_users_than_counters(spark):
     assert_frequent(tuples(sketches.frequent_offenders(scored)), exact)
 
 
-def test_length_quantiles(spark, data_dir):
+@pytest.mark.query("approx_length_quantiles")
+def test_length_quantiles(result, data_dir):
     texts = (row["comment_text"] for row in table(data_dir, "video_comments"))
     lengths = [len(text.split()) for text in texts if text is not None]
-    found = tuples(reports.approx_length_quantiles(spark, data_dir))
+    found = tuples(result)
     assert [percent for percent, _, _ in found] == [25, 50, 75, 90, 95, 99]
     assert {n_rows for _, _, n_rows in found} == {len(lengths)}
     for percent, length, _ in found:
         assert_has_rank(length, percent, lengths)
 
 
-def test_delay_quantiles(spark, data_dir):
+@pytest.mark.query("approx_delay_quantiles")
+def test_delay_quantiles(result, data_dir):
     delays = defaultdict(list)
     for row in scored_messages(data_dir):
         if row["event_time"]:
             arrived, written = row["arrived_at"], row["event_time"].replace(tzinfo=UTC)
             delays[arrived.date()].append(math.floor((arrived - written).total_seconds()))
-    found = tuples(reports.approx_delay_quantiles(spark, data_dir))
+    found = tuples(result)
     expected_keys = [(day, percent) for day in sorted(delays) for percent in (50, 90, 99)]
     assert sorted(row[:2] for row in found) == expected_keys
     for day, percent, delay, n_messages in found:

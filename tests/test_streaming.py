@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import odd_tables
 from tests.helpers import assert_same_rows, run_sql, tuples
 from threadwarden.jobs.scoring import Scorer
-from threadwarden.plans import reports_sql, streams, streams_sql
+from threadwarden.plans import reports_sql, streams_sql
 from threadwarden.sources.batches import BatchTable
 from threadwarden.sources.tables import read_table
 from threadwarden.sources.topics import FolderTopic
@@ -130,7 +130,8 @@ def test_one_failing_query_stops_the_others_and_settings_are_restored(spark, tmp
     assert spark.conf.getAll == settings
 
 
-def test_stream_detail(spark, data_dir):
+@pytest.mark.query("stream_detail")
+def test_stream_detail(result, data_dir):
     expected = []
     for row in run_sql(data_dir, reports_sql.DECODE_SCORED_MESSAGES).to_pylist():
         time = row["event_time"] and f"{row['event_time'].isoformat()}.000Z"
@@ -138,5 +139,5 @@ def test_stream_detail(spark, data_dir):
         fields |= {name: row[name] for name in ("raw_comment", "clean_comment", "label")}
         message = {name: value for name, value in fields.items() if value is not None}
         expected.append((row["msg_offset"], message, ",".join(message), time))
-    published = tuples(streams.stream_detail(spark, data_dir))
+    published = tuples(result)
     assert_same_rows([(key, json.loads(text), *rest) for key, text, *rest in published], expected)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadwarden import schemas
@@ -38,7 +38,7 @@ _AVERAGED_PER_KEY = 16_384
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.999
 # Later steps of a pass get shorter, so that a large shard ends near a minimum.
 _FULL_RATE_STEPS = 100
-# An epoch makes progress if it gains this much dev macro-F1 or sheds this share of the dev loss.
+# An epoch makes progress if it raises the dev macro-F1, or lowers the dev loss, by this much.
 _MIN_PROGRESS = 0.01
 
 
@@ -78,26 +78,44 @@ def train(
     shards, dev = _deal_out(examples, schedule.seed)
     weights = network.initial_weights(np.random.default_rng(schedule.seed))
     check_size(sum(weight.size for weight in weights.values()))
-    history, best_f1, least_loss, n_idle = [], -1.0, math.inf, 0
+    history, referee = [], _Referee(schedule.patience)
     for epoch in range(1, schedule.epochs + 1):
         weights, train_scores = _run_epoch(shards, network, weights, schedule, epoch)
-        loss, accuracy, f1, tells_apart = _evaluate(dev, network, weights)
-        improved = f1 is None or round(f1, metrics.F1_DECIMALS) > best_f1
-        history.append(Epoch(epoch, *train_scores, loss, accuracy, f1, improved))
-        if improved:
+        scores = _evaluate(dev, network, weights)
+        is_best = referee.judge(scores)
+        if is_best:
             save(weights, epoch)
-        if f1 is None:
-            continue
-        loss = math.inf if loss is None else loss
-        progress = f1 > best_f1 + _MIN_PROGRESS or loss < least_loss * (1 - _MIN_PROGRESS)
-        # A model that gives every text the same label has yet to get going.
-        n_idle = n_idle + 1 if tells_apart and not progress else 0
-        if n_idle == schedule.patience:
+        history.append(
+            Epoch(epoch, *train_scores, scores.loss, scores.accuracy, scores.macro_f1, is_best)
+        )
+        if referee.is_finished():
             break
-        best_f1, least_loss = max(best_f1, round(f1, metrics.F1_DECIMALS)), min(least_loss, loss)
     return local_table(examples.sparkSession, history, schemas.TABLES["history"])
 
 
+class _Referee:
+    """Follows the dev scores, to tell the best epoch and when more epochs no longer pay."""
+
+    def __init__(self, patience: int):
+        self._patience = patience
+        self._best_f1, self._least_loss, self._n_idle = -1.0, math.inf, 0
+
+    def judge(self, scores: Row) -> bool:
+        """Whether these scores beat all before. Without dev rows, the latest epoch is the best."""
+        if scores.loss is None:
+            return True
+        f1 = round(scores.macro_f1, metrics.F1_DECIMALS)
+        is_best = f1 > self._best_f1
+        progress = max(f1 - self._best_f1, self._least_loss - scores.loss)
+        # A model that gives every text the same label has yet to get going.
+        self._n_idle = self._n_idle + 1 if scores.tells_apart and progress < _MIN_PROGRESS else 0
+        self._best_f1, self._least_loss = max(self._best_f1, f1), min(self._least_loss, scores.loss)
+        return is_best
+
+    def is_finished(self) -> bool:
+        return self._n_idle >= self._patience or self._best_f1 == 1
+
+
 def _deal_out(examples: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Compute the features once. Returns the train rows in shuffled shards, and the dev rows."""
     spark = examples.sparkSession
@@ -190,17 +208,17 @@ class _Adam:
             self._moments[name] = mean, square
 
 
-def _evaluate(dev: DataFrame, network: Network, weights: Weights) -> tuple:
+def _evaluate(dev: DataFrame, network: Network, weights: Weights) -> Row:
     """The loss, accuracy and macro-F1 on the rows, and whether their predictions differ at all."""
     return (
         Predictor(dev.sparkSession, network, weights)
         .with_logits(dev, "features")
         .withColumn("predicted", argmax(F.col("logits")))
         .agg(
-            F.avg(cross_entropy(F.col("logits"), F.col("label_id"))),
-            metrics.accuracy(),
-            metrics.macro_f1(),
-            F.min("predicted") < F.max("predicted"),
+            F.avg(cross_entropy(F.col("logits"), F.col("label_id"))).alias("loss"),
+            metrics.accuracy().alias("accuracy"),
+            metrics.macro_f1().alias("macro_f1"),
+            (F.min("predicted") < F.max("predicted")).alias("tells_apart"),
         )
         .first()
     )
