@@ -13,6 +13,7 @@ from threadwarden.execution import local_table
 from threadwarden.functions import text
 from threadwarden.operators.cleaning import Cleaner
 from threadwarden.plans import cleaning
+from threadwarden.sources.tables import read_table
 
 # The addresses and names in these examples are made up.
 EXAMPLES = [
@@ -166,6 +167,26 @@ def test_clean_comments_with_dictionaries_too_large_to_send(spark, odd_dir, larg
     assert_same_rows(cleaning.clean_comments(spark, odd_dir), expected)
 
 
+def test_lexicon_too_long_for_a_pattern(spark, tmp_path):
+    chance, syllables = random.Random(2), [f"âm{i}" for i in range(150)]
+    compounds = [" ".join(chance.choices(syllables, k=2 + i % 3)) for i in range(20_000)]
+    texts = [" ".join(chance.choices(compounds, k=4)) for _ in range(500)]
+    folder = odd_tables.write(
+        tmp_path,
+        video_comments=as_comments(texts + odd_tables.TEXTS),
+        word_lists=[(i, "compound", entry) for i, entry in enumerate(compounds)],
+    )
+    expected = expected_rows(folder, brute_force.cleaner(folder).segment_words)
+    assert_same_rows(cleaning.segment_words(spark, folder), expected)
+
+
+def test_older_rules_on_their_own(spark, odd_dir):
+    archive = read_table(spark, odd_dir, "video_comments")
+    cleaned = Cleaner.load(spark, odd_dir).clean(archive, "comment_text", compat=True)
+    expected = expected_rows(odd_dir, partial(brute_force.cleaner(odd_dir).clean, compat=True))
+    assert_same_rows(cleaned.select("comment_id", "clean_text"), expected)
+
+
 def test_clean_comments_without_any_dictionary(spark, tmp_path):
     folder = odd_tables.write(
         tmp_path, rewrite_rules=[], word_lists=[], abbreviation_examples=[], expansion_weights=[]

@@ -16,6 +16,8 @@ from threadwarden.sources.folders import scratch_folder, shared_root
 # Settings for a session that runs these jobs. None changes a result.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # A long-running stream would otherwise leave a checkpoint behind for every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every expression slows the building of long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # These two let the batches and restarts of a stream reuse the code that Spark has generated.

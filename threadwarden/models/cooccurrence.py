@@ -20,9 +20,9 @@ from threadwarden.operators.ordering import with_place
 DIMENSIONS = 16
 WINDOW = 2
 
-_PROFILE_WIDTH_PER_DIMENSION = 16
-# Flattens the distribution of neighbours, so that rare ones do not look informative.
-_SMOOTHING_POWER = 0.75
+_PROFILE_WIDTH_PER_DIMENSION = 32
+# Added to both the seen and the expected count of a pair, so that rare pairs do not look telling.
+_ASSUMED_MEETINGS = 8
 
 
 def train_word_vectors(
@@ -67,22 +67,20 @@ def neighbour_counts(rows: DataFrame, column: str, window: int) -> DataFrame:
 
 
 def _profiles(pairs: DataFrame, width: int) -> DataFrame:
-    """Per ``token``, a unit vector of that width in which each neighbour has a signed place."""
+    """Per ``token``, a vector of that width in which each neighbour has a signed place."""
     totals = staged(pairs.groupBy("token").agg(F.sum("n").alias("n_token")))
-    weight = F.pow("n_token", _SMOOTHING_POWER)
-    all_weight = totals.agg(F.sum(weight)).first()[0]
-    chances = totals.select("token", weight / all_weight).toDF("neighbour", "chance")
-    information = F.greatest(F.log(F.col("n") / F.col("n_token") / F.col("chance")), F.lit(0.0))
+    n_pairs = totals.agg(F.sum("n_token")).first()[0]
+    by_chance = F.col("n_token") / n_pairs * F.col("n_neighbour")
+    information = F.log((F.col("n") + _ASSUMED_MEETINGS) / (by_chance + _ASSUMED_MEETINGS))
     lot = F.xxhash64("neighbour")
-    profile = unit_length(_dense(F.col("sums"), width))
     return (
-        pairs.join(chances, "neighbour")
+        pairs.join(totals.toDF("neighbour", "n_neighbour"), "neighbour")
         .join(totals, "token")
         .groupBy("token", "n_token", F.pmod(lot, F.lit(width)).cast("int").alias("place"))
-        .agg(F.sum(F.signum(lot) * information).alias("sum"))
+        .agg(F.sum(F.signum(lot) * F.greatest(information, F.lit(0.0))).alias("sum"))
         .groupBy("token", "n_token")
         .agg(F.sort_array(F.collect_list(F.struct("place", "sum"))).alias("sums"))
-        .select("token", "n_token", array_to_vector(profile).alias("profile"))
+        .select("token", "n_token", array_to_vector(_dense(F.col("sums"), width)).alias("profile"))
     )
 
 

@@ -19,7 +19,7 @@ from threadwarden.functions.patterns import any_of
 # Maps a key to its value, or to null if it has none.
 Getter = Callable[[Column], Column]
 
-_MAX_PATTERN_CHARS = 200_000
+_MAX_PATTERN_CHARS = 50_000
 
 
 class Lookup(Protocol):

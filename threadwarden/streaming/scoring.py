@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadwarden.execution import checkpointed, spread, staged
+from threadwarden.execution import cached, checkpointed, spread
 from threadwarden.jobs.scoring import Scorer, publish_scored_pages
 from threadwarden.operators import versions
 from threadwarden.sources.batches import UpsertTable
@@ -49,23 +49,33 @@ class VideoCounts:
         return [start(sightings, self._update, progress)]
 
     def _update(self, sightings: DataFrame, batch_id: int) -> None:
-        version, counter = F.struct(*versions.VERSION), F.struct("video_id", "sentiment")
-        # As a table the batch has a known size, by which Spark decides whether to broadcast it.
-        arrived = staged(versions.latest_versions(sightings))
-        stored = self.labels.read(before=batch_id, keys=arrived.select("comment_id")).select(
-            "comment_id", version.alias("old_version"), counter.alias("old_counter")
-        )
-        newer = arrived.join(stored, "comment_id", "left").where(
-            F.col("old_version").isNull() | (version > F.col("old_version"))
-        )
-        scored = self._scorer.score(spread(newer, sightings))
-        scored = checkpointed(scored.drop("old_version", "clean_text"))
+        with cached(versions.latest_versions(sightings)) as arrived:
+            # Once it is computed the batch has a known size. If that is small, Spark broadcasts
+            # its keys and does not shuffle the stored labels.
+            arrived.count()
+            newer = spread(self._newer_than_stored(arrived, batch_id), sightings)
+            scored = checkpointed(self._scorer.score(newer).drop("clean_text"))
+        counter = F.struct("video_id", "sentiment")
         changes = scored.select(
             F.stack(F.lit(2), counter, F.lit(1), "old_counter", F.lit(-1)).alias("counter", "n")
         )
         self.counts.upsert(_net_counts(changes.select("counter.*", "n").dropna()), batch_id)
         self.labels.upsert(scored.select("comment_id", *versions.VERSION, "sentiment"), batch_id)
 
+    def _newer_than_stored(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The versions that win, each with the ``old_counter`` of the version it replaces."""
+        version, old_version = F.struct(*versions.VERSION), F.col("old_version")
+        stored = self.labels.read(before=batch_id, keys=arrived.select("comment_id")).select(
+            "comment_id",
+            version.alias("old_version"),
+            F.struct("video_id", "sentiment").alias("old_counter"),
+        )
+        return (
+            arrived.join(stored, "comment_id", "left")
+            .where(old_version.isNull() | (version > old_version))
+            .drop("old_version")
+        )
+
 
 def _current_labels(rows: DataFrame) -> DataFrame:
     sentiment = F.max_by("sentiment", F.struct(*versions.VERSION))
