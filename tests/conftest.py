@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 from tests.helpers import run_side_by_side
-from threadwarden.execution import MAX_SMALL_ROWS, SESSION_DEFAULTS
+from threadwarden.execution import MAX_BROADCAST_BYTES, MAX_SMALL_ROWS, SESSION_DEFAULTS
 
 
 @pytest.fixture(scope="session")
@@ -64,5 +64,7 @@ def result(request, outcomes):
 def large_dictionaries(spark):
     """Makes every table of more than three rows count as too large to send to the tasks."""
     spark.conf.set(MAX_SMALL_ROWS, "3")
+    spark.conf.set(MAX_BROADCAST_BYTES, "100")
     yield
     spark.conf.unset(MAX_SMALL_ROWS)
+    spark.conf.unset(MAX_BROADCAST_BYTES)

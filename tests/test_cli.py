@@ -3,11 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests import odd_tables
-from tests.helpers import assert_same_rows, run_sql, table
+from tests import brute_force, odd_tables
+from tests.helpers import assert_same_rows, records, run_sql, table
 from threadwarden import cli
-from threadwarden.jobs.scoring import published_comments
-from threadwarden.plans import reports_sql
+from threadwarden.jobs.scoring import published_comments, read_scored_archive
+from threadwarden.jobs.store import CommentStore
+from threadwarden.plans import ingestion_sql, reports_sql
 from threadwarden.sources.topics import FolderTopic
 from threadwarden.streaming.dashboard import Dashboard
 
@@ -62,3 +63,33 @@ def test_classifier_is_trained_from_csv_files(tmp_path):
         (tmp_path / f"{split}.csv").write_text("\n".join(["row_id,free_text,label_id", *lines]))
     run("train-classifier", data=tmp_path, model=tmp_path / "model")
     assert {row["f1_score"] for row in table(f"{tmp_path}/model", "test_report")} == {1.0}
+
+
+def test_archive_is_scored_with_a_newly_trained_model(spark, odd_dir, tmp_path):
+    folders = {"data": odd_dir, "assets": odd_dir, "model": f"{tmp_path}/model"}
+
+    run("train-serving-model", **folders)
+    run("score-archive", **folders, output=tmp_path / "scored")
+
+    scored = records(read_scored_archive(spark, f"{tmp_path}/scored"))
+    assert len(scored) == len(table(odd_dir, "video_comments"))
+    model = brute_force.conv_model(folders["model"])
+    assert all(row["label"] == model.label(row["clean_text"]) for row in scored)
+
+
+def test_comments_are_merged_into_the_store(spark, odd_dir, tmp_path):
+    run("merge-comments", data=odd_dir, output=tmp_path)
+    expected = run_sql(odd_dir, ingestion_sql.UPSERT_COMMENT_STORE)
+    assert_same_rows(CommentStore(spark, str(tmp_path)).read(), expected)
+
+
+def test_abbreviation_model_is_trained(odd_dir, tmp_path):
+    run("train-expansions", data=odd_dir, output=tmp_path)
+    weights = table(f"{tmp_path}/model", "expansion_weights")
+    assert {row["origin"] for row in weights} == {"công việc", "nhắn tin"}
+
+
+def test_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    assert "top_offenders\n    Rank all users" in capsys.readouterr().out

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, records, run_sql, table
+from tests.helpers import assert_same_rows, plan_of, records, run_sql, table
 from threadwarden.functions.labels import SENTIMENTS
 from threadwarden.jobs import scoring as jobs
 from threadwarden.models.serving import ServingModel
@@ -64,7 +64,9 @@ def test_conv_scores(result, data_dir):
 
 
 def test_conv_scores_with_vectors_too_large_to_broadcast(spark, odd_dir, large_dictionaries):
-    assert_same_rows(scoring.conv_scores(spark, odd_dir), expected_conv_scores(odd_dir))
+    scored = scoring.conv_scores(spark, odd_dir)
+    assert "Join" in plan_of(scored)
+    assert_same_rows(scored, expected_conv_scores(odd_dir))
 
 
 @pytest.mark.parametrize(

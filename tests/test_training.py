@@ -158,22 +158,22 @@ def test_pooled_classifier_gives_absent_labels_no_chance(spark, tmp_path, labels
     check_pooled_classifier(spark, folder)
 
 
-def test_retrain_and_score_comments(spark, sample_dir):
-    rows = records(training.retrain_and_score_comments(spark, sample_dir))
-
-    clean = brute_force.cleaner(sample_dir).clean
-    test = usable(sample_dir, "test")
+@pytest.mark.query("retrain_and_score_comments")
+def test_retrain_and_score_comments(result, data_dir):
+    rows, clean = records(result), brute_force.cleaner(data_dir).clean
+    test = usable(data_dir, "test")
     expected = [("test", row["row_id"], clean(row["free_text"])) for row in test]
     expected += [
         ("archive", row["comment_id"], clean(row["comment_text"]))
-        for row in run_sql(sample_dir, ingestion_sql.UPSERT_COMMENT_STORE).to_pylist()
+        for row in run_sql(data_dir, ingestion_sql.UPSERT_COMMENT_STORE).to_pylist()
         if row["comment_text"] is not None
     ]
-    assert_same_rows([tuple(row.values())[:3] for row in rows], expected)
+    assert_same_rows(result.drop("predicted"), expected)
     answers = {(row["clean_text"], row["predicted"]) for row in rows}
     assert len(answers) == len(dict(answers))
-    predicted = {row["source_id"]: row["predicted"] for row in rows if row["source_name"] == "test"}
-    assert gain_over_commonest_label(sample_dir, predicted) > 0.25
+    if len(usable(data_dir, "train")) >= 1000:
+        predicted = {r["source_id"]: r["predicted"] for r in rows if r["source_name"] == "test"}
+        assert gain_over_commonest_label(data_dir, predicted) > 0.25
 
 
 def test_words_that_keep_the_same_company_get_near_vectors(spark):

@@ -178,7 +178,7 @@ _COMMANDS = (
 
 # A command has an option for each parameter of its function.
 _OPTIONS = {
-    "name": {"help": "the query: %(choices)s", "choices": all_queries(), "metavar": "NAME"},
+    "name": {"help": "one of the queries below", "choices": all_queries(), "metavar": "NAME"},
     "data": {"help": "folder of input tables"},
     "assets": {"help": "folder of dictionaries, word lists and models"},
     "model": {"help": "model folder: a new one for training, or one to score with"},
@@ -212,6 +212,10 @@ def build_parser() -> argparse.ArgumentParser:
                 default=parameter.default,
                 **_OPTIONS[parameter.name],
             )
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
+    commands.choices["query"].epilog = "\n".join(
+        f"{name}\n    {function.__doc__}" for name, function in all_queries().items()
+    )
     return parser
 
 

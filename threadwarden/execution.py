@@ -25,14 +25,20 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Session settings that bound a table which is sent whole to every task, with their defaults.
+# Session settings that bound what is sent whole to every task, with their defaults: small tables
+# travel inside the plan, and word vectors as a broadcast.
 MAX_SMALL_ROWS = "spark.threadwarden.smallTable.maxRows"
 MAX_SMALL_BYTES = "spark.threadwarden.smallTable.maxBytes"
-_DEFAULT_LIMITS = {MAX_SMALL_ROWS: 100_000, MAX_SMALL_BYTES: 16 << 20}
+MAX_BROADCAST_BYTES = "spark.threadwarden.broadcast.maxBytes"
+_DEFAULT_LIMITS = {
+    MAX_SMALL_ROWS: 100_000,
+    MAX_SMALL_BYTES: 16 << 20,
+    MAX_BROADCAST_BYTES: 256 << 20,
+}
 
 
-def small_limit(spark: SparkSession, setting: str) -> int:
-    """The session's value of :data:`MAX_SMALL_ROWS` or :data:`MAX_SMALL_BYTES`."""
+def size_limit(spark: SparkSession, setting: str) -> int:
+    """The session's value of one of the limits above."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
@@ -41,8 +47,8 @@ def fetch_if_small(table: DataFrame, row_bytes: int = 1) -> pa.Table | None:
 
     No more than one row beyond the limit is ever fetched. For wide rows, give their least size.
     """
-    max_bytes = small_limit(table.sparkSession, MAX_SMALL_BYTES)
-    max_rows = min(small_limit(table.sparkSession, MAX_SMALL_ROWS), max_bytes // row_bytes)
+    max_bytes = size_limit(table.sparkSession, MAX_SMALL_BYTES)
+    max_rows = min(size_limit(table.sparkSession, MAX_SMALL_ROWS), max_bytes // row_bytes)
     fetched = table.limit(max_rows + 1).toArrow()
     return fetched if fetched.num_rows <= max_rows and fetched.nbytes <= max_bytes else None
 
@@ -92,11 +98,12 @@ def cached(rows: DataFrame):
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal a small scan, or rows that were reduced from it, out to all cores before costly work.
 
-    A scan with a split for every core is left alone, so large inputs are not shuffled.
+    Spark cuts a small input into at most one split per core, and those without a row group of their
+    own stay empty. A scan with more splits is left alone, so large inputs are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows if n_splits >= cores else rows.repartition(cores)
+    return rows if n_splits > cores else rows.repartition(cores)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

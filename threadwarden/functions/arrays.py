@@ -42,7 +42,7 @@ def total(numbers: Column) -> Column:
 
 
 def unit_length(numbers: Column) -> Column:
-    """The vector scaled to Euclidean length 1. Zeros stay zeros."""
+    """The vector scaled to Euclidean length 1. The sum starts above 0, so zeros stay zeros."""
 
     def scaled(vector: Column) -> Column:
         return F.aggregate(

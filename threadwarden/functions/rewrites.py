@@ -37,8 +37,9 @@ def replace_phrases(text: Column, rules: Sequence[Rule], compat: bool = False) -
 
     def replace(so_far: Column, step: Column) -> Column:
         # Only matches that share a space need a pattern, which is compiled anew for every use.
-        by_pattern = F.when(so_far.contains(step[2]), F.regexp_replace(so_far, step[3], step[4]))
-        return by_pattern.otherwise(_replace_literally(so_far, step))
+        neighbours, pattern, template = step[2], step[3], step[4]
+        shared = F.when(so_far.contains(neighbours), F.regexp_replace(so_far, pattern, template))
+        return shared.otherwise(_replace_literally(so_far, step))
 
     steps = [step_for(*rule) for rule in rules]
     fed = _fed_by_earlier(rules, parts_of=lambda phrase: phrase.split(" "))

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadwarden.execution import checkpointed, fetch_if_small, with_column_once
+from threadwarden.execution import MAX_BROADCAST_BYTES, checkpointed, size_limit, with_column_once
 from threadwarden.functions import text
 from threadwarden.functions.arrays import last_elements
 from threadwarden.models.networks import lengths_of, sum_by
@@ -16,26 +16,25 @@ from threadwarden.operators.lookup import JoinedLookup, look_up_each
 class WordVectors:
     """A table of ``token_id``, ``token`` and ``embedding``. A repeated token keeps its first id.
 
-    A small table is broadcast, so that looking up and scoring happen in one step on Arrow batches.
-    A larger one is joined to the texts.
+    A table within the broadcast limit is sent to every task, so that looking up and scoring happen
+    in one step on Arrow batches. A larger one is joined to the texts.
     """
 
     def __init__(self, table: DataFrame):
-        self.table = table
-        fetched = fetch_if_small(table.select("token_id", "token", "embedding"))
-        if fetched is None:
+        spark, length = table.sparkSession, F.size("embedding")
+        shortest, self.dimensions, n_bytes = table.agg(
+            F.min(length), F.max(length), F.sum(4 * length + F.octet_length("token") + 16)
+        ).first()
+        if not shortest or shortest != self.dimensions:
+            raise ValueError("there must be word vectors, and all of the same length")
+        if n_bytes > size_limit(spark, MAX_BROADCAST_BYTES):
             first = F.min_by("embedding", "token_id").alias("value")
             entries = checkpointed(table.groupBy(F.col("token").alias("key")).agg(first))
-            sizes = entries.agg(F.min(F.size("value")), F.max(F.size("value"))).first()
             self._joined, self._shared = JoinedLookup(entries), None
         else:
-            fetched = fetched.filter(pc.field("token") != "").sort_by("token_id")
-            sizes = pc.min_max(pc.list_value_length(fetched["embedding"])).as_py().values()
+            fetched = table.where("token <> ''").toArrow().sort_by("token_id")
             columns = fetched["token"].combine_chunks(), fetched["embedding"].combine_chunks()
-            self._joined, self._shared = None, table.sparkSession.sparkContext.broadcast(columns)
-        shortest, self.dimensions = sizes
-        if not shortest or shortest != self.dimensions:
-            raise ValueError("there must be word vectors, and all of the same length")
+            self._joined, self._shared = None, spark.sparkContext.broadcast(columns)
 
     def embed(self, rows: DataFrame, column: str, name: str, last: int | None = None) -> DataFrame:
         """Add the vectors of the text's known words, in order: all, or the ``last`` ones."""
@@ -52,6 +51,7 @@ class WordVectors:
             found = pc.index_in(words.flatten(), tokens)
             owners = pc.list_parent_indices(words).filter(found.is_valid()).to_numpy()
             ends = np.searchsorted(owners, np.arange(len(words)), side="right")
+            # A word is kept if it is near enough to the end of its text's known words.
             kept = ends[owners] - np.arange(len(owners)) <= (last or len(owners))
             offsets = np.searchsorted(owners[kept], np.arange(len(words) + 1)).astype(np.int32)
             vectors = embeddings.take(found.drop_null().filter(kept))

@@ -139,6 +139,7 @@ def _by_feature(weights: DataFrame) -> tuple[list[str], Lookup]:
         constant(meanings, "array<string>"),
         lambda meaning: F.coalesce(F.col("given")[meaning], F.lit(0.0)),
     )
+    # Without this the map would be built anew for every meaning.
     grouped = with_column_once(grouped, "given", F.col("given"))
     return meanings, lookup_from(grouped, "key", dense, row_bytes=8 * (len(meanings) + 1))
 

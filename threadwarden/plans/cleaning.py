@@ -93,7 +93,7 @@ def emoji_to_word(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out shorthand, beside the older rule that misses neighbouring matches."""
     phrases = OrderedRules(_rules(spark, data_dir), dictionaries.PHRASES)
-    rows = _texts(spark, data_dir).withColumn("compat_text", F.col("clean_text"))
+    rows = spread(_texts(spark, data_dir)).withColumn("compat_text", F.col("clean_text"))
     rows = dictionaries.expand_phrases(rows, "clean_text", phrases)
     return dictionaries.expand_phrases(rows, "compat_text", phrases, compat=True)
 
@@ -107,7 +107,7 @@ def expand_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the syllables of compound words with underscores."""
     lexicon = Lexicon(read_table(spark, data_dir, "word_lists"))
-    return lexicon.segment_words(_texts(spark, data_dir), "clean_text")
+    return lexicon.segment_words(spread(_texts(spark, data_dir)), "clean_text")
 
 
 def clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def _comments(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFra
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _comments(spark, data_dir).withColumnRenamed("comment_text", "clean_text")
+    return _archive(spark, data_dir).select("comment_id", F.col("comment_text").alias("clean_text"))
 
 
 def _rewritten(spark: SparkSession, data_dir: str, rule: Callable[..., Column]) -> DataFrame:

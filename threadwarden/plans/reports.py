@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadwarden.execution import spread
 from threadwarden.functions.text import token_count
 from threadwarden.functions.times import utc_day
 from threadwarden.operators import history, messages, reports, sketches
@@ -68,7 +67,7 @@ def approx_frequent_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme comment lengths, to judge the models' input lengths."""
-    texts = spread(read_table(spark, data_dir, "video_comments").select("comment_text"))
+    texts = read_table(spark, data_dir, "video_comments")
     found = sketches.quantiles(texts, token_count(F.col("comment_text")), (25, 50, 75, 90, 95, 99))
     return found.toDF("pct", "n_tokens", "n_rows")
 
