@@ -12,9 +12,9 @@ from threadwarden.execution import MAX_BROADCAST_BYTES, MAX_SMALL_ROWS, SESSION_
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone that is no whole number of hours from UTC."""
+    """A local session that retries a failed task, in a time zone at an odd offset from UTC."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
