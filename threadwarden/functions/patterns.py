@@ -35,8 +35,12 @@ def each_of(keys: Collection[str]) -> str:
 
     It consumes one character, which rules out most positions at once, and looks for keys there.
     """
-    firsts = "".join(map(re.escape, sorted({key[0] for key in keys})))
-    return f"[{firsts}](?<=(?=({any_of(keys)}))[{firsts}])" if firsts else "((?!))"
+    firsts = sorted({key[0] for key in keys})
+    # Java has a table for Latin-1 but compares other characters one by one, so those get a range.
+    listed = "".join(re.escape(first) for first in firsts if first <= "\xff")
+    others = [first for first in firsts if first > "\xff"]
+    start = f"[{listed}{others[0]}-{others[-1]}]" if others else f"[{listed}]"
+    return f"{start}(?<=(?=({any_of(keys)})){start})" if firsts else "((?!))"
 
 
 def _by_range(branches: list[tuple[str, str]]) -> str:
