@@ -59,8 +59,8 @@ def test_stages_run_one_by_one_or_together(spark, raw_pages, tmp_path):
 
 def test_classifier_is_trained_from_csv_files(tmp_path):
     for split in ("train", "dev", "test"):
-        lines = [f"{i},{['fine day', 'you fool', 'go away'][i % 3]},{i % 3}" for i in range(30)]
-        (tmp_path / f"{split}.csv").write_text("\n".join(["row_id,free_text,label_id", *lines]))
+        lines = [f"{['fine day', 'you fool', 'go away'][i % 3]},{i % 3}" for i in range(30)]
+        (tmp_path / f"{split}.csv").write_text("\n".join(["free_text,label_id", *lines]))
     run("train-classifier", data=tmp_path, model=tmp_path / "model")
     assert {row["f1_score"] for row in table(f"{tmp_path}/model", "test_report")} == {1.0}
 

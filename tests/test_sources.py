@@ -37,6 +37,17 @@ def test_named_files_become_one_table(spark, tmp_path):
     )
 
 
+def test_rules_without_an_order_keep_that_of_their_file(spark, tmp_path):
+    (tmp_path / "slang.csv").write_text("rule_key,rule_value\nz,a\na,b\nm,z\n")
+    (tmp_path / "phrases.csv").write_text("rule_key,rule_value\nv/v,\n")
+    paths = {"token": f"{tmp_path}/slang.csv", "phrase": f"{tmp_path}/phrases.csv"}
+
+    rules = sorted(tuples(csv_files.read_named_sheets(spark, "rewrite_rules", paths)))
+
+    assert len({order for order, *_ in rules}) == 4
+    assert [key for _, name, key, _ in rules if name == "token"] == ["z", "a", "m"]
+
+
 def test_batch_is_written_once_and_never_in_part(spark, tmp_path):
     batches = BatchTable(spark, f"{tmp_path}/table", "id bigint")
     assert tuples(batches.read()) == []

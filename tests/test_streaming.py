@@ -1,6 +1,7 @@
 """Streaming jobs under crashes and resent messages."""
 
 import json
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +12,11 @@ from tests.helpers import assert_same_rows, run_sql, tuples
 from threadwarden.jobs.scoring import Scorer
 from threadwarden.plans import reports_sql, streams_sql
 from threadwarden.sources.batches import BatchTable
+from threadwarden.sources.page_files import read_comment_pages
 from threadwarden.sources.tables import read_table
 from threadwarden.sources.topics import FolderTopic
 from threadwarden.streaming import monitor
+from threadwarden.streaming.application import Moderation
 from threadwarden.streaming.counts import CountsWithoutReplays
 from threadwarden.streaming.dashboard import RELAY, Dashboard, Relay
 from threadwarden.streaming.monitor import Monitor
@@ -116,6 +119,26 @@ def test_edits_move_counts_and_outdated_versions_do_not(spark, tmp_path, crashin
     assert_same_rows(current, [(1, "new"), (2, "old"), (3, "old"), (4, "new")])
 
 
+def test_running_application_picks_up_pages_that_land_later(spark, odd_dir, tmp_path):
+    job = Moderation(spark, Scorer.load(spark, odd_dir), f"{tmp_path}/output")
+    landing = read_comment_pages(spark, f"{tmp_path}/landing", "json", stream=True)
+    queries = job.start(landing, Progress(f"{tmp_path}/checkpoint"))
+    try:
+        page = tmp_path / "page.json"
+        page.write_text(odd_tables.page_body([{"textDisplay": "vui"}, {"textDisplay": "bad"}]))
+        page.rename(tmp_path / "landing" / page.name)
+        deadline, totals = time.monotonic() + 180, None
+        while totals != (2, 2) and time.monotonic() < deadline:
+            for query in queries:
+                query.processAllAvailable()
+            totals = job.summary().agg(F.sum("n"), F.max("total_comments")).first()
+    finally:
+        for query in queries:
+            query.stop()
+
+    assert totals == (2, 2)
+
+
 def test_one_failing_query_stops_the_others_and_settings_are_restored(spark, tmp_path):
     settings, ticks = spark.conf.getAll, spark.readStream.format("rate").load()
     progress = Progress(str(tmp_path))
@@ -134,10 +157,10 @@ def test_one_failing_query_stops_the_others_and_settings_are_restored(spark, tmp
 def test_stream_detail(result, data_dir):
     expected = []
     for row in run_sql(data_dir, reports_sql.DECODE_SCORED_MESSAGES).to_pylist():
-        time = row["event_time"] and f"{row['event_time'].isoformat()}.000Z"
-        fields = {"user": row["user_name"], "timestamp": time}
+        shown = row["event_time"] and f"{row['event_time'].isoformat()}.000Z"
+        fields = {"user": row["user_name"], "timestamp": shown}
         fields |= {name: row[name] for name in ("raw_comment", "clean_comment", "label")}
         message = {name: value for name, value in fields.items() if value is not None}
-        expected.append((row["msg_offset"], message, ",".join(message), time))
+        expected.append((row["msg_offset"], message, ",".join(message), shown))
     published = tuples(result)
     assert_same_rows([(key, json.loads(text), *rest) for key, text, *rest in published], expected)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadwarden import schemas
+from threadwarden.execution import checkpointed
 
 _DIALECT = {
     "header": True,
@@ -46,15 +47,22 @@ def read_sheets(spark: SparkSession, table: str, folder: str) -> DataFrame:
 def read_named_sheets(spark: SparkSession, table: str, paths: Mapping[str, str]) -> DataFrame:
     """Read a file or folder per sheet name, such as ``{"train": ..., "dev": ...}``, as one table.
 
-    The files hold the table's columns, in order, except the one that names the sheet.
+    The files hold the table's columns, in order, except the one that names the sheet. They may all
+    lack the first column too, the id: their rows then get ids that rise within each file.
     """
     sheet, declared = SHEET_COLUMNS[table], _declared(table)
-    in_file = StructType([field for field in declared if field.name != sheet])
+    row_id = declared.names[0]
+    has_ids = row_id in spark.read.csv(next(iter(paths.values())), header=True).columns
+    absent = {sheet} if has_ids else {sheet, row_id}
+    in_file = StructType([field for field in declared if field.name not in absent])
     sheets = (
         _reader(spark, in_file).csv(path).withColumn(sheet, F.lit(name))
         for name, path in paths.items()
     )
-    return reduce(DataFrame.union, sheets).select(*declared.names)
+    rows = reduce(DataFrame.union, sheets)
+    if not has_ids:
+        rows = checkpointed(rows.withColumn(row_id, F.monotonically_increasing_id()))
+    return rows.select(*declared.names)
 
 
 def _declared(table: str) -> StructType:
