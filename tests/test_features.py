@@ -10,14 +10,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, run_sql, table, tuples
+from tests.helpers import assert_same_rows, plan_of, run_sql, table, tuples
 from threadwarden.execution import local_table
 from threadwarden.functions.patterns import any_of
 from threadwarden.functions.sequences import frame_all_ids
 from threadwarden.operators import subwords
 from threadwarden.operators.batching import assign_batches
-from threadwarden.operators.ordering import with_place
+from threadwarden.operators.ordering import time_slices, with_place
 from threadwarden.plans import cleaning, cleaning_sql, features, features_sql
+from threadwarden.sources.tables import read_table
 
 
 def test_batches_are_full_and_unrelated_between_epochs(spark, sample_dir):
@@ -71,6 +72,14 @@ def test_pattern_of_many_keys_finds_the_longest(keys, text):
     assert (match and match[0]) == max(filter(text.startswith, keys), key=len, default=None)
 
 
+def test_time_slices_hold_each_row_once_and_reach_the_scan(spark, odd_dir):
+    archive = read_table(spark, odd_dir, "video_comments")
+    early, late = map(archive.where, time_slices(archive, "fetched_at", 2))
+    assert early.count() and late.count()
+    assert_same_rows(early.union(late), archive)
+    assert re.search(r"PushedFilters: .*LessThan\(fetched_at", plan_of(early))
+
+
 def test_subwords_cover_the_whole_text(spark):
     texts = local_table(spark, [["Lower lowest"], ["slower, low"], [None]], "text string")
     pieces = subwords.common_pieces(texts, "text", 100)

@@ -1,6 +1,7 @@
-"""Row numbers over a whole table, without the single task that a global window needs."""
+"""Row numbers and time slices of a whole table, without the single task of a global window."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +47,10 @@ def with_place_in_group(
     )
 
 
-def time_slice(rows: DataFrame, clock: str, n_slices: int) -> Column:
-    """Into which of that many equal slices of the rows' time span a row falls, from 0."""
-    instant = F.unix_micros(clock)
-    first, last = rows.agg(F.zeroifnull(F.min(instant)), F.zeroifnull(F.max(instant))).first()
+def time_slices(rows: DataFrame, clock: str, n_slices: int) -> list[Column]:
+    """Conditions that cut the rows' time span into equal slices, in a form that a scan can use."""
+    micros = F.unix_micros(clock)
+    first, last = rows.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
     width = (last - first) // n_slices + 1
-    return F.call_function("div", instant - first, F.lit(width))
+    bounds = (F.timestamp_micros(F.lit(first + i * width)) for i in range(n_slices + 1))
+    return [(F.col(clock) >= start) & (F.col(clock) < end) for start, end in pairwise(bounds)]

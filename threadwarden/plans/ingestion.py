@@ -8,7 +8,7 @@ from threadwarden.functions.links import video_id
 from threadwarden.jobs.scoring import check_pages
 from threadwarden.jobs.store import CommentStore
 from threadwarden.operators import listings, pages, versions
-from threadwarden.operators.ordering import time_slice
+from threadwarden.operators.ordering import time_slices
 from threadwarden.sources.folders import scratch_folder
 from threadwarden.sources.tables import read_table
 
@@ -44,9 +44,8 @@ def upsert_comment_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive, load by load, into a store with the latest version of each comment."""
     archive = read_table(spark, data_dir, "video_comments")
     store = CommentStore(spark, scratch_folder(spark, "comment-store"))
-    load_no = time_slice(archive, "fetched_at", _LOADS)
-    for load in range(_LOADS):
-        store.merge_load(archive.where(load_no == load))
+    for in_load in time_slices(archive, "fetched_at", _LOADS):
+        store.merge_load(archive.where(in_load))
     return store.read()
 
 

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadwarden.operators.ordering import time_slice
+from threadwarden.operators.ordering import time_slices
 from threadwarden.sources import folders
 from threadwarden.sources.topics import stream_folder
 from threadwarden.streaming.running import Progress, await_all
@@ -20,10 +21,10 @@ def replay(log: DataFrame, clock: str, job: Job, folder: str, n_portions: int =
     The job is stopped after each portion, and resumes from its checkpoint in the new ``folder``.
     """
     spark, waiting, inbox = log.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
-    portioned = log.withColumn("portion", time_slice(log, clock, n_portions))
-    portioned.write.partitionBy("portion").parquet(waiting)
+    portion_no = F.array_position(F.array(*time_slices(log, clock, n_portions)), True)
+    log.withColumn("portion", portion_no).write.partitionBy("portion").parquet(waiting)
     stream = stream_folder(spark, inbox, log.schema)
-    for portion in (f"portion={number}" for number in range(n_portions)):
+    for portion in (f"portion={number}" for number in range(1, n_portions + 1)):
         if folders.exists(spark, f"{waiting}/{portion}"):
             folders.rename(spark, f"{waiting}/{portion}", f"{inbox}/{portion}")
             await_all(job(stream, Progress(f"{folder}/checkpoint", drain=True)))
