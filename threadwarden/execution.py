@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -68,6 +68,29 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+class Shared:
+    """An object of a checked size that each Python worker receives and unpacks only once.
+
+    It lives on between the worker's tasks, with any index or cache that it has built. Unlike a
+    plain broadcast it brings its class along, so executors need no copy of the package.
+    """
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._broadcast = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    @property
+    def value(self):
+        """This worker's copy."""
+        holder = self._broadcast.value
+        if "value" not in holder:
+            holder["value"] = cloudpickle.loads(holder.pop("packed"))
+        return holder["value"]
+
+    def release(self) -> None:
+        """Free all copies, once every result that needs them has been written."""
+        self._broadcast.destroy()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, safe from executor loss."""
     shared_root(rows.sparkSession)
