@@ -146,6 +146,7 @@ def _encode(shared: Shared, batches: Batches) -> Batches:
     vocabulary: _Vocabulary = shared.value
     n_listed, n_symbols = len(vocabulary.words), len(vocabulary.symbol_mass)
     log_counts = np.append(np.log10(vocabulary.counts + 1), 0)
+    log_ends = np.log10(vocabulary.symbol_mass[_END])
     symbol_of = np.full(n_listed + 1, _RARE, np.uint16)
     symbol_of[: n_symbols - _FIRST_WORD] = np.arange(_FIRST_WORD, n_symbols)
     for chunk in chunks(batches, _TEXT_BYTES_AT_ONCE):
@@ -158,7 +159,7 @@ def _encode(shared: Shared, batches: Batches) -> Batches:
                 "doc_id": chunk["doc_id"],
                 "learns": chunk["learns"],
                 "symbols": ragged.to_binary(symbols, n_words + 1),
-                "log_counts": ragged.sums(log_counts[ranks], n_words),
+                "log_counts": ragged.sums(log_counts[ranks], n_words) + log_ends,
                 "unlisted": ragged.to_lists(words.filter(unlisted), ragged.sums(unlisted, n_words)),
             }
         )
