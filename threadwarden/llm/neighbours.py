@@ -15,7 +15,7 @@ against all rows; the slot width and number of probes are the least that reach t
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -100,11 +100,15 @@ class Index:
             )
         return cls(vectors, n_vectors, n_dimensions, tables, max_norm, n_probes, recall, probing)
 
+    def usable(self, queries: DataFrame) -> DataFrame:
+        """The queries that can take part."""
+        return _usable(queries).where(F.size("embedding") == self.n_dimensions)
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the nearest vectors found."""
         cell_rows = max(self.probing.cell_bytes // (8 * self.n_dimensions), 1)
         n_cells = max(2 * self.n_vectors * self.probing.n_tables // cell_rows, _MIN_CELLS)
-        queries = _usable(queries).where(F.size("embedding") == self.n_dimensions)
+        queries = self.usable(queries)
         entries = _dealt(self.vectors, partial(_enter, self.tables, self.max_norm, n_cells))
         visits = _dealt(queries, partial(_visit, self.tables, self.n_probes, n_cells))
         slices = staged(
@@ -142,8 +146,19 @@ def nearest(
     never finds its own id. Rows take no part if their id is null, or their vector is null, zero,
     holds a null or non-finite number, or is not of the vectors' commonest length. The greatest
     vector stands for a repeated id. An empty table on either side gives no rows.
+
+    A query whose buckets hold fewer than ``k`` vectors is asked again, with slots twice as wide.
     """
-    return Index.fit(vectors, queries, k, probing).search(queries, k)
+    index, answers = Index.fit(vectors, queries, k, probing), []
+    queries = index.usable(queries)
+    while True:
+        found = staged(index.search(queries, k))
+        complete = found.where(F.col("rank") == min(k, index.n_vectors - 1)).select("query_id")
+        queries = staged(queries.join(complete.toDF("vec_id"), "vec_id", "left_anti"))
+        if index.n_vectors <= 1 or queries.isEmpty():
+            return reduce(DataFrame.union, answers, found)
+        answers.append(found.join(complete, "query_id", "left_semi"))
+        index = replace(index, tables=replace(index.tables, width=2 * index.tables.width))
 
 
 def _norm(vector: Column) -> Column:
