@@ -104,12 +104,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_token_ids(
-    docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame,
+    path: str | None = None,
+    tokenizer_dir: str | None = None,
+    keep_order: bool = False,
 ) -> TokenStore:
     """Write a store; by default to the shared folder, with the tokenizer in ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     path = path or scratch_folder(docs.sparkSession, "token-store")
-    return TokenStore.write(docs, path, tokenizer_file, END_OF_DOCUMENT)
+    return TokenStore.write(docs, path, tokenizer_file, END_OF_DOCUMENT, keep_order=keep_order)
 
 
 def token_digests(store: TokenStore) -> DataFrame:

@@ -1,10 +1,10 @@
 """Token ids as ORC files that trainers read in parallel and that can be searched by document.
 
-A store is a folder with two tables. ``tokens`` has one ORC file per shard, each a range of
-``doc_id`` in ascending order. ORC writes the ids with its integer run-length encoding, in stripes
-that Spark reads as separate splits. Row indexes and Bloom filters on ``doc_id`` let a lookup skip
-files, stripes and row groups. ``shards`` says where each shard begins in the stream of all ids; it
-is written last, so a store that has it is complete.
+A store is a folder with two tables. ``tokens`` has one ORC file per shard, by default each a range
+of ``doc_id`` in ascending order. ORC writes the ids with its integer run-length encoding, in
+stripes that Spark reads as separate splits. Row indexes and Bloom filters on ``doc_id`` let a
+lookup skip files, stripes and row groups. ``shards`` says where each shard begins in the stream of
+all ids; it is written last, so a store that has it is complete.
 """
 
 from collections.abc import Sequence
@@ -66,21 +66,24 @@ class TokenStore:
         end_id: int,
         n_shards: int | None = None,
         layout: OrcLayout = OrcLayout(),
+        keep_order: bool = False,
     ) -> "TokenStore":
         """Encode each whole ``text``, append ``end_id`` and write a new store.
 
         A null or empty text gives the end id alone. Every row is written: null ids come first, and
         rows that share an id follow each other, ordered by text. No rows give an empty store.
         Other columns are ignored. Shards default to the session's number of shuffle partitions.
+        With ``keep_order``, as for a shuffled mix, each partition of ``docs`` is a shard as it is.
         """
         spark = docs.sparkSession
         store = cls(spark, path)
         encoder = Shared(spark, TextEncoder(tokenizer_file))
+        texts = texts_of(docs)
+        if not keep_order:
+            ranges = texts.repartitionByRange(n_shards or shuffle_partitions(spark), "doc_id")
+            texts = ranges.sortWithinPartitions("doc_id", "text")
         (
-            texts_of(docs)
-            .repartitionByRange(n_shards or shuffle_partitions(spark), "doc_id")
-            .sortWithinPartitions("doc_id", "text")
-            .mapInArrow(partial(_encode_shard, encoder, end_id), _ENCODED)
+            texts.mapInArrow(partial(_encode_shard, encoder, end_id), _ENCODED)
             .withColumn("shard", F.spark_partition_id())
             .write.options(**layout.options())
             .orc(f"{path}/tokens")
