@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row of the mix as token ids, repeats included, and digest what is read back."""
-    return queries.token_digests(queries.write_token_ids(docs))
+    """Write the mix as token ids, in its order and with its repeats, and digest the files."""
+    return queries.token_digests(queries.write_token_ids(docs, keep_order=True))
 
 
 STAGES = [
