@@ -13,6 +13,10 @@ _STRICT = {
 }
 _UTC_MILLIS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A member whose value is a string, another string, a brace, or what lies between these.
+_PIECE = rf'{_STRING}(?:\s*+:\s*+{_STRING})?|[{{}}]|[^"{{}}]++'
+
 
 def parse_sealed(payload: Column, fields: str) -> Column:
     """Parse the ``fields`` of a payload, for :func:`whole_object` to judge.
@@ -55,17 +59,27 @@ def to_payload(*fields: Column | str, keep_nulls: bool = False) -> Column:
 def cut_string_field(payload: Column, name: str, length: int) -> Column:
     """A JSON object whose top-level string ``name`` is cut to ``length`` characters.
 
-    The text is edited in place, which keeps every other byte. Only where that is ambiguous, because
-    the name comes twice or the string has escapes, is the object parsed and written anew.
+    The text is edited in place, which keeps every other member as it is. Where one pattern cannot
+    do that, because the name comes twice or there are escapes, the object is walked piece by piece.
     """
     key = re.escape(json.dumps(name))
     plain = rf'({key}\s*:\s*"[^"\\]{{{length}}})[^"\\]*+"'
-    rewritten = F.transform_values(
-        F.from_json(payload, "map<string, variant>"),
-        lambda field, value: F.when(
-            field == name, F.substring(value.cast("string"), 1, length).cast("variant")
-        ).otherwise(value),
+
+    def state(text: Column, depth: Column) -> Column:
+        return F.struct(text.alias("text"), depth.alias("depth"))
+
+    def copy(so_far: Column, piece: Column) -> Column:
+        member = F.when(so_far["depth"] == 1, F.concat(F.lit("{"), piece, F.lit("}")))
+        value = F.get_json_object(member, f"$['{name}']")
+        cut = F.btrim(F.to_json(F.struct(F.left(value, F.lit(length)).alias(name))), F.lit("{}"))
+        deeper = (piece == "{").cast("int") - (piece == "}").cast("int")
+        kept = F.when(F.length(value) > length, cut).otherwise(piece)
+        return state(F.concat(so_far["text"], kept), so_far["depth"] + deeper)
+
+    pieces = F.regexp_extract_all(payload, F.lit(_PIECE), 0)
+    walked = F.aggregate(pieces, state(F.lit(""), F.lit(0)), copy)["text"]
+    is_top_level = F.regexp_substr(payload, F.lit(plain)).endswith(
+        F.concat(F.lit('"'), F.get_json_object(payload, f"$['{name}']"), F.lit('"'))
     )
-    unambiguous = payload.rlike(plain) & (F.regexp_count(payload, F.lit(key)) == 1)
-    in_place = F.regexp_replace(payload, plain, '$1"')
-    return F.when(unambiguous, in_place).otherwise(F.to_json(rewritten))
+    unambiguous = is_top_level & (F.regexp_count(payload, F.lit(key)) == 1)
+    return F.when(unambiguous, F.regexp_replace(payload, plain, '$1"')).otherwise(walked)

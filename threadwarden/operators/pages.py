@@ -14,12 +14,12 @@ NO_TEXT = "no_text"
 REJECTS = "page_id bigint, item_index int, reason string, body string"
 
 _BROKEN = (UNREADABLE, ERROR)
-_BODY = "error string, nextPageToken variant, items variant"
+_HEAD = "error string, nextPageToken variant"
 _COMMENT = (
     "struct<authorDisplayName string, authorChannelUrl string, textDisplay string, "
     "updatedAt string>"
 )
-_ITEMS = f"array<struct<snippet struct<topLevelComment struct<snippet {_COMMENT}>>>>"
+_ITEM = f"struct<snippet struct<topLevelComment struct<snippet {_COMMENT}>>>"
 
 
 def pages_of_video(pages: DataFrame, link: str) -> DataFrame:
@@ -34,24 +34,32 @@ def with_next_token(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Parse each body once and add ``status``, ``next_token`` and ``comments``.
+    """Parse each body and add ``status``, ``next_token`` and ``comments``.
 
-    ``comments`` has one element per item, null where the item holds no comment.
+    ``comments`` has one element per item, null where the item holds no comment. Only a broken page
+    keeps its ``body``. Items are read as one variant, which cannot hold an object with a repeated
+    key, so the few bodies that fail are read again item by item.
     """
-    page = F.col("_page")
-    items = F.try_variant_get(page["items"], "$", _ITEMS)
+    page, retried = F.coalesce("_page", "_retried"), F.col("_retried")
+    items = F.try_variant_get(F.col("_page.items"), "$", f"array<{_ITEM}>")
+    texts = F.from_json(F.when(retried.isNotNull(), F.col("body")), "items array<string>")["items"]
+    items = F.coalesce(items, F.transform(texts, lambda text: F.from_json(text, _ITEM)))
     status = (
         F.when(page.isNull(), UNREADABLE)
         .when(page.error.isNotNull(), ERROR)
         .when(F.size("comments") > 0, OK)
         .otherwise(EMPTY)
     )
-    comments = items.snippet.topLevelComment.snippet
-    parsed = with_json_object(pages, "body", "_page", _BODY)
+    parsed = with_json_object(pages, "body", "_page", f"{_HEAD}, items variant")
+    parsed = parsed.withColumn("_retried", F.when(F.col("_page").isNull(), F.col("body")))
+    parsed = with_json_object(parsed, "_retried", "_retried", _HEAD)
+    comments = F.coalesce(items.snippet.topLevelComment.snippet, F.array())
     return (
-        with_column_once(parsed, "comments", F.coalesce(comments, F.array()))
+        with_column_once(parsed, "comments", comments)
+        .withColumn("_page", F.col("_page").dropFields("items"))
         .withColumns({"status": status, "next_token": json_string(page.nextPageToken)})
-        .drop("_page")
+        .withColumn("body", F.when(F.col("status").isin(*_BROKEN), F.col("body")))
+        .drop("_page", "_retried")
     )
 
 
@@ -65,7 +73,7 @@ def page_report(parsed: DataFrame) -> DataFrame:
         F.size("comments").alias("n_items"),
         F.size(F.array_compact("comments")).alias("n_comments"),
         F.size(F.array_compact("comments.textDisplay")).alias("n_texts"),
-        F.when(F.col("status").isin(*_BROKEN), F.col("body")).alias("body"),
+        "body",
     )
 
 
