@@ -6,8 +6,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
-from tests.helpers import run_side_by_side
-from threadwarden.execution import MAX_BROADCAST_BYTES, MAX_SMALL_ROWS, SESSION_DEFAULTS
+from tests.helpers import check_plan, run_side_by_side
+from threadwarden.execution import (
+    MAX_BROADCAST_BYTES,
+    MAX_SMALL_BYTES,
+    MAX_SMALL_ROWS,
+    SESSION_DEFAULTS,
+)
 
 
 @pytest.fixture(scope="session")
@@ -25,13 +30,24 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        _check_plans_before_saving(patch, type(session.range(0)))
+        yield session
     session.stop()
 
 
+def _check_plans_before_saving(patch, frame):
+    """The work before a checkpoint or a write does not show in a result's plan."""
+    checkpoint, writer = frame.checkpoint, frame.write.fget
+    patch.setattr(frame, "checkpoint", lambda rows: checkpoint(check_plan(rows)))
+    patch.setattr(frame, "write", property(lambda rows: writer(check_plan(rows))))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Generated tables with thousands of comments."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -61,10 +77,18 @@ def result(request, outcomes):
 
 
 @pytest.fixture
-def large_dictionaries(spark):
-    """Makes every table of more than three rows count as too large to send to the tasks."""
+def medium_dictionaries(spark):
+    """Makes every table of more than three rows count as too large to travel with a plan."""
     spark.conf.set(MAX_SMALL_ROWS, "3")
-    spark.conf.set(MAX_BROADCAST_BYTES, "100")
+    spark.conf.set(MAX_SMALL_BYTES, "180")
     yield
     spark.conf.unset(MAX_SMALL_ROWS)
+    spark.conf.unset(MAX_SMALL_BYTES)
+
+
+@pytest.fixture
+def large_dictionaries(spark, medium_dictionaries):
+    """Makes such a table count as too large to broadcast as well."""
+    spark.conf.set(MAX_BROADCAST_BYTES, "80")
+    yield
     spark.conf.unset(MAX_BROADCAST_BYTES)

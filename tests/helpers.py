@@ -35,18 +35,23 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 def run_side_by_side(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future]:
     """Run queries to their end, several at a time, since small ones leave most cores idle.
 
-    Each future holds the rows. It fails if the plan pairs all rows or calls Python row by row.
+    Each future holds the rows, or the failure of :func:`check_plan`.
     """
 
     def run(name: str) -> pa.Table:
-        result = all_queries()[name](spark, folder)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-        return result.toArrow()
+        return check_plan(all_queries()[name](spark, folder)).toArrow()
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in sorted(names)}
 
 
+def check_plan(rows: DataFrame) -> DataFrame:
+    """Fail if the plan pairs all rows or calls Python row by row."""
+    plan = rows._jdf.queryExecution().executedPlan().treeString(False, False, 0, True, False)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    return rows
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as text."""
     with redirect_stdout(io.StringIO()) as printed:

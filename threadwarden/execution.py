@@ -26,15 +26,16 @@ SESSION_DEFAULTS = {
 }
 
 # Session settings that bound what is sent whole to every task, with their defaults: small tables
-# travel inside the plan, and word vectors as a broadcast.
+# travel inside the plan, and larger dictionaries and word vectors as a broadcast.
 MAX_SMALL_ROWS = "spark.threadwarden.smallTable.maxRows"
 MAX_SMALL_BYTES = "spark.threadwarden.smallTable.maxBytes"
 MAX_BROADCAST_BYTES = "spark.threadwarden.broadcast.maxBytes"
 _DEFAULT_LIMITS = {
-    MAX_SMALL_ROWS: 100_000,
+    MAX_SMALL_ROWS: 30_000,
     MAX_SMALL_BYTES: 16 << 20,
     MAX_BROADCAST_BYTES: 256 << 20,
 }
+_N_SALTS = 1024
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
@@ -42,15 +43,29 @@ def size_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
-def fetch_if_small(table: DataFrame, row_bytes: int = 1) -> pa.Table | None:
-    """The whole table if it is small enough to send to every task, else None.
+def measure(table: DataFrame) -> tuple[int, int]:
+    """A table's number of rows, and their bytes as JSON. No row leaves the executors for this."""
+    n_bytes = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return tuple(table.agg(F.count("*"), n_bytes).first())
 
-    No more than one row beyond the limit is ever fetched. For wide rows, give their least size.
+
+def fetch_if_small(table: DataFrame) -> pa.Table | None:
+    """The whole table if it measures little enough to travel with a plan, else None."""
+    _, n_bytes = measure(table)
+    return table.toArrow() if n_bytes <= size_limit(table.sparkSession, MAX_SMALL_BYTES) else None
+
+
+def join_hot_keys(rows: DataFrame, table: DataFrame, key: str, salt: Column) -> DataFrame:
+    """An inner join with a table of unique keys, for rows of which many may share a key.
+
+    A table within the small-table limit is broadcast. Otherwise each entry is repeated once for
+    every ``salt`` that asks for it, and rows meet it by key and salt. Both inputs are read twice.
     """
-    max_bytes = size_limit(table.sparkSession, MAX_SMALL_BYTES)
-    max_rows = min(size_limit(table.sparkSession, MAX_SMALL_ROWS), max_bytes // row_bytes)
-    fetched = table.limit(max_rows + 1).toArrow()
-    return fetched if fetched.num_rows <= max_rows and fetched.nbytes <= max_bytes else None
+    if measure(table)[1] <= size_limit(table.sparkSession, MAX_SMALL_BYTES):
+        return rows.join(F.broadcast(table), key)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), _N_SALTS))
+    wanted = salted.select(key, "_salt").distinct().join(table, key).repartition(key, "_salt")
+    return salted.join(wanted, [key, "_salt"]).drop("_salt")
 
 
 def fetch_at_most(table: DataFrame, max_rows: int, what: str) -> list[dict]:

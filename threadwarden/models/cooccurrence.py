@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadwarden import schemas
-from threadwarden.execution import checkpointed, local_table, staged
+from threadwarden.execution import checkpointed, join_hot_keys, local_table, staged
 from threadwarden.functions import text
 from threadwarden.functions.arrays import unit_length
 from threadwarden.functions.sequences import MARKERS
@@ -28,7 +28,7 @@ _ASSUMED_MEETINGS = 8
 def train_word_vectors(
     rows: DataFrame, column: str, dimensions: int = DIMENSIONS, window: int = WINDOW
 ) -> DataFrame:
-    """A ``token_vectors`` table for every word that ever has a neighbour.
+    """A ``token_vectors`` table for every word of the texts.
 
     The markers come first, with zero vectors. Words follow from the commonest, with unit vectors.
     """
@@ -47,11 +47,15 @@ def train_word_vectors(
 
 
 def neighbour_counts(rows: DataFrame, column: str, window: int) -> DataFrame:
-    """How often (``n``) each ``token`` has each ``neighbour`` within ``window`` words."""
+    """How often (``n``) each ``token`` has each ``neighbour`` within ``window`` words.
+
+    A word that stands alone is its own neighbour, so that it too gets a profile.
+    """
     words = F.col("words")
 
     def pairs_at(word: Column, i: Column) -> Column:
-        following = (F.get(words, i + ahead) for ahead in range(1, window + 1))
+        following = [F.get(words, i + ahead) for ahead in range(1, window + 1)]
+        following[0] = F.when(F.size(words) == 1, word).otherwise(following[0])
         return F.array(*(F.struct(word.alias("left"), other.alias("right")) for other in following))
 
     in_order = (
@@ -73,9 +77,10 @@ def _profiles(pairs: DataFrame, width: int) -> DataFrame:
     by_chance = F.col("n_token") / n_pairs * F.col("n_neighbour")
     information = F.log((F.col("n") + _ASSUMED_MEETINGS) / (by_chance + _ASSUMED_MEETINGS))
     lot = F.xxhash64("neighbour")
+    of_neighbours = totals.toDF("neighbour", "n_neighbour")
+    pairs = join_hot_keys(pairs, of_neighbours, "neighbour", salt=F.col("token"))
     return (
-        pairs.join(totals.toDF("neighbour", "n_neighbour"), "neighbour")
-        .join(totals, "token")
+        join_hot_keys(pairs, totals, "token", salt=F.col("neighbour"))
         .groupBy("token", "n_token", F.pmod(lot, F.lit(width)).cast("int").alias("place"))
         .agg(F.sum(F.signum(lot) * F.greatest(information, F.lit(0.0))).alias("sum"))
         .groupBy("token", "n_token")

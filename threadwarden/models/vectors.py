@@ -6,18 +6,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadwarden.execution import MAX_BROADCAST_BYTES, checkpointed, size_limit, with_column_once
+from threadwarden.execution import (
+    MAX_BROADCAST_BYTES,
+    Shared,
+    checkpointed,
+    size_limit,
+    with_column_once,
+)
 from threadwarden.functions import text
 from threadwarden.functions.arrays import last_elements
 from threadwarden.models.networks import lengths_of, sum_by
-from threadwarden.operators.lookup import JoinedLookup, look_up_each
+from threadwarden.operators.lookup import JoinedLookup, KeyIndex, look_up_each, regrouped
 
 
 class WordVectors:
     """A table of ``token_id``, ``token`` and ``embedding``. A repeated token keeps its first id.
 
-    A table within the broadcast limit is sent to every task, so that looking up and scoring happen
-    in one step on Arrow batches. A larger one is joined to the texts.
+    A table within the broadcast limit is indexed once by every worker, so that looking up and
+    scoring happen in one step on Arrow batches. A larger one is joined to the texts.
     """
 
     def __init__(self, table: DataFrame):
@@ -27,14 +33,12 @@ class WordVectors:
         ).first()
         if not shortest or shortest != self.dimensions:
             raise ValueError("there must be word vectors, and all of the same length")
+        first = F.min_by("embedding", "token_id").alias("value")
+        entries = table.where("token <> ''").groupBy(F.col("token").alias("key")).agg(first)
         if n_bytes > size_limit(spark, MAX_BROADCAST_BYTES):
-            first = F.min_by("embedding", "token_id").alias("value")
-            entries = checkpointed(table.groupBy(F.col("token").alias("key")).agg(first))
-            self._joined, self._shared = JoinedLookup(entries), None
+            self._joined, self._shared = JoinedLookup(checkpointed(entries)), None
         else:
-            fetched = table.where("token <> ''").toArrow().sort_by("token_id")
-            columns = fetched["token"].combine_chunks(), fetched["embedding"].combine_chunks()
-            self._joined, self._shared = None, spark.sparkContext.broadcast(columns)
+            self._joined, self._shared = None, Shared(spark, KeyIndex(*entries.toArrow().columns))
 
     def embed(self, rows: DataFrame, column: str, name: str, last: int | None = None) -> DataFrame:
         """Add the vectors of the text's known words, in order: all, or the ``last`` ones."""
@@ -46,16 +50,11 @@ class WordVectors:
 
         @F.arrow_udf("array<array<float>>")
         def word_vectors(lowered: pa.Array) -> pa.Array:
-            tokens, embeddings = shared.value
-            words = pc.utf8_split_whitespace(lowered)
-            found = pc.index_in(words.flatten(), tokens)
-            owners = pc.list_parent_indices(words).filter(found.is_valid()).to_numpy()
-            ends = np.searchsorted(owners, np.arange(len(words)), side="right")
+            owners, places = shared.value.find(pc.utf8_split_whitespace(lowered))
+            ends = np.searchsorted(owners, np.arange(len(lowered)), side="right")
             # A word is kept if it is near enough to the end of its text's known words.
             kept = ends[owners] - np.arange(len(owners)) <= (last or len(owners))
-            offsets = np.searchsorted(owners[kept], np.arange(len(words) + 1)).astype(np.int32)
-            vectors = embeddings.take(found.drop_null().filter(kept))
-            return pa.ListArray.from_arrays(offsets, vectors)
+            return regrouped(shared.value.values.take(places[kept]), owners[kept], len(lowered))
 
         return with_column_once(rows, name, F.lower(column)).withColumn(name, word_vectors(name))
 

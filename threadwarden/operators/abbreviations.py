@@ -18,7 +18,7 @@ AMBIGUOUS = "ambiguous"
 POSITIONS = 8000
 MAX_MEANINGS = 100_000
 
-_BIAS = "bias:"
+BIAS = "bias:"
 _SPAN_FIELDS = ("abb", "start_index", "end_index")
 
 
@@ -104,13 +104,13 @@ class ExpansionModel:
 
             return F.aggregate(
                 terms,
-                F.coalesce(weights_of(F.lit(_BIAS)), F.array_repeat(F.lit(0.0), F.size(meanings))),
+                F.coalesce(weights_of(F.lit(BIAS)), F.array_repeat(F.lit(0.0), F.size(meanings))),
                 lambda scores, term: _plus(scores, weights_of(term_key(term)), term.weight),
                 lambda shared: F.transform(found, lambda span: choose(span, shared)),
             )
 
         keys = F.concat(
-            F.array(F.lit(_BIAS)),
+            F.array(F.lit(BIAS)),
             F.transform(terms, term_key),
             F.flatten(F.transform(found, _span_keys)),
         )
@@ -141,7 +141,22 @@ def _by_feature(weights: DataFrame) -> tuple[list[str], Lookup]:
     )
     # Without this the map would be built anew for every meaning.
     grouped = with_column_once(grouped, "given", F.col("given"))
-    return meanings, lookup_from(grouped, "key", dense, row_bytes=8 * (len(meanings) + 1))
+    return meanings, lookup_from(grouped, "key", dense)
+
+
+def span_features(context: Tfidf) -> Column:
+    """What :class:`ExpansionModel` sees of an example, as structs of ``key`` and ``value``."""
+
+    def feature(key: Column, value: Column) -> Column:
+        return F.struct(key.alias("key"), value.alias("value"))
+
+    terms = context.weights(F.substring("cmt", 1, POSITIONS))
+    return F.concat(
+        F.transform(_span_keys(F.struct(*_SPAN_FIELDS)), lambda key: feature(key, F.lit(1.0))),
+        F.transform(
+            terms, lambda term: feature(_key("term", context.term_at(term.term_index)), term.weight)
+        ),
+    )
 
 
 def _key(kind: str, feature: Column) -> Column:

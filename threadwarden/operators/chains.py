@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadwarden.execution import staged
+from threadwarden.execution import join_hot_keys, staged
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -24,10 +24,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
     n_before, n_underway = None, state.where("NOT arrived").count()
     while n_underway not in (0, n_before):
         ahead = state.toDF("end", "next_end", "more_hops", "arrives")
-        moved = (
-            state.where("NOT arrived")
-            .join(ahead, "end")
-            .select("node", "next_end", F.col("hops") + F.col("more_hops"), "arrives")
+        moved = join_hot_keys(state.where("NOT arrived"), ahead, "end", F.col("node")).select(
+            "node", "next_end", F.col("hops") + F.col("more_hops"), "arrives"
         )
         state = staged(state.where("arrived").union(moved))
         n_before, n_underway = n_underway, state.where("NOT arrived").count()
@@ -51,7 +49,7 @@ def shortest_hops(roots: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
     def beyond(known: DataFrame, paths: DataFrame) -> DataFrame:
-        return paths.join(known.toDF("end", "before"), "end").select(
+        return join_hot_keys(paths, known.toDF("end", "before"), "end", F.col("node")).select(
             "node", (F.col("before") + F.col("hops")).alias("hops")
         )
 

@@ -20,28 +20,28 @@ from threadwarden.operators.ordering import with_place_in_group
 
 EMOTICONS, EMOJI_WORDS, PHRASES, SLANG = "emoticon", "emoji_word", "phrase", "token"
 
-_USABLE = "coalesce(rule_key <> '' AND rule_value IS NOT NULL, false)"
+USABLE = "coalesce(rule_key <> '' AND rule_value IS NOT NULL, false)"
 
 
 def usable_rules(rules: DataFrame, dict_name: str) -> DataFrame:
     """One dictionary's rules that have a key and a value. An empty value deletes its key."""
     return (
         rules.where(F.col("dict_name") == dict_name)
-        .where(_USABLE)
+        .where(USABLE)
         .select("rule_order", "rule_key", "rule_value")
     )
 
 
 def blank_rules(rules: DataFrame) -> DataFrame:
     """The rules of any dictionary that lack a key or a value, and are therefore skipped."""
-    return rules.where(f"NOT {_USABLE}")
+    return rules.where(f"NOT {USABLE}")
 
 
 class OrderedRules:
     """A dictionary whose rules are folded over a text in their order.
 
     Rules travel with the plan. A dictionary too large for that is applied in consecutive parts,
-    with the texts checkpointed in between, so that no plan holds more than one part.
+    with a table's texts checkpointed in between, so that no plan holds more than one part.
     """
 
     def __init__(self, rules: DataFrame, dict_name: str):
@@ -63,7 +63,8 @@ class OrderedRules:
             return rows.withColumn(column, text.settle(fold(framed, self._whole), given, squeezed))
         rows = rows.withColumn(column, framed)
         for part in self._halves(self._table):
-            rows = checkpointed(rows.withColumn(column, F.coalesce(fold(given, part), given)))
+            rows = rows.withColumn(column, F.coalesce(fold(given, part), given))
+            rows = rows if rows.isStreaming else checkpointed(rows)
         return rows.withColumn(column, text.squeeze(given))
 
     @staticmethod
@@ -164,7 +165,7 @@ def describe_rules(rules: DataFrame) -> DataFrame:
     """Mark each rule as ``usable`` or blank, number the usable ones and resolve slang chains."""
     ends = final_values(rules).withColumn("dict_name", F.lit(SLANG))
     usable = (
-        with_place_in_group(rules.where(_USABLE), "dict_name", ["rule_order"], "rule_no")
+        with_place_in_group(rules.where(USABLE), "dict_name", ["rule_order"], "rule_no")
         .join(ends, ["dict_name", "rule_key"], "left")
         .select(
             "rule_order",

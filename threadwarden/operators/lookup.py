@@ -1,18 +1,34 @@
 """Key-value tables that expressions can consult for every word of a text.
 
-Slang, compounds, vocabularies and model weights are all applied this way. A small table travels
-with the plan, so the texts stay where they are and the lookup also works on a stream. A table
-beyond the limits in :mod:`threadwarden.execution` is joined instead, with the same result.
+Slang, compounds, vocabularies and model weights are all applied this way. A table is measured
+first. A small one travels with the plan and a larger one is broadcast; either way the texts stay
+where they are and the lookup also works on a stream. Only a table beyond the broadcast limit in
+:mod:`threadwarden.execution` is joined. All three give the same result.
 """
 
 from collections.abc import Callable, Mapping
 from functools import cached_property, partial
 from typing import Protocol
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from threadwarden.execution import checkpointed, fetch_if_small
+from pyspark.sql.types import ArrayType
+
+from threadwarden.execution import (
+    MAX_BROADCAST_BYTES,
+    MAX_SMALL_BYTES,
+    MAX_SMALL_ROWS,
+    Shared,
+    checkpointed,
+    join_hot_keys,
+    measure,
+    size_limit,
+    with_column_once,
+)
 from threadwarden.functions.arrays import bind, constant_map, value_in
 from threadwarden.functions.patterns import any_of
 
@@ -34,14 +50,16 @@ class Lookup(Protocol):
         """Add or replace a column whose ``value`` may look up any of the row's array ``keys``."""
 
 
-def lookup_from(
-    table: DataFrame, key: Column | str, value: Column | str, row_bytes: int = 1
-) -> Lookup:
+def lookup_from(table: DataFrame, key: Column | str, value: Column | str) -> Lookup:
     """The lookup that suits the table's size. Keys must be unique; null keys are ignored."""
+    spark = table.sparkSession
     entries = table.select(key, value).toDF("key", "value").where("key IS NOT NULL")
-    fetched = fetch_if_small(entries, row_bytes)
-    if fetched is None:
+    n_rows, n_bytes = measure(entries)
+    if n_bytes > size_limit(spark, MAX_BROADCAST_BYTES):
         return JoinedLookup(checkpointed(entries))
+    if n_rows > size_limit(spark, MAX_SMALL_ROWS) or n_bytes > size_limit(spark, MAX_SMALL_BYTES):
+        return BroadcastLookup(entries)
+    fetched = entries.toArrow()
     mapping = dict(zip(fetched["key"].to_pylist(), fetched["value"].to_pylist()))
     return InlineLookup(mapping, entries.schema["value"].dataType.simpleString())
 
@@ -70,11 +88,59 @@ class InlineLookup:
         return rows.withColumn(name, bind(self._maps, lambda maps: value(partial(value_in, maps))))
 
 
+class KeyIndex:
+    """Arrow keys and values. The hash table over the keys is built once, where it is first used."""
+
+    def __init__(self, keys: pa.ChunkedArray, values: pa.ChunkedArray):
+        self.keys, self.values = keys.combine_chunks(), values.combine_chunks()
+
+    def find(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """For each listed key that is known: the number of its list, and its place in the index."""
+        wanted = lists.flatten().dictionary_encode(null_encoding="encode")
+        places = self._places.get_indexer(wanted.dictionary.to_numpy(zero_copy_only=False))
+        places = places[wanted.indices.to_numpy()]
+        return pc.list_parent_indices(lists).to_numpy()[places >= 0], places[places >= 0]
+
+    @cached_property
+    def _places(self) -> pd.Index:
+        return pd.Index(self.keys.to_numpy(zero_copy_only=False), dtype=object)
+
+
+def regrouped(values: pa.Array, owners: np.ndarray, n_lists: int) -> pa.ListArray:
+    """Lists of the values, which are ordered by the number of the list that each belongs to."""
+    offsets = np.searchsorted(owners, np.arange(n_lists + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+class BroadcastLookup:
+    """A table that each worker holds. An Arrow function hands each row the entries of its keys."""
+
+    key_pattern = None
+
+    def __init__(self, entries: DataFrame):
+        shared = Shared(entries.sparkSession, KeyIndex(*entries.toArrow().columns))
+
+        @F.arrow_udf(ArrayType(entries.schema.toNullable()))
+        def entries_of(keys: pa.Array) -> pa.Array:
+            index = shared.value
+            owners, places = index.find(keys)
+            found = [index.keys.take(places), index.values.take(places)]
+            return regrouped(pa.StructArray.from_arrays(found, ["key", "value"]), owners, len(keys))
+
+        self._entries_of = entries_of
+
+    def with_column(
+        self, rows: DataFrame, name: str, keys: Column, value: Callable[[Getter], Column]
+    ) -> DataFrame:
+        rows = with_column_once(rows, "_found", F.array_distinct(keys))
+        rows = with_column_once(rows, "_found", F.map_from_entries(self._entries_of("_found")))
+        return rows.withColumn(name, value(lambda key: F.col("_found")[key])).drop("_found")
+
+
 class JoinedLookup:
     """A table of any size. A join hands each row the entries for its own keys.
 
-    Entries are gathered per row, so no group outgrows one text. Adaptive execution splits the join
-    partitions of very common words.
+    Entries are gathered per row, so no group outgrows one text, and common words are salted.
     """
 
     key_pattern = None
@@ -85,11 +151,14 @@ class JoinedLookup:
     def with_column(
         self, rows: DataFrame, name: str, keys: Column, value: Callable[[Getter], Column]
     ) -> DataFrame:
+        if rows.isStreaming:
+            raise ValueError(f"raise {MAX_BROADCAST_BYTES}, or look up inside foreachBatch")
         # The checkpoint pins the row numbers, which a recomputed partition might hand out anew.
         rows = checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
+        wanted = rows.select("_row", F.explode(F.array_distinct(keys)).alias("key"))
+        partition = F.shiftright("_row", 33)
         found = (
-            rows.select("_row", F.explode(F.array_distinct(keys)).alias("key"))
-            .join(self._entries, "key")
+            join_hot_keys(wanted, self._entries, "key", salt=partition)
             .groupBy("_row")
             .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("_found"))
         )
