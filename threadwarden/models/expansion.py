@@ -1,74 +1,104 @@
 """Learn which meaning an ambiguous abbreviation has, from annotated examples.
 
-The weights are smoothed log-ratios of counts, so training is a few aggregations and needs no
-iteration. The result is a model folder for :class:`abbreviations.ExpansionModel`, and so for the
-cleaning chain.
+The model is a multinomial logistic regression on just the features that prediction uses: the
+abbreviation, the positions that it covers and the TF-IDF weights of the comment's terms. The result
+is a model folder for :class:`abbreviations.ExpansionModel`, and so for the cleaning chain.
 """
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from threadwarden.execution import checkpointed, concurrently
-from threadwarden.functions import spans
-from threadwarden.functions.arrays import last_elements
-from threadwarden.operators.abbreviations import POSITIONS
-from threadwarden.operators.tfidf import Tfidf, terms_of
+from threadwarden.execution import checkpointed, concurrently, fetch_at_most, local_table
+from threadwarden.functions.arrays import bind, constant, constant_map, value_in
+from threadwarden.models.inference import check_size
+from threadwarden.operators.abbreviations import BIAS, MAX_MEANINGS, span_features
+from threadwarden.operators.tfidf import Tfidf
 from threadwarden.sources.tables import write_tables
 
-# Terms this near to an abbreviation are taken for cues to its meaning.
-CUE_DISTANCE = 2
+# The loss is the summed cross-entropy plus this times an elastic-net penalty. Few terms tell a
+# meaning, so most of the penalty is on absolute values, which leaves the other weights at 0.
+PENALTY = 0.1
+MAX_FEATURES = 200_000
 
-# Per kind of feature: the counts that are assumed before any are seen, and the factor on the
-# log-ratio. A term's is large because its value at prediction is a small part of a unit vector.
-_SMOOTHING_AND_GAIN = {"term": (1, 8.0), "position": (20, 0.5)}
-# The lead of a meaning that an abbreviation was ever seen with. No context makes up for it.
-_SEEN_WITH = 1000.0
-# Common meanings get a slight lead, which settles abbreviations that were never seen.
-_PRIOR_GAIN = 0.01
+_ABSOLUTE_SHARE = 0.9
+# The abbreviation alone rules out most meanings, so its weights bear a tenth of the penalty. MLlib
+# has one penalty for all: the feature is fitted ten times as large, and its weights scaled back.
+_ABBREVIATION, _RELIEF = "abb:", 10
+_MAX_ITERATIONS = 100
+_TOLERANCE = 1e-4
 
 
-def train_expansion_model(examples: DataFrame, folder: str) -> None:
+def train_expansion_model(examples: DataFrame, folder: str, penalty: float = PENALTY) -> None:
     """Save ``expansion_weights`` and ``context_terms``, learned from sound, annotated examples."""
     spark = examples.sparkSession
     n_examples, context = concurrently(spark, examples.count, lambda: Tfidf.fit(examples, "cmt"))
     if not n_examples:
         raise ValueError("there are no usable examples to learn from")
-    counts = checkpointed(
-        examples.select("origin", F.inline(_features(context)))
-        .groupBy("origin", "feature_kind", "feature")
-        .count()
+    rows = checkpointed(examples.select("origin", span_features(context).alias("features")))
+    meanings, keys = concurrently(
+        spark,
+        lambda: _sorted_values(rows.select("origin"), MAX_MEANINGS, "meanings"),
+        lambda: _sorted_values(rows.select(F.explode("features.key")), MAX_FEATURES, "features"),
     )
-    kind, n = F.col("feature_kind"), F.col("count")
-    per_meaning = counts.where(kind == "bias").select("origin", n.alias("n_meaning"))
-    per_feature = counts.groupBy(kind, "feature").agg(F.sum(n).alias("n_feature"))
-    by_chance = F.col("n_meaning") / n_examples * F.col("n_feature")
-    weight = F.when(kind == "bias", _PRIOR_GAIN * F.log(n))
-    weight = weight.when(kind == "abb", _SEEN_WITH + F.log1p(n))
-    for name, (assumed, gain) in _SMOOTHING_AND_GAIN.items():
-        weight = weight.when(kind == name, gain * F.log((n + assumed) / (by_chance + assumed)))
+    check_size(len(meanings) * len(keys))
+
+    by_key = [(BIAS, [0.0])]
+    if len(meanings) > 1:
+        model = LogisticRegression(
+            family="multinomial",
+            regParam=penalty / n_examples,
+            elasticNetParam=_ABSOLUTE_SHARE,
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+            tol=_TOLERANCE,
+        ).fit(
+            rows.select(
+                _sparse_vector(F.col("features"), keys).alias("features"),
+                value_in(_places(meanings), F.col("origin")).alias("label"),
+            )
+        )
+        biases, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
+        weights = weights * [_RELIEF if key.startswith(_ABBREVIATION) else 1 for key in keys]
+        by_key = [(BIAS, biases), *zip(keys, weights.T)]
+    key = F.split("key", ":", 2)
     weights = (
-        counts.join(per_feature, ["feature_kind", "feature"])
-        .join(per_meaning, "origin")
-        .select("origin", kind, "feature", weight.alias("weight"))
-        .where("weight > 0")
+        local_table(spark, by_key, "key string, weights array<double>")
+        .select("key", F.posexplode("weights").alias("place", "weight"))
+        .where((F.col("weight") != 0) | (F.col("key") == BIAS))
+        .select(
+            constant(meanings, "array<string>")[F.col("place")].alias("origin"),
+            key[0].alias("feature_kind"),
+            key[1].alias("feature"),
+            "weight",
+        )
     )
     write_tables(folder, expansion_weights=weights, context_terms=context.to_table(spark))
 
 
-def _features(context: Tfidf) -> Column:
-    """An example's features, each once, as structs of ``feature_kind`` and ``feature``."""
-    start, end = F.col("start_index"), F.col("end_index")
-    before = last_elements(terms_of(F.left("cmt", start)), CUE_DISTANCE)
-    after = F.slice(terms_of(F.substr("cmt", end + 1)), 1, CUE_DISTANCE)
-    kinds = {
-        "bias": F.array(F.lit("")),
-        "abb": F.array("abb"),
-        "position": spans.span_mask(start, end, POSITIONS).cast("array<string>"),
-        "term": F.filter(F.array_union(before, after), context.knows),
-    }
+def _sorted_values(column: DataFrame, limit: int, what: str) -> list[str]:
+    return sorted(row[what] for row in fetch_at_most(column.toDF(what).distinct(), limit, what))
+
+
+def _places(values: list[str]) -> Column:
+    return constant_map({value: place for place, value in enumerate(values)}, "int")
+
+
+def _sparse_vector(features: Column, keys: list[str]) -> Column:
+    """MLlib has no function that builds a sparse vector, but Spark can read one from JSON."""
+    places = _places(keys)
+
+    def placed(feature: Column) -> Column:
+        key, value = feature["key"], feature["value"]
+        value = F.when(key.startswith(_ABBREVIATION), value * _RELIEF).otherwise(value)
+        return F.struct(value_in(places, key).alias("place"), value.alias("value"))
 
-    def named(kind: str) -> Column:
-        label = F.lit(kind).alias("feature_kind")
-        return F.transform(kinds[kind], lambda feature: F.struct(label, feature.alias("feature")))
+    def written(entries: Column) -> Column:
+        fields = dict(type=0, size=len(keys), indices=entries["place"], values=entries["value"])
+        vector = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+        return F.to_json(F.struct(vector.alias("vector")))
 
-    return F.concat(*map(named, kinds))
+    text = bind(F.sort_array(F.transform(features, placed)), written)
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

@@ -63,10 +63,6 @@ class Tfidf:
         """One row per :class:`Term`."""
         return local_table(spark, self.terms, schemas.TABLES["context_terms"])
 
-    def knows(self, term: Column) -> Column:
-        """Whether the term was chosen."""
-        return value_in(self._indexes, term).isNotNull()
-
     def term_at(self, index: Column) -> Column:
         """The term with that ``term_index``."""
         return constant([t.term for t in self.terms], "array<string>")[index]
