@@ -6,11 +6,13 @@ import pytest
 from tests import brute_force, odd_tables
 from tests.helpers import assert_same_rows, records, run_sql, table
 from threadwarden import cli
-from threadwarden.jobs.scoring import published_comments, read_scored_archive
+from threadwarden.jobs.scoring import published_comments
 from threadwarden.jobs.store import CommentStore
+from threadwarden.operators.cleaning import Cleaner
 from threadwarden.plans import ingestion_sql, reports_sql
 from threadwarden.sources.topics import FolderTopic
 from threadwarden.streaming.dashboard import Dashboard
+from threadwarden.streaming.monitor import DETAILS
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -57,12 +59,45 @@ def test_stages_run_one_by_one_or_together(spark, raw_pages, tmp_path):
     assert_same_rows(apart.summary(), together.summary())
 
 
-def test_classifier_is_trained_from_csv_files(tmp_path):
+def test_classifier_is_trained_from_csv_files_and_served(spark, raw_pages, tmp_path):
     for split in ("train", "dev", "test"):
-        lines = [f"{['fine day', 'you fool', 'go away'][i % 3]},{i % 3}" for i in range(30)]
+        lines = [f"{['vui day', 'bad fool', 'được away'][i % 3]},{i % 3}" for i in range(30)]
         (tmp_path / f"{split}.csv").write_text("\n".join(["free_text,label_id", *lines]))
-    run("train-classifier", data=tmp_path, model=tmp_path / "model")
-    assert {row["f1_score"] for row in table(f"{tmp_path}/model", "test_report")} == {1.0}
+    model, topic = tmp_path / "model", FolderTopic(f"{tmp_path}/scored")
+    places = {name: tmp_path / name for name in ("output", "checkpoint", "mixed_topic")}
+
+    run("train-classifier", data=tmp_path, model=model)
+    # A finished model is not trained again, so the annotations are not even opened.
+    unreadable = tmp_path / "gone"
+    (unreadable / "labeled_comments.parquet").mkdir(parents=True)
+    places |= {"model": model, "train_on": unreadable, "scored_topic": topic.path}
+    run("moderate", "--drain", **raw_pages, **places)
+
+    assert {row["f1_score"] for row in table(str(model), "test_report")} == {1.0}
+    labels = published_comments(spark, topic).select("raw_comment", "label")
+    assert_same_rows(labels, [("vui", 0), ("bad", 1), ("Ko dc!", 2)])
+    assert FolderTopic(str(places["mixed_topic"])).sent_by(spark, DETAILS).read().count() == 3
+    summary = Dashboard(spark, f"{tmp_path}/output/dashboard").summary()
+    assert_same_rows(summary.select("latest_count", "n_details"), [(1, 1)] * 3)
+
+
+def test_assets_are_imported_from_hand_kept_files(spark, odd_dir, tmp_path):
+    files = {
+        "rules/token.csv": "rule_key,rule_value\nko,không\n",
+        "rules/phrase.csv": "rule_key,rule_value\nv/v,về việc\n",
+        "lists/compound.csv": "entry_text\nvề việc\n",
+        "examples/train.csv": "abb,start_index,end_index,cmt,origin\ncv,0,2,cv mới,công việc\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+    sources = {name: tmp_path / name for name in ("rules", "lists", "examples")}
+
+    run("import-assets", **sources, weights=odd_dir, output=tmp_path / "assets")
+
+    comment = spark.range(1).selectExpr("'KO v/v' AS raw")
+    cleaned = Cleaner.load(spark, f"{tmp_path}/assets").clean(comment, "raw")
+    assert_same_rows(cleaned, [("KO v/v", "không về_việc")])
 
 
 def test_archive_is_scored_with_a_newly_trained_model(spark, odd_dir, tmp_path):
@@ -71,7 +106,7 @@ def test_archive_is_scored_with_a_newly_trained_model(spark, odd_dir, tmp_path):
     run("train-serving-model", **folders)
     run("score-archive", **folders, output=tmp_path / "scored")
 
-    scored = records(read_scored_archive(spark, f"{tmp_path}/scored"))
+    scored = records(spark.read.parquet(f"{tmp_path}/scored"))
     assert len(scored) == len(table(odd_dir, "video_comments"))
     model = brute_force.conv_model(folders["model"])
     assert all(row["label"] == model.label(row["clean_text"]) for row in scored)

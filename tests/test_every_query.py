@@ -28,11 +28,14 @@ NEED_TRAINING_ROWS = {
     "fit_pooled_classifier",
     "retrain_and_score_comments",
     "train_expansion_model",
+    "train_serving_model_end_to_end",
+    "serve_trained_classifier",
 }
 
 ROWS_WITHOUT_INPUT = {
     "approx_daily_offenders": 1,
     "cleaning_step_audit": 16,
+    "import_cleaning_assets": 0,
     "label_shares": 3,
     "load_dictionaries": 25,
     "moderate_pages_end_to_end": 3,

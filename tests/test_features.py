@@ -84,6 +84,7 @@ def test_subwords_cover_the_whole_text(spark):
     texts = local_table(spark, [["Lower lowest"], ["slower, low"], [None]], "text string")
     pieces = subwords.common_pieces(texts, "text", 100)
     assert {"low", "lowe", "lower"} <= set(pieces) and "lowest" not in pieces
+    assert subwords.common_pieces(texts, "text", 1) == [*",elorstw", "lo"]
     split = spark.range(1).select(subwords.split_into(F.lit("SLOWLY lower😀"), pieces)).first()[0]
     assert split == ["s", "low", "l", "y", "lower", "😀"]
 
@@ -99,7 +100,8 @@ def test_subword_length_histogram(result, data_dir):
         for start in range(len(word))
         for end in range(start + 1, min(start + 8, len(word)) + 1)
     )
-    ranked = sorted(uses, key=lambda piece: (-uses[piece], piece))
+    longer = (piece for piece in uses if len(piece) > 1)
+    ranked = sorted(longer, key=lambda piece: (-uses[piece], piece))
     pieces = {piece for piece in ranked[:4000] if uses[piece] > 1}
 
     def count_pieces(text):

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from threadwarden.models.inference import minibatches
-from threadwarden.models.networks import BagOfWords, ConvHead, EncoderWithHead
+from threadwarden.models.networks import BagOfWords, ConvHead, EncoderWithHead, SomeRows
 
 VECTORS = [np.random.default_rng(n).normal(size=(n, 3)).tolist() for n in (0, 1, 4, 7)]
 
@@ -43,7 +43,9 @@ def test_gradients_match_finite_differences(network, texts):
         step = chance.normal(0, 1e-7, weight.shape)
         change = forward({name: weight + step})[0] - forward({name: weight - step})[0]
         expected = (change * d_logits).sum() / 2
-        assert (gradients[name] * step).sum() == pytest.approx(expected, rel=1e-5)
+        gradient = gradients[name]
+        rows, gradient = gradient if isinstance(gradient, SomeRows) else (..., gradient)
+        assert (gradient * step[rows]).sum() == pytest.approx(expected, rel=1e-5)
 
 
 @pytest.mark.parametrize(("network", "texts"), CASES.values(), ids=CASES)

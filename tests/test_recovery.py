@@ -61,9 +61,9 @@ def test_training_ends_with_the_same_weights(spark):
 
     def last_weights(network):
         saved = []
-        train(examples, network, Schedule(0.1, epochs=2), lambda weights, _: saved.append(weights))
+        train(examples, network, Schedule(0.1, epochs=2), lambda _, weights: saved.append(weights))
         return saved[-1]["words"]
 
     undisturbed = last_weights(BagOfWords(10))
     assert undisturbed[:6].argmax(axis=1).tolist() == [0, 1, 2, 0, 1, 2]
-    assert np.allclose(last_weights(FailsOnce(10)), undisturbed, rtol=1e-9)
+    assert np.array_equal(last_weights(FailsOnce(10)), undisturbed)

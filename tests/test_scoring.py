@@ -103,9 +103,9 @@ def test_score_comments(result, data_dir):
 
 def test_rerun_replaces_the_scored_archive(spark, odd_dir, tmp_path):
     archive, scorer = read_table(spark, odd_dir, "video_comments"), jobs.Scorer.load(spark, odd_dir)
-    jobs.score_archive(archive.limit(5), scorer, str(tmp_path))
-    jobs.score_archive(archive, scorer, str(tmp_path))
-    assert_same_rows(jobs.read_scored_archive(spark, str(tmp_path)), scored_archive(odd_dir))
+    jobs.score_archive(archive.limit(5), scorer, f"{tmp_path}/scored")
+    jobs.score_archive(archive, scorer, f"{tmp_path}/scored")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scored"), scored_archive(odd_dir))
 
 
 def test_scorer_applies_directly_to_a_stream(spark, odd_dir, tmp_path):

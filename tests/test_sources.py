@@ -11,8 +11,8 @@ from tests.test_cleaning import random_texts
 from threadwarden import schemas
 from threadwarden.execution import local_table
 from threadwarden.sources import csv_files, folders, topics
-from threadwarden.sources.batches import BatchTable, UpsertTable
-from threadwarden.sources.tables import write_tables
+from threadwarden.sources.batches import Batch, BatchTable, UpsertTable
+from threadwarden.sources.tables import replace_table, write_tables
 
 
 def test_any_text_survives_csv(spark, tmp_path):
@@ -52,27 +52,73 @@ def test_batch_is_written_once_and_never_in_part(spark, tmp_path):
     batches = BatchTable(spark, f"{tmp_path}/table", "id bigint")
     assert tuples(batches.read()) == []
     with pytest.raises(Exception, match="made up"):
-        batches.append(spark.range(9).where("id < 8 OR raise_error('made up') IS NULL"), 0)
-    assert batches.batch_ids() == []
+        batches.append(spark.range(9).where("id < 8 OR raise_error('made up') IS NULL"), Batch(0))
+    assert batches.batches() == tuples(batches.read()) == []
 
-    batches.append(spark.range(2), 0)
-    batches.append(spark.range(5), 0)
-    batches.append(spark.range(7, 8))
+    batches.append(spark.range(2), Batch(0))
+    batches.append(spark.range(5), Batch(0))
+    batches.append(spark.range(7, 8), Batch(1))
 
     assert_same_rows(batches.read(), [[0], [1], [7]])
     assert_same_rows(batches.read_latest(), [[7]])
 
 
-def test_upserts_survive_rewrites(spark, tmp_path):
+def test_batches_of_other_writers_are_no_repeats(spark, tmp_path):
+    batches = BatchTable(spark, str(tmp_path), "id bigint")
+    for batch in (None, None, Batch(0, "one"), Batch(0, "other")):
+        batches.append(spark.range(1), batch)
+    assert batches.read().count() == 4
+    with pytest.raises(ValueError, match="several writers"):
+        batches.read_latest()
+
+
+def summing_table(spark, path):
     def merge(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    sums = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", merge, rewrite_every=2)
-    for batch_id in (0, 1, 1, 2, 3, 4):
-        sums.upsert(spark.range(batch_id + 1).withColumn("n", F.lit(1).cast("bigint")), batch_id)
+    return UpsertTable(spark, str(path), "id bigint, n bigint", merge, check_every=2)
+
+
+def ones(spark, n_rows):
+    return spark.range(0, n_rows, 1, 1).selectExpr("id", "1L AS n")
 
+
+def test_upserts_survive_folding_and_refuse_a_second_writer(spark, tmp_path):
+    sums = summing_table(spark, tmp_path)
+    for number in (0, 1, 1, 2, 3, 3, 4):
+        sums.upsert(ones(spark, number + 1), Batch(number))
+
+    assert list(tmp_path.glob("merged/batch-*"))
     assert_same_rows(sums.read(), [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1)])
-    assert_same_rows(sums.read(before=3, keys=spark.range(1, 9)), [(1, 2), (2, 1)])
+    with pytest.raises(ValueError, match="another job or checkpoint"):
+        sums.upsert(ones(spark, 1), Batch(0, "new checkpoint"))
+
+
+def test_small_upserts_neither_scan_nor_rewrite_a_large_table(spark, tmp_path):
+    sums = summing_table(spark, tmp_path)
+    sums.upsert(ones(spark, 100_000))
+    # The stored file is corrupted for the test, so that reading it would fail.
+    (stored,) = tmp_path.glob("changes/*/*.parquet")
+    content = stored.read_bytes()
+    stored.write_bytes(bytes(len(content)))
+
+    for _ in range(5):
+        sums.upsert(ones(spark, 1))
+
+    stored.write_bytes(content)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 1.1 * len(content)
+    assert_same_rows(sums.read().where("id < 2"), [(0, 6), (1, 1)])
+
+
+def test_only_an_earlier_result_is_replaced_and_only_by_a_whole_one(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not a result")
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path))
+
+    replace_table(spark.range(2), f"{tmp_path}/table")
+    with pytest.raises(Exception, match="made up"):
+        replace_table(spark.range(9).where("raise_error('made up') IS NULL"), f"{tmp_path}/table")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), [[0], [1]])
 
 
 def test_saved_folder_is_never_overwritten(spark, tmp_path):
@@ -101,6 +147,7 @@ def test_topic_locations():
     assert kafka.write_options().items() >= {"topic": "scored", "kafka.acks": "all"}.items()
     from_start = topics.open_topic("kafka://one.test:9092/scored?startingOffsets=earliest")
     assert from_start.read_options()["startingOffsets"] == "earliest"
+    assert kafka.read_options(from_start=True)["startingOffsets"] == "earliest"
     with pytest.raises(ValueError):
         topics.open_topic("kafka://one.test:9092")
 

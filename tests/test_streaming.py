@@ -1,6 +1,7 @@
 """Streaming jobs under crashes and resent messages."""
 
 import json
+import os
 import time
 
 import pytest
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.helpers import assert_same_rows, run_sql, tuples
-from threadwarden.jobs.scoring import Scorer
+from threadwarden import schemas
+from threadwarden.execution import local_table
+from threadwarden.jobs.scoring import Scorer, publish_scored_pages, published_comments
 from threadwarden.plans import reports_sql, streams_sql
 from threadwarden.sources.batches import BatchTable
 from threadwarden.sources.page_files import read_comment_pages
@@ -22,7 +25,7 @@ from threadwarden.streaming.dashboard import RELAY, Dashboard, Relay
 from threadwarden.streaming.monitor import Monitor
 from threadwarden.streaming.replay import replay
 from threadwarden.streaming.running import Progress, await_all, start
-from threadwarden.streaming.scoring import VideoCounts
+from threadwarden.streaming.scoring import PageScoring, VideoCounts
 
 
 @pytest.fixture
@@ -139,6 +142,48 @@ def test_running_application_picks_up_pages_that_land_later(spark, odd_dir, tmp_
     assert totals == (2, 2)
 
 
+def test_old_files_backfills_and_new_checkpoints_lose_no_comment(spark, odd_dir, tmp_path):
+    topic, scorer = FolderTopic(f"{tmp_path}/scored"), Scorer.load(spark, odd_dir)
+    job = PageScoring(scorer, topic, f"{tmp_path}/aside")
+
+    def land(folder, text, days_old=0):
+        page = tmp_path / folder / f"{text}.json"
+        page.parent.mkdir(exist_ok=True)
+        page.write_text(odd_tables.page_body([{"textDisplay": text}]))
+        os.utime(page, (time.time() - days_old * 86_400,) * 2)
+        return str(page.parent)
+
+    def drain(folder):
+        landing = read_comment_pages(spark, folder, "json", stream=True)
+        await_all(job.start(landing, Progress(f"{folder}-checkpoint", drain=True)))
+
+    backlog = read_comment_pages(spark, land("backlog", "backfill"), "json")
+    publish_scored_pages(backlog, scorer, topic, f"{tmp_path}/aside")
+    drain(land("landing", "new"))
+    drain(land("landing", "old", days_old=30))
+    drain(land("elsewhere", "restarted"))
+
+    published = published_comments(spark, topic).select("raw_comment")
+    assert_same_rows(published, zip(["backfill", "new", "old", "restarted"]))
+
+
+def test_leaderboard_stores_changed_users_and_publishes_all(spark, tmp_path, crashing):
+    def message(day, author):
+        payload = json.dumps({"author": author, "label": 1})
+        return day, odd_tables.START.replace(day=day), payload
+
+    rows = [message(1, author) for author in ("a", "b", "c", None)] + [message(2, "c")]
+    log = local_table(spark, rows, schemas.TABLES["scored_messages"])
+    topic = FolderTopic(f"{tmp_path}/topic")
+
+    replay(log, "arrived_at", crashing(Monitor(topic).start_leaderboard), f"{tmp_path}/replay")
+
+    board = monitor.published_leaderboard(spark, topic)
+    assert_same_rows(board, [(1, "c", 2), (2, "a", 1), (3, "b", 1), (4, None, 1)])
+    last_upsert = max(tmp_path.glob("replay/checkpoint/offenders/table/changes/batch-*"))
+    assert_same_rows(spark.read.parquet(str(last_upsert)), [("c", 2)])
+
+
 def test_one_failing_query_stops_the_others_and_settings_are_restored(spark, tmp_path):
     settings, ticks = spark.conf.getAll, spark.readStream.format("rate").load()
     progress = Progress(str(tmp_path))

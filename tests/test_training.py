@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, odd_tables
 from tests.helpers import assert_same_rows, records, run_sql, table
+from threadwarden import schemas
 from threadwarden.execution import local_table
 from threadwarden.functions.sequences import MARKERS
 from threadwarden.jobs.training import train_and_evaluate
 from threadwarden.models import cooccurrence, serving
 from threadwarden.models.classifier import DESIGNS, TextClassifier, Words, train_classifier
-from threadwarden.models.training import Schedule
+from threadwarden.models.journal import Journal
+from threadwarden.models.networks import EncoderWithHead
+from threadwarden.models.training import Schedule, train
 from threadwarden.operators.corpus import usable_rows
 from threadwarden.plans import ingestion_sql, training
 from threadwarden.sources.tables import read_table
@@ -60,12 +64,16 @@ def test_best_epoch_is_kept_and_test_labels_change_nothing(spark, sample_dir, tm
     assert_same_rows(again.drop("label_id"), predicted.drop("label_id"))
     history = sorted(table(folder, "history"), key=lambda row: row["epoch"])
     scores = [row["dev_macro_f1"] for row in history]
-    assert len(history) <= 20 and history[-1]["train_loss"] < history[0]["train_loss"]
+    assert len(history) == 20 and history[-1]["train_loss"] < history[0]["train_loss"]
     assert [row["saved"] for row in history] == [
         score > max(scores[:i], default=-1) for i, score in enumerate(scores)
     ]
+    for row in history:
+        assert np.mean([own["f1_score"] for own in row["dev_report"]]) == pytest.approx(
+            row["dev_macro_f1"]
+        )
     dev = usable_rows(corpus).where("split_name = 'dev'")
-    reloaded = records(TextClassifier.load(spark, folder, Words()).predict(dev, "free_text"))
+    reloaded = records(TextClassifier.load(spark, folder).predict(dev, "free_text"))
     pairs = [(row["label_id"], row["predicted"]) for row in reloaded]
     assert brute_force.macro_f1(pairs) == pytest.approx(max(scores))
     n_judged = sum(row["n"] for row in table(folder, "test_confusion"))
@@ -85,13 +93,63 @@ def test_training_on_odd_rows(spark, odd_dir, tmp_path, design, left_out):
 
     train_classifier(corpus, "free_text", str(tmp_path), design, Schedule(0.01, epochs=2))
 
-    model = TextClassifier.load(spark, str(tmp_path), design)
+    model = TextClassifier.load(spark, str(tmp_path))
     predicted = records(model.predict(everything, "free_text"))
     chances = np.array([row["probabilities"] for row in predicted])
     assert np.allclose(chances.sum(axis=1), 1)
     assert (chances[:, 1] == 0).all() == ("label_id" in left_out)
 
 
+def test_rounds_of_averaging_learn_and_ignore_how_spark_deals_the_work(spark):
+    examples = spark.range(4000).selectExpr(
+        "id AS row_id",
+        "if(id % 10 = 0, 'dev', 'train') AS split_name",
+        "array(0, 4 + int(id % 3), 7 + int(id % 7), 2) AS features",
+        "int(id % 3) AS label_id",
+    )
+    schedule = Schedule(0.02, batch_size=16, epochs=1, batches_per_round=15, max_shards=5)
+
+    def outcome(rows, settings):
+        before, epochs = {name: spark.conf.get(name) for name in settings}, []
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            network = EncoderWithHead(14, 4, frame=4)
+            train(rows, network, schedule, lambda *both: epochs.append(both))
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+        return epochs[-1]
+
+    epoch, weights = outcome(examples.coalesce(1), {"spark.sql.shuffle.partitions": 1})
+    tiny_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    _, again = outcome(examples.repartition(13), tiny_batches)
+
+    assert epoch.dev_accuracy == 1
+    assert all(np.array_equal(again[name], weight) for name, weight in weights.items())
+
+
+def test_words_beyond_the_vocabulary_are_learned_too(spark, tmp_path):
+    rows = [(i, "train", f"common {['fine', 'fol', 'away'][i % 3]}", i % 3) for i in range(30)]
+    corpus = local_table(spark, rows, schemas.TABLES["labeled_comments"])
+    train_classifier(corpus, "free_text", str(tmp_path), Words(n_words=1), Schedule(0.3, epochs=1))
+    predicted = TextClassifier.load(spark, str(tmp_path)).predict(corpus, "free_text")
+    assert predicted.where("predicted != label_id").isEmpty()
+
+
+def test_crashed_run_leaves_a_model_and_can_be_repeated(spark, odd_dir, tmp_path, monkeypatch):
+    corpus, folder = usable_rows(read_table(spark, odd_dir, "labeled_comments")), str(tmp_path)
+    run = partial(train_classifier, corpus, "free_text", folder, Words(), Schedule(0.1, epochs=2))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Journal, "finish", lambda _: 1 / 0)
+        run()
+    assert TextClassifier.load(spark, folder).predict(corpus, "free_text").count() == corpus.count()
+
+    run()
+
+    assert_same_rows(read_table(spark, folder, "history").select("epoch"), [[1], [2]])
+
+
 def test_conv_head_learns(spark, sample_dir):
     units = records(training.train_conv_head(spark, sample_dir))
     sizes = Counter((unit["layer"], unit["width"]) for unit in units)
@@ -184,7 +242,10 @@ def test_words_that_keep_the_same_company_get_near_vectors(spark):
 
     learned = records(cooccurrence.train_word_vectors(rows, "text").where("token_id >= 4"))
 
-    assert len(learned) == 60
+    assert len(learned) == 61
+    (alone,) = (row for row in learned if row["token"] == "alone")
+    assert np.linalg.norm(alone["embedding"]) == pytest.approx(1)
+    learned.remove(alone)
     vectors = np.array([row["embedding"] for row in learned])
     nearest = (vectors @ vectors.T - 2 * np.eye(len(learned))).argmax(axis=1)
     topic_of = np.array([row["token"][0] for row in learned])

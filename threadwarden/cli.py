@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from threadwarden.execution import SESSION_DEFAULTS, spread
-from threadwarden.jobs import scoring, training
+from threadwarden.jobs import importing, scoring, training
 from threadwarden.jobs.scoring import Scorer
 from threadwarden.jobs.store import CommentStore
 from threadwarden.models import serving
 from threadwarden.models.classifier import DESIGNS
+from threadwarden.operators.cleaning import Cleaner
 from threadwarden.operators.corpus import DEV, TEST, TRAIN, usable_rows
 from threadwarden.operators.pages import pages_of_video
 from threadwarden.plans.catalog import all_queries
-from threadwarden.sources.csv_files import read_named_sheets
+from threadwarden.sources.csv_files import read_named_sheets, read_sheets
 from threadwarden.sources.page_files import PAGE_FORMATS, read_comment_pages
 from threadwarden.sources.tables import has_table, read_table
 from threadwarden.sources.topics import open_topic
@@ -35,6 +36,15 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         result.show(truncate=60)
 
 
+def import_assets(
+    spark: SparkSession, rules: str, lists: str, examples: str, weights: str, output: str
+) -> None:
+    """Turn CSV files and an abbreviation model into an assets folder for the other commands."""
+    places = zip(importing.SHEET_TABLES, (rules, lists, examples), strict=True)
+    sheets = (read_sheets(spark, table, folder) for table, folder in places)
+    importing.import_assets(*sheets, read_table(spark, weights, "expansion_weights"), output)
+
+
 def score_pages(
     spark: SparkSession,
     pages: str,
@@ -79,6 +89,19 @@ def train_serving_model(spark: SparkSession, data: str, assets: str, model: str)
     read_table(spark, model, "history").show()
 
 
+def build_serving_model(
+    spark: SparkSession, data: str, assets: str, model: str, output: str
+) -> None:
+    """Learn word vectors and a head from cleaned text, test them, and score the folder's pages."""
+    archive, corpus = read_table(spark, data, "video_comments"), _corpus(spark, data)
+    scorer = training.build_serving_model(archive, corpus, Cleaner.load(spark, assets), model)
+    training.evaluate_scorer(corpus, scorer, f"{output}/evaluation")
+    if has_table(spark, data, "comment_pages"):
+        landed, topic = read_table(spark, data, "comment_pages"), open_topic(f"{output}/scored")
+        scoring.publish_scored_pages(landed, scorer, topic, f"{output}/quarantine")
+    read_table(spark, f"{output}/evaluation", "test_report").show()
+
+
 def train_expansions(spark: SparkSession, data: str, output: str) -> None:
     """Learn the meanings of ambiguous abbreviations from annotated examples."""
     sheets = read_table(spark, data, "abbreviation_examples")
@@ -144,10 +167,21 @@ def moderate(
     checkpoint: str,
     page_format: str = "parquet",
     model: str | None = None,
+    train_on: str | None = None,
+    design: str = "words",
+    scored_topic: str | None = None,
+    mixed_topic: str | None = None,
     drain: bool = False,
 ) -> None:
-    """Run scoring, monitor and dashboard together."""
-    job = Moderation(spark, Scorer.load(spark, assets, model), output)
+    """Run scoring, monitor and dashboard together, if need be after training a classifier."""
+    if train_on:
+        corpus, cleaner = _corpus(spark, train_on), Cleaner.load(spark, assets)
+        model = model or f"{output}/model"
+        scorer = training.classifier_for_serving(corpus, cleaner, model, DESIGNS[design])
+    else:
+        scorer = Scorer.load(spark, assets, model)
+    topics = (location and open_topic(location) for location in (scored_topic, mixed_topic))
+    job = Moderation(spark, scorer, output, *topics)
     landing = read_comment_pages(spark, pages, page_format, stream=True)
     await_all(job.start(landing, Progress(checkpoint, drain)))
     job.summary().show()
@@ -163,11 +197,13 @@ def _corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 _COMMANDS = (
     query,
+    import_assets,
     score_pages,
     score_archive,
     merge_comments,
     train_classifier,
     train_serving_model,
+    build_serving_model,
     train_expansions,
     stream_pages,
     monitor,
@@ -182,12 +218,19 @@ _OPTIONS = {
     "data": {"help": "folder of input tables"},
     "assets": {"help": "folder of dictionaries, word lists and models"},
     "model": {"help": "model folder: a new one for training, or one to score with"},
+    "train_on": {"help": "folder of annotated comments, used unless the model is already trained"},
+    "rules": {"help": "folder with emoticon.csv, emoji_word.csv, phrase.csv and token.csv"},
+    "lists": {"help": "folder with ambiguous.csv and compound.csv"},
+    "examples": {"help": "folder with train.csv, dev.csv and test.csv of annotated abbreviations"},
+    "weights": {"help": "folder of the abbreviation model"},
     "design": {"help": "kind of classifier", "choices": DESIGNS},
     "pages": {"help": "folder in which comment pages land"},
     "page_format": {"help": "json is one raw response per file", "choices": PAGE_FORMATS},
     "video": {"help": "link of the only video to score"},
     "source": {"help": "topic to read"},
     "output": {"help": "folder or topic to write"},
+    "scored_topic": {"help": "topic between scoring and monitor"},
+    "mixed_topic": {"help": "topic between monitor and dashboard"},
     "leaderboard": {"help": "topic for the ranking of offenders"},
     "quarantine": {"help": "folder for pages and items that cannot be scored"},
     "log": {"help": "folder for the arrival log"},

@@ -1,15 +1,78 @@
-"""Bring hand-kept dictionaries in from CSV files."""
+"""Bring hand-kept dictionaries, word lists and examples in from CSV files."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threadwarden.execution import staged
-from threadwarden.operators import dictionaries
-from threadwarden.sources.batches import BatchTable
+from threadwarden.execution import concurrently, staged
+from threadwarden.operators import dictionaries, examples
+from threadwarden.operators.ordering import with_place_in_group
+from threadwarden.operators.tfidf import Tfidf
 from threadwarden.sources.csv_files import read_sheets
+from threadwarden.sources.tables import read_table, replace_table, write_tables
+
+# The tables of an assets folder that people keep as CSV.
+SHEET_TABLES = ("rewrite_rules", "word_lists", "abbreviation_examples")
+
+_ENTRY = ("asset_kind", "asset_name", "entry_no", "entry_key", "entry_value", "entry_weight")
 
 
 def import_dictionaries(spark: SparkSession, sheets: str, blank_report: str) -> DataFrame:
     """Load the dictionaries and describe each rule. Those with blank cells are reported too."""
     rules = staged(read_sheets(spark, "rewrite_rules", sheets))
-    BatchTable.replace(dictionaries.blank_rules(rules), blank_report)
+    replace_table(dictionaries.blank_rules(rules), blank_report)
     return dictionaries.describe_rules(rules)
+
+
+def import_assets(
+    rules: DataFrame, word_lists: DataFrame, sheets: DataFrame, weights: DataFrame, folder: str
+) -> None:
+    """Write all that the cleaning chain needs as one folder, in the place of an earlier import.
+
+    The example sheets are merged, and the context terms of the abbreviation model's ``weights`` are
+    fitted here once, so that no job has to read the examples again.
+    """
+    merged = examples.merge_sheets(sheets)
+    write_tables(
+        folder,
+        replace=True,
+        rewrite_rules=rules,
+        word_lists=word_lists,
+        abbreviation_examples=merged,
+        context_terms=Tfidf.fit(merged, "cmt").to_table(rules.sparkSession),
+        expansion_weights=weights,
+    )
+
+
+def list_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry of an assets folder that a job can use, by ``asset_kind``, name and number."""
+    read = partial(read_table, spark, folder)
+
+    def numbered(rows: DataFrame, name: str, order: list[str], *shown: str) -> DataFrame:
+        return with_place_in_group(rows, name, order, "place").selectExpr(name, "place", *shown)
+
+    rules = read("rewrite_rules").where(dictionaries.USABLE)
+    words = (
+        read("word_lists")
+        .where("entry_text <> ''")
+        .groupBy("list_name", "entry_text")
+        .agg(F.min("entry_id").alias("entry_id"))
+    )
+    weights, by_feature = read("expansion_weights"), ["feature", "origin"]
+    listings = {
+        "rule": lambda: numbered(rules, "dict_name", ["rule_order"], "rule_key", "rule_value"),
+        "word": lambda: numbered(words, "list_name", ["entry_id"], "entry_text"),
+        "weight": lambda: numbered(weights, "feature_kind", by_feature, *by_feature, "weight"),
+        "example": lambda: examples.merge_sheets(read("abbreviation_examples")).select(
+            "split_name", "merged_index", "abb", "origin"
+        ),
+        "term": lambda: read("context_terms").selectExpr(
+            "'context'", "term_index", "term", "NULL", "idf"
+        ),
+    }
+    entries = (
+        rows.select(F.lit(kind), "*").toDF(*_ENTRY[: len(rows.columns) + 1])
+        for kind, rows in zip(listings, concurrently(spark, *listings.values()), strict=True)
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)

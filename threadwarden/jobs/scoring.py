@@ -7,41 +7,43 @@ from pyspark.sql import functions as F
 
 from threadwarden.execution import cached, checkpointed, concurrently, spread
 from threadwarden.functions.labels import label_name
+from threadwarden.models.classifier import TextClassifier
 from threadwarden.models.serving import ServingModel
 from threadwarden.operators import messages, pages
 from threadwarden.operators.cleaning import Cleaner
-from threadwarden.sources.batches import BatchTable
+from threadwarden.sources.batches import Batch, BatchTable
+from threadwarden.sources.tables import has_table, replace_table
 from threadwarden.sources.topics import FolderTopic, Topic
 
 SCORER = "scorer"
 
-_SCORED_ARCHIVE = (
-    "comment_id bigint, video_id string, author string, fetched_at timestamp, clean_text string, "
-    "label int, sentiment string"
-)
-
 
 @dataclass(frozen=True)
 class Scorer:
     """The cleaning chain and the model that reads its output."""
 
     cleaner: Cleaner
-    model: ServingModel
+    model: ServingModel | TextClassifier
 
     @classmethod
     def load(
         cls,
         spark: SparkSession,
         folder: str,
-        serving_model: str | None = None,
+        model: str | None = None,
         expansion_model: str | None = None,
     ) -> "Scorer":
-        """Load the dictionaries and both models from the folder, unless a model has its own."""
+        """Load the dictionaries and both models from the folder, unless a model has its own.
+
+        The model that labels may be a convolutional serving model or a trained text classifier.
+        """
+        model = model or folder
+        kind = TextClassifier if has_table(spark, model, "design") else ServingModel
         return cls(
             *concurrently(
                 spark,
                 lambda: Cleaner.load(spark, folder, expansion_model),
-                lambda: ServingModel.load(spark, serving_model or folder),
+                lambda: kind.load(spark, model),
             )
         )
 
@@ -52,14 +54,15 @@ class Scorer:
 
 
 def publish_scored_pages(
-    landed: DataFrame, scorer: Scorer, topic: Topic, quarantine: str, batch_id: int | None = None
+    landed: DataFrame, scorer: Scorer, topic: Topic, quarantine: str, batch: Batch | None = None
 ) -> None:
     """Publish a scored message for every comment, and set aside what cannot be scored.
 
     A message's key is ``<page_id>:<item_index>``, so that a consumer can recognise a repeat.
     """
     spark = landed.sparkSession
-    with cached(pages.parse_pages(spread(landed))) as parsed:
+    parsed = pages.parse_pages(spread(landed)).select("page_id", "status", "comments", "body")
+    with cached(parsed):
         comments = pages.flatten_comments(parsed).where("comment_text IS NOT NULL")
         scored = scorer.score(comments).withColumnsRenamed(
             {"comment_text": "raw_comment", "clean_text": "clean_comment"}
@@ -71,8 +74,8 @@ def publish_scored_pages(
         )
         concurrently(
             spark,
-            lambda: topic.publish(outgoing, SCORER, batch_id),
-            lambda: quarantine_table(spark, quarantine).append(pages.rejects(parsed), batch_id),
+            lambda: topic.publish(outgoing, SCORER, batch),
+            lambda: quarantine_table(spark, quarantine).append(pages.rejects(parsed), batch),
         )
 
 
@@ -102,13 +105,7 @@ def quarantine_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, folder, pages.REJECTS)
 
 
-def score_archive(comments: DataFrame, scorer: Scorer, folder: str) -> None:
-    """Label every stored comment. The result takes the place of any earlier one, all at once."""
+def score_archive(comments: DataFrame, scorer: Scorer, path: str) -> DataFrame:
+    """Label every stored comment into a Parquet table that replaces an earlier run's."""
     kept = comments.select("comment_id", "video_id", "author", "fetched_at", "comment_text")
-    scored = scorer.score(spread(kept)).drop("comment_text")
-    BatchTable(comments.sparkSession, folder, _SCORED_ARCHIVE).append(scored)
-
-
-def read_scored_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """What the last complete run of :func:`score_archive` has saved."""
-    return BatchTable(spark, folder, _SCORED_ARCHIVE).read_latest()
+    return replace_table(scorer.score(spread(kept)).drop("comment_text"), path)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from threadwarden.execution import checkpointed, concurrently, spread
 from threadwarden.functions.labels import per_label
-from threadwarden.models import expansion
-from threadwarden.models.classifier import Design, TextClassifier, train_classifier
+from threadwarden.jobs.scoring import Scorer
+from threadwarden.models import cooccurrence, expansion, serving
+from threadwarden.models.classifier import WEIGHTS, Design, TextClassifier, train_classifier
+from threadwarden.models.journal import Journal
 from threadwarden.operators import examples, metrics, versions
 from threadwarden.operators.abbreviations import ExpansionModel
 from threadwarden.operators.cleaning import Cleaner
 from threadwarden.operators.corpus import DEV, TEST, TRAIN, split_of, usable_rows
-from threadwarden.sources.batches import BatchTable
-from threadwarden.sources.tables import add_tables, read_table
+from threadwarden.sources.tables import add_tables, read_table, replace_table, write_tables
 
 
 def train_and_evaluate(corpus: DataFrame, folder: str, design: Design) -> DataFrame:
@@ -23,17 +24,13 @@ def train_and_evaluate(corpus: DataFrame, folder: str, design: Design) -> DataFr
     spark, rows = corpus.sparkSession, spread(usable_rows(corpus))
     train_classifier(rows, "free_text", folder, design)
     predicted = (
-        TextClassifier.load(spark, folder, design)
+        TextClassifier.load(spark, folder)
         .predict(split_of(rows, TEST), "free_text")
         .select("row_id", "label_id", "predicted", *per_label(F.col("probabilities"), "p"))
     )
     add_tables(folder, test_predictions=predicted)
     predicted = read_table(spark, folder, "test_predictions")
-    add_tables(
-        folder,
-        test_report=metrics.classification_report(predicted),
-        test_confusion=metrics.confusion_matrix(predicted),
-    )
+    add_tables(folder, **_test_reports(predicted))
     return predicted
 
 
@@ -45,16 +42,46 @@ def retrain_and_score(
     The model goes to ``<folder>/model`` and the labelled archive to ``<folder>/archive``. Returns
     the test rows and the archive's current comments, each with ``clean_text`` and ``predicted``.
     """
-    rows = cleaner.clean(spread(usable_rows(corpus)), "free_text")
-    rows = checkpointed(rows.drop("free_text"))
+    rows = _cleaned(corpus, cleaner)
     train_classifier(rows, "clean_text", f"{folder}/model", design)
-    model = TextClassifier.load(corpus.sparkSession, f"{folder}/model", design)
+    model = TextClassifier.load(corpus.sparkSession, f"{folder}/model")
 
     def labelled(cleaned: DataFrame, key: str) -> DataFrame:
         return model.predict(cleaned, "clean_text").select(key, "clean_text", "predicted")
 
     scored = labelled(cleaner.clean(versions.current_texts(archive), "comment_text"), "comment_id")
-    return labelled(split_of(rows, TEST), "row_id"), BatchTable.replace(scored, f"{folder}/archive")
+    return labelled(split_of(rows, TEST), "row_id"), replace_table(scored, f"{folder}/archive")
+
+
+def build_serving_model(
+    archive: DataFrame, corpus: DataFrame, cleaner: Cleaner, folder: str
+) -> Scorer:
+    """Learn word vectors from the archive and the head from the corpus, both cleaned as in serving.
+
+    Returns a scorer with the model as it was saved in the new folder.
+    """
+    rows = _cleaned_for_serving(corpus, cleaner)
+    texts = cleaner.clean(versions.current_texts(archive), "comment_text")
+    vectors = cooccurrence.train_word_vectors(texts, "clean_text")
+    serving.train_conv_head(rows, vectors, folder, column="clean_text")
+    return Scorer(cleaner, serving.ServingModel.load(corpus.sparkSession, folder))
+
+
+def classifier_for_serving(
+    corpus: DataFrame, cleaner: Cleaner, folder: str, design: Design
+) -> Scorer:
+    """A scorer with the folder's classifier, which is trained unless a run has finished there."""
+    if not Journal(corpus.sparkSession, folder, WEIGHTS).is_finished():
+        train_classifier(_cleaned_for_serving(corpus, cleaner), "clean_text", folder, design)
+    return Scorer(cleaner, TextClassifier.load(corpus.sparkSession, folder))
+
+
+def evaluate_scorer(corpus: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
+    """Score the test split as in serving, and save a ``test_report`` and ``test_confusion``."""
+    scored = checkpointed(scorer.score(spread(split_of(usable_rows(corpus), TEST)), "free_text"))
+    reports = _test_reports(scored.withColumnRenamed("label", "predicted"))
+    write_tables(folder, replace=True, **reports)
+    return scored
 
 
 def train_and_apply_expansions(sheets: DataFrame, folder: str) -> DataFrame:
@@ -73,3 +100,22 @@ def train_and_apply_expansions(sheets: DataFrame, folder: str) -> DataFrame:
     )
     model = ExpansionModel.load(spark, f"{folder}/model")
     return model.predict_examples(spread(split_of(usable, DEV, TEST)))
+
+
+def _cleaned(corpus: DataFrame, cleaner: Cleaner) -> DataFrame:
+    return checkpointed(cleaner.clean(spread(usable_rows(corpus)), "free_text").drop("free_text"))
+
+
+def _cleaned_for_serving(corpus: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """The train and dev rows. A model goes into service only if dev rows have chosen its epoch."""
+    for split in (TRAIN, DEV):
+        if split_of(usable_rows(corpus), split).isEmpty():
+            raise ValueError(f"the {split} split has no usable rows")
+    return _cleaned(split_of(corpus, TRAIN, DEV), cleaner)
+
+
+def _test_reports(predicted: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "test_report": metrics.classification_report(predicted),
+        "test_confusion": metrics.confusion_matrix(predicted),
+    }

@@ -1,9 +1,10 @@
 """Text classifiers that learn their own vocabulary: from words, or from subwords in context.
 
-A model folder holds the ``vocabulary``, the ``label_codes``, the training ``history`` and, under
-``epochs``, the weights of each epoch that improved dev macro-F1.
+A model folder holds the name of the ``design``, the ``vocabulary``, the ``label_codes``, the
+``network_weights`` of the best epoch, and what the :class:`Journal` kept on the way.
 """
 
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,20 +17,23 @@ from threadwarden.functions.arrays import argmax, constant_map, value_in
 from threadwarden.functions.labels import N_LABELS, softmax
 from threadwarden.models import training
 from threadwarden.models.inference import Predictor, weights_from, weights_table
-from threadwarden.models.networks import BagOfWords, EncoderWithHead, Network, Weights
+from threadwarden.models.journal import Journal
+from threadwarden.models.networks import BagOfWords, EncoderWithHead, Network
 from threadwarden.models.training import Schedule
 from threadwarden.operators import subwords
-from threadwarden.operators.corpus import TRAIN, split_of
+from threadwarden.operators.corpus import TRAIN, split_of, token_counts
+from threadwarden.operators.encoding import LabelCodes
 from threadwarden.operators.lookup import Getter
-from threadwarden.sources.batches import BatchTable
-from threadwarden.sources.tables import add_tables, read_table
+from threadwarden.sources.tables import read_table
 
 MAX_VOCABULARY = 200_000
+WEIGHTS = "network_weights"
 
 
 class Design(Protocol):
     """How a classifier reads a text, and which network it learns."""
 
+    name: str
     schedule: Schedule
 
     def choose_tokens(self, texts: DataFrame, column: str) -> list[str]:
@@ -43,24 +47,31 @@ class Design(Protocol):
 
 
 class Words:
-    """A linear model of which words and emoji a text holds, however their letters are stretched."""
+    """A linear model of which words and emoji a text holds, however their letters are stretched.
 
+    The ``n_words`` commonest have weights of their own. All others are hashed into shared ones.
+    """
+
+    name = "words"
+    n_shared = 1 << 15
     # A large epsilon keeps Adam from trusting a word that it has seen only once or twice.
-    schedule = Schedule(learning_rate=0.3, epsilon=0.02)
+    schedule = Schedule(learning_rate=0.3, epsilon=0.005)
 
     def __init__(self, n_words: int = 50_000):
         self._n_words = n_words
 
     def choose_tokens(self, texts: DataFrame, column: str) -> list[str]:
-        counts = texts.select(F.explode(self._words(F.col(column)))).groupBy("col").count()
-        top = counts.where("count > 1").orderBy(F.desc("count"), "col").take(self._n_words)
-        return [word for word, _ in top]
+        counts = token_counts(texts, self._words(F.col(column)))
+        return [row.token for row in counts.orderBy(F.desc("n_rows"), "token").take(self._n_words)]
 
     def features(self, raw: Column, tokens: list[str], id_of: Getter) -> Column:
-        return F.array_compact(F.transform(self._words(raw), id_of))
+        def own_or_shared(word: Column) -> Column:
+            return F.coalesce(id_of(word), len(tokens) + F.pmod(F.hash(word), self.n_shared))
+
+        return F.transform(self._words(raw), own_or_shared)
 
     def network(self, n_tokens: int, n_classes: int) -> Network:
-        return BagOfWords(n_tokens, n_classes)
+        return BagOfWords(n_tokens + self.n_shared, n_classes)
 
     @staticmethod
     def _words(raw: Column) -> Column:
@@ -69,13 +80,17 @@ class Words:
 
 
 class SubwordsInContext:
-    """A subword encoder with self-attention, trained together with the convolutional head."""
+    """A subword encoder with self-attention, trained together with the convolutional head.
 
+    Its vocabulary is every character of the training texts and ``n_subwords`` longer pieces.
+    """
+
+    name = "subwords"
+    dimensions = 16
     schedule = Schedule(learning_rate=0.01)
 
-    def __init__(self, n_subwords: int = subwords.DEFAULT_PIECES, dimensions: int = 16):
+    def __init__(self, n_subwords: int = subwords.DEFAULT_PIECES):
         self._n_subwords = n_subwords
-        self._dimensions = dimensions
 
     def choose_tokens(self, texts: DataFrame, column: str) -> list[str]:
         return [*sequences.MARKERS, *subwords.common_pieces(texts, column, self._n_subwords)]
@@ -86,48 +101,52 @@ class SubwordsInContext:
         return sequences.frame_all_ids(F.transform(pieces, lambda p: F.coalesce(id_of(p), unknown)))
 
     def network(self, n_tokens: int, n_classes: int) -> Network:
-        return EncoderWithHead(n_tokens, self._dimensions, n_classes)
+        return EncoderWithHead(n_tokens, self.dimensions, n_classes)
 
 
-DESIGNS = {"words": Words(), "subwords": SubwordsInContext()}
+DESIGNS = {design.name: design for design in (Words(), SubwordsInContext())}
 
 
 class TextClassifier:
     """A trained model. Its outputs stand for ``labels``, those that the train split had."""
 
-    def __init__(self, design: Design, tokens: list[str], labels: list[int], weights: Weights):
+    def __init__(self, design: Design, tokens: list[str], labels: list[int], predictor: Predictor):
         self._design = design
         self._tokens = tokens
         self._labels = labels
-        self._weights = weights
+        self._predictor = predictor
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, design: Design) -> "TextClassifier":
-        """Load the best epoch of a model that was trained with that design."""
+    def load(cls, spark: SparkSession, folder: str) -> "TextClassifier":
+        """Load the best epoch of a model folder."""
 
         def in_order(table: str, value: str, order: str, limit: int) -> list:
             rows = fetch_at_most(read_table(spark, folder, table), limit, f"rows of {table}")
             return [row[value] for row in sorted(rows, key=lambda row: row[order])]
 
-        return cls(
-            design,
-            *concurrently(
-                spark,
-                lambda: in_order("vocabulary", "token", "token_id", MAX_VOCABULARY),
-                lambda: in_order("label_codes", "label", "code", N_LABELS),
-                lambda: weights_from(BatchTable(spark, *_epochs(folder)).read_latest()),
-            ),
+        (name,), tokens, labels, weights = concurrently(
+            spark,
+            lambda: in_order("design", "name", "name", 1),
+            lambda: in_order("vocabulary", "token", "token_id", MAX_VOCABULARY),
+            lambda: in_order("label_codes", "label", "code", N_LABELS),
+            lambda: weights_from(Journal(spark, folder, WEIGHTS).best_weights()),
         )
+        network = DESIGNS[name].network(len(tokens), len(labels))
+        return cls(DESIGNS[name], tokens, labels, Predictor(spark, network, weights))
+
+    def score(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the text's ``label``, as a serving model does. A null text has none."""
+        label = F.when(F.col(column).isNotNull(), F.col("predicted"))
+        labelled = self.predict(rows, column).withColumn("label", label)
+        return labelled.drop("probabilities", "predicted")
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the ``probabilities`` of the three labels, and the first largest as ``predicted``."""
-        network = self._design.network(len(self._tokens), len(self._labels))
-        predictor = Predictor(rows.sparkSession, network, self._weights)
         rows = with_column_once(rows, "_ids", _features(self._design, column, self._tokens))
         seen = {label: F.col("probabilities")[code] for code, label in enumerate(self._labels)}
         by_label = (seen.get(label, F.lit(0.0)) for label in range(N_LABELS))
         return (
-            predictor.with_logits(rows, "_ids")
+            self._predictor.with_logits(rows, "_ids")
             .withColumn("probabilities", softmax(F.col("logits")))
             .withColumn("probabilities", F.array(*by_label))
             .withColumn("predicted", argmax(F.col("probabilities")))
@@ -140,11 +159,10 @@ def train_classifier(
 ) -> None:
     """Train on usable rows into a new model folder. Only the train split shapes the model."""
     spark, train = corpus.sparkSession, split_of(corpus, TRAIN)
-    epochs = BatchTable.create(spark, *_epochs(folder))
     tokens, labels = concurrently(
         spark,
         lambda: design.choose_tokens(train, column),
-        lambda: sorted(train.agg(F.collect_set("label_id")).first()[0]),
+        lambda: LabelCodes(train, "label_id").values(N_LABELS),
     )
     if len(tokens) > MAX_VOCABULARY:
         raise ValueError(f"a vocabulary may have {MAX_VOCABULARY} tokens")
@@ -156,24 +174,18 @@ def train_classifier(
             "label_id": (F.array_position(F.lit(coded), F.col("label_id")) - 1).cast("int"),
         }
     )
-    history = training.train(
-        examples,
-        design.network(len(tokens), len(labels)),
-        schedule or design.schedule,
-        save=lambda weights, epoch: epochs.append(weights_table(spark, weights), epoch),
-    )
-    add_tables(
-        folder,
+    journal = Journal(spark, folder, WEIGHTS)
+    journal.begin(
+        design=local_table(spark, [[design.name]], schemas.TABLES["design"]),
         vocabulary=local_table(spark, enumerate(tokens), "token_id bigint, token string"),
         label_codes=local_table(spark, enumerate(labels), schemas.TABLES["label_codes"]),
-        history=history,
     )
+    network = design.network(len(tokens), len(labels))
+    record = partial(journal.record, weights_table)
+    training.train(examples, network, schedule or design.schedule, record, coded)
+    journal.finish()
 
 
 def _features(design: Design, column: str, tokens: list[str]) -> Column:
     ids = constant_map({token: i for i, token in enumerate(tokens)}, "int")
     return design.features(F.col(column), tokens, lambda token: value_in(ids, token))
-
-
-def _epochs(folder: str) -> tuple[str, str]:
-    return f"{folder}/epochs", schemas.TABLES["network_weights"]

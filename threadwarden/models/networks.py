@@ -6,7 +6,7 @@ the function that turns the gradient of those logits into a gradient per weight.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +15,29 @@ from numpy.lib.stride_tricks import sliding_window_view
 from threadwarden.functions.labels import N_LABELS
 from threadwarden.functions.sequences import PAD_ID, TRAINING_LENGTH
 
-Weights = dict[str, np.ndarray]
-Forward = tuple[np.ndarray, Callable[[np.ndarray], Weights]]
-
 CONV_WIDTHS = (1, 2, 3, 5)
 FILTERS_PER_WIDTH = 32
 DROPOUT = 0.1
 
 
+class SomeRows(NamedTuple):
+    """The gradient of a matrix with a row per token: that of the tokens that occur, 0 elsewhere."""
+
+    ids: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def summed(cls, ids: np.ndarray, rows: np.ndarray) -> "SomeRows":
+        """Add up the rows of each id."""
+        distinct, groups = np.unique(ids, return_inverse=True)
+        return cls(distinct, sum_by(groups, rows, len(distinct)))
+
+
+Weights = dict[str, np.ndarray]
+Gradients = dict[str, np.ndarray | SomeRows]
+Forward = tuple[np.ndarray, Callable[[np.ndarray], Gradients]]
+
+
 class Network(Protocol):
     """The shape of a model, without its weights."""
 
@@ -67,7 +82,7 @@ class BagOfWords:
         ids = texts.flatten().to_numpy()
         owners = np.repeat(np.arange(len(texts)), lengths_of(texts))
         logits = sum_by(owners, weights["words"][ids], len(texts)) + weights["bias"]
-        return logits, lambda d: {"words": sum_by(ids, d[owners], self.n_ids), "bias": d.sum(0)}
+        return logits, lambda d: {"words": SomeRows.summed(ids, d[owners]), "bias": d.sum(0)}
 
 
 @dataclass(frozen=True)
@@ -120,7 +135,7 @@ class ConvHead:
             gates = gates * (chance.random(peaks.shape) >= DROPOUT) / (1 - DROPOUT)
         features = peaks * gates
 
-        def backward(d_logits: np.ndarray) -> Weights:
+        def backward(d_logits: np.ndarray) -> Gradients:
             found, d_mapped = {}, np.zeros_like(mapped)
             found["output"], d_features = _gradients(weights["output"], features, d_logits)
             d_peaks = np.hsplit(d_features * gates, len(self.widths))
@@ -171,7 +186,7 @@ class EncoderWithHead:
             weights, in_context.reshape(-1, self.dimensions), lengths_of(texts), chance
         )
 
-        def backward(d_logits: np.ndarray) -> Weights:
+        def backward(d_logits: np.ndarray) -> Gradients:
             found = head_backward(d_logits)
             d_context = found["vectors"].reshape(alone.shape) * active
             d_shares = d_context @ values.mT
@@ -179,7 +194,7 @@ class EncoderWithHead:
             d_parts = np.dstack([d_scores @ keys, d_scores.mT @ queries, shares.mT @ d_context])
             found["attention"], d_alone = _gradients(weights["attention"], alone, d_parts)
             d_alone += d_context
-            d_subwords = sum_by(ids.ravel(), d_alone.reshape(ids.size, -1), self.n_ids)
+            d_subwords = SomeRows.summed(ids.ravel(), d_alone.reshape(ids.size, -1))
             return {**found, "positions": d_alone.sum(0), "subwords": d_subwords}
 
         return logits, backward

@@ -1,5 +1,6 @@
 """The convolutional model that labels comments in production."""
 
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,15 +15,15 @@ from threadwarden.functions.labels import N_LABELS
 from threadwarden.functions.sequences import SERVING_LENGTH
 from threadwarden.models import training
 from threadwarden.models.inference import Predictor, weight_rows
+from threadwarden.models.journal import Journal
 from threadwarden.models.networks import ConvHead, Weights
 from threadwarden.models.training import Schedule
 from threadwarden.models.vectors import WordVectors
-from threadwarden.sources.batches import BatchTable
-from threadwarden.sources.tables import add_tables, read_table, write_tables
+from threadwarden.sources.tables import read_table, write_tables
 
 INPUT, CONV, OUTPUT = "input", "conv", "output"
 
-SCHEDULE = Schedule(learning_rate=0.005)
+SCHEDULE = Schedule(learning_rate=0.01)
 
 
 class ServingModel:
@@ -39,7 +40,8 @@ class ServingModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ServingModel":
         """Load the ``token_vectors`` and ``conv_weights`` of a model folder."""
-        return cls(*(read_table(spark, folder, name) for name in ("token_vectors", "conv_weights")))
+        weights = Journal(spark, folder, "conv_weights").best_weights()
+        return cls(read_table(spark, folder, "token_vectors"), weights)
 
     def score(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the text's ``logits`` and ``label``, the first largest. A null text has neither."""
@@ -57,25 +59,26 @@ def save_serving_model(token_vectors: DataFrame, conv_weights: DataFrame, folder
 
 
 def train_conv_head(
-    corpus: DataFrame, token_vectors: DataFrame, folder: str, schedule: Schedule = SCHEDULE
+    corpus: DataFrame,
+    token_vectors: DataFrame,
+    folder: str,
+    schedule: Schedule = SCHEDULE,
+    column: str = "free_text",
 ) -> None:
     """Learn the layers from random weights, with the word vectors unchanged.
 
-    Each epoch that improves dev macro-F1 is kept under ``epochs``. In the end the folder holds the
-    best as a model that :meth:`ServingModel.load` reads, and the ``history``.
+    The folder gets the ``history`` and the best epoch as a model for :meth:`ServingModel.load`.
     """
-    spark = corpus.sparkSession
     vectors = WordVectors(token_vectors)
-    epochs = BatchTable.create(spark, f"{folder}/epochs", schemas.TABLES["conv_weights"])
-    history = training.train(
-        vectors.embed(corpus, "free_text", "features", last=SERVING_LENGTH),
+    journal = Journal(corpus.sparkSession, folder, "conv_weights")
+    journal.begin(token_vectors=token_vectors)
+    training.train(
+        vectors.embed(corpus, column, "features", last=SERVING_LENGTH),
         ConvHead(vectors.dimensions, length=SERVING_LENGTH),
         schedule,
-        save=lambda weights, epoch: epochs.append(_units_table(spark, weights), epoch),
-    )
-    add_tables(
-        folder, token_vectors=token_vectors, conv_weights=epochs.read_latest(), history=history
+        partial(journal.record, _units_table),
     )
+    journal.finish()
 
 
 def _units_table(spark: SparkSession, weights: Weights) -> DataFrame:

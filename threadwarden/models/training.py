@@ -1,61 +1,58 @@
 """Train a network on all executors at once.
 
-In each epoch every shard of the train split starts from the same weights and takes its own Adam
-steps; Spark then averages the results (iterative parameter mixing, McDonald, Hall and Mann, 2010).
-The examples never move after they are dealt out, and only one copy of the weights leaves the
-cluster per epoch. A task depends on nothing but its shard, the epoch and the seed, so one that is
-lost gives the same result when it is run again.
+The train split's batches are dealt to shards. In each round every shard starts from the same
+weights and takes a bounded number of Adam steps; Spark then averages the results (iterative
+parameter mixing, McDonald, Hall and Mann, 2010). An epoch is as many rounds as cover all batches.
+
+Shards and rounds follow from the seed and the row ids alone, and are summed in a fixed order. So
+neither the size of the cluster nor a lost task changes the model. The examples never move after
+they are dealt out, and only one copy of the weights leaves the cluster per round.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from threadwarden import schemas
-from threadwarden.execution import checkpointed, concurrently, local_table
+from threadwarden.execution import checkpointed, concurrently
 from threadwarden.functions.arrays import argmax
-from threadwarden.functions.labels import cross_entropy
+from threadwarden.functions.labels import N_LABELS, cross_entropy
 from threadwarden.models.inference import Predictor, check_size, minibatches
-from threadwarden.models.networks import Network, Weights, lengths_of, softmax
+from threadwarden.models.networks import Gradients, Network, SomeRows, Weights, lengths_of, softmax
 from threadwarden.operators import metrics
-from threadwarden.operators.batching import EPOCHS, SEED
+from threadwarden.operators.batching import BATCH_SIZE, EPOCHS, SEED, assign_batches
 from threadwarden.operators.corpus import DEV, TRAIN, split_of
+from threadwarden.sources.folders import scratch_folder
 
-# Smaller shards take too few steps per epoch; larger ones are too much work to lose.
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1_000, 2_000_000
-
-_AVERAGED_PER_KEY = 16_384
+# Shards of fewer batches would take too few steps in an epoch to learn.
+_MIN_BATCHES_PER_SHARD = 16
+_AVERAGED_PER_KEY = 8192
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.999
-# Later steps of a pass get shorter, so that a large shard ends near a minimum.
-_FULL_RATE_STEPS = 100
-# An epoch makes progress if it raises the dev macro-F1, or lowers the dev loss, by this much.
-_MIN_PROGRESS = 0.01
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How to train. Training ends early after ``patience`` epochs in a row without progress."""
+    """How to train. Up to ``max_shards`` shards take ``batches_per_round`` between averages."""
 
     learning_rate: float
     epsilon: float = 1e-8
-    batch_size: int = 32
+    batch_size: int = BATCH_SIZE
     epochs: int = EPOCHS
-    patience: int = 2
+    batches_per_round: int = 64
+    max_shards: int = 256
     seed: int = SEED
 
 
 class Epoch(NamedTuple):
-    """One row of a training history."""
+    """One row of a training history. ``dev_report`` has the scores of each class."""
 
     epoch: int
     train_loss: float
@@ -63,162 +60,189 @@ class Epoch(NamedTuple):
     dev_loss: float | None
     dev_accuracy: float | None
     dev_macro_f1: float | None
+    dev_report: list[Row]
     saved: bool
 
 
 def train(
-    examples: DataFrame, network: Network, schedule: Schedule, save: Callable[[Weights, int], None]
-) -> DataFrame:
-    """Fit under cross-entropy, and return the history as rows of :class:`Epoch`.
-
-    ``examples`` has ``row_id``, ``split_name``, ``label_id`` and the network's ``features``.
-    ``save`` gets the weights and number of the first epoch and of each with a higher dev macro-F1
-    than all before, so the last it got are the best. Without dev rows it gets every epoch.
+    examples: DataFrame,
+    network: Network,
+    schedule: Schedule,
+    record: Callable[[Epoch, Weights], None],
+    labels: Sequence[int] = range(N_LABELS),
+) -> None:
+    """Fit under cross-entropy for all epochs, and hand each with its weights to ``record``.
+
+    ``examples`` has ``row_id``, ``split_name``, the network's ``features``, and as ``label_id`` a
+    place in ``labels``. ``saved`` marks the first epoch and each with a higher dev macro-F1 than
+    all before, so the last one marked is the best. Without dev rows every epoch is marked.
     """
-    shards, dev = _deal_out(examples, schedule.seed)
+    spark = examples.sparkSession
+    rounds, dev = _deal_out(examples, schedule)
     weights = network.initial_weights(np.random.default_rng(schedule.seed))
     check_size(sum(weight.size for weight in weights.values()))
-    history, referee = [], _Referee(schedule.patience)
-    for epoch in range(1, schedule.epochs + 1):
-        weights, train_scores = _run_epoch(shards, network, weights, schedule, epoch)
-        scores = _evaluate(dev, network, weights)
-        is_best = referee.judge(scores)
-        if is_best:
-            save(weights, epoch)
-        history.append(
-            Epoch(epoch, *train_scores, scores.loss, scores.accuracy, scores.macro_f1, is_best)
-        )
-        if referee.is_finished():
-            break
-    return local_table(examples.sparkSession, history, schemas.TABLES["history"])
-
-
-class _Referee:
-    """Follows the dev scores, to tell the best epoch and when more epochs no longer pay."""
-
-    def __init__(self, patience: int):
-        self._patience = patience
-        self._best_f1, self._least_loss, self._n_idle = -1.0, math.inf, 0
-
-    def judge(self, scores: Row) -> bool:
-        """Whether these scores beat all before. Without dev rows, the latest epoch is the best."""
-        if scores.loss is None:
-            return True
-        f1 = round(scores.macro_f1, metrics.F1_DECIMALS)
-        is_best = f1 > self._best_f1
-        progress = max(f1 - self._best_f1, self._least_loss - scores.loss)
-        # A model that gives every text the same label has yet to get going.
-        self._n_idle = self._n_idle + 1 if scores.tells_apart and progress < _MIN_PROGRESS else 0
-        self._best_f1, self._least_loss = max(self._best_f1, f1), min(self._least_loss, scores.loss)
-        return is_best
-
-    def is_finished(self) -> bool:
-        return self._n_idle >= self._patience or self._best_f1 == 1
-
-
-def _deal_out(examples: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Compute the features once. Returns the train rows in shuffled shards, and the dev rows."""
+    evaluate, best_f1 = _evaluator(dev, network, labels), -1.0
+
+    def judge(epoch: int, weights: Weights, train_scores: list[float]) -> None:
+        nonlocal best_f1
+        scores = evaluate(weights)
+        f1 = epoch if scores.loss is None else round(scores.macro_f1, metrics.F1_DECIMALS)
+        record(Epoch(epoch, *train_scores, *scores, saved=f1 > best_f1), weights)
+        best_f1 = max(best_f1, f1)
+
+    # An epoch is judged while the next one is trained.
+    with ThreadPoolExecutor(1) as aside:
+        judging = None
+        for epoch in range(1, schedule.epochs + 1):
+            totals = np.zeros(3)
+            for round_no, shards in enumerate(rounds):
+                descend = partial(_descend, network, schedule, epoch, round_no)
+                weights, sums = _run_round(shards, weights, descend)
+                totals += sums
+            if judging:
+                judging.result()
+            means = (totals[:2] / totals[2]).tolist()
+            judging = aside.submit(inheritable_thread_target(spark)(judge), epoch, weights, means)
+        judging.result()
+
+
+def _deal_out(examples: DataFrame, schedule: Schedule) -> tuple[list[DataFrame], DataFrame]:
+    """Compute the features once. Returns the rounds, a partition per shard, and the dev rows."""
     spark = examples.sparkSession
     rows = checkpointed(
         split_of(examples, TRAIN, DEV).select("row_id", "split_name", "features", "label_id")
     )
-    n_rows = split_of(rows, TRAIN).count()
-    if not n_rows:
+    n_batches = math.ceil(split_of(rows, TRAIN).count() / schedule.batch_size)
+    if not n_batches:
         raise ValueError("the train split has no usable rows")
-    n_shards = min(math.ceil(n_rows / MIN_SHARD_ROWS), spark.sparkContext.defaultParallelism)
-    n_shards = max(n_shards, math.ceil(n_rows / MAX_SHARD_ROWS))
-    lot = F.xxhash64(F.lit(seed), "row_id")
-    shards = split_of(rows, TRAIN).repartition(n_shards, lot).sortWithinPartitions(lot, "row_id")
-    return concurrently(
-        spark,
-        lambda: checkpointed(shards.select("features", "label_id")),
-        lambda: checkpointed(split_of(rows, DEV).select("features", "label_id")),
-    )
-
-
-def _run_epoch(
-    shards: DataFrame, network: Network, weights: Weights, schedule: Schedule, epoch: int
-) -> tuple[Weights, list[float]]:
-    """The averaged weights, and the mean loss and accuracy on the way to them."""
+    n_shards = min(math.ceil(n_batches / _MIN_BATCHES_PER_SHARD), schedule.max_shards)
+    n_rounds = math.ceil(n_batches / (n_shards * schedule.batches_per_round))
+
+    def deal_rounds() -> list[DataFrame]:
+        train_rows = split_of(rows, TRAIN)
+        dealt = assign_batches(train_rows, "row_id", 1, schedule.batch_size, schedule.seed)
+        dealt = dealt.withColumns(
+            {
+                "shard": (F.col("batch_no") % n_shards).cast("int"),
+                "round_no": F.floor(F.col("batch_no") / n_shards) % n_rounds,
+            }
+        )
+        if n_rounds > 1:
+            path = scratch_folder(spark, "rounds")
+            dealt.write.partitionBy("round_no").parquet(path)
+            dealt = spark.read.schema(dealt.schema).parquet(path)
+        return [
+            checkpointed(
+                dealt.where(F.col("round_no") == round_no)
+                .repartitionById(n_shards, "shard")
+                .sortWithinPartitions("row_id")
+                .select("shard", "features", "label_id")
+            )
+            for round_no in range(n_rounds)
+        ]
+
+    dev = split_of(rows, DEV).select("features", "label_id")
+    return concurrently(spark, deal_rounds, lambda: checkpointed(dev))
+
+
+def _run_round(
+    shards: DataFrame, weights: Weights, descend: Callable
+) -> tuple[Weights, np.ndarray]:
+    """The averaged weights; and the summed loss, right answers and rows on the way to them."""
     start = shards.sparkSession.sparkContext.broadcast(weights)
     blocks = (
-        shards.mapInArrow(
-            partial(_descend, network, start, schedule, epoch),
-            "block bigint, n_rows bigint, numbers array<double>",
-        )
+        shards.mapInArrow(partial(descend, start), "block bigint, shard bigint, numbers binary")
         .groupBy("block")
-        .agg(Summarizer.mean(array_to_vector(F.col("numbers")), F.col("n_rows")).alias("mean"))
-        .collect()
+        .applyInArrow(_sum_in_order, "block bigint, numbers binary")
+        .toArrow()
     )
-    start.unpersist()
-    numbers = np.concatenate([row.mean.toArray() for row in sorted(blocks, key=lambda b: b.block)])
-    *parts, scores = np.split(numbers, np.cumsum([weight.size for weight in weights.values()]))
-    averaged = {name: part.reshape(weights[name].shape) for name, part in zip(weights, parts)}
-    return averaged, scores.tolist()
+    start.destroy()
+    numbers = np.frombuffer(b"".join(blocks.sort_by("block")["numbers"].to_pylist()))
+    *parts, sums = np.split(numbers, np.cumsum([weight.size for weight in weights.values()]))
+    means = (part / sums[-1] for part in parts)
+    return {name: mean.reshape(weights[name].shape) for name, mean in zip(weights, means)}, sums
+
+
+def _sum_in_order(block: pa.Table) -> pa.Table:
+    total = sum(map(np.frombuffer, block.sort_by("shard")["numbers"].to_pylist()))
+    return pa.table({"block": block["block"][:1], "numbers": [total.tobytes()]})
 
 
 def _descend(
     network: Network,
-    start: Broadcast,
     schedule: Schedule,
     epoch: int,
-    shard: Iterator[pa.RecordBatch],
+    round_no: int,
+    start: Broadcast,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """One pass over a shard. Emits its weights, mean loss and accuracy, end to end, in blocks."""
-    chance = np.random.default_rng([schedule.seed, epoch, TaskContext.get().partitionId()])
-    optimizer = _Adam(start.value, schedule)
-    n_rows, scores = 0, np.zeros(2)
-    for batch in shard:
-        texts, labels = batch["features"], batch["label_id"].to_numpy()
-        portions = list(minibatches(lengths_of(texts), schedule.batch_size, chance))
-        chance.shuffle(portions)
-        for rows in portions:
-            logits, backward = network.forward(optimizer.weights, texts.take(rows), chance)
-            chances, truth = softmax(logits), labels[rows, None] == np.arange(logits.shape[1])
-            optimizer.step(backward((chances - truth) / schedule.batch_size))
-            losses = -np.log(np.maximum(chances[truth], np.finfo(float).tiny))
-            scores += losses.sum(), (logits.argmax(axis=1) == labels[rows]).sum()
-        n_rows += len(batch)
-    if n_rows:
-        numbers = np.concatenate([*map(np.ravel, optimizer.weights.values()), scores / n_rows])
-        blocks = np.array_split(numbers, math.ceil(len(numbers) / _AVERAGED_PER_KEY))
-        yield pa.record_batch(
-            {"block": range(len(blocks)), "n_rows": [n_rows] * len(blocks), "numbers": blocks}
-        )
+    """One shard's round. Emits its weights times its rows and its sums, end to end, in blocks."""
+    batches = list(batches)
+    if not batches:
+        return
+    shard = pa.concat_batches(batches)
+    shard_no = shard["shard"][0].as_py()
+    texts, labels = shard["features"], shard["label_id"].to_numpy()
+    chance = np.random.default_rng([schedule.seed, epoch, round_no, shard_no])
+    # Later rounds of an epoch take shorter steps, so that a long one ends near a minimum.
+    rate = schedule.learning_rate / math.sqrt(round_no + 1)
+    optimizer = _Adam(start.value, rate, schedule.epsilon)
+    portions = list(minibatches(lengths_of(texts), schedule.batch_size, chance))
+    chance.shuffle(portions)
+    sums = np.zeros(3)
+    for rows in portions:
+        logits, backward = network.forward(optimizer.weights, texts.take(rows), chance)
+        chances, truth = softmax(logits), labels[rows, None] == np.arange(logits.shape[1])
+        optimizer.step(backward((chances - truth) / schedule.batch_size))
+        losses = -np.log(np.maximum(chances[truth], np.finfo(float).tiny))
+        sums += losses.sum(), (logits.argmax(axis=1) == labels[rows]).sum(), len(rows)
+    numbers = np.concatenate([*(w.ravel() * len(shard) for w in optimizer.weights.values()), sums])
+    blocks = np.array_split(numbers, math.ceil(len(numbers) / _AVERAGED_PER_KEY))
+    yield pa.record_batch(
+        {
+            "block": range(len(blocks)),
+            "shard": [shard_no] * len(blocks),
+            "numbers": [block.tobytes() for block in blocks],
+        }
+    )
 
 
 class _Adam:
-    """Adam (Kingma and Ba, 2015) on a private copy of the weights."""
+    """Adam (Kingma and Ba, 2015) on a private copy of the weights.
+
+    Of a vocabulary's weights, a step touches only the rows that its batch has a gradient for.
+    """
 
-    def __init__(self, weights: Weights, schedule: Schedule):
+    def __init__(self, weights: Weights, rate: float, epsilon: float):
         self.weights = {name: weight.copy() for name, weight in weights.items()}
-        self._moments = dict.fromkeys(weights, (0.0, 0.0))
-        self._schedule = schedule
+        self._moments = {name: np.zeros((2, *weight.shape)) for name, weight in weights.items()}
+        self._rate, self._epsilon = rate, epsilon
         self._n_steps = 0
 
-    def step(self, gradients: Weights) -> None:
+    def step(self, gradients: Gradients) -> None:
         self._n_steps += 1
-        slowing = min(1, math.sqrt(_FULL_RATE_STEPS / self._n_steps))
-        rate = self._schedule.learning_rate * slowing / (1 - _MOMENTUM**self._n_steps)
+        rate = self._rate / (1 - _MOMENTUM**self._n_steps)
         for name, (mean, square) in self._moments.items():
-            mean = _MOMENTUM * mean + (1 - _MOMENTUM) * gradients[name]
-            square = _SCALE_MEMORY * square + (1 - _SCALE_MEMORY) * gradients[name] ** 2
-            scale = np.sqrt(square / (1 - _SCALE_MEMORY**self._n_steps)) + self._schedule.epsilon
-            self.weights[name] -= rate * mean / scale
-            self._moments[name] = mean, square
-
-
-def _evaluate(dev: DataFrame, network: Network, weights: Weights) -> Row:
-    """The loss, accuracy and macro-F1 on the rows, and whether their predictions differ at all."""
-    return (
-        Predictor(dev.sparkSession, network, weights)
-        .with_logits(dev, "features")
-        .withColumn("predicted", argmax(F.col("logits")))
-        .agg(
-            F.avg(cross_entropy(F.col("logits"), F.col("label_id"))).alias("loss"),
-            metrics.accuracy().alias("accuracy"),
-            metrics.macro_f1().alias("macro_f1"),
-            (F.min("predicted") < F.max("predicted")).alias("tells_apart"),
-        )
-        .first()
+            gradient = gradients[name]
+            rows, gradient = gradient if isinstance(gradient, SomeRows) else (..., gradient)
+            mean[rows] = _MOMENTUM * mean[rows] + (1 - _MOMENTUM) * gradient
+            square[rows] = _SCALE_MEMORY * square[rows] + (1 - _SCALE_MEMORY) * gradient**2
+            scale = np.sqrt(square[rows] / (1 - _SCALE_MEMORY**self._n_steps)) + self._epsilon
+            self.weights[name][rows] -= rate * mean[rows] / scale
+
+
+def _evaluator(dev: DataFrame, network: Network, labels: Sequence[int]) -> Callable[[Weights], Row]:
+    """Gives the loss, accuracy, macro-F1 and per-class report of weights on the rows."""
+    predicted = argmax(F.col("logits"))
+    scores = (
+        F.avg(cross_entropy(F.col("logits"), F.col("label_id"))).alias("loss"),
+        metrics.accuracy().alias("accuracy"),
+        metrics.macro_f1().alias("macro_f1"),
+        metrics.class_scores(labels).alias("report"),
     )
+
+    def evaluate(weights: Weights) -> Row:
+        scored = Predictor(dev.sparkSession, network, weights).with_logits(dev, "features")
+        return scored.withColumn("predicted", predicted).agg(*scores).first()
+
+    return evaluate

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadwarden.execution import spread
+from threadwarden.execution import spread, with_column_once
 from threadwarden.functions.arrays import constant
 from threadwarden.operators.ordering import with_place
 
@@ -40,5 +40,7 @@ def assign_batches(
         partner = F.pmod(pivot - place, F.lit(n_rows))
         trade = F.xxhash64(pivot, F.greatest(place, partner)) < 0
         shuffled = shuffled.withColumn("_place", F.when(trade, partner).otherwise(place))
+    # A filter on the result must not be pushed through the swaps: it would double with each.
+    shuffled = with_column_once(shuffled, "_place", place)
     numbers = {"epoch": F.col("epoch") + 1, "batch_no": F.expr(f"_place div {batch_size:d}")}
     return shuffled.withColumns(numbers).drop("_place", "_pivots")

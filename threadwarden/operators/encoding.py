@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadwarden.execution import fetch_at_most
 from threadwarden.functions import sequences, text
 from threadwarden.functions.sequences import SERVING_LENGTH, TRAINING_LENGTH, UNKNOWN_ID
 from threadwarden.operators.lookup import Getter, Lookup, look_up_each, lookup_from
@@ -16,6 +17,10 @@ class LabelCodes:
         values = rows.select(F.col(column).alias("label")).where("label IS NOT NULL").distinct()
         self.table = with_place(values, ["label"], "code", start=0)
 
+    def values(self, at_most: int) -> list:
+        """The values in the order of their codes. More than ``at_most`` are an error."""
+        return sorted(row["label"] for row in fetch_at_most(self.table, at_most, "labels"))
+
     def encode(self, rows: DataFrame, source: str, target: str) -> DataFrame:
         """Add each value's code, null for a value that was not seen."""
         return self._translate(rows, source, target, "label", F.col("code").cast("int"))

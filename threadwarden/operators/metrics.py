@@ -122,14 +122,8 @@ def confusion_matrix(
     )
 
 
-def classification_report(
-    predictions: DataFrame, by: Sequence[str] = (), n_classes: int = N_LABELS, compat: bool = False
-) -> DataFrame:
-    """Precision, recall and F1 per class that occurs, plus rows ``macro`` and ``weighted``.
-
-    ``compat`` swaps labels and predictions, as older reports did: precision and recall change
-    places, and ``n_true`` counts predictions.
-    """
+def class_scores(names: Sequence[int], compat: bool = False) -> Column:
+    """Aggregate: a row of the report for each class that occurs. Class ``i`` is ``names[i]``."""
 
     def class_row(label: int) -> Column:
         n_true, n_predicted, n_right = _class_counts(label)
@@ -137,8 +131,19 @@ def classification_report(
             n_true, n_predicted = n_predicted, n_true
         n_either = n_true + n_predicted
         scores = ratio(n_right, n_predicted), ratio(n_right, n_true), ratio(2 * n_right, n_either)
-        return F.when(n_either > 0, _report_row(str(label), scores, n_true))
+        return F.when(n_either > 0, _report_row(str(names[label]), scores, n_true))
+
+    return F.array_compact(F.array(*map(class_row, range(len(names)))))
 
+
+def classification_report(
+    predictions: DataFrame, by: Sequence[str] = (), n_classes: int = N_LABELS, compat: bool = False
+) -> DataFrame:
+    """Precision, recall and F1 per class that occurs, plus rows ``macro`` and ``weighted``.
+
+    ``compat`` swaps labels and predictions, as older reports did: precision and recall change
+    places, and ``n_true`` counts predictions.
+    """
     classes = F.col("classes")
     n_rows = total(classes.n_true)
     macro = [ratio(total(classes[score]), F.size(classes)) for score in _SCORES]
@@ -151,7 +156,7 @@ def classification_report(
     )
     return (
         predictions.groupBy(*by)
-        .agg(F.array_compact(F.array(*map(class_row, range(n_classes)))).alias("classes"))
+        .agg(class_scores(range(n_classes), compat).alias("classes"))
         .select(*by, F.inline(F.concat(classes, averages)))
     )
 

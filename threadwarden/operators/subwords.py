@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadwarden.execution import checkpointed
 from threadwarden.functions.patterns import any_of
 
 DEFAULT_PIECES = 4000
@@ -15,11 +16,12 @@ _WORD = r"(?U)[\p{L}\p{M}]{1,64}|\S"
 
 
 def common_pieces(texts: DataFrame, column: str, n_pieces: int = DEFAULT_PIECES) -> list[str]:
-    """The stretches of words that the lower-cased texts use most, and more than once."""
+    """Every character of the lower-cased texts, and their ``n_pieces`` most used longer stretches
+    of words that come more than once. So any of the texts can be spelled without a gap."""
     word = F.col("word")
     words = F.regexp_extract_all(F.lower(column), F.lit(_WORD), 0)
     longest = F.least(F.length(word) - F.col("start") + 1, F.lit(MAX_PIECE_LENGTH))
-    top = (
+    uses = checkpointed(
         texts.select(F.explode(words).alias("word"))
         .groupBy(word)
         .count()
@@ -27,11 +29,11 @@ def common_pieces(texts: DataFrame, column: str, n_pieces: int = DEFAULT_PIECES)
         .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
         .groupBy(F.substr(word, "start", "length").alias("piece"))
         .agg(F.sum("count").alias("n_uses"))
-        .where("n_uses > 1")
-        .orderBy(F.desc("n_uses"), "piece")
-        .take(n_pieces)
     )
-    return [row.piece for row in top]
+    # Unicode bounds the alphabet.
+    alphabet = sorted(uses.where("length(piece) = 1").collect())
+    longer = uses.where("length(piece) > 1 AND n_uses > 1").orderBy(F.desc("n_uses"), "piece")
+    return [row.piece for row in alphabet + longer.take(n_pieces)]
 
 
 def split_into(text: Column, pieces: Iterable[str]) -> Column:

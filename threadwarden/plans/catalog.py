@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadwarden.plans import (
     abbreviations,
     cleaning,
+    deployment,
     evaluation,
     features,
     ingestion,
@@ -27,6 +28,7 @@ _MODULES = (
     evaluation,
     reports,
     streams,
+    deployment,
 )
 
 

@@ -4,6 +4,10 @@ _LOGGED_MESSAGE = "msg_offset bigint, arrived_at timestamp, payload string"
 
 MESSAGE = f"{_LOGGED_MESSAGE}, msg_key string"
 
+_CLASS_SCORES = (
+    "class_name string, precision_score double, recall_score double, f1_score double, n_true bigint"
+)
+
 TABLES = {
     # Comments and messages.
     "video_comments": (
@@ -33,22 +37,21 @@ TABLES = {
     "conv_weights": "layer string, width int, unit_no int, bias float, weights array<float>",
     "expansion_weights": "origin string, feature_kind string, feature string, weight double",
     "context_terms": "term string, term_index int, n_uses bigint, n_docs bigint, idf double",
+    "design": "name string",
     "label_codes": "code int, label int",
     "network_weights": "name string, shape array<int>, weights array<double>",
     "linear_weights": "label int, bias double, weights array<double>",
     # What training leaves beside a model.
     "history": (
         "epoch int, train_loss double, train_accuracy double, dev_loss double, "
-        "dev_accuracy double, dev_macro_f1 double, saved boolean"
+        f"dev_accuracy double, dev_macro_f1 double, dev_report array<struct<{_CLASS_SCORES}>>, "
+        "saved boolean"
     ),
     "iteration_losses": "iteration int, loss double",
     "test_predictions": (
         "row_id bigint, label_id int, predicted int, p_clean double, p_offensive double, "
         "p_hate double"
     ),
-    "test_report": (
-        "class_name string, precision_score double, recall_score double, f1_score double, "
-        "n_true bigint"
-    ),
+    "test_report": _CLASS_SCORES,
     "test_confusion": "true_label int, predicted int, n bigint",
 }

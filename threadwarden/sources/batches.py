@@ -1,12 +1,14 @@
-"""Result tables that grow by numbered batches and tolerate repeats.
+"""Result tables that grow by batches and tolerate repeats.
 
 A batch appears with one rename and is never written again, so a job that is restarted in the middle
 of one neither loses nor repeats rows. Nothing here deletes: superseded batches stay until the
 storage's own retention takes them.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,14 @@ from threadwarden.execution import local_table
 from threadwarden.sources import folders
 
 _PREFIX = "batch-"
+_OWNER = "_owner"
+
+
+class Batch(NamedTuple):
+    """A batch is known by its number and by who counts: a stream's checkpoint, or a batch job."""
+
+    number: int
+    writer: str = "job"
 
 
 @dataclass(frozen=True)
@@ -21,7 +31,7 @@ class BatchTable:
     """A folder with one subfolder per batch.
 
     Read it with :meth:`read` if batches add rows, or with :meth:`read_latest` if each is a snapshot
-    that replaces the one before.
+    that replaces the one before. Any number of writers may add rows.
     """
 
     spark: SparkSession
@@ -30,58 +40,50 @@ class BatchTable:
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
-    @classmethod
-    def create(cls, spark: SparkSession, path: str, schema: str) -> "BatchTable":
-        """A table that must be new, because earlier batches would be taken for repeats."""
-        if folders.exists(spark, path):
-            raise FileExistsError(path)
-        return cls(spark, path, schema)
-
-    @classmethod
-    def replace(cls, rows: DataFrame, path: str) -> DataFrame:
-        """Save the rows as the newest snapshot in the folder, and read them back."""
-        table = cls(rows.sparkSession, path, rows.schema.toDDL())
-        return table.read([table.append(rows)])
-
-    def batch_ids(self) -> list[int]:
-        """The complete batches, in order."""
+    def batches(self) -> list[Batch]:
+        """The complete batches, by number."""
         names = folders.list_names(self.spark, self.path)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        parts = (name.split("-", 2) for name in names if name.startswith(_PREFIX))
+        return sorted(Batch(int(number), writer) for _, number, writer in parts)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Write the rows as that batch unless it exists, or as the next one. Returns its id."""
-        if batch_id is None:
-            batch_id = max(self.batch_ids(), default=-1) + 1
-        elif folders.exists(self.spark, self._folder(batch_id)):
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Write the rows as that batch unless it exists. Without one, they are always added."""
+        folder = self.folder_of(batch or Batch(0, uuid.uuid4().hex))
+        if folders.exists(self.spark, folder):
             # A stream saves its state only while its batch is read, so a repeat is read too.
             rows.write.format("noop").mode("append").save()
-            return batch_id
-        writer = rows.write.format(self.file_format).options(**self.options)
-        folders.write_atomically(self.spark, self._folder(batch_id), writer.save)
-        return batch_id
-
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        paths = list(map(self._folder, self.batch_ids() if batch_ids is None else batch_ids))
-        if not paths:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.load(paths, self.file_format, self.schema, **self.options)
+        else:
+            writer = rows.write.format(self.file_format).options(**self.options)
+            folders.write_atomically(self.spark, folder, writer.save)
+
+    def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all, which Spark then lists in parallel."""
+        layout = {"format": self.file_format, "schema": self.schema, **self.options}
+        if batches:
+            return self.spark.read.load(list(map(self.folder_of, batches)), **layout)
+        if batches is None and folders.exists(self.spark, self.path):
+            return self.spark.read.load(self.path, recursiveFileLookup=True, **layout)
+        return local_table(self.spark, [], self.schema)
 
     def read_latest(self) -> DataFrame:
-        """The rows of the last batch."""
-        return self.read(self.batch_ids()[-1:])
+        """The rows of the last batch. Numbers of different writers have no order: an error."""
+        batches = self.batches()
+        if len({batch.writer for batch in batches}) > 1:
+            raise ValueError(f"{self.path} holds snapshots of several writers")
+        return self.read(batches[-1:])
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{_PREFIX}{batch_id:010d}"
+    def folder_of(self, batch: Batch) -> str:
+        """Where a batch lies."""
+        return f"{self.path}/{_PREFIX}{batch.number:010d}-{batch.writer}"
 
 
 class UpsertTable:
-    """A keyed table on plain Parquet.
+    """A keyed table on plain Parquet, with one writer.
 
     ``merge`` reduces any rows to one per key, and must give the same result in whatever portions
-    it gets them. An upsert stores only its own rows, so it costs as much as the batch and
-    not as much as the table. Every ``rewrite_every`` batches the changes are folded into a new copy
-    of the whole table; a read merges that copy with the changes since.
+    it gets them. An upsert stores its own rows and reads none. Every ``check_every`` batches, the
+    parts are folded into one if the others have grown as large as the largest. So a batch costs in
+    proportion to its own size, and all copies ever made add up to twice the rows upserted at most.
     """
 
     def __init__(
@@ -90,29 +92,45 @@ class UpsertTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        rewrite_every: int = 20,
+        check_every: int = 20,
     ):
-        self._changes = BatchTable(spark, f"{path}/changes", schema)
+        self.changes = BatchTable(spark, f"{path}/changes", schema)
         self._copies = BatchTable(spark, f"{path}/merged", schema)
+        self._spark, self._path = spark, path
         self._merge = merge
-        self._rewrite_every = rewrite_every
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge rows with distinct keys into the table, once per batch id."""
-        batch_id = self._changes.append(rows, batch_id)
-        if (batch_id + 1) % self._rewrite_every == 0:
-            self.rewrite()
-
-    def rewrite(self) -> None:
-        """Fold all changes into a new copy of the table."""
-        for last in self._changes.batch_ids()[-1:]:
-            self._copies.append(self.read(), last)
-
-    def read(self, before: float = float("inf"), keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stood before a batch, or as it stands. ``keys`` selects rows."""
-        copy = [i for i in self._copies.batch_ids() if i < before][-1:]
-        since = [i for i in self._changes.batch_ids() if max(copy, default=-1) < i < before]
-        rows = self._copies.read(copy).union(self._changes.read(since))
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+        self._check_every = check_every
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Merge rows with distinct keys into the table, once per batch.
+
+        A second writer, such as a stream with a new checkpoint, would count everything again and
+        is refused.
+        """
+        batch = batch or Batch(len(self.changes.batches()))
+        self._claim(batch.writer)
+        self.changes.append(rows, batch)
+        if (batch.number + 1) % self._check_every == 0 and self._is_worth_folding():
+            self._copies.append(self.read(), batch)
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        copy, since = self._live_parts()
+        rows = self._copies.read(copy).union(self.changes.read(since))
         return self._merge(rows) if len(copy + since) > 1 else rows
+
+    def _claim(self, writer: str) -> None:
+        owners = folders.list_names(self._spark, f"{self._path}/{_OWNER}")
+        if not owners:
+            folders.make_folder(self._spark, f"{self._path}/{_OWNER}/{writer}")
+        elif owners != [writer]:
+            raise ValueError(f"{self._path} belongs to another job or checkpoint: {owners[0]}")
+
+    def _live_parts(self) -> tuple[list[Batch], list[Batch]]:
+        copy = self._copies.batches()[-1:]
+        return copy, [batch for batch in self.changes.batches() if [batch] > copy]
+
+    def _is_worth_folding(self) -> bool:
+        copy, since = self._live_parts()
+        parts = [*map(self._copies.folder_of, copy), *map(self.changes.folder_of, since)]
+        sizes = [folders.size_of(self._spark, part) for part in parts]
+        return sum(sizes) >= 2 * max(sizes)

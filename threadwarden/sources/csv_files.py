@@ -4,6 +4,7 @@ Quoting follows RFC 4180, and text survives exactly: line breaks, quotes, backsl
 the ends. A file whose values may span lines cannot be split, so large datasets need many files.
 """
 
+import re
 import uuid
 from collections.abc import Mapping
 from functools import reduce
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from threadwarden import schemas
 from threadwarden.execution import checkpointed
+from threadwarden.sources import folders
 
 _DIALECT = {
     "header": True,
@@ -24,6 +26,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FILE = r"[^._=][^=]*\.csv"
+
 # The column that tells from which file a row of each table came.
 SHEET_COLUMNS = {
     "labeled_comments": "split_name",
@@ -39,7 +43,11 @@ def write_sheets(rows: DataFrame, table: str, folder: str) -> None:
 
 
 def read_sheets(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """Read back what :func:`write_sheets` wrote."""
+    """Read what :func:`write_sheets` wrote, or a folder with a file ``<sheet>.csv`` per sheet."""
+    files = sorted(name for name in folders.list_names(spark, folder) if re.fullmatch(_FILE, name))
+    if files:
+        paths = {name.removesuffix(".csv"): f"{folder}/{name}" for name in files}
+        return read_named_sheets(spark, table, paths)
     rows = _reader(spark, schemas.TABLES[table]).csv(folder, lineSep="\n")
     return rows.fillna("", SHEET_COLUMNS[table]).select(*_declared(table).names)
 

@@ -7,6 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# Marks a result that a rerun may take the place of.
+_REPLACEABLE = "_REPLACEABLE"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -49,6 +52,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is still free."""
     file_system, location = _locate(spark, source)
@@ -56,16 +65,39 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def write_atomically(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free a folder's name. Its content stays beside it, under a name that Spark skips."""
+    rename(spark, path, _hidden_beside(path, "superseded"))
+
+
+def write_atomically(
+    spark: SparkSession, target: str, write: Callable[[str], None], replace: bool = False
+) -> None:
     """Let ``write`` fill a hidden folder, then show it as ``target`` with one rename.
 
-    Spark skips names that begin with an underscore, so no reader sees a half-written result.
+    Spark skips names that begin with an underscore, so no reader sees a half-written result. With
+    ``replace``, an earlier result of this function is set aside once the new one is complete. Any
+    other content at ``target`` is an error.
     """
-    pending = posixpath.join(posixpath.dirname(target.rstrip("/")), f"_pending-{uuid.uuid4().hex}")
+    is_taken = exists(spark, target)
+    names = list_names(spark, target) if is_taken else []
+    if is_taken and not (replace and (not names or _REPLACEABLE in names)):
+        raise FileExistsError(target)
+    pending = _hidden_beside(target, "pending")
     write(pending)
+    if replace:
+        file_system, marker = _locate(spark, f"{pending}/{_REPLACEABLE}")
+        file_system.createNewFile(marker)
+    if is_taken:
+        set_aside(spark, target)
     rename(spark, pending, target)
 
 
+def _hidden_beside(path: str, state: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, f"_{state}-{name.replace('=', '-')}-{uuid.uuid4().hex}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

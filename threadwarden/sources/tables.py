@@ -25,12 +25,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
-def write_tables(folder: str, **tables: DataFrame) -> None:
-    """Save tables that belong together as one new folder, which appears whole or not at all."""
-    spark = _session_of(tables)
-    if folders.exists(spark, folder):
-        raise FileExistsError(folder)
-    folders.write_atomically(spark, folder, partial(add_tables, **tables))
+def write_tables(folder: str, replace: bool = False, **tables: DataFrame) -> None:
+    """Save tables that belong together as one folder, which appears whole or not at all."""
+    folders.write_atomically(_session_of(tables), folder, partial(add_tables, **tables), replace)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Save a plain Parquet table in the place of an earlier run's, and read it back."""
+    folders.write_atomically(rows.sparkSession, path, rows.write.parquet, replace=True)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def add_tables(folder: str, **tables: DataFrame) -> None:

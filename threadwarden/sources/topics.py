@@ -14,19 +14,26 @@ from pyspark.sql.types import StructType
 
 from threadwarden import schemas
 from threadwarden.sources import folders
-from threadwarden.sources.batches import BatchTable
+from threadwarden.sources.batches import Batch, BatchTable
 
-# A backlog of files is worked off in batches of this size, so that progress is saved on the way.
-_BATCH_BYTES = 64 << 30
+_FOLDER_STREAM = {
+    "format": "parquet",
+    "recursiveFileLookup": True,
+    # A backlog is worked off in batches of this size, so that progress is saved on the way.
+    "maxBytesPerTrigger": 64 << 30,
+    # By default Spark silently skips a file that is a week older than the newest one. The price of
+    # never doing so is that a stream remembers the name of every file that it has read.
+    "maxFileAge": "100000d",
+}
 
 
 class Topic(Protocol):
     """Where a job reads or publishes its messages."""
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """Subscribe to the topic."""
+    def read_stream(self, spark: SparkSession, from_start: bool = False) -> DataFrame:
+        """Subscribe. With ``from_start``, a new subscriber is sure to get earlier messages too."""
 
-    def publish(self, messages: DataFrame, sender: str, batch_id: int | None = None) -> None:
+    def publish(self, messages: DataFrame, sender: str, batch: Batch | None = None) -> None:
         """Publish one batch of rows with ``msg_offset``, ``msg_key`` and ``payload``."""
 
 
@@ -50,29 +57,28 @@ def message_key(messages: DataFrame) -> Column:
 
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
-    """Stream the files, by default Parquet, that land anywhere under a folder."""
+    """Stream the files, by default Parquet, that land anywhere under a folder, however old."""
     folders.make_folder(spark, path)
-    defaults = dict(format="parquet", recursiveFileLookup=True, maxBytesPerTrigger=_BATCH_BYTES)
-    return spark.readStream.load(path, schema=schema, **{**defaults, **options})
+    return spark.readStream.load(path, schema=schema, **(_FOLDER_STREAM | options))
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic as Parquet files, with exactly-once delivery.
 
-    Each sender has a subfolder, and numbers its own messages. A batch id that a sender has used is
-    taken for a repeat, so keep a topic and the checkpoints of its senders together.
+    Each kind of sender has a subfolder. A batch is a repeat only if the same checkpoint has sent
+    it before, so backfills and any number of streams may publish to one topic.
     """
 
     path: str
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
+    def read_stream(self, spark: SparkSession, from_start: bool = False) -> DataFrame:
         return stream_folder(spark, self.path, schemas.MESSAGE)
 
-    def publish(self, messages: DataFrame, sender: str, batch_id: int | None = None) -> None:
+    def publish(self, messages: DataFrame, sender: str, batch: Batch | None = None) -> None:
         arrived_at = F.current_timestamp().alias("arrived_at")
         stamped = messages.select("msg_offset", arrived_at, "payload", "msg_key")
-        self.sent_by(messages.sparkSession, sender).append(stamped, batch_id)
+        self.sent_by(messages.sparkSession, sender).append(stamped, batch)
 
     def sent_by(self, spark: SparkSession, sender: str) -> BatchTable:
         """The batches that one sender has published."""
@@ -91,9 +97,10 @@ class KafkaTopic:
     name: str
     options: dict[str, str] = field(default_factory=dict)
 
-    def read_options(self) -> dict[str, str]:
-        """The connector's options for subscribing. A new subscriber starts with new messages."""
-        return self._with({"subscribe": self.name, "startingOffsets": "latest"})
+    def read_options(self, from_start: bool = False) -> dict[str, str]:
+        """The connector's options for subscribing; by default, to new messages only."""
+        first = "earliest" if from_start else "latest"
+        return self._with({"subscribe": self.name, "startingOffsets": first})
 
     def write_options(self) -> dict[str, str]:
         """The connector's options for publishing."""
@@ -106,10 +113,10 @@ class KafkaTopic:
             }
         )
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        return from_records(spark.readStream.format("kafka").options(**self.read_options()).load())
+    def read_stream(self, spark: SparkSession, from_start: bool = False) -> DataFrame:
+        return from_records(spark.readStream.load(format="kafka", **self.read_options(from_start)))
 
-    def publish(self, messages: DataFrame, sender: str, batch_id: int | None = None) -> None:
+    def publish(self, messages: DataFrame, sender: str, batch: Batch | None = None) -> None:
         to_records(messages).write.format("kafka").options(**self.write_options()).save()
 
     def _with(self, defaults: dict[str, str]) -> dict[str, str]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadwarden.jobs.scoring import Scorer
-from threadwarden.sources.topics import FolderTopic
+from threadwarden.sources.topics import FolderTopic, Topic
 from threadwarden.streaming.dashboard import Dashboard
 from threadwarden.streaming.monitor import Monitor
 from threadwarden.streaming.running import Progress, await_all
@@ -13,11 +13,21 @@ from threadwarden.streaming.scoring import PageScoring
 
 
 class Moderation:
-    """Three stages that hand each other JSON messages through two topics in the folder."""
+    """Three stages that hand each other JSON messages through two topics.
 
-    def __init__(self, spark: SparkSession, scorer: Scorer, folder: str):
-        self._scored = FolderTopic(f"{folder}/scored")
-        self._mixed = FolderTopic(f"{folder}/mixed")
+    The quarantine and the dashboard's tables lie in the folder, as does a topic that is not given.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        scorer: Scorer,
+        folder: str,
+        scored: Topic | None = None,
+        mixed: Topic | None = None,
+    ):
+        self._scored = scored or FolderTopic(f"{folder}/scored")
+        self._mixed = mixed or FolderTopic(f"{folder}/mixed")
         self._scoring = PageScoring(scorer, self._scored, f"{folder}/quarantine")
         self.dashboard = Dashboard(spark, f"{folder}/dashboard", by_name=True)
 
@@ -26,8 +36,8 @@ class Moderation:
         spark = pages.sparkSession
         stages = {
             "scoring": (self._scoring, pages),
-            "monitor": (Monitor(self._mixed), self._scored.read_stream(spark)),
-            "dashboard": (self.dashboard, self._mixed.read_stream(spark)),
+            "monitor": (Monitor(self._mixed), self._scored.read_stream(spark, from_start=True)),
+            "dashboard": (self.dashboard, self._mixed.read_stream(spark, from_start=True)),
         }
         queries = []
         for name, (stage, source) in stages.items():

@@ -1,5 +1,8 @@
 """Label counts that are kept in tables while scored messages arrive."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from threadwarden.functions.payloads import to_payload
 from threadwarden.functions.times import HOUR, period_start
 from threadwarden.operators import messages, reports
-from threadwarden.sources.batches import UpsertTable
+from threadwarden.sources.batches import Batch, UpsertTable
 from threadwarden.streaming.running import MANY_KEYS, Progress, start
 
 
@@ -37,49 +40,42 @@ class HourlyCounts:
 class CountsWithoutReplays:
     """Counts each comment once, however often and however late its message is sent again.
 
-    State holds a digest per comment. It is an aggregate and not ``dropDuplicates``, which would
-    shuffle every copy of a much repeated message to one task. Of the digests that a batch touches,
-    those are new whose messages all came in one batch.
+    The state is the set of all comments' digests. Tasks drop their own repeats before the shuffle,
+    so a much repeated message does not flood one of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "sentiment string, n_comments bigint, n_messages bigint"
-        self._table = UpsertTable(spark, folder, schema, self._combined)
+        self._table = UpsertTable(spark, folder, schema, _summed)
 
     def start(self, scored: DataFrame, progress: Progress) -> list[StreamingQuery]:
-        """Add each batch's new comments to the table, with the running number of messages."""
+        """Add each batch's messages, and the comments that are new in it, to the table."""
         identity = to_payload("user_name", "time_text", "raw_comment", "label")
-        # Every message also counts under a null digest, whose row is its sentiment's total.
-        digests = F.array(F.unhex(F.sha2(identity, 256)), F.lit(None))
-        changed = (
-            messages.decode_scored(scored)
-            .where("label IS NOT NULL")
-            .select("sentiment", F.explode(digests).alias("digest"))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("sentiment", "digest")
-            .agg(
-                F.count("*").alias("n"),
-                (F.min("batch_time") == F.max("batch_time")).alias("in_one_batch"),
-            )
-            .selectExpr(
-                "sentiment",
-                "CAST(digest IS NOT NULL AND in_one_batch AS bigint) AS n_comments",
-                "if(digest IS NULL, n, 0) AS n_messages",
-            )
+        labelled = messages.decode_scored(scored).where("label IS NOT NULL")
+        digests = labelled.select("sentiment", F.unhex(F.sha2(identity, 256)).alias("digest"))
+        new = digests.mapInArrow(_distinct_rows, digests.schema).dropDuplicates(["digest"])
+        additions = new.selectExpr("sentiment", "1L AS n_comments", "0L AS n_messages").union(
+            labelled.selectExpr("sentiment", "0L", "1L")
         )
 
-        def add(batch: DataFrame, batch_id: int) -> None:
-            self._table.upsert(self._combined(batch), batch_id)
+        def add(rows: DataFrame, batch: Batch) -> None:
+            self._table.upsert(_summed(rows), batch)
 
-        return [start(changed, add, progress, "update", MANY_KEYS)]
+        return [start(additions, add, progress, state=MANY_KEYS)]
 
     def read(self) -> DataFrame:
         """Per sentiment, the distinct comments and the messages beyond them."""
         n_replays = (F.col("n_messages") - F.col("n_comments")).alias("n_replays")
         return self._table.read().select("sentiment", "n_comments", n_replays)
 
-    @staticmethod
-    def _combined(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("sentiment").agg(
-            F.sum("n_comments").alias("n_comments"), F.max("n_messages").alias("n_messages")
-        )
+
+def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        grouped = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from grouped.aggregate([]).to_batches()
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("sentiment").agg(
+        F.sum("n_comments").alias("n_comments"), F.sum("n_messages").alias("n_messages")
+    )

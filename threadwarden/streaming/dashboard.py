@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadwarden.execution import cached, concurrently
 from threadwarden.operators import messages, reports
-from threadwarden.sources.batches import BatchTable, UpsertTable
+from threadwarden.sources.batches import Batch, BatchTable, UpsertTable
 from threadwarden.sources.topics import Topic, message_key
 from threadwarden.streaming.running import Progress, start
 
@@ -58,7 +58,7 @@ class Dashboard:
             share_of="latest_count",
         ).select("sentiment", "latest_count", "count_share", "n_details", "total_comments")
 
-    def _update(self, routed: DataFrame, batch_id: int) -> None:
+    def _update(self, routed: DataFrame, batch: Batch) -> None:
         with cached(routed):
             details = routed.where("is_detail")
             counters = routed.selectExpr(
@@ -69,9 +69,9 @@ class Dashboard:
             )
             concurrently(
                 routed.sparkSession,
-                lambda: self.feed.append(reports.feed_entries(details), batch_id),
-                lambda: self.flagged.append(reports.flagged_comments(details), batch_id),
-                lambda: self._counters.upsert(_merge_counters(counters), batch_id),
+                lambda: self.feed.append(reports.feed_entries(details), batch),
+                lambda: self.flagged.append(reports.flagged_comments(details), batch),
+                lambda: self._counters.upsert(_merge_counters(counters), batch),
             )
 
 
@@ -107,11 +107,11 @@ class Relay:
         )
         return [start(forwarded, self._forward, progress)]
 
-    def _forward(self, forwarded: DataFrame, batch_id: int) -> None:
+    def _forward(self, forwarded: DataFrame, batch: Batch) -> None:
         with cached(forwarded):
             arrivals = messages.detail_messages(forwarded).select("msg_offset", "time")
             concurrently(
                 forwarded.sparkSession,
-                lambda: self._output.publish(forwarded, RELAY, batch_id),
-                lambda: self.arrival_log.append(arrivals, batch_id),
+                lambda: self._output.publish(forwarded, RELAY, batch),
+                lambda: self.arrival_log.append(arrivals, batch),
             )

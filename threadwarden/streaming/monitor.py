@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadwarden.execution import checkpointed
 from threadwarden.operators import messages, reports
-from threadwarden.sources.topics import FolderTopic, Topic, message_key
-from threadwarden.streaming.running import FEW_KEYS, MANY_KEYS, Progress, start
+from threadwarden.sources.batches import Batch, UpsertTable
+from threadwarden.sources.topics import FolderTopic, Topic, message_key, stream_folder
+from threadwarden.streaming.running import FEW_KEYS, MANY_KEYS, Progress, await_all, start
 
 # The names under which the monitor's queries publish.
 DETAILS, COUNTS, OFFENDERS = "details", "counts", "offenders"
@@ -32,8 +32,8 @@ class Monitor:
             "msg_offset", message_key(scored), messages.encode_detail().alias("payload")
         )
 
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            self._output.publish(batch, DETAILS, batch_id)
+        def publish(rows: DataFrame, batch: Batch) -> None:
+            self._output.publish(rows, DETAILS, batch)
 
         return [start(details, publish, progress.of(DETAILS))]
 
@@ -41,22 +41,38 @@ class Monitor:
         """Publish the all-time count of every sentiment after each batch."""
         counts = reports.sentiment_counts(messages.decode_scored(scored))
 
-        def publish(snapshot: DataFrame, batch_id: int) -> None:
-            columns = _message(F.lit(batch_id), F.col("sentiment"), messages.encode_count())
-            self._output.publish(snapshot.select(*columns), COUNTS, batch_id)
+        def publish(snapshot: DataFrame, batch: Batch) -> None:
+            columns = _message(F.lit(batch.number), F.col("sentiment"), messages.encode_count())
+            self._output.publish(snapshot.select(*columns), COUNTS, batch)
 
         return [start(counts, publish, progress.of(COUNTS), "complete", FEW_KEYS)]
 
-    def start_leaderboard(self, scored: DataFrame, progress: Progress) -> list[StreamingQuery]:
-        """Publish every offender after each batch. A message's key is its place in the ranking."""
-        counts = reports.offender_counts(messages.decode_scored(scored))
+    def start_leaderboard(
+        self, scored: DataFrame, progress: Progress, interval: str = "1 minute"
+    ) -> list[StreamingQuery]:
+        """Publish the whole ranking of offenders. A message's key is its place.
 
-        def publish(snapshot: DataFrame, batch_id: int) -> None:
-            ranked = reports.rank_offenders(checkpointed(snapshot))
-            columns = _message(F.lit(batch_id), F.col("place"), messages.encode_offender())
-            self._output.publish(ranked.select(*columns), OFFENDERS, batch_id)
+        One query upserts the users that each batch changes. Another ranks all of them when there
+        are changes: once per ``interval`` at most, and at the end of a drain.
+        """
+        spark, progress = scored.sparkSession, progress.of(OFFENDERS)
+        counts = reports.offender_counts(messages.decode_scored(scored))["user_name", "n_flagged"]
+        table = UpsertTable(spark, f"{progress.checkpoint}/table", counts.schema.toDDL(), _highest)
+        counting = start(counts, table.upsert, progress.of("counting"), "update", MANY_KEYS)
+        if progress.drain:
+            await_all([counting])
 
-        return [start(counts, publish, progress.of(OFFENDERS), "complete", MANY_KEYS)]
+        def publish(_: DataFrame, batch: Batch) -> None:
+            ranked = reports.rank_offenders(table.read())
+            columns = _message(F.lit(batch.number), F.col("place"), messages.encode_offender())
+            self._output.publish(ranked.select(*columns), OFFENDERS, batch)
+
+        changes = stream_folder(spark, table.changes.path, counts.schema)
+        return [counting, start(changes, publish, progress.of("ranking"), interval=interval)]
+
+
+def _highest(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("user_name").agg(F.max("n_flagged").alias("n_flagged"))
 
 
 def _message(offset: Column, key: Column, payload: Column) -> list[Column]:

@@ -7,6 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from threadwarden.sources.batches import Batch
+
 # Settings for state with a handful of keys. Tasks pre-aggregate, so one store is plenty.
 FEW_KEYS = {"spark.sql.shuffle.partitions": "1"}
 # Settings for state that grows with the data, and therefore has to live on disk.
@@ -17,6 +19,8 @@ MANY_KEYS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Holds the id that a checkpoint gives its query, on the thread that runs a batch.
+_QUERY_ID = "sql.streaming.queryId"
 _STARTING = threading.Lock()
 _POLL_SECONDS = 1
 
@@ -35,25 +39,30 @@ class Progress:
 
 def start(
     stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], object],
+    on_batch: Callable[[DataFrame, Batch], object],
     progress: Progress,
     mode: str = "append",
     state: Mapping[str, str] | None = None,
+    interval: str = "0 seconds",
 ) -> StreamingQuery:
     """Hand each batch and its id to ``on_batch``. After a crash the last batch comes again.
 
     A query copies the session's settings when it starts, so those in ``state`` hold for it alone.
+    Unless the query drains, its batches are at least ``interval`` apart.
     """
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        on_batch(rows, Batch(number, rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)))
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress.checkpoint)
-    if progress.drain:
-        writer = writer.trigger(availableNow=True)
+    trigger = {"availableNow": True} if progress.drain else {"processingTime": interval}
     conf = stream.sparkSession.conf
     with _STARTING:
         before = {name: conf.get(name, None) for name in state or ()}
         try:
             for name in before:
                 conf.set(name, state[name])
-            return writer.foreachBatch(on_batch).start()
+            return writer.trigger(**trigger).foreachBatch(deliver).start()
         finally:
             for name, value in before.items():
                 if value is None:

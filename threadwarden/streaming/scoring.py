@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadwarden.execution import cached, checkpointed, spread
+from threadwarden.execution import checkpointed, concurrently
 from threadwarden.jobs.scoring import Scorer, publish_scored_pages
-from threadwarden.operators import versions
-from threadwarden.sources.batches import UpsertTable
+from threadwarden.sources.batches import Batch, UpsertTable
 from threadwarden.sources.topics import Topic
-from threadwarden.streaming.running import Progress, start
+from threadwarden.streaming.edits import version_changes
+from threadwarden.streaming.running import MANY_KEYS, Progress, start
+
+_LABELS = "comment_id bigint, video_id string, sentiment string, batch_no bigint"
+_COUNTS = "video_id string, sentiment string, n bigint"
 
 
 class PageScoring:
@@ -24,62 +27,41 @@ class PageScoring:
         """Start on a stream of landed pages."""
         return [start(pages, self._publish, progress)]
 
-    def _publish(self, pages: DataFrame, batch_id: int) -> None:
-        publish_scored_pages(pages, self._scorer, self._output, self._quarantine, batch_id)
+    def _publish(self, pages: DataFrame, batch: Batch) -> None:
+        publish_scored_pages(pages, self._scorer, self._output, self._quarantine, batch)
 
 
 class VideoCounts:
     """Keeps each video's label counts right while its comments are fetched again and edited.
 
-    Only a version that is newer than the stored one is scored. It adds one to its own count and
-    takes one from that of the version it replaces, so no count is ever made from scratch.
+    Spark's keyed state holds each comment's current version, so a batch looks up its own comments
+    and reads no table. A newer version adds one to its own count and takes one from that of the
+    version it replaces. Both are labelled by ``scorer``, so give a new model a new checkpoint.
     """
 
     def __init__(self, spark: SparkSession, scorer: Scorer, folder: str):
         self._scorer = scorer
-        self.labels = UpsertTable(
-            spark, f"{folder}/labels", f"{versions.SCHEMA}, sentiment string", _current_labels
-        )
-        self.counts = UpsertTable(
-            spark, f"{folder}/counts", "video_id string, sentiment string, n bigint", _net_counts
-        )
+        self.labels = UpsertTable(spark, f"{folder}/labels", _LABELS, _current_labels)
+        self.counts = UpsertTable(spark, f"{folder}/counts", _COUNTS, _net_counts)
 
     def start(self, sightings: DataFrame, progress: Progress) -> list[StreamingQuery]:
         """Start on a stream of fetched comments."""
-        return [start(sightings, self._update, progress)]
-
-    def _update(self, sightings: DataFrame, batch_id: int) -> None:
-        with cached(versions.latest_versions(sightings)) as arrived:
-            # Once it is computed the batch has a known size. If that is small, Spark broadcasts
-            # its keys and does not shuffle the stored labels.
-            arrived.count()
-            newer = spread(self._newer_than_stored(arrived, batch_id), sightings)
-            scored = checkpointed(self._scorer.score(newer).drop("clean_text"))
-        counter = F.struct("video_id", "sentiment")
-        changes = scored.select(
-            F.stack(F.lit(2), counter, F.lit(1), "old_counter", F.lit(-1)).alias("counter", "n")
-        )
-        self.counts.upsert(_net_counts(changes.select("counter.*", "n").dropna()), batch_id)
-        self.labels.upsert(scored.select("comment_id", *versions.VERSION, "sentiment"), batch_id)
-
-    def _newer_than_stored(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The versions that win, each with the ``old_counter`` of the version it replaces."""
-        version, old_version = F.struct(*versions.VERSION), F.col("old_version")
-        stored = self.labels.read(before=batch_id, keys=arrived.select("comment_id")).select(
-            "comment_id",
-            version.alias("old_version"),
-            F.struct("video_id", "sentiment").alias("old_counter"),
-        )
-        return (
-            arrived.join(stored, "comment_id", "left")
-            .where(old_version.isNull() | (version > old_version))
-            .drop("old_version")
+        return [start(version_changes(sightings), self._update, progress, "update", MANY_KEYS)]
+
+    def _update(self, changes: DataFrame, batch: Batch) -> None:
+        scored = self._scorer.score(changes).select("comment_id", "video_id", "sentiment", "n")
+        scored = checkpointed(scored)
+        current = scored.where("n > 0").withColumn("batch_no", F.lit(batch.number).cast("bigint"))
+        concurrently(
+            changes.sparkSession,
+            lambda: self.counts.upsert(_net_counts(scored.dropna()), batch),
+            lambda: self.labels.upsert(current.drop("n"), batch),
         )
 
 
 def _current_labels(rows: DataFrame) -> DataFrame:
-    sentiment = F.max_by("sentiment", F.struct(*versions.VERSION))
-    return versions.greatest_versions(rows, sentiment.alias("sentiment"))
+    latest = F.max_by(F.struct("video_id", "sentiment", "batch_no"), "batch_no")
+    return rows.groupBy("comment_id").agg(latest.alias("latest")).select("comment_id", "latest.*")
 
 
 def _net_counts(changes: DataFrame) -> DataFrame:
