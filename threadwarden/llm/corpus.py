@@ -36,8 +36,8 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull())
     if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
         return docs
-    greatest = F.max(F.struct(F.col("text"), F.struct("*").alias("row")))
-    return docs.groupBy("doc_id").agg(greatest["row"].alias("row")).select("row.*")
+    greatest = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
+    return docs.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -65,12 +65,15 @@ def chunks(batches: Batches, max_bytes: int = 1 << 20, column: str = "text") ->
 
 
 def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Join narrow rows about documents to them by ``doc_id``; no text moves if they are few."""
+    """Join narrow rows to the struct ``document`` of their ``doc_id``, where null equals null.
+
+    No text moves if the rows are few enough to broadcast.
+    """
     decisions = staged(decisions)
     if decisions.count() <= MAX_BROADCAST_ROWS:
         decisions = F.broadcast(decisions)
-    keyed = docs.select("doc_id", F.struct("*").alias("document"))
-    return keyed.join(decisions, "doc_id", how)
+    keyed = docs.select(F.col("doc_id").alias("key"), F.struct("*").alias("document"))
+    return keyed.join(decisions, F.col("key").eqNullSafe(F.col("doc_id")), how)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

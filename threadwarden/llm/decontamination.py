@@ -91,7 +91,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """The documents that leak no item, with their columns unchanged."""
+    """The documents that leak no item, unchanged. Rows that share an id, or have none, stay or go
+    together."""
     return without_documents(docs, find_leaks(docs, benchmark, tiling))
 
 
