@@ -6,9 +6,12 @@ All stages but the last return rows of ``documents`` with their columns unchange
 An empty table stays empty to the end.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from threadwarden.execution import staged
+from threadwarden.execution import SESSION_DEFAULTS, staged
 from threadwarden.llm import queries
 from threadwarden.llm.decontamination import decontaminate
 from threadwarden.llm.jaccard_join import drop_near_copies
@@ -52,7 +55,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline with its token files in a folder of the caller's choice."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token files")
+    parser.add_argument("--tokenizer-dir", help="by default the variable TOKENIZER_DIR")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus").config(map=SESSION_DEFAULTS).getOrCreate()
+    mix = _apply(STAGES[:-1], spark, options.data)
+    store = queries.write_token_ids(mix, options.output, options.tokenizer_dir, keep_order=True)
+    store.shards().orderBy("shard").show()
+
+
+if __name__ == "__main__":
+    main()
