@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests import odd_tables
 from tests.brute_force import video_of
 from tests.helpers import assert_same_rows, run_sql, table
-from threadwarden.execution import local_table
+from threadwarden.execution import local_table, staged
 from threadwarden.functions.links import video_id
 from threadwarden.jobs.store import CommentStore
+from threadwarden.operators import chains
 from threadwarden.operators.listings import number_pages
 from threadwarden.plans import ingestion_sql
 from threadwarden.sources.tables import read_table
@@ -62,6 +63,19 @@ def test_long_and_tangled_listings(spark, tmp_path, max_pages_per_task):
     assert_same_rows(numbered, run_sql(folder, ingestion_sql.FOLLOW_PAGE_CHAINS))
 
 
+def test_paths_that_part_and_meet_again_are_compressed(spark, monkeypatch):
+    links = [(3 * i + a, 3 * i + b) for i in range(60) for a, b in [(0, 1), (1, 2), (2, 3), (0, 2)]]
+    n_stages = []
+    monkeypatch.setattr(chains, "staged", lambda rows: n_stages.append(1) or staged(rows))
+
+    found = chains.shortest_hops(
+        spark.range(1).toDF("node"), local_table(spark, links, "source bigint, node bigint")
+    )
+
+    assert_same_rows(found, [(node, 2 * (node // 3) + (node % 3 > 0)) for node in range(181)])
+    assert len(n_stages) < 20
+
+
 def test_store_ignores_the_order_and_repetition_of_loads(spark, odd_dir, tmp_path):
     first, second = read_table(spark, odd_dir, "video_comments").randomSplit([1.0, 1.0], seed=1)
     for load in (second, first, second):

@@ -1,6 +1,6 @@
 """Follow chains of links that are too long or too many for one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadwarden.execution import join_hot_keys, staged
@@ -9,15 +9,15 @@ from threadwarden.execution import join_hot_keys, staged
 def chain_ends(links: DataFrame) -> DataFrame:
     """For each node, the ``end`` that its chain leads to and the number of ``hops`` on the way.
 
-    ``links`` has one row per ``node`` with its ``successor``, null at an end. Nodes that lead into
-    a cycle or to an unknown node are left out. Each pass doubles how far a node sees, so a chain of
-    n links takes about log2(n) joins.
+    ``links`` has one row per ``node`` with its ``successor``, null at an end, and maybe the link's
+    own ``hops``. Nodes that lead into a cycle or to an unknown node are left out. Each pass doubles
+    how far a node sees, so a chain of n links takes about log2(n) joins.
     """
     state = staged(
         links.select(
             "node",
             F.coalesce("successor", "node").alias("end"),
-            F.col("successor").isNotNull().cast("bigint").alias("hops"),
+            F.when(F.col("successor").isNull(), 0).otherwise(_hops(links)).alias("hops"),
             F.col("successor").isNull().alias("arrived"),
         )
     )
@@ -37,30 +37,44 @@ def shortest_hops(roots: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges`` holds distinct pairs of ``source`` and ``node``. The graph is expected to consist
     mostly of chains: a node with one way in lies a fixed number of hops behind the last root or
-    junction, so only the junctions have to be relaxed pass by pass.
+    junction. Shortcuts between junctions form a smaller graph, in which paths that part and meet
+    again are chains too. Only a graph without any chain is relaxed pass by pass.
     """
-    ways_in = edges.unionByName(roots, allowMissingColumns=True)
-    only_source = F.when(F.count("*") == 1, F.first("source"))
-    behind = chain_ends(ways_in.groupBy("node").agg(only_source.alias("successor")))
+    edges = edges.withColumn("hops", _hops(edges))
+    ways_in = edges.unionByName(roots, allowMissingColumns=True).groupBy("node")
+    only_source = F.when(F.count("*") == 1, F.first("source")).alias("successor")
+    behind = chain_ends(ways_in.agg(only_source, F.min("hops").alias("hops")))
     shortcuts = staged(
         edges.join(behind.where("hops = 0"), "node", "left_semi")
-        .join(behind.withColumnRenamed("node", "source"), "source")
-        .select("node", "end", (F.col("hops") + 1).alias("hops"))
+        .join(behind.toDF("source", "end", "before"), "source")
+        .where("end <> node")
+        .groupBy("node", "end")
+        .agg(F.min(F.col("before") + F.col("hops")).alias("hops"))
     )
+    if shortcuts.isEmpty() or behind.where("hops > 0").isEmpty():
+        return _beyond(_relaxed(roots, shortcuts), behind)
+    junctions = shortest_hops(roots, shortcuts.withColumnRenamed("end", "source"))
+    return _beyond(staged(junctions), behind)
+
+
+def _hops(links: DataFrame) -> Column:
+    return (F.col("hops") if "hops" in links.columns else F.lit(1)).cast("bigint")
+
+
+def _beyond(known: DataFrame, paths: DataFrame) -> DataFrame:
+    reached = join_hot_keys(paths, known.toDF("end", "before"), "end", salt=F.col("node"))
+    return reached.select("node", (F.col("before") + F.col("hops")).alias("hops"))
 
-    def beyond(known: DataFrame, paths: DataFrame) -> DataFrame:
-        return join_hot_keys(paths, known.toDF("end", "before"), "end", F.col("node")).select(
-            "node", (F.col("before") + F.col("hops")).alias("hops")
-        )
 
+def _relaxed(roots: DataFrame, shortcuts: DataFrame) -> DataFrame:
     best = improved = roots.select("node", F.lit(0).cast("bigint").alias("hops"))
     while not improved.isEmpty():
         offers = staged(
             best.withColumn("previous", F.col("hops"))
-            .unionByName(beyond(improved, shortcuts), allowMissingColumns=True)
+            .unionByName(_beyond(improved, shortcuts), allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("previous").alias("previous"))
         )
         best = offers.drop("previous")
         improved = offers.where("previous IS NULL OR hops < previous").drop("previous")
-    return beyond(best, behind)
+    return best
