@@ -8,6 +8,7 @@ storage's own retention takes them.
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,7 +107,8 @@ class UpsertTable:
         A second writer, such as a stream with a new checkpoint, would count everything again and
         is refused.
         """
-        batch = batch or Batch(len(self.changes.batches()))
+        if batch is None:
+            batch = Batch(max(chain(*self._live_parts()), default=Batch(-1)).number + 1)
         self._claim(batch.writer)
         self.changes.append(rows, batch)
         if (batch.number + 1) % self._check_every == 0 and self._is_worth_folding():
