@@ -99,12 +99,9 @@ def choose_prefixes(paths: DataFrame, limit: int) -> DataFrame:
     )
     ancestors = paths.select("path", "n", F.explode(prefixes).alias("prefix"))
     too_common = per_key(ancestors, ["prefix"], total=F.sum("n")).where(F.col("total") > limit)
-    return (
-        ancestors.join(too_common, "prefix", "left")
-        .groupBy("path")
-        .agg(F.min(F.when(F.col("total").isNull(), F.col("prefix"))).alias("prefix"))
-        .fillna(_CROWDED, "prefix")
-    )
+    shortest = F.min(F.when(F.col("total").isNull(), F.col("prefix")))
+    judged = ancestors.join(too_common, "prefix", "left")
+    return per_key(judged, ["path"], prefix=F.coalesce(shortest, F.lit(_CROWDED)))
 
 
 def _with_leaves(texts: DataFrame, leaves: DataFrame) -> DataFrame:
