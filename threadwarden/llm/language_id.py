@@ -10,17 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadwarden.execution import fetch_at_most, spread
+from threadwarden.functions.arrays import constant_map, value_in
 from threadwarden.llm import ragged
 from threadwarden.llm.corpus import Batches, chunks, texts_of, without_documents
 from threadwarden.llm.gru import PADDING, BiGru
 
 UNDETERMINED = "und"
-MAX_SAMPLE_ROWS = 200_000
+MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
 _WINDOWS_AT_ONCE = 1024
@@ -31,7 +31,8 @@ class Training:
     """The bounds of the sample, and the size and schedule of the network.
 
     The sample is one excerpt of ``excerpt_chars`` from each of at most ``docs_per_language``
-    documents. More than :data:`MAX_SAMPLE_ROWS` excerpts over all languages are an error.
+    distinct texts. More than :data:`MAX_LANGUAGES` languages are an error. Eight units a direction
+    tell a handful of languages apart; give the network more for more.
     """
 
     docs_per_language: int = 900
@@ -59,8 +60,7 @@ class LanguageIdentifier:
         Rows without a language or a letter teach nothing. If there are no others, the result
         calls every text undetermined. The same rows give the same weights, however partitioned.
         """
-        sample = fetch_at_most(_excerpts(labelled, training), MAX_SAMPLE_ROWS, "training excerpts")
-        sample = sorted((row["lang"], row["excerpt"]) for row in sample)
+        sample = sorted(_excerpts(labelled, training).collect())
         languages, n_excerpts = np.unique([language for language, _ in sample], return_counts=True)
         rng = np.random.default_rng(training.seed)
         network = BiGru.random(training.n_units, max(len(languages), 1), rng)
@@ -113,18 +113,27 @@ class LanguageIdentifier:
 
 
 def _excerpts(labelled: DataFrame, training: Training) -> DataFrame:
-    """Each task keeps only its first rows per language in hash order before they are shuffled."""
-    draw = F.xxhash64("text", F.lit(training.seed))
+    """Each language's first distinct texts in hash order.
+
+    Languages are counted first, so that tasks can leave out all but about twice the wanted number.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(training.seed)), 1)
     n_places = F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))
-    start = (F.pmod(draw, n_places) + 1).cast("int")
+    start = (draw % n_places + 1).cast("int")
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
+        F.col("lang").cast("string").alias("lang"),
+        draw.alias("draw"),
+        F.substring("text", start, training.excerpt_chars).alias("excerpt"),
+    )
+    counted = usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n"))
+    last_draws = {
+        row["lang"]: 2 * training.docs_per_language / row["n"] * 2.0**63
+        for row in fetch_at_most(counted, MAX_LANGUAGES, "languages")
+    }
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        .select(
-            F.col("lang").cast("string").alias("lang"),
-            draw.alias("draw"),
-            F.substring("text", start, training.excerpt_chars).alias("excerpt"),
-        )
+        usable.where(F.col("draw") <= value_in(constant_map(last_draws, "double"), F.col("lang")))
+        .distinct()
         .withColumn("place", place)
         .where(F.col("place") <= training.docs_per_language)
         .select("lang", "excerpt")
