@@ -10,6 +10,7 @@ of weight 1. The sample decides only the route of a shingle, never a result.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -33,7 +34,9 @@ _SIGHTINGS_OF_COMMON = 10
 _ENTRY = np.dtype([("doc_id", "i8"), ("token", "i8"), ("n_docs", "i4"), ("weight", "i4")])
 _WHOLE_SET, _VERY_COMMON = 0, np.iinfo(np.int32).max
 
-_POSTINGS = "bucket int, shingles binary, doc_ids binary, n_each binary, entries binary"
+# The owners of a row's shingles are runs: pairs of an id's distance from ``least_id`` and a length,
+# as unsigned numbers of the least ``width`` in bytes.
+_POSTINGS = "bucket int, shingles binary, owners binary, least_id long, width long, entries binary"
 _ENTRIES = "bucket int, entries binary"
 _SETS = "doc_id long, size long, tokens array<long>, weights array<int>"
 
@@ -118,44 +121,57 @@ def _by_document(entries: np.ndarray, n_buckets: int) -> dict[str, pa.Array]:
 def _post(
     n_words: int, common: pa.Array, n_buckets: int, batches: Batches
 ) -> Batches:
-    """Deal shingles to buckets, with each document named once per bucket and chunk.
+    """Deal shingles to buckets, as one row for each bucket and chunk.
 
     Entries that are already final travel along, so that the texts are read only once.
     """
-
-    def rows(bucket: pa.Array, **filled: pa.Array) -> pa.RecordBatch:
-        nothing = pa.repeat(b"", len(bucket))
-        blank = dict.fromkeys(("shingles", "doc_ids", "n_each", "entries"), nothing)
-        return pa.record_batch({"bucket": bucket} | blank | filled)
-
     for chunk in chunks(batches, 4 << 20):
         doc_ids = chunk["doc_id"].to_numpy()
         shingles, owners = distinct_shingles(chunk["text"], n_words)
         is_common = pc.is_in(shingles, common).to_numpy(zero_copy_only=False)
         sizes = _entries(doc_ids, 0, _WHOLE_SET, np.bincount(owners, minlength=len(chunk)))
         bypass = _entries(doc_ids[owners[is_common]], shingles[is_common], _VERY_COMMON, 1)
-        yield rows(**_by_document(np.concatenate((sizes, bypass)), n_buckets))
+        yield _postings(**_by_document(np.concatenate((sizes, bypass)), n_buckets))
 
-        shingles, owners = shingles[~is_common], owners[~is_common]
+        shingles, owners = shingles[~is_common], doc_ids[owners[~is_common]] - doc_ids.min()
         order, buckets, n_shingles = _dealt(shingles, n_buckets)
-        firsts, n_each = ragged.runs(ragged.owners_of(n_shingles), owners[order])
-        n_named = np.diff(np.searchsorted(firsts, ragged.offsets_of(n_shingles)))
-        yield rows(
+        firsts, lengths = ragged.runs(ragged.owners_of(n_shingles), owners[order])
+        runs = np.column_stack((owners[order[firsts]], lengths)).ravel().view(np.uint64)
+        runs = runs.astype(np.min_scalar_type(runs.max(initial=0)))
+        n_runs = np.diff(np.searchsorted(firsts, ragged.offsets_of(n_shingles)))
+        yield _postings(
             pa.array(buckets),
             shingles=ragged.to_binary(shingles[order], n_shingles),
-            doc_ids=ragged.to_binary(doc_ids[owners[order[firsts]]], n_named),
-            n_each=ragged.to_binary(n_each.astype(np.int32), n_named),
+            owners=ragged.to_binary(runs, 2 * n_runs),
+            least_id=doc_ids.min(),
+            width=runs.itemsize,
         )
 
 
+def _postings(bucket: pa.Array, **given) -> pa.RecordBatch:
+    """Rows from whole columns, and from single values that hold for all of them."""
+    columns = {"shingles": b"", "owners": b"", "least_id": 0, "width": 1, "entries": b""} | given
+    for name, value in columns.items():
+        columns[name] = value if isinstance(value, pa.Array) else pa.repeat(value, len(bucket))
+    return pa.record_batch({"bucket": bucket} | columns)
+
+
+def _shingles_and_owners(bucket: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for width in bucket["width"].unique().to_pylist():
+        rows = bucket.filter(pc.equal(bucket["width"], width))
+        runs, n_numbers = ragged.from_binary(rows["owners"].combine_chunks(), f"u{width}")
+        distances, lengths = runs.reshape(-1, 2).T.astype(np.int64)
+        ids = distances + np.repeat(rows["least_id"].to_numpy(), n_numbers // 2)
+        yield _unpacked(rows, "shingles", np.int64), np.repeat(ids, lengths)
+
+
 def _unpacked(bucket: pa.Table, column: str, dtype) -> np.ndarray:
     return ragged.from_binary(bucket[column].combine_chunks(), dtype)[0]
 
 
 def _merge_shingles(n_buckets: int, bucket: pa.Table) -> pa.Table:
     """Drop a bucket's unshared shingles, and name the others after the set of their documents."""
-    shingles = _unpacked(bucket, "shingles", np.int64)
-    docs = np.repeat(_unpacked(bucket, "doc_ids", np.int64), _unpacked(bucket, "n_each", np.int32))
+    shingles, docs = map(np.concatenate, zip(*_shingles_and_owners(bucket)))
     order = np.argsort(shingles)
     _, n_docs = ragged.runs(shingles[order])
     docs, n_docs = docs[order[np.repeat(n_docs > 1, n_docs)]], n_docs[n_docs > 1]
