@@ -5,8 +5,9 @@
    takes part as one set, however many copies it has.
 2. Classes are housed in *cells* of a bounded size, similar ones together, and a large family of
    near copies fills several. A class visits each cell that has one of its prefix tokens.
-3. A task indexes one cell at a time and streams its visitors past it (:mod:`skip_index`). It emits
-   no pairs, only counts of links and a spanning forest, whose components Spark then finds.
+3. A task indexes one cell at a time and streams a bounded *shift* of its visitors past it
+   (:mod:`skip_index`). It emits no pairs, only counts of links and a spanning forest, whose
+   components Spark then finds.
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ from threadwarden.llm.skip_index import SkipIndex, TokenSet, least_overlap
 
 # What housing a set costs besides its tokens. It bounds the number of sets in a cell.
 _LOAD_PER_SET = 100
+# A family's cells have consecutive numbers. This keeps their shifts apart.
+_SHIFT_STRIDE = 23
 
 _PREFIXES = "id long, cell int, token long, indexed boolean"
 _FINDINGS = pa.schema(dict.fromkeys(("id", "n_links", "linked_to"), pa.int64()))
@@ -41,14 +44,15 @@ _FINDINGS = pa.schema(dict.fromkeys(("id", "n_links", "linked_to"), pa.int64()))
 class Similarity:
     """Documents link when their sets of ``n_words``-shingles reach the Jaccard ``threshold``.
 
-    The other two bound a task's memory and change no result: the text whose shingles fill one
-    bucket, and the tokens housed in one cell.
+    The others bound a task's memory and time, and change no result: the text whose shingles fill
+    one bucket, the tokens housed in one cell, and the visitors that one copy of a cell receives.
     """
 
     n_words: int = 5
     threshold: float = 0.75
     bucket_bytes: int = 8 << 20
     cell_load: int = 100_000
+    visitors_per_task: int = 500
 
     def __post_init__(self):
         if not (0.001 <= self.threshold <= 1 and self.n_words >= 1):
@@ -156,17 +160,32 @@ def _search(housed: DataFrame, similarity: Similarity) -> DataFrame:
     prefixes = housed.mapInArrow(partial(_list_prefixes, similarity.fraction), _PREFIXES)
     indexing_cells = F.collect_set(F.when(F.col("indexed"), F.col("cell")))
     hosts = per_key(prefixes, ["token"], n=F.count("*"), cells=indexing_cells)
-    routes = (
+    routes = staged(
         prefixes.join(hosts.where("n > 1"), "token")
         .groupBy("id")
         .agg(F.array_distinct(F.flatten(F.collect_set("cells"))).alias("cells"))
     )
-    visitors = housed.join(routes, "id").withColumn("cell", F.explode("cells")).drop("cells")
+    shifts = staged(
+        routes.select(F.explode("cells").alias("cell"))
+        .groupBy("cell")
+        .agg(F.ceil(F.count("*") / similarity.visitors_per_task).alias("n_shifts"))
+    )
+    residents = housed.join(shifts, "cell").withColumn(
+        "shift", F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1))
+    )
+    visitors = (
+        housed.join(routes, "id")
+        .withColumn("cell", F.explode("cells"))
+        .join(shifts, "cell")
+        .withColumn("shift", F.pmod(F.hash("id"), F.col("n_shifts")))
+    )
+    columns = (*housed.columns, "shift")
+    task = F.col("cell") + F.col("shift") * _SHIFT_STRIDE
     return (
-        housed.withColumn("visits", F.lit(False))
-        .unionByName(visitors.withColumn("visits", F.lit(True)))
-        .repartitionById(shuffle_partitions(housed.sparkSession), "cell")
-        .sortWithinPartitions("cell", "visits", "family", F.desc("size"), F.desc("id"))
+        residents.select(*columns, F.lit(False).alias("visits"))
+        .union(visitors.select(*columns, F.lit(True)))
+        .repartitionById(shuffle_partitions(housed.sparkSession), task.cast("int"))
+        .sortWithinPartitions("cell", "shift", "visits", "family", F.desc("size"), F.desc("id"))
         .mapInArrow(partial(_search_cells, similarity.fraction), from_arrow_schema(_FINDINGS))
     )
 
@@ -190,19 +209,18 @@ def _list_prefixes(threshold: Fraction, batches: Batches) -> Batches:
 
 def _sets_by_place(batches: Batches) -> Iterator[tuple[tuple, TokenSet]]:
     for batch in batches:
-        cells, visits, *scalars = (
-            batch[name].to_pylist() for name in ("cell", "visits", "id", "size", "n_copies")
-        )
+        places = zip(*batch.select(["cell", "shift", "visits"]).to_pydict().values())
+        scalars = batch.select(["id", "size", "n_copies"]).to_pydict().values()
         lists = (
             np.split(values.to_numpy(), np.cumsum(lengths))
             for values, lengths in map(ragged.from_lists, (batch["tokens"], batch["weights"]))
         )
-        yield from zip(zip(cells, visits), map(TokenSet, *scalars, *lists))
+        yield from zip(places, map(TokenSet, *scalars, *lists))
 
 
 def _search_cells(threshold: Fraction, batches: Batches) -> Batches:
     """Each cell's own sets arrive before its visitors."""
-    for (_, visits), rows in groupby(_sets_by_place(batches), itemgetter(0)):
+    for (*_, visits), rows in groupby(_sets_by_place(batches), itemgetter(0)):
         sets = map(itemgetter(1), rows)
         if not visits:
             index = SkipIndex(list(sets), threshold)
