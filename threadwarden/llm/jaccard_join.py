@@ -3,41 +3,28 @@
 1. Sets are reduced to the tokens that they share (:mod:`shingle_sets`). A document that shares too
    little with the whole corpus is done. Documents with the same reduced set form a *class*, which
    takes part as one set, however many copies it has.
-2. Classes are housed in *cells* of a bounded size, similar ones together, and a large family of
-   near copies fills several. A class visits each cell that has one of its prefix tokens.
-3. A task indexes one cell at a time and streams a bounded *shift* of its visitors past it
-   (:mod:`skip_index`). It emits no pairs, only counts of links and a spanning forest, whose
-   components Spark then finds.
+2. Classes with the same min-hash form a *family*. Families are housed in :mod:`cells`, where sets
+   are joined by set-relation skipping (:mod:`skip_index`).
+3. Spark finds the components of the spanning forests that the cells emit.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadwarden.execution import staged
-from threadwarden.llm import ragged
+from threadwarden.llm import cells
 from threadwarden.llm.components import connected_components
-from threadwarden.llm.corpus import Batches, Corpus, one_row_per_id, without_documents
+from threadwarden.llm.corpus import Corpus, one_row_per_id, without_documents
 from threadwarden.llm.shingle_sets import shared_sets
-from threadwarden.llm.skew import per_key, shuffle_partitions
-from threadwarden.llm.skip_index import SkipIndex, TokenSet, least_overlap
+from threadwarden.llm.skew import per_key
 
 # What housing a set costs besides its tokens. It bounds the number of sets in a cell.
 _LOAD_PER_SET = 100
-# A family's cells have consecutive numbers. This keeps their shifts apart.
-_SHIFT_STRIDE = 23
-
-_PREFIXES = "id long, cell int, token long, indexed boolean"
-_FINDINGS = pa.schema(dict.fromkeys(("id", "n_links", "linked_to"), pa.int64()))
+# In a family of up to this many cells, visiting them all is cheaper than a search beforehand.
+_FEW_CELLS = 8
 
 
 @dataclass(frozen=True)
@@ -68,11 +55,15 @@ class Similarity:
         return shared * self.fraction.denominator >= total * self.fraction.numerator
 
 
-def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``n_links`` counts the other documents that it links with, and ``component_id`` is the smallest
     ``doc_id`` that links lead to, its own included. A similarity equal to the threshold links.
+    Counting takes time in the square of a family's classes. Without ``count_links`` that column is
+    left out, and the same components take time in proportion.
 
     A-Z are lower-cased. A text of fewer words than a shingle is one shingle. A text that is null
     or has no words has an empty set and links with nothing. Rows without an id take no part, and
@@ -80,29 +71,20 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     """
     sets = shared_sets(Corpus.of(docs), similarity.n_words, similarity.bucket_bytes)
     sets = _classified(sets, similarity)
-    classes = staged(
-        sets.where(F.col("class").isNotNull())
-        .groupBy("class")
-        .agg(
-            F.min("doc_id").alias("id"),
-            F.count("*").alias("n_copies"),
-            *(F.first(name).alias(name) for name in ("size", "shared", "tokens", "weights")),
-        )
-    )
-    findings = staged(_search(_housed(classes, similarity), similarity))
-    components = connected_components(findings.selectExpr("id as a", "linked_to as b"))
+    classes = _classes(sets)
+    findings = _join(classes.drop("class", "shared"), similarity, count_links)
 
     # Two documents of one class differ in their unshared shingles, so they need not link.
     copies_link = similarity.reached(F.col("shared"), 2 * F.col("size") - F.col("shared"))
     n_links = F.zeroifnull("n_links") + F.when(copies_link, F.col("n_copies") - 1).otherwise(0)
     outcomes = (
         classes.join(findings.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
-        .join(components.withColumnRenamed("node", "id"), "id", "left")
+        .join(_components(findings), "id", "left")
         .select("class", F.coalesce("component", "id").alias("component"), n_links.alias("n_links"))
         .where("n_links > 0")
     )
     members = sets.select("doc_id", "size", "class")
-    return (
+    groups = (
         members.where(F.col("class").isNotNull())
         .join(outcomes, "class", "left")
         .unionByName(members.where(F.col("class").isNull()), allowMissingColumns=True)
@@ -113,12 +95,14 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
             F.zeroifnull("n_links").alias("n_links"),
         )
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of each group, with its columns unchanged."""
     docs = one_row_per_id(docs)
-    return without_documents(docs, similar_groups(docs, similarity).where("component_id < doc_id"))
+    groups = similar_groups(docs, similarity, count_links=False)
+    return without_documents(docs, groups.where("component_id < doc_id"))
 
 
 def _classified(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -134,114 +118,50 @@ def _classified(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _housed(classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each class a ``family``, its weighted min-hash, and a ``cell``."""
+def _classes(sets: DataFrame) -> DataFrame:
+    """One set per class, under its smallest id, with its ``family`` and its ``load`` on a cell."""
 
     def draw(token: Column, weight: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(token), 12) + 0.5) / (1 << 52)
         return F.struct((-F.log(uniform) / weight).alias("time"), token.alias("token"))
 
-    sets = classes.select(
-        *TokenSet._fields,
-        F.array_min(F.zip_with("tokens", "weights", draw))["token"].alias("family"),
-        (F.size("tokens") + _LOAD_PER_SET).alias("load"),
-    )
-    total = sets.agg(F.zeroifnull(F.sum("load"))).first()[0]
-    n_cells = max(total // similarity.cell_load + 1, shuffle_partitions(classes.sparkSession))
-    loads = per_key(sets, ["family"], n_parts=F.ceil(F.sum("load") / similarity.cell_load))
-    part = F.pmod(F.xxhash64("id"), F.col("n_parts"))
-    cell = F.pmod(F.hash("family") + part, n_cells).cast("int")
-    housed = sets.join(loads, "family").withColumn("cell", cell)
-    return staged(housed.select(*TokenSet._fields, "family", "cell"))
-
-
-def _search(housed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``id``, ``n_links`` to add to it, and maybe a class that it is ``linked_to``."""
-    prefixes = housed.mapInArrow(partial(_list_prefixes, similarity.fraction), _PREFIXES)
-    indexing_cells = F.collect_set(F.when(F.col("indexed"), F.col("cell")))
-    hosts = per_key(prefixes, ["token"], n=F.count("*"), cells=indexing_cells)
-    routes = staged(
-        prefixes.join(hosts.where("n > 1"), "token")
-        .groupBy("id")
-        .agg(F.array_distinct(F.flatten(F.collect_set("cells"))).alias("cells"))
-    )
-    shifts = staged(
-        routes.select(F.explode("cells").alias("cell"))
-        .groupBy("cell")
-        .agg(F.ceil(F.count("*") / similarity.visitors_per_task).alias("n_shifts"))
-    )
-    residents = housed.join(shifts, "cell").withColumn(
-        "shift", F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1))
-    )
-    visitors = (
-        housed.join(routes, "id")
-        .withColumn("cell", F.explode("cells"))
-        .join(shifts, "cell")
-        .withColumn("shift", F.pmod(F.hash("id"), F.col("n_shifts")))
-    )
-    columns = (*housed.columns, "shift")
-    task = F.col("cell") + F.col("shift") * _SHIFT_STRIDE
-    return (
-        residents.select(*columns, F.lit(False).alias("visits"))
-        .union(visitors.select(*columns, F.lit(True)))
-        .repartitionById(shuffle_partitions(housed.sparkSession), task.cast("int"))
-        .sortWithinPartitions("cell", "shift", "visits", "family", F.desc("size"), F.desc("id"))
-        .mapInArrow(partial(_search_cells, similarity.fraction), from_arrow_schema(_FINDINGS))
+    return staged(
+        sets.where(F.col("class").isNotNull())
+        .groupBy("class")
+        .agg(
+            F.min("doc_id").alias("id"),
+            F.count("*").alias("n_copies"),
+            *(F.first(name).alias(name) for name in ("size", "shared", "tokens", "weights")),
+        )
+        .withColumn("family", F.array_min(F.zip_with("tokens", "weights", draw))["token"])
+        .withColumn("load", F.size("tokens") + _LOAD_PER_SET)
     )
 
 
-def _list_prefixes(threshold: Fraction, batches: Batches) -> Batches:
-    """The tokens by which a set can meet a smaller one; ``indexed`` if also a larger one."""
-    for batch in batches:
-        weights, n_tokens = ragged.from_lists(batch["weights"])
-        before = ragged.offsets_of(weights.to_numpy())
-        owners = ragged.owners_of(n_tokens)
-        room = before[np.cumsum(n_tokens)][owners] - before[:-1]
-        sizes = batch["size"].to_numpy()[owners]
-        yield (
-            batch.select(["id", "cell"])
-            .take(owners)
-            .append_column("token", batch["tokens"].flatten())
-            .append_column("indexed", pa.array(room >= least_overlap(sizes, sizes, threshold)))
-            .filter(room * threshold.denominator >= sizes * threshold.numerator)
-        )
+def _join(classes: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
+    """The findings of :func:`cells.search`: for every link, or for enough to connect the same."""
 
+    def search(housed: DataFrame, routes: DataFrame | None = None) -> DataFrame:
+        routes = routes or cells.route(housed, similarity.fraction)
+        return cells.search(housed, routes, similarity.fraction, similarity.visitors_per_task)
 
-def _sets_by_place(batches: Batches) -> Iterator[tuple[tuple, TokenSet]]:
-    for batch in batches:
-        places = zip(*batch.select(["cell", "shift", "visits"]).to_pydict().values())
-        scalars = batch.select(["id", "size", "n_copies"]).to_pydict().values()
-        lists = (
-            np.split(values.to_numpy(), np.cumsum(lengths))
-            for values, lengths in map(ragged.from_lists, (batch["tokens"], batch["weights"]))
-        )
-        yield from zip(places, map(TokenSet, *scalars, *lists))
-
-
-def _search_cells(threshold: Fraction, batches: Batches) -> Batches:
-    """Each cell's own sets arrive before its visitors."""
-    for (*_, visits), rows in groupby(_sets_by_place(batches), itemgetter(0)):
-        sets = map(itemgetter(1), rows)
-        if not visits:
-            index = SkipIndex(list(sets), threshold)
-            continue
-        for findings in batched(_findings(index, sets), 10_000):
-            yield pa.record_batch(list(zip(*findings)), _FINDINGS)
-
-
-def _findings(index: SkipIndex, visitors: Iterator[TokenSet]) -> Iterator[tuple]:
-    """A visitor is linked to each tree of the cell that it touches, and these become one tree."""
-    roots, n_links = index.ids.copy(), np.zeros(len(index.ids), np.int64)
-    for visitor in visitors:
-        found = index.similar_earlier(visitor)
-        if not len(found):
-            continue
-        n_links[found] += visitor.n_copies
-        root, *others = np.unique(roots[found]).tolist()
-        yield visitor.id, int(index.n_copies[found].sum()), root
-        for other in others:
-            yield other, 0, root
-        if others:
-            roots[np.isin(roots, others)] = root
-    for place in np.flatnonzero(n_links):
-        yield index.ids[place], n_links[place], roots[place]
+    unsettled = classes.withColumn("settled", F.lit(None).cast("long"))
+    housed = cells.house(unsettled, similarity.cell_load)
+    large = housed.where(F.col("n_cells") > _FEW_CELLS)
+    if every_link or large.isEmpty():
+        return search(housed)
+
+    # Two visits each connect most of a large family, and connected sets need not meet.
+    two_cells = F.array_distinct(F.array("cell", "first_cell")).alias("cells")
+    early = search(large, large.select("id", two_cells))
+    parts = classes.join(_components(early), "id", "left")
+    parts = parts.withColumn("component", F.coalesce("component", "id"))
+    fills_a_cell = F.when(F.sum("load") > similarity.cell_load, F.max("component"))
+    settled = parts.join(per_key(parts, ["component"], settled=fills_a_cell), "component")
+    settled = staged(settled.withColumn("family", F.coalesce("settled", "family")))
+    return early.union(search(cells.house(settled, similarity.cell_load)))
+
+
+def _components(findings: DataFrame) -> DataFrame:
+    links = findings.selectExpr("id AS a", "linked_to AS b")
+    return connected_components(links).withColumnRenamed("node", "id")
