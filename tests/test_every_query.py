@@ -35,7 +35,7 @@ NEED_TRAINING_ROWS = {
 ROWS_WITHOUT_INPUT = {
     "approx_daily_offenders": 1,
     "cleaning_step_audit": 16,
-    "import_cleaning_assets": 0,
+    "import_cleaning_assets": 42,
     "label_shares": 3,
     "load_dictionaries": 25,
     "moderate_pages_end_to_end": 3,

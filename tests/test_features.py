@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, plan_of, run_sql, table, tuples
-from threadwarden.execution import local_table
+from threadwarden.execution import fetch_if_small, local_table
 from threadwarden.functions.patterns import any_of
 from threadwarden.functions.sequences import frame_all_ids
 from threadwarden.operators import subwords
@@ -72,6 +72,16 @@ def test_pattern_of_many_keys_finds_the_longest(keys, text):
     assert (match and match[0]) == max(filter(text.startswith, keys), key=len, default=None)
 
 
+def test_wide_rows_are_measured_and_never_fetched_in_vain(spark, monkeypatch):
+    wide = spark.range(50).selectExpr("id", "repeat('x', 1000000) AS text")
+    fetched, to_arrow = [], type(wide).toArrow
+    monkeypatch.setattr(type(wide), "toArrow", lambda t: fetched.append(to_arrow(t)) or fetched[-1])
+
+    assert fetch_if_small(wide) is None
+    assert sum(rows.nbytes for rows in fetched) < 10_000
+    assert len(fetch_if_small(wide.where("id < 3"))["text"][2].as_py()) == 1_000_000
+
+
 def test_time_slices_hold_each_row_once_and_reach_the_scan(spark, odd_dir):
     archive = read_table(spark, odd_dir, "video_comments")
     early, late = map(archive.where, time_slices(archive, "fetched_at", 2))

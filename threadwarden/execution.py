@@ -35,6 +35,7 @@ _DEFAULT_LIMITS = {
     MAX_SMALL_BYTES: 16 << 20,
     MAX_BROADCAST_BYTES: 256 << 20,
 }
+_FIRST_TRY_ROWS = 8192
 _N_SALTS = 1024
 
 
@@ -43,16 +44,28 @@ def size_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
-def measure(table: DataFrame) -> tuple[int, int]:
-    """A table's number of rows, and their bytes as JSON. No row leaves the executors for this."""
-    n_bytes = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return tuple(table.agg(F.count("*"), n_bytes).first())
+def measure(table: DataFrame) -> int:
+    """The bytes of a table's rows as JSON. No row leaves the executors for this."""
+    return table.agg(F.zeroifnull(F.sum(_row_bytes()))).first()[0]
 
 
 def fetch_if_small(table: DataFrame) -> pa.Table | None:
-    """The whole table if it measures little enough to travel with a plan, else None."""
-    _, n_bytes = measure(table)
-    return table.toArrow() if n_bytes <= size_limit(table.sparkSession, MAX_SMALL_BYTES) else None
+    """The whole table if it is small enough to travel with a plan, else None.
+
+    No more bytes than that limit are ever fetched. A first try takes a few thousand rows, and only
+    those that keep within their share of it. A longer or wider table is measured as a whole.
+    """
+    max_bytes = size_limit(table.sparkSession, MAX_SMALL_BYTES)
+    measured = table.withColumn("_fits", _row_bytes() <= max_bytes // _FIRST_TRY_ROWS)
+    fitting = {name: F.when(F.col("_fits"), F.col(name)) for name in table.columns}
+    rows = measured.withColumns(fitting).limit(_FIRST_TRY_ROWS).toArrow()
+    if len(rows) < _FIRST_TRY_ROWS and all(rows["_fits"].to_pylist()):
+        return rows.drop("_fits")
+    return table.toArrow() if measure(table) <= max_bytes else None
+
+
+def _row_bytes() -> Column:
+    return F.octet_length(F.to_json(F.struct("*")))
 
 
 def join_hot_keys(rows: DataFrame, table: DataFrame, key: str, salt: Column) -> DataFrame:
@@ -61,7 +74,7 @@ def join_hot_keys(rows: DataFrame, table: DataFrame, key: str, salt: Column) ->
     A table within the small-table limit is broadcast. Otherwise each entry is repeated once for
     every ``salt`` that asks for it, and rows meet it by key and salt. Both inputs are read twice.
     """
-    if measure(table)[1] <= size_limit(table.sparkSession, MAX_SMALL_BYTES):
+    if measure(table) <= size_limit(table.sparkSession, MAX_SMALL_BYTES):
         return rows.join(F.broadcast(table), key)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), _N_SALTS))
     wanted = salted.select(key, "_salt").distinct().join(table, key).repartition(key, "_salt")

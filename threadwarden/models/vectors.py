@@ -33,12 +33,15 @@ class WordVectors:
         ).first()
         if not shortest or shortest != self.dimensions:
             raise ValueError("there must be word vectors, and all of the same length")
-        first = F.min_by("embedding", "token_id").alias("value")
-        entries = table.where("token <> ''").groupBy(F.col("token").alias("key")).agg(first)
         if n_bytes > size_limit(spark, MAX_BROADCAST_BYTES):
-            self._joined, self._shared = JoinedLookup(checkpointed(entries)), None
+            first = F.min_by("embedding", "token_id").alias("value")
+            entries = checkpointed(table.groupBy(F.col("token").alias("key")).agg(first))
+            self._joined, self._shared = JoinedLookup(entries), None
         else:
-            self._joined, self._shared = None, Shared(spark, KeyIndex(*entries.toArrow().columns))
+            fetched = table.where("token <> ''").toArrow().sort_by("token_id")
+            firsts = fetched.take(pc.index_in(fetched["token"].unique(), fetched["token"]))
+            self._joined = None
+            self._shared = Shared(spark, KeyIndex(firsts["token"], firsts["embedding"]))
 
     def embed(self, rows: DataFrame, column: str, name: str, last: int | None = None) -> DataFrame:
         """Add the vectors of the text's known words, in order: all, or the ``last`` ones."""

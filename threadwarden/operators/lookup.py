@@ -20,10 +20,10 @@ from pyspark.sql.types import ArrayType
 
 from threadwarden.execution import (
     MAX_BROADCAST_BYTES,
-    MAX_SMALL_BYTES,
     MAX_SMALL_ROWS,
     Shared,
     checkpointed,
+    fetch_if_small,
     join_hot_keys,
     measure,
     size_limit,
@@ -54,12 +54,11 @@ def lookup_from(table: DataFrame, key: Column | str, value: Column | str) -> Loo
     """The lookup that suits the table's size. Keys must be unique; null keys are ignored."""
     spark = table.sparkSession
     entries = table.select(key, value).toDF("key", "value").where("key IS NOT NULL")
-    n_rows, n_bytes = measure(entries)
-    if n_bytes > size_limit(spark, MAX_BROADCAST_BYTES):
-        return JoinedLookup(checkpointed(entries))
-    if n_rows > size_limit(spark, MAX_SMALL_ROWS) or n_bytes > size_limit(spark, MAX_SMALL_BYTES):
+    fetched = fetch_if_small(entries)
+    if fetched is None or len(fetched) > size_limit(spark, MAX_SMALL_ROWS):
+        if measure(entries) > size_limit(spark, MAX_BROADCAST_BYTES):
+            return JoinedLookup(checkpointed(entries))
         return BroadcastLookup(entries)
-    fetched = entries.toArrow()
     mapping = dict(zip(fetched["key"].to_pylist(), fetched["value"].to_pylist()))
     return InlineLookup(mapping, entries.schema["value"].dataType.simpleString())
 

@@ -1,11 +1,12 @@
 """Landed responses of the comment service: one JSON ``body`` per page of a video's listing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadwarden.execution import with_column_once
+from threadwarden.functions.arrays import bind
 from threadwarden.functions.links import video_id
-from threadwarden.functions.payloads import json_string
+from threadwarden.functions.payloads import json_string, parse_sealed, whole_object
 from threadwarden.operators.messages import with_json_object
 
 UNREADABLE, ERROR, EMPTY, OK = "unreadable", "error", "empty", "ok"
@@ -40,26 +41,38 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     keeps its ``body``. Items are read as one variant, which cannot hold an object with a repeated
     key, so the few bodies that fail are read again item by item.
     """
-    page, retried = F.coalesce("_page", "_retried"), F.col("_retried")
-    items = F.try_variant_get(F.col("_page.items"), "$", f"array<{_ITEM}>")
-    texts = F.from_json(F.when(retried.isNotNull(), F.col("body")), "items array<string>")["items"]
-    items = F.coalesce(items, F.transform(texts, lambda text: F.from_json(text, _ITEM)))
+    body, page = F.col("body"), F.col("_page")
+
+    def content(head: Column, items: Column) -> Column:
+        token = json_string(head.nextPageToken).alias("next_token")
+        comments = items.snippet.topLevelComment.snippet.alias("comments")
+        return F.when(head.isNotNull(), F.struct(head.error.alias("error"), token, comments))
+
+    def item_by_item(parsed: Column) -> Column:
+        texts = F.from_json(body, "items array<string>")["items"]
+        items = F.transform(texts, lambda text: F.from_json(text, _ITEM))
+        return content(whole_object(body, parsed), items)
+
+    at_once = content(page, F.try_variant_get(page["items"], "$", f"array<{_ITEM}>"))
+    read = F.coalesce(at_once, bind(parse_sealed(body, _HEAD), item_by_item))
     status = (
         F.when(page.isNull(), UNREADABLE)
         .when(page.error.isNotNull(), ERROR)
-        .when(F.size("comments") > 0, OK)
+        .when(F.size(page.comments) > 0, OK)
         .otherwise(EMPTY)
     )
     parsed = with_json_object(pages, "body", "_page", f"{_HEAD}, items variant")
-    parsed = parsed.withColumn("_retried", F.when(F.col("_page").isNull(), F.col("body")))
-    parsed = with_json_object(parsed, "_retried", "_retried", _HEAD)
-    comments = F.coalesce(items.snippet.topLevelComment.snippet, F.array())
     return (
-        with_column_once(parsed, "comments", comments)
-        .withColumn("_page", F.col("_page").dropFields("items"))
-        .withColumns({"status": status, "next_token": json_string(page.nextPageToken)})
-        .withColumn("body", F.when(F.col("status").isin(*_BROKEN), F.col("body")))
-        .drop("_page", "_retried")
+        with_column_once(parsed, "_page", read)
+        .withColumns(
+            {
+                "comments": F.coalesce(page.comments, F.array()),
+                "status": status,
+                "next_token": page.next_token,
+                "body": F.when(status.isin(*_BROKEN), body),
+            }
+        )
+        .drop("_page")
     )
 
 
