@@ -10,8 +10,9 @@ they are dealt out, and only one copy of the weights leaves the cluster per roun
 """
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -83,27 +84,28 @@ def train(
     check_size(sum(weight.size for weight in weights.values()))
     evaluate, best_f1 = _evaluator(dev, network, labels), -1.0
 
-    def judge(epoch: int, weights: Weights, train_scores: list[float]) -> None:
+    def conclude(epoch: int, weights: Weights, totals: np.ndarray, evaluation: Future) -> None:
         nonlocal best_f1
-        scores = evaluate(weights)
+        scores, means = evaluation.result(), (totals[:2] / totals[2]).tolist()
         f1 = epoch if scores.loss is None else round(scores.macro_f1, metrics.F1_DECIMALS)
-        record(Epoch(epoch, *train_scores, *scores, saved=f1 > best_f1), weights)
+        record(Epoch(epoch, *means, *scores, saved=f1 > best_f1), weights)
         best_f1 = max(best_f1, f1)
 
-    # An epoch is judged while the next one is trained.
-    with ThreadPoolExecutor(1) as aside:
-        judging = None
+    # Three epochs are under way at once: one is trained, one evaluated and one recorded.
+    in_session, pending = inheritable_thread_target(spark), deque()
+    with ThreadPoolExecutor(1) as evaluating, ThreadPoolExecutor(1) as recording:
         for epoch in range(1, schedule.epochs + 1):
             totals = np.zeros(3)
             for round_no, shards in enumerate(rounds):
                 descend = partial(_descend, network, schedule, epoch, round_no)
                 weights, sums = _run_round(shards, weights, descend)
                 totals += sums
-            if judging:
-                judging.result()
-            means = (totals[:2] / totals[2]).tolist()
-            judging = aside.submit(inheritable_thread_target(spark)(judge), epoch, weights, means)
-        judging.result()
+            scores = evaluating.submit(in_session(evaluate), weights)
+            pending.append(recording.submit(in_session(conclude), epoch, weights, totals, scores))
+            if len(pending) > 2:
+                pending.popleft().result()
+        for last in pending:
+            last.result()
 
 
 def _deal_out(examples: DataFrame, schedule: Schedule) -> tuple[list[DataFrame], DataFrame]:
