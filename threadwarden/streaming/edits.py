@@ -1,7 +1,8 @@
 """A stream of sightings as the changes that they make to each comment's current version."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -14,6 +15,8 @@ from threadwarden.functions.payloads import to_payload
 from threadwarden.operators.versions import VERSION, with_updated_time
 
 _TIMES = ("updated_time", "fetched_at")
+# A call into Python costs as much as a hundred versions, so 2^7 neighbouring ids share a state.
+_SHARED_ID_BITS = 7
 
 
 def version_changes(sightings: DataFrame) -> DataFrame:
@@ -29,11 +32,12 @@ def version_changes(sightings: DataFrame) -> DataFrame:
     )
     changes = (
         seen.mapInArrow(_greatest_in_batch, seen.schema)
-        .groupBy("comment_id")
+        .withColumn("ids", F.shiftright("comment_id", _SHARED_ID_BITS))
+        .groupBy("ids")
         .applyInPandasWithState(
             _replace_if_newer,
             outputStructType="comment_id bigint, version string, n bigint",
-            stateStructType="version string",
+            stateStructType="current map<bigint, string>",
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
@@ -47,21 +51,28 @@ def _rank(version: str) -> list[tuple]:
     return [(value is not None, value) for value in json.loads(version).values()]
 
 
+def _greatest(sightings: Iterable[tuple[int, str]]) -> dict[int, str]:
+    greatest = {}
+    for comment_id, version in sightings:
+        if greatest.setdefault(comment_id, version) != version:
+            greatest[comment_id] = max(greatest[comment_id], version, key=_rank)
+    return greatest
+
+
 def _greatest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        greatest = {}
-        for comment_id, version in zip(*batch.to_pydict().values()):
-            if greatest.setdefault(comment_id, version) != version:
-                greatest[comment_id] = max(greatest[comment_id], version, key=_rank)
+        greatest = _greatest(zip(*batch.to_pydict().values()))
         yield pa.record_batch([list(greatest), list(greatest.values())], batch.schema)
 
 
 def _replace_if_newer(
-    key: tuple, sightings: Iterator[pd.DataFrame], state: GroupState
+    _: tuple, sightings: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    old = list(state.get) if state.exists else []
-    new = max([*old, *(max(rows["version"], key=_rank) for rows in sightings)], key=_rank)
-    if new not in old:
-        state.update((new,))
-        changes = [(*key, new, 1), *((*key, version, -1) for version in old)]
+    old = state.get[0] if state.exists else {}
+    seen = (zip(rows["comment_id"].tolist(), rows["version"]) for rows in sightings)
+    current = _greatest(chain(old.items(), chain.from_iterable(seen)))
+    changes = [(*version, 1) for version in current.items() - old.items()]
+    changes += [(*version, -1) for version in old.items() - current.items()]
+    if changes:
+        state.update((current,))
         yield pd.DataFrame(changes, columns=["comment_id", "version", "n"])
