@@ -15,11 +15,21 @@ from threadwarden.llm import ragged
 # Rows of a few numbers each that a join may send to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# The most text that Python gets at once. Spark's own default is ten times as much.
+BATCH_BYTES = 6 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
-    """``doc_id`` as a bigint, ``text`` with null as empty, and the other columns named."""
+    """``doc_id`` as a bigint, ``text`` with null as empty, and the other columns named.
+
+    These rows are bound for Python tasks, where the JVM and the worker each hold several copies of
+    a batch. So a session that has no limit of its own on Arrow batches gets :data:`BATCH_BYTES`.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
@@ -62,6 +72,7 @@ def chunks(batches: Batches, max_bytes: int = 1 << 20, column: str = "text") ->
         n_bytes = pc.binary_length(batch[column]).to_numpy()
         starts, lengths = ragged.runs((np.cumsum(n_bytes) - n_bytes) // max_bytes)
         yield from map(batch.slice, starts, lengths)
+        pa.default_memory_pool().release_unused()
 
 
 def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from threadwarden.execution import fetch_at_most, spread
 from threadwarden.functions.arrays import constant_map, value_in
 from threadwarden.llm import ragged
-from threadwarden.llm.corpus import Batches, chunks, texts_of, without_documents
+from threadwarden.llm.corpus import BATCH_BYTES, Batches, chunks, texts_of, without_documents
 from threadwarden.llm.gru import PADDING, BiGru
 
 UNDETERMINED = "und"
@@ -93,13 +93,16 @@ class LanguageIdentifier:
         )
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The documents without those that are undetermined or score below ``min_score``."""
+        """The documents without those that are undetermined or score below ``min_score``.
+
+        Rows that share an id, or have none, stay or go together.
+        """
         rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
         return without_documents(docs, self.identify(docs).where(rejected))
 
     def _pool(self, batches: Batches) -> Batches:
         n_labels = len(self.network.bias)
-        for chunk in chunks(batches, 4 << 20):
+        for chunk in chunks(batches, BATCH_BYTES):
             data, n_bytes = ragged.from_binary(chunk["text"])
             n_windows, filled = ragged.pieces(n_bytes, self.window_bytes)
             windows = _padded(data, filled, self.window_bytes)

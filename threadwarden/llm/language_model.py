@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 
 from threadwarden.execution import Shared, spread, staged
 from threadwarden.llm import ragged
-from threadwarden.llm.corpus import Batches, chunks, one_row_per_id, texts_of
+from threadwarden.llm.corpus import BATCH_BYTES, Batches, chunks, one_row_per_id, texts_of
 from threadwarden.llm.hmm import Hmm
 from threadwarden.llm.words import split_words
 
 _END, _RARE, _FIRST_WORD = 0, 1, 2
-_TEXT_BYTES_AT_ONCE = 6 << 20
 _ENCODED = "doc_id long, learns boolean, symbols binary, log_counts double, unlisted array<string>"
 
 
@@ -136,7 +135,7 @@ class _Vocabulary:
 
 
 def _count(batches: Batches) -> Batches:
-    for chunk in chunks(batches, _TEXT_BYTES_AT_ONCE):
+    for chunk in chunks(batches, BATCH_BYTES):
         words, _ = split_words(pc.ascii_lower(chunk["text"]))
         yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
         yield pa.record_batch({"word": [""], "n": [len(chunk)]})
@@ -149,7 +148,7 @@ def _encode(shared: Shared, batches: Batches) -> Batches:
     log_ends = np.log10(vocabulary.symbol_mass[_END])
     symbol_of = np.full(n_listed + 1, _RARE, np.uint16)
     symbol_of[: n_symbols - _FIRST_WORD] = np.arange(_FIRST_WORD, n_symbols)
-    for chunk in chunks(batches, _TEXT_BYTES_AT_ONCE):
+    for chunk in chunks(batches, BATCH_BYTES):
         words, n_words = split_words(pc.ascii_lower(chunk["text"]))
         ranks = pc.index_in(words, vocabulary.words).fill_null(n_listed).to_numpy()
         unlisted = ranks == n_listed
@@ -222,7 +221,7 @@ def _expected_counts(model: Hmm, piece: int, symbols: np.ndarray, lengths: np.nd
 
 
 def _score(model: Hmm, batches: Batches) -> Batches:
-    for chunk in chunks(batches, 16 << 20, "symbols"):
+    for chunk in chunks(batches, BATCH_BYTES, "symbols"):
         symbols, lengths = ragged.from_binary(chunk["symbols"], np.uint16)
         yield (
             chunk.drop_columns(["symbols"])

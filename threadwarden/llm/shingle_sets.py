@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadwarden.llm import ragged
-from threadwarden.llm.corpus import Batches, Corpus, chunks
+from threadwarden.llm.corpus import BATCH_BYTES, Batches, Corpus, chunks
 from threadwarden.llm.skew import shuffle_partitions
 from threadwarden.llm.words import RollingHash, hash_words, mix, split_words
 
@@ -125,7 +125,7 @@ def _post(
 
     Entries that are already final travel along, so that the texts are read only once.
     """
-    for chunk in chunks(batches, 4 << 20):
+    for chunk in chunks(batches, BATCH_BYTES):
         doc_ids = chunk["doc_id"].to_numpy()
         shingles, owners = distinct_shingles(chunk["text"], n_words)
         is_common = pc.is_in(shingles, common).to_numpy(zero_copy_only=False)

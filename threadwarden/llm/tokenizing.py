@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 from threadwarden.llm import ragged
 from threadwarden.llm.words import hash_words, is_space
 
-_MEMORY_BYTES = 64 << 20
-_MEMORY_SLOTS = 1 << 23
+_MEMORY_BYTES = 40 << 20
+_MEMORY_SLOTS = 1 << 22
 _WORDS_PER_CALL = 128
 
 # The last but one UTF-8 byte of every white space character beyond ASCII.
