@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from threadwarden.execution import spread, staged
 from threadwarden.llm import ragged
 
-# Rows of a few numbers each that a join may send to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+# Rows of a few numbers each that a join may send to every executor: about 50 MB as a hash table.
+MAX_BROADCAST_ROWS = 400_000
 
 # The most text that Python gets at once. Spark's own default is ten times as much.
 BATCH_BYTES = 6 << 20
