@@ -7,7 +7,8 @@ An assistant turn may hold calls and a tool turn results, each a JSON object bet
 
 Results are hash-joined to calls by conversation and id. The calls of a turn are sorted so that each
 follows those it depends on, and their results follow the turn in that order, wherever they were
-logged. Everything is built-in expressions, and a conversation is never gathered in one task.
+logged. Everything is built-in expressions. A conversation is never gathered in one task, and the
+spoken texts move once, to meet their place in the order.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +47,10 @@ def format_conversations(turns: DataFrame, tools: DataFrame) -> DataFrame:
     null role is ``unknown``. The greatest schema stands for a repeated tool name, and one that is
     null or unreadable allows anything. Other columns are ignored.
     """
-    turns = _distinct_turns(turns)
+    turns = _keyed(turns)
+    keys = staged(turns.groupBy("conv_id", "turn", "role").agg(F.count("*").alias("n_copies")))
+    if not keys.where("n_copies > 1").isEmpty():
+        turns = staged(turns.distinct())
     calls = staged(_validated(_calls(turns), tools))
     results = staged(_results(turns))
     # The first call and the first result with an id are each other's partners.
@@ -54,12 +58,11 @@ def format_conversations(turns: DataFrame, tools: DataFrame) -> DataFrame:
     first_results = per_key(results.dropna(subset="id"), ["link"], result_at=F.min("at"))
     partners = staged(first_calls.join(first_results.hint("shuffle_hash"), "link", "full"))
 
-    messages = _spoken_messages(turns, _linked_calls(calls, partners))
-    messages = staged(messages.unionByName(_result_messages(results, partners)))
+    slots = _spoken_slots(keys, _linked_calls(calls, partners))
+    slots = slots.unionByName(_result_messages(results, partners), allowMissingColumns=True)
     section = F.floor(F.col("at.turn.number") / _TURNS_PER_STRETCH)
-    return with_total_before(messages, "position", F.lit(1), "conv_id", section, ["at"]).select(
-        "conv_id", "position", "role", "message", "problems"
-    )
+    placed = with_total_before(staged(slots), "position", F.lit(1), "conv_id", section, ["at"])
+    return _with_texts(placed, turns)
 
 
 def canonical_json(**members: Column) -> Column:
@@ -67,14 +70,13 @@ def canonical_json(**members: Column) -> Column:
     return F.to_json(F.struct(*(members[name].alias(name) for name in sorted(members))))
 
 
-def _distinct_turns(turns: DataFrame) -> DataFrame:
+def _keyed(turns: DataFrame) -> DataFrame:
     """``turn`` becomes a key within the conversation that also orders it."""
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     number = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
     key = F.struct(number.alias("number"), F.xxhash64(role, text).alias("tie"))
-    keyed = turns.select("conv_id", key.alias("turn"), role.alias("role"), text.alias("text"))
-    return staged(keyed.distinct())
+    return turns.select("conv_id", key.alias("turn"), role.alias("role"), text.alias("text"))
 
 
 def _member(name: str, data_type: str, block: Column | None = None) -> Column:
@@ -241,24 +243,30 @@ def _linked_calls(calls: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def _spoken_messages(turns: DataFrame, calls: DataFrame) -> DataFrame:
+def _spoken_slots(keys: DataFrame, calls: DataFrame) -> DataFrame:
     key = F.struct("conv_id", "turn").alias("key")
-    message = canonical_json(
+    problems = F.coalesce("problems", F.array()).alias("problems")
+    return (
+        keys.where("role != 'tool'")
+        .select(key, "*")
+        .join(calls.select(key, "calls", "problems"), "key", "left")
+        .select("conv_id", _at(F.col("turn"), F.lit(0)), "role", "calls", problems)
+    )
+
+
+def _with_texts(placed: DataFrame, turns: DataFrame) -> DataFrame:
+    """Serialise the spoken messages; results are serialised already."""
+    own_slot = F.struct("conv_id", _at(F.col("turn"), F.lit(0))).alias("slot")
+    spoken = canonical_json(
         role=F.col("role"),
         content=F.when(F.col("calls").isNull(), F.col("text")).otherwise(_outside(_CALL)),
         tool_calls=F.transform("calls", lambda call: F.parse_json(call)),
     )
     return (
-        turns.where("role != 'tool'")
-        .select(key, "*")
-        .join(calls.select(key, "calls", "problems"), "key", "left")
-        .select(
-            "conv_id",
-            _at(F.col("turn"), F.lit(0)),
-            "role",
-            message.alias("message"),
-            F.coalesce("problems", F.array()).alias("problems"),
-        )
+        placed.withColumn("slot", F.struct("conv_id", "at"))
+        .join(turns.where("role != 'tool'").select(own_slot, "text"), "slot", "left")
+        .withColumn("message", F.coalesce("message", spoken))
+        .select("conv_id", "position", "role", "message", "problems")
     )
 
 
