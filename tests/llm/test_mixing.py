@@ -119,6 +119,12 @@ def test_whole_documents_come_unchanged_in_shuffled_shards(spark, rows):
         assert sum(a != b for a, b in zip(sources, sources[1:])) > len(sources) / 4 > 5
 
 
+def test_a_larger_mix_gets_more_shards_of_the_same_size(spark):
+    docs = frame(spark, [(i, "four words each time", "ab"[i % 2]) for i in range(2000)], SOURCED)
+    mix = Mix.plan(docs, Recipe((1, 1), block_words=8, shard_words=80))
+    assert_same_rows(mix.draws.groupBy("shard").sum("taken"), [(i, 80) for i in range(100)])
+
+
 @pytest.mark.parametrize("given", [[], [(1, None, None), (2, " ", "a")]])
 def test_no_words_give_an_empty_mix(spark, given):
     mix = Mix.plan(frame(spark, given, SOURCED), Recipe((1, 2, 3), n_shards=2))

@@ -10,6 +10,7 @@
 Only ids and sizes move until the texts are fetched, and no source is ever sorted in one task.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ MAX_SOURCES = 10_000
 # A prime above any quota, so that multiplying by it permutes the numbers modulo the quota.
 _PRIME = (1 << 61) - 1
 _DOCS_PER_STRETCH = 100_000
+_MIN_SHARDS = 64
 
 
 @dataclass(frozen=True)
@@ -37,15 +39,19 @@ class Recipe:
     over the sources in code point order, null last. The mix has ``share`` of the corpus's words.
     With ``whole_documents`` a source stops at the document border nearest to its target; otherwise
     its last document is cut, and the target is met to the word.
+
+    One task shuffles one shard. Unless ``n_shards`` fixes their number, it grows with the mix, so
+    that a shard has about ``shard_words`` at most.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     share: float = 1.0
     max_epochs: int = 3
     whole_documents: bool = True
-    n_shards: int = 64
+    n_shards: int | None = None
     block_words: int = 2048
     seed: int = 0
+    shard_words: int = 20_000_000
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -105,14 +111,15 @@ class Mix:
         )
         named = F.broadcast(sources.withColumnRenamed("source", "name"))
         sizes = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-        n_docs = sources.agg(F.zeroifnull(F.max("n_docs"))).first()[0]
+        n_docs, total = sources.agg(*map(F.zeroifnull, (F.max("n_docs"), F.sum("n_words")))).first()
+        n_shards = recipe.n_shards or max(math.ceil(total / recipe.shard_words), _MIN_SHARDS)
         draws = (
             _stream(sizes, n_docs, recipe)
-            .join(_block_shards(sources, recipe), ["source_no", "block"])
+            .join(_block_shards(sources, n_shards, recipe.seed), ["source_no", "block"])
             .withColumn("shuffle_key", F.xxhash64(F.lit(recipe.seed), "shard", "doc_id", "epoch"))
             .select("doc_id", "epoch", "taken", "shard", "shuffle_key")
         )
-        return cls(docs, sizes, draws, recipe.n_shards)
+        return cls(docs, sizes, draws, n_shards)
 
     def usage(self) -> DataFrame:
         """Per document: ``size``, its source's ``source_size`` and ``target``, the words ``taken``
@@ -182,13 +189,13 @@ def _stream(sizes: DataFrame, n_docs: int, recipe: Recipe) -> DataFrame:
     )
 
 
-def _block_shards(sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _block_shards(sources: DataFrame, n_shards: int, seed: int) -> DataFrame:
     """The shard of every block. An affine map modulo the quota permutes a source's slots."""
     in_order = F.sort_array(F.collect_list(F.struct("source_no", "quota")))
     root = sources.agg(in_order["quota"].alias("quotas"))
-    stretches = split_quotas(root, recipe.n_shards, recipe.seed)
+    stretches = split_quotas(root, n_shards, seed)
     slots = F.sequence("first", F.col("first") + F.col("count") - 1)
-    shift = F.xxhash64("source_no", F.lit(recipe.seed))
+    shift = F.xxhash64("source_no", F.lit(seed))
     block = F.pmod(F.col("slot").cast("decimal(17)") * _PRIME + shift, F.col("quota"))
     return (
         stretches.where("count > 0")
