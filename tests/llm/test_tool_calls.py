@@ -66,6 +66,7 @@ CONVERSATIONS = {
     ],
     5: [("user", call("quoted")), ("assistant", "x" * 1_000_000), ("tool", None)],
     6: [("user", str(turn)) for turn in range(500)],
+    8: [("assistant", call("far")), *[("user", "Well?")] * 150, ("tool", result("far"))] * 2,
     None: [("assistant", call("a")), ("tool", result("a"))],
 }
 
@@ -79,6 +80,7 @@ def formatted(spark):
         for number, turn in enumerate(turns, start=-1)
     ]
     rows += [*rows[:4], (7, None, None, None), (7, 1, "user", "tie"), (7, 1, "user", "other")]
+    rows += [(9, 5, "user", "numbered"), *((9, None, "user", str(i)) for i in range(300))]
     tools = [("weather", json.dumps(SCHEMA)), ("weather", None), ("any", "{cut"), (None, "{}")]
     messages = format_conversations(frame(spark, rows, TURNS), frame(spark, tools, TOOLS))
     by_conversation = defaultdict(list)
@@ -171,5 +173,17 @@ def test_odd_turns(formatted):
     assert [problems for _, problems in formatted[None]] == [[], []]
 
 
+def test_a_result_follows_its_call_across_a_long_conversation(formatted):
+    roles = [json.loads(message)["role"] for message, _ in formatted[8]]
+    assert roles == ["assistant", "tool", *["user"] * 150, "assistant", *["user"] * 150, "tool"]
+    problems = {place: found for place, (_, found) in enumerate(formatted[8]) if found}
+    assert problems == {152: ["far: duplicate_id"], 303: ["far: duplicate_result"]}
+
+
+def test_turns_without_a_number_all_come_last(formatted):
+    first, *others = (json.loads(message)["content"] for message, _ in formatted[9])
+    assert first == "numbered" and sorted(map(int, others)) == list(range(300))
+
+
 def test_empty_tables(spark):
     assert tuples(format_conversations(frame(spark, [], TURNS), frame(spark, [], TOOLS))) == []

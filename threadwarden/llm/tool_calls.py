@@ -7,24 +7,28 @@ An assistant turn may hold calls and a tool turn results, each a JSON object bet
 
 Results are hash-joined to calls by conversation and id. The calls of a turn are sorted so that each
 follows those it depends on, and their results follow the turn in that order, wherever they were
-logged. Everything is built-in expressions. A conversation is never gathered in one task, and the
-spoken texts move once, to meet their place in the order.
+logged. Everything is built-in expressions. A conversation is never gathered in one task: it is put
+together in sections of a few turns. Spoken texts and calls are shuffled once, to their section.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadwarden.execution import staged, with_column_once
 from threadwarden.functions.arrays import bind
 from threadwarden.llm.json_schema import json_type, violations
-from threadwarden.llm.skew import per_key, with_total_before
 
 MAX_BROADCAST_TOOL_BYTES = 16 << 20
 
 # A block without its closing tag runs to the end of the turn.
 _CALL = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
 _RESULT = r"(?s)<tool_result>(.*?)(?:</tool_result>|\z)"
-_TURNS_PER_STRETCH = 64
+_NO_NUMBER = (1 << 63) - 1
+# A section has 64 turn numbers. Turns without one are dealt to 1,024 sections by their hash.
+_NUMBER_BITS, _HASH_BITS = 6, 10
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 def format_conversations(turns: DataFrame, tools: DataFrame) -> DataFrame:
@@ -52,17 +56,20 @@ def format_conversations(turns: DataFrame, tools: DataFrame) -> DataFrame:
     if not keys.where("n_copies > 1").isEmpty():
         turns = staged(turns.distinct())
     calls = staged(_validated(_calls(turns), tools))
-    results = staged(_results(turns))
-    # The first call and the first result with an id are each other's partners.
-    first_calls = per_key(calls.dropna(subset="id"), ["link"], call_at=F.min("at"))
-    first_results = per_key(results.dropna(subset="id"), ["link"], result_at=F.min("at"))
-    partners = staged(first_calls.join(first_results.hint("shuffle_hash"), "link", "full"))
-
-    slots = _spoken_slots(keys, _linked_calls(calls, partners))
-    slots = slots.unionByName(_result_messages(results, partners), allowMissingColumns=True)
-    section = F.floor(F.col("at.turn.number") / _TURNS_PER_STRETCH)
-    placed = with_total_before(staged(slots), "position", F.lit(1), "conv_id", section, ["at"])
-    return _with_texts(placed, turns)
+    linked = staged(_linked(calls, staged(_results(turns))))
+
+    own_slot = _at(F.col("turn"), F.lit(0))
+    spoken = turns.where("role != 'tool'").select("conv_id", own_slot, "role", "text")
+    answers = linked.where("kind = 'result'")
+    slots = _union(keys.where("role != 'tool'").select("conv_id", own_slot), answers)
+    note = F.struct("at.step", "call", "problems").alias("note")
+    is_answer = F.col("kind") == "result"
+    slot = F.when(is_answer, F.col("at")).otherwise(_at(F.col("at.turn"), F.lit(0)))
+    tool_use = _union(calls, linked).select(
+        "conv_id", slot.alias("at"), F.when(is_answer, "tool").alias("role"), "message", note
+    )
+    parts = _union(spoken, tool_use).withColumn("section", _section())
+    return _messages(_union(parts, _section_starts(slots)))
 
 
 def canonical_json(**members: Column) -> Column:
@@ -74,7 +81,7 @@ def _keyed(turns: DataFrame) -> DataFrame:
     """``turn`` becomes a key within the conversation that also orders it."""
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    number = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(_NO_NUMBER))
     key = F.struct(number.alias("number"), F.xxhash64(role, text).alias("tie"))
     return turns.select("conv_id", key.alias("turn"), role.alias("role"), text.alias("text"))
 
@@ -88,6 +95,17 @@ def _at(turn: Column, step: Column) -> Column:
     return F.struct(turn.alias("turn"), step.alias("step")).alias("at")
 
 
+def _section() -> Column:
+    """A number that cuts a conversation into short pieces, and never falls along ``at``."""
+    number, tie = F.col("at.turn.number"), F.col("at.turn.tie")
+    by_hash = F.shiftright(tie, 64 - _HASH_BITS) + (1 << _HASH_BITS)
+    return F.shiftright(number, _NUMBER_BITS) + F.when(number == _NO_NUMBER, by_hash).otherwise(0)
+
+
+def _union(*tables: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def _link(call_id: Column) -> Column:
     return F.struct("conv_id", call_id.alias("id")).alias("link")
 
@@ -151,7 +169,6 @@ def _calls(turns: DataFrame) -> DataFrame:
             "id",
             "depends_on",
             "cycle",
-            _link(F.col("id")),
             _member("name", "string").alias("name"),
             F.coalesce(arguments, unquoted, given).alias("arguments"),
         )
@@ -180,7 +197,7 @@ def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
         depends_on=F.when(F.size("depends_on") > 0, F.col("depends_on")),
     )
     return calls.join(schemas.select("name", schema.alias("schema")), "name", "left").select(
-        "conv_id", "at", "id", "link", "depends_on", call.alias("call"), problems.alias("problems")
+        "conv_id", "at", "id", "depends_on", call.alias("call"), problems.alias("problems")
     )
 
 
@@ -200,7 +217,6 @@ def _results(turns: DataFrame) -> DataFrame:
             "conv_id",
             _at(F.col("turn"), F.col("pos") + 1),
             "id",
-            _link(F.col("id")),
             canonical_json(
                 role=F.lit("tool"),
                 tool_call_id=F.col("id"),
@@ -214,74 +230,79 @@ def _outside(block_pattern: str) -> Column:
     return F.btrim(F.regexp_replace("text", block_pattern, ""), F.lit(" \t\r\n"))
 
 
-def _linked_calls(calls: DataFrame, partners: DataFrame) -> DataFrame:
-    """Per assistant turn: its ``calls`` in order, and their ``problems``."""
-    partners = partners.hint("shuffle_hash")
-    is_first = F.col("call_at") == F.col("at")
-    unlinked = _problems(
-        F.col("id"), duplicate_id=~is_first, no_result=is_first & F.col("result_at").isNull()
-    )
-    linked = calls.join(partners, "link", "left").select(
-        "conv_id", "at", "call", F.concat("problems", unlinked).alias("problems")
-    )
-    unmet = (
-        calls.withColumn("needed", F.explode("depends_on"))
-        .select("conv_id", "at", "id", _link(F.col("needed")))
-        .join(partners, "link", "left")
-        .where(F.col("call_at").isNull() | (F.col("call_at.turn") > F.col("at.turn")))
-        .withColumn("problems", _problems(F.col("id"), unknown_dependency=F.lit(True)))
-        .select("conv_id", "at", "problems")
+def _linked(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Every result at the place where it belongs, and the calls whose links have ``problems``.
+
+    The first call and the first result with an id are each other's partners. One more hash join
+    tells that to all that mention the id: by ``kind``, a call, a call's need or a result.
+    """
+
+    def firsts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.dropna(subset="id").groupBy(_link(F.col("id"))).agg(F.min("at").alias(name))
+
+    def mentions(kind: str, rows: DataFrame, of: str, *others: str) -> DataFrame:
+        return rows.select(_link(F.col(of)), "at", "id", F.lit(kind).alias("kind"), *others)
+
+    answered = firsts(results, "result_at").hint("shuffle_hash")
+    partners = firsts(calls, "call_at").join(answered, "link", "full")
+    at, call_at, result_at, kind = map(F.col, ("at", "call_at", "result_at", "kind"))
+    is_partner = (kind == "result") & (at == result_at)
+    problems = _problems(
+        F.col("id"),
+        duplicate_id=(kind == "call") & (at != call_at),
+        no_result=(kind == "call") & (at == call_at) & result_at.isNull(),
+        unknown_dependency=(kind == "need") & (call_at.isNull() | (call_at["turn"] > at["turn"])),
+        unreadable=(kind == "result") & F.col("id").isNull(),
+        duplicate_result=(kind == "result") & (at != result_at),
+        no_call=is_partner & call_at.isNull(),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("at.step", "call", "problems")))
     return (
-        linked.unionByName(unmet, allowMissingColumns=True)
-        .groupBy("conv_id", F.col("at.turn").alias("turn"))
-        .agg(
-            F.array_compact(in_order["call"]).alias("calls"),
-            F.array_distinct(F.flatten(in_order["problems"])).alias("problems"),
+        _union(
+            mentions("call", calls, "id"),
+            mentions("need", calls.withColumn("needed", F.explode("depends_on")), "needed"),
+            mentions("result", results, "id", "message"),
         )
+        .join(partners.hint("shuffle_hash"), "link", "left")
+        .withColumns({"problems": problems, "at": F.coalesce(F.when(is_partner, call_at), at)})
+        .where((kind == "result") | (F.size("problems") > 0))
+        .select("link.conv_id", "at", "kind", "message", "problems")
     )
 
 
-def _spoken_slots(keys: DataFrame, calls: DataFrame) -> DataFrame:
-    key = F.struct("conv_id", "turn").alias("key")
-    problems = F.coalesce("problems", F.array()).alias("problems")
+def _section_starts(slots: DataFrame) -> DataFrame:
+    """For all but a conversation's first section, the number of messages before it."""
+    earlier = Window.partitionBy("conv_id").orderBy("section").rowsBetween(*_EARLIER)
     return (
-        keys.where("role != 'tool'")
-        .select(key, "*")
-        .join(calls.select(key, "calls", "problems"), "key", "left")
-        .select("conv_id", _at(F.col("turn"), F.lit(0)), "role", "calls", problems)
+        slots.groupBy("conv_id", _section().alias("section"))
+        .count()
+        .select("conv_id", "section", F.sum("count").over(earlier).alias("n_before"))
+        .where("n_before > 0")
     )
 
 
-def _with_texts(placed: DataFrame, turns: DataFrame) -> DataFrame:
-    """Serialise the spoken messages; results are serialised already."""
-    own_slot = F.struct("conv_id", _at(F.col("turn"), F.lit(0))).alias("slot")
+def _messages(parts: DataFrame) -> DataFrame:
+    """Merge the parts of each message, number it, and serialise it unless it is a result.
+
+    A section's start has no ``at``, so it sorts first, where it counts for all earlier messages.
+    """
+    notes = F.sort_array(F.collect_list("note"))
+    earlier = Window.partitionBy("conv_id", "section").orderBy("at").rowsBetween(*_EARLIER)
+    has_calls = F.size("calls") > 0
     spoken = canonical_json(
         role=F.col("role"),
-        content=F.when(F.col("calls").isNull(), F.col("text")).otherwise(_outside(_CALL)),
-        tool_calls=F.transform("calls", lambda call: F.parse_json(call)),
+        content=F.when(has_calls, _outside(_CALL)).otherwise(F.col("text")),
+        tool_calls=F.when(has_calls, F.transform("calls", lambda call: F.parse_json(call))),
     )
     return (
-        placed.withColumn("slot", F.struct("conv_id", "at"))
-        .join(turns.where("role != 'tool'").select(own_slot, "text"), "slot", "left")
+        parts.repartition("conv_id", "section")
+        .groupBy("conv_id", "section", "at")
+        .agg(
+            *(F.max(name).alias(name) for name in ("role", "text", "message", "n_before")),
+            F.array_compact(notes["call"]).alias("calls"),
+            F.array_distinct(F.flatten(notes["problems"])).alias("problems"),
+        )
+        .withColumn("position", F.zeroifnull(F.sum(F.coalesce("n_before", F.lit(1))).over(earlier)))
+        .where(F.col("at").isNotNull())
         .withColumn("message", F.coalesce("message", spoken))
         .select("conv_id", "position", "role", "message", "problems")
     )
-
-
-def _result_messages(results: DataFrame, partners: DataFrame) -> DataFrame:
-    is_first = F.col("result_at") == F.col("at")
-    problems = _problems(
-        F.col("id"),
-        unreadable=F.col("id").isNull(),
-        duplicate_result=~is_first,
-        no_call=is_first & F.col("call_at").isNull(),
-    )
-    return results.join(partners.hint("shuffle_hash"), "link", "left").select(
-        "conv_id",
-        F.coalesce(F.when(is_first, F.col("call_at")), "at").alias("at"),
-        F.lit("tool").alias("role"),
-        "message",
-        problems.alias("problems"),
-    )
