@@ -8,6 +8,9 @@ Buckets are dealt into cells of a bounded size, and a cell that one bucket overf
 slices. A query visits only the cells of the buckets that it probes. There its candidates are ranked
 by their exact inner product, and Spark merges the best of all tables and cells.
 
+Copies are never compared pair by pair. Equal queries are asked once and share the answer. Equal
+vectors tie, so those with the ``k + 1`` smallest ids stand for all; no other can be in an answer.
+
 Nothing about the data is assumed. A bounded sample of the queries is answered by brute force
 against all rows; the slot width and number of probes are the least that reach the wanted recall.
 """
@@ -24,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadwarden.execution import staged
+from threadwarden.execution import join_hot_keys, staged
 from threadwarden.llm import ragged
 from threadwarden.llm.corpus import Batches
 from threadwarden.llm.hashing import PStableTables
@@ -51,9 +54,10 @@ class Probing:
 
 @dataclass(frozen=True)
 class Index:
-    """Calibrated tables over the usable vectors, and their recall on the sample."""
+    """Tables calibrated for the ``k`` nearest vectors, and their recall on the sample."""
 
     vectors: DataFrame
+    k: int
     n_vectors: int
     n_dimensions: int
     tables: PStableTables
@@ -72,8 +76,9 @@ class Index:
             F.count("*").alias("n_vectors"), F.max(_norm(F.col("embedding")))
         )
         commonest = shapes.orderBy(F.desc("n_vectors"), "n").first()
-        n_dimensions, n_vectors, max_norm = commonest or (1, 0, 1.0)
-        vectors = vectors.where(F.size("embedding") == n_dimensions)
+        n_dimensions, n_rows, max_norm = commonest or (1, 0, 1.0)
+        vectors, n_spare = _first_copies(vectors.where(F.size("embedding") == n_dimensions), k + 1)
+        n_vectors = n_rows - n_spare
         sample = (
             _usable(queries)
             .where(F.size("embedding") == n_dimensions)
@@ -98,17 +103,32 @@ class Index:
             tables, n_probes, recall = _calibrated(
                 tables, asking, truth["query"].to_numpy(), sought, probing.recall
             )
-        return cls(vectors, n_vectors, n_dimensions, tables, max_norm, n_probes, recall, probing)
+        return cls(vectors, k, n_vectors, n_dimensions, tables, max_norm, n_probes, recall, probing)
 
     def usable(self, queries: DataFrame) -> DataFrame:
         """The queries that can take part."""
         return _usable(queries).where(F.size("embedding") == self.n_dimensions)
 
-    def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the nearest vectors found."""
+    def search(self, queries: DataFrame) -> DataFrame:
+        """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the nearest vectors found.
+
+        The queries must be :meth:`usable`.
+        """
+        asked = staged(queries.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
+        # One more than wanted, since a query's own id may be among them.
+        best = _merged(self._probe(asked.select("vec_id", "embedding"), self.k + 1), self.k + 1)
+        answers = staged(asked.join(best, "vec_id").drop("vec_id"))
+        others = F.filter("best", lambda found: found["id"] != F.col("vec_id"))
+        return (
+            join_hot_keys(queries, answers, "embedding", salt=F.col("vec_id"))
+            .select(F.col("vec_id").alias("query_id"), F.posexplode(F.slice(others, 1, self.k)))
+            .selectExpr("query_id", "pos + 1 AS rank", "col.id AS vec_id", "col.score")
+        )
+
+    def _probe(self, queries: DataFrame, k: int) -> DataFrame:
+        """The ``k`` best candidates from each slice that a query visits."""
         cell_rows = max(self.probing.cell_bytes // (8 * self.n_dimensions), 1)
         n_cells = max(2 * self.n_vectors * self.probing.n_tables // cell_rows, _MIN_CELLS)
-        queries = self.usable(queries)
         entries = _dealt(self.vectors, partial(_enter, self.tables, self.max_norm, n_cells))
         visits = _dealt(queries, partial(_visit, self.tables, self.n_probes, n_cells))
         slices = staged(
@@ -126,14 +146,13 @@ class Index:
             .withColumn("visits", F.lit(True))
         )
         task = (F.col("cell") + F.col("slice")).cast("int")
-        found = (
+        return (
             entries.unionByName(visits)
             .drop("n_slices")
             .repartitionById(shuffle_partitions(queries.sparkSession), task)
             .sortWithinPartitions("cell", "slice", "visits")
             .mapInArrow(partial(_rerank, k), _FOUND)
         )
-        return _merged(found, k, self.probing.n_tables)
 
 
 def nearest(
@@ -150,9 +169,9 @@ def nearest(
     A query whose buckets hold fewer than ``k`` vectors is asked again, with slots twice as wide.
     """
     index, answers = Index.fit(vectors, queries, k, probing), []
-    queries = index.usable(queries)
+    queries = staged(index.usable(queries))
     while True:
-        found = staged(index.search(queries, k))
+        found = staged(index.search(queries))
         complete = found.where(F.col("rank") == min(k, index.n_vectors - 1)).select("query_id")
         queries = staged(queries.join(complete.toDF("vec_id"), "vec_id", "left_anti"))
         if index.n_vectors <= 1 or queries.isEmpty():
@@ -174,6 +193,24 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding")) if repeats else rows
 
 
+def _first_copies(vectors: DataFrame, n_kept: int) -> tuple[DataFrame, int]:
+    """Each vector under its ``n_kept`` smallest ids, and the number of rows that this spares.
+
+    Only vectors whose fingerprint is more frequent are compared, and tasks reduce them first.
+    """
+    fingerprint = F.xxhash64("embedding")
+    counts = vectors.groupBy(fingerprint.alias("crowded")).count()
+    crowds = staged(counts.where(F.col("count") > n_kept))
+    n_crowded = crowds.agg(F.sum("count")).first()[0]
+    if not n_crowded:
+        return vectors, 0
+    is_crowded = fingerprint == F.col("crowded")
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    placed = vectors.join(crowds, is_crowded, "left_semi").withColumn("place", place)
+    kept = staged(placed.where(F.col("place") <= n_kept).drop("place"))
+    return vectors.join(crowds, is_crowded, "left_anti").union(kept), n_crowded - kept.count()
+
+
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
 
@@ -187,10 +224,12 @@ def _on_equator(queries: np.ndarray) -> np.ndarray:
     return np.pad(queries / np.linalg.norm(queries, axis=1, keepdims=True), ((0, 0), (0, 1)))
 
 
-def _best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, query_id: int, k: int) -> tuple:
+def _best(
+    vectors: np.ndarray, ids: np.ndarray, k: int, query: np.ndarray, own_id: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The places and scores of the best rows. Unlike BLAS, einsum scores equal rows equally."""
     scores = np.einsum("ij,j->i", vectors, query)
-    places = np.flatnonzero(ids != query_id)
+    places = np.arange(len(ids)) if own_id is None else np.flatnonzero(ids != own_id)
     if len(places) > k:
         places = places[scores[places] >= np.partition(scores[places], -k)[-k]]
     places = places[np.lexsort((ids[places], -scores[places]))[:k]]
@@ -204,7 +243,7 @@ def _exact_neighbours(vectors: DataFrame, sample: pa.Table, k: int) -> pa.Table:
     def scan(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             matrix, ids = _matrix(batch["embedding"]), batch["vec_id"].to_numpy()
-            places, scores = zip(*(_best(matrix, ids, *query, k) for query in asking))
+            places, scores = zip(*(_best(matrix, ids, k, *query) for query in asking))
             yield pa.record_batch(
                 {
                     "query": ragged.owners_of(list(map(len, places))),
@@ -312,13 +351,12 @@ class _Slice:
         n_entries = np.searchsorted(self.buckets, probed, side="right") - firsts
         bounds = ragged.offsets_of(n_probed)
         ids, scores = [], []
-        queries = zip(_matrix(visits["embedding"]), visits["vec_id"].to_pylist())
-        for visit, query in enumerate(queries):
+        for visit, query in enumerate(_matrix(visits["embedding"])):
             own = slice(bounds[visit], bounds[visit + 1])
             is_candidate = np.zeros(len(self.ids), bool)
             is_candidate[self.rows[ragged.ranges(firsts[own], n_entries[own])]] = True
             rows = np.flatnonzero(is_candidate)
-            places, best = _best(self.vectors.take(rows, axis=0), self.ids[rows], *query, k)
+            places, best = _best(self.vectors.take(rows, axis=0), self.ids[rows], k, query)
             ids.append(self.ids[rows[places]])
             scores.append(best)
         lengths = list(map(len, ids))
@@ -331,20 +369,17 @@ class _Slice:
         )
 
 
-def _merged(found: DataFrame, k: int, n_tables: int) -> DataFrame:
-    """The best of a query's lists, which have a vector once for each table that found it."""
-    keyed = F.zip_with(
-        "scores", "vec_ids", lambda score, i: F.struct((-score).alias("cost"), i.alias("id"))
-    )
-    best = F.slice(F.sort_array(F.flatten(F.collect_list(keyed))), 1, k * n_tables)
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    """The ``best`` of a query's lists, which have a vector once for each table that found it.
+
+    Each task keeps only its own ``k`` best ranks, so the lists of all slices are never gathered.
+    """
+    rank = F.dense_rank().over(Window.partitionBy("vec_id").orderBy(F.desc("score"), "id"))
     return (
-        found.groupBy("query_id")
-        .agg(F.slice(F.array_distinct(best), 1, k).alias("best"))
-        .select("query_id", F.posexplode("best"))
-        .select(
-            "query_id",
-            (F.col("pos") + 1).alias("rank"),
-            F.col("col.id").alias("vec_id"),
-            (0 - F.col("col.cost")).alias("score"),
-        )
+        found.select("query_id", F.inline(F.arrays_zip("vec_ids", "scores")))
+        .toDF("vec_id", "id", "score")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= k)
+        .groupBy("vec_id")
+        .agg(F.sort_array(F.collect_set(F.struct("rank", "id", "score"))).alias("best"))
     )
