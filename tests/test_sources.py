@@ -1,6 +1,7 @@
 """Files, result tables and topics."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,22 @@ def test_batches_of_other_writers_are_no_repeats(spark, tmp_path):
         batches.read_latest()
 
 
+def test_latest_batches_are_found_without_listing_the_old_ones(spark, tmp_path, monkeypatch):
+    batches = BatchTable(spark, str(tmp_path), "id bigint")
+    numbers = (999, 1000, 999_999, 1_000_000, 1_001_000)
+    for number in numbers:
+        batches.append(spark.range(number, number + 1, 1, 1), Batch(number))
+    with pytest.raises(Exception, match="made up"):
+        batches.append(spark.range(1).where("raise_error('made up') IS NULL"), Batch(2_000_000))
+    assert batches.batches() == list(map(Batch, numbers))
+    assert_same_rows(batches.read(), zip(numbers))
+
+    monkeypatch.setattr(folders, "list_names", Mock(wraps=folders.list_names))
+    assert_same_rows(batches.read_latest(), [[1_001_000]])
+    assert batches.batches(after=Batch(1_000_000)) == [Batch(1_001_000)]
+    assert not any("from-0000" in call.args[1] for call in folders.list_names.call_args_list)
+
+
 def summing_table(spark, path):
     def merge(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
@@ -94,6 +111,19 @@ def test_upserts_survive_folding_and_refuse_a_second_writer(spark, tmp_path):
         sums.upsert(ones(spark, 1), Batch(0, "new checkpoint"))
 
 
+def test_upserts_are_folded_and_streamed_across_shelves(spark, tmp_path):
+    sums, streamed = summing_table(spark, tmp_path / "sums"), []
+    for number in range(998, 1003):
+        sums.upsert(ones(spark, 1), Batch(number))
+
+    changes = topics.stream_folder(spark, sums.changes.path, sums.changes.schema).writeStream
+    changes = changes.foreachBatch(lambda rows, _: streamed.extend(tuples(rows)))
+    changes.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/at").awaitTermination()
+
+    assert_same_rows(sums.read(), [(0, 5)])
+    assert streamed == [(0, 1)] * 5
+
+
 def test_small_upserts_neither_scan_nor_rewrite_a_large_table(spark, tmp_path):
     sums = summing_table(spark, tmp_path)
     sums.upsert(ones(spark, 100_000))

@@ -2,13 +2,14 @@
 
 A batch appears with one rename and is never written again, so a job that is restarted in the middle
 of one neither loses nor repeats rows. Nothing here deletes: superseded batches stay until the
-storage's own retention takes them.
+storage's own retention takes them. Batches lie on shelves of a thousand, so the latest ones are
+found with a few short listings however long a stream has run.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from threadwarden.execution import local_table
 from threadwarden.sources import folders
 
-_PREFIX = "batch-"
-_OWNER = "_owner"
+_PREFIX, _SHELF_PREFIX = "batch-", "from-"
+_SHELF_SIZES = (1_000_000, 1000)
+_WRITERS = "_writers"
 
 
 class Batch(NamedTuple):
@@ -41,15 +43,24 @@ class BatchTable:
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
-    def batches(self) -> list[Batch]:
-        """The complete batches, by number."""
-        names = folders.list_names(self.spark, self.path)
-        parts = (name.split("-", 2) for name in names if name.startswith(_PREFIX))
-        return sorted(Batch(int(number), writer) for _, number, writer in parts)
+    def batches(self, after: Batch | None = None) -> list[Batch]:
+        """The complete batches, or those that follow a given one, by number."""
+        newer = takewhile(lambda batch: not after or batch > after, self._newest_first(self.path))
+        return sorted(newer)
+
+    def latest(self) -> list[Batch]:
+        """The last complete batch, if there is one."""
+        return list(islice(self._newest_first(self.path), 1))
+
+    def writers(self) -> list[str]:
+        """All who have begun a batch here."""
+        return folders.list_names(self.spark, f"{self.path}/{_WRITERS}")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Write the rows as that batch unless it exists. Without one, they are always added."""
-        folder = self.folder_of(batch or Batch(0, uuid.uuid4().hex))
+        batch = batch or Batch(0, uuid.uuid4().hex)
+        folder = self.folder_of(batch)
+        folders.make_folder(self.spark, f"{self.path}/{_WRITERS}/{batch.writer}")
         if folders.exists(self.spark, folder):
             # A stream saves its state only while its batch is read, so a repeat is read too.
             rows.write.format("noop").mode("append").save()
@@ -68,14 +79,24 @@ class BatchTable:
 
     def read_latest(self) -> DataFrame:
         """The rows of the last batch. Numbers of different writers have no order: an error."""
-        batches = self.batches()
-        if len({batch.writer for batch in batches}) > 1:
+        if len(self.writers()) > 1:
             raise ValueError(f"{self.path} holds snapshots of several writers")
-        return self.read(batches[-1:])
+        return self.read(self.latest())
 
     def folder_of(self, batch: Batch) -> str:
-        """Where a batch lies."""
-        return f"{self.path}/{_PREFIX}{batch.number:010d}-{batch.writer}"
+        """Where a batch lies. The first thousand need no shelf."""
+        firsts = (batch.number // size * size for size in _SHELF_SIZES)
+        shelves = "".join(f"{_SHELF_PREFIX}{first:010d}/" for first in firsts if first)
+        return f"{self.path}/{shelves}{_PREFIX}{batch.number:010d}-{batch.writer}"
+
+    def _newest_first(self, folder: str) -> Iterator[Batch]:
+        """A shelf is listed only once all later batches have been taken."""
+        for name in sorted(folders.list_names(self.spark, folder), reverse=True):
+            if name.startswith(_SHELF_PREFIX):
+                yield from self._newest_first(f"{folder}/{name}")
+            elif name.startswith(_PREFIX):
+                _, number, writer = name.split("-", 2)
+                yield Batch(int(number), writer)
 
 
 class UpsertTable:
@@ -109,7 +130,8 @@ class UpsertTable:
         """
         if batch is None:
             batch = Batch(max(chain(*self._live_parts()), default=Batch(-1)).number + 1)
-        self._claim(batch.writer)
+        if others := set(self.changes.writers()) - {batch.writer}:
+            raise ValueError(f"{self._path} belongs to another job or checkpoint: {min(others)}")
         self.changes.append(rows, batch)
         if (batch.number + 1) % self._check_every == 0 and self._is_worth_folding():
             self._copies.append(self.read(), batch)
@@ -120,16 +142,9 @@ class UpsertTable:
         rows = self._copies.read(copy).union(self.changes.read(since))
         return self._merge(rows) if len(copy + since) > 1 else rows
 
-    def _claim(self, writer: str) -> None:
-        owners = folders.list_names(self._spark, f"{self._path}/{_OWNER}")
-        if not owners:
-            folders.make_folder(self._spark, f"{self._path}/{_OWNER}/{writer}")
-        elif owners != [writer]:
-            raise ValueError(f"{self._path} belongs to another job or checkpoint: {owners[0]}")
-
     def _live_parts(self) -> tuple[list[Batch], list[Batch]]:
-        copy = self._copies.batches()[-1:]
-        return copy, [batch for batch in self.changes.batches() if [batch] > copy]
+        copy = self._copies.latest()
+        return copy, self.changes.batches(*copy)
 
     def _is_worth_folding(self) -> bool:
         copy, since = self._live_parts()
