@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import table, tuples
 from tests.llm.corpora import frame
-from threadwarden.llm import queries
+from threadwarden.llm import neighbours, queries
 from threadwarden.llm.hashing import PStableTables, perturbation_sets
 from threadwarden.llm.neighbours import Index, Probing, nearest
 
@@ -64,15 +64,15 @@ def test_unequal_lengths_and_a_vector_in_a_third_of_all_rows(spark):
     assert recall_of(found, vectors, range(-100, 1400, 10), 10) >= 0.9
 
 
-def test_copies_are_answered_exactly_from_their_smallest_ids(spark, medium_dictionaries):
+def test_copies_are_answered_from_their_smallest_ids(spark, medium_dictionaries, monkeypatch):
+    monkeypatch.setattr(neighbours, "_PAIRS_AT_ONCE", 16)
     vectors = {i: [9.0, 9.0] if i % 3 == 0 else [math.cos(i), math.sin(i)] for i in range(300)}
     rows = frame(spark, vectors, VECTORS)
-    copies = rows.where("vec_id % 3 = 0")
 
-    index = Index.fit(rows, copies, 4)
+    index = Index.fit(rows, rows, 4, Probing(recall=1.0, n_sample_queries=300))
 
     assert index.n_vectors == index.vectors.count() == 200 + 5
-    assert recall_of(index.search(index.usable(copies)), vectors, range(0, 300, 3), 4) == 1
+    assert recall_of(index.search(index.usable(rows)), vectors, vectors, 4) == 1
 
 
 def test_a_query_far_from_all_clusters_gets_a_full_list(spark):

@@ -37,6 +37,7 @@ from threadwarden.llm.words import mix
 _MIN_CELLS = 32
 _NARROWEST_SLOT, _WIDENING = 0.25, 1.15
 _QUERIES_AT_ONCE = 128
+_PAIRS_AT_ONCE = 1 << 21
 _FOUND = "query_id long, vec_ids array<long>, scores array<double>"
 
 
@@ -344,19 +345,19 @@ class _Slice:
         buckets, n_buckets = ragged.from_binary(entries["buckets"], np.int64)
         order = np.argsort(buckets)
         self.buckets, self.rows = buckets[order], ragged.owners_of(n_buckets)[order]
+        self.max_entries_of_row = int(n_buckets.max())
+        self.rounding = 4 * self.vectors.shape[1] * np.spacing(np.abs(self.vectors).max())
 
     def answer(self, visits: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        probed, n_probed = ragged.from_binary(visits["buckets"], np.int64)
-        firsts = np.searchsorted(self.buckets, probed)
-        n_entries = np.searchsorted(self.buckets, probed, side="right") - firsts
-        bounds = ragged.offsets_of(n_probed)
-        ids, scores = [], []
-        for visit, query in enumerate(_matrix(visits["embedding"])):
-            own = slice(bounds[visit], bounds[visit + 1])
-            is_candidate = np.zeros(len(self.ids), bool)
-            is_candidate[self.rows[ragged.ranges(firsts[own], n_entries[own])]] = True
-            rows = np.flatnonzero(is_candidate)
-            places, best = _best(self.vectors.take(rows, axis=0), self.ids[rows], k, query)
+        queries, ids, scores = _matrix(visits["embedding"]), [], []
+        for query, (rows, rough) in zip(queries, self._candidates(queries, visits["buckets"])):
+            # Only those within a rounding error of the best need their reproducible score.
+            n_best = k * self.max_entries_of_row
+            if len(rows) > n_best:
+                error = self.rounding * np.abs(query).sum()
+                rows = rows[rough >= np.partition(rough, -n_best)[-n_best] - error]
+            rows = np.unique(rows)
+            places, best = _best(self.vectors[rows], self.ids[rows], k, query)
             ids.append(self.ids[rows[places]])
             scores.append(best)
         lengths = list(map(len, ids))
@@ -368,6 +369,29 @@ class _Slice:
             }
         )
 
+    def _candidates(self, queries: np.ndarray, buckets: pa.BinaryArray) -> Iterator[tuple]:
+        """For each query, the rows in its buckets and their inner products as BLAS rounds them.
+
+        A bucket is multiplied with all its visitors at once, for a bounded number of pairs in all.
+        """
+        probed, n_probed = ragged.from_binary(buckets, np.int64)
+        firsts = np.searchsorted(self.buckets, probed)
+        n_entries = np.searchsorted(self.buckets, probed, side="right") - firsts
+        askers, starts = ragged.owners_of(n_probed), ragged.offsets_of(n_entries)
+        bounds = ragged.offsets_of(n_probed)
+        for first, n_queries in zip(*ragged.runs(starts[bounds[:-1]] // _PAIRS_AT_ONCE)):
+            probes = np.arange(bounds[first], bounds[first + n_queries])
+            rows = self.rows[ragged.ranges(firsts[probes], n_entries[probes])]
+            rough, base = np.empty(len(rows)), starts[probes[0]]
+            probes = probes[n_entries[probes] > 0]
+            probes = probes[np.argsort(firsts[probes])]
+            for alike in np.split(probes, ragged.runs(firsts[probes])[0])[1:]:
+                steps = np.arange(n_entries[alike[0]])
+                bucket = self.vectors[self.rows[firsts[alike[0]] + steps]]
+                rough[starts[alike, None] - base + steps] = queries[askers[alike]] @ bucket.T
+            cuts = starts[bounds[first + 1 : first + n_queries]] - base
+            yield from zip(np.split(rows, cuts), np.split(rough, cuts))
+
 
 def _merged(found: DataFrame, k: int) -> DataFrame:
     """The ``best`` of a query's lists, which have a vector once for each table that found it.
