@@ -1,4 +1,6 @@
-"""The networks' gradients, against finite differences."""
+"""The networks' gradients, against finite differences, and what a training step costs."""
+
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,14 @@ from threadwarden.models.networks import BagOfWords, ConvHead, EncoderWithHead,
 
 VECTORS = [np.random.default_rng(n).normal(size=(n, 3)).tolist() for n in (0, 1, 4, 7)]
 
+
+def framed(n_ids):
+    """A text of that many ids, in frames of 20."""
+    ids = np.random.default_rng(n_ids).integers(4, 40, n_ids).tolist()
+    frames = ([0, *ids[first : first + 18], 2] + [1] * 18 for first in range(0, n_ids or 1, 18))
+    return [own for frame in frames for own in frame[:20]]
+
+
 CASES = {
     "words": (BagOfWords(5), pa.array([[0, 3], [], [4, 3, 1], None])),
     "head": (ConvHead(3), pa.array(VECTORS)),
@@ -19,6 +29,10 @@ CASES = {
         EncoderWithHead(7, 4, frame=4),
         pa.array([[0, 2, 1, 1], [0, 4, 5, 2], [0, 6, 6, 2, 0, 3, 2, 1], [0, 5, 2, 1]]),
     ),
+    "encoder with frames of every fill": (
+        EncoderWithHead(40, 4),
+        pa.array([framed(n) for n in (*range(20), 300)]),
+    ),
 }
 
 
@@ -61,3 +75,20 @@ def test_minibatches_hold_every_row_once(lengths, max_rows, shuffled):
     portions = list(minibatches(np.array(lengths, np.int32), max_rows, chance))
     assert sorted(row for portion in portions for row in portion) == list(range(len(lengths)))
     assert all(0 < len(portion) <= max_rows for portion in portions)
+
+
+def megabytes_of_a_step(network, texts):
+    weights = random_weights(network)
+    network.forward(weights, texts[:1])
+    tracemalloc.start()
+    try:
+        logits, backward = network.forward(weights, texts, np.random.default_rng(0))
+        backward(np.ones_like(logits))
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_an_encoder_step_keeps_only_the_windows_that_matter():
+    texts = pa.array([framed(19 + i % 36) for i in range(128)])
+    assert megabytes_of_a_step(EncoderWithHead(40, 16), texts) < 18

@@ -4,13 +4,13 @@ A network maps named weights and an Arrow list array, one list per text, to logi
 the function that turns the gradient of those logits into a gradient per weight.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from threadwarden.functions.labels import N_LABELS
 from threadwarden.functions.sequences import PAD_ID, TRAINING_LENGTH
@@ -19,6 +19,10 @@ CONV_WIDTHS = (1, 2, 3, 5)
 FILTERS_PER_WIDTH = 32
 DROPOUT = 0.1
 
+_LENGTH_CLASSES_PER_DOUBLING = 4
+_WINDOWS_PER_GROUP = 384
+_SPAN_STEP = 5
+
 
 class SomeRows(NamedTuple):
     """The gradient of a matrix with a row per token: that of the tokens that occur, 0 elsewhere."""
@@ -66,6 +70,12 @@ def sum_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
     return np.stack([np.bincount(groups, column, n_groups) for column in rows.T], axis=1)
 
 
+def put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``matrix[places] = rows``, several times faster because each row is copied as one item."""
+    item = np.dtype((np.void, matrix.shape[1] * matrix.itemsize))
+    matrix.view(item)[:, 0][places] = np.ascontiguousarray(rows, matrix.dtype).view(item)[:, 0]
+
+
 @dataclass(frozen=True)
 class BagOfWords:
     """A linear model of which word ids a text holds."""
@@ -120,36 +130,65 @@ class ConvHead:
         lengths: np.ndarray,
         chance: np.random.Generator | None,
     ) -> Forward:
-        """Score texts whose vectors lie end to end. The gradients include that of ``vectors``."""
-        # Windows of nothing but padding are all alike, so one of them stands for the rest.
-        span = min(lengths.max() + max(self.widths), self.length or np.inf)
-        filled = np.arange(span) >= span - lengths[:, None]
-        padded = np.zeros((len(lengths), span, self.dimensions))
-        padded[filled] = vectors
-        mapped = _apply(weights["input"], padded)
-        windows = [_windows(mapped, width) for width in self.widths]
-        responses = [_apply(weights[f"conv{w}"], seen) for w, seen in zip(self.widths, windows)]
-        peaks = np.hstack([response.max(axis=1) for response in responses])
+        """Score texts whose ``vectors`` lie end to end. They too get a gradient."""
+        size, gap = self.dimensions, max(self.widths)
+        places = np.arange(len(vectors)) + np.repeat(gap * np.arange(1, len(lengths) + 1), lengths)
+        padded = np.zeros((len(vectors) + gap * len(lengths), size))
+        put_rows(padded, places, vectors)
+        # The input layer is linear, so it is applied to the filters instead of to every vector.
+        filters = [_composed(weights["input"], weights[f"conv{w}"]) for w in self.widths]
+        peaks, peak_ends = self._peaks(filters, padded, np.cumsum(lengths + gap) - 1, lengths)
         gates = peaks > 0
         if chance is not None:
-            gates = gates * (chance.random(peaks.shape) >= DROPOUT) / (1 - DROPOUT)
+            gates = (gates & (chance.random(peaks.shape) >= DROPOUT)) * (1 / (1 - DROPOUT))
         features = peaks * gates
 
         def backward(d_logits: np.ndarray) -> Gradients:
-            found, d_mapped = {}, np.zeros_like(mapped)
-            found["output"], d_features = _gradients(weights["output"], features, d_logits)
-            d_peaks = np.hsplit(d_features * gates, len(self.widths))
-            for width, seen, response, d_peak in zip(self.widths, windows, responses, d_peaks):
-                name, d_response = f"conv{width}", np.zeros_like(response)
-                np.put_along_axis(d_response, response.argmax(1)[:, None], d_peak[:, None], 1)
-                found[name], d_seen = _gradients(weights[name], seen, d_response)
-                for offset, part in enumerate(np.split(d_seen, width, axis=2)):
-                    d_mapped[:, offset : offset + part.shape[1]] += part
-            found["input"], d_padded = _gradients(weights["input"], padded, d_mapped)
-            return {**found, "vectors": d_padded[filled]}
+            found, d_padded = {"input": 0.0}, np.zeros_like(padded)
+            found["output"], d_peaks = _gradients(weights["output"], features, d_logits)
+            d_peaks *= gates
+            for width, layer, own in zip(self.widths, filters, _columns_of(filters)):
+                name = f"conv{width}"
+                ends, d_responses = _by_window(peak_ends[:, own], d_peaks[:, own], len(padded))
+                d_filters = _windows(padded, ends, width).T @ d_responses
+                d_input, found[name] = _composed_gradients(
+                    weights["input"], weights[name], d_filters, d_peaks[:, own].sum(0)
+                )
+                found["input"] += d_input
+                for back, part in enumerate(layer[:-1].reshape(width, size, -1)[::-1]):
+                    d_seen = d_responses @ part.T
+                    d_seen += d_padded.take(ends - back, axis=0)
+                    put_rows(d_padded, ends - back, d_seen)
+            return {**found, "vectors": d_padded.take(places, axis=0)}
 
         return _apply(weights["output"], features), backward
 
+    def _peaks(
+        self, filters: list[np.ndarray], padded: np.ndarray, lasts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per text and filter: the largest response, and the end of the first window with it."""
+        columns = _columns_of(filters)
+        peaks = np.empty((len(lengths), columns[-1].stop))
+        peak_ends = np.empty(peaks.shape, np.intp)
+        for texts in _of_like_length(lengths):
+            # Windows of nothing but padding are all alike, so one of them stands for the rest.
+            longest = int(lengths[texts].max())
+            back = np.arange(longest, -1, -1)[:, None]
+            ends = lasts[texts] - np.minimum(back, lengths[texts])
+            seen = _windows(padded, ends.ravel(), max(self.widths))
+            responses = np.empty((*ends.shape, peaks.shape[1]))
+            for width, layer, own in zip(self.widths, filters, columns):
+                part = responses.reshape(len(seen), -1)[:, own]
+                np.matmul(seen[:, -width * self.dimensions :], layer[:-1], out=part)
+                if self.length and longest + width > self.length:
+                    responses[: longest + width - self.length, :, own] = -np.inf
+            peaks[texts] = highest = responses.max(axis=0)
+            steps = back[:, :, None].astype(np.min_scalar_type(longest))
+            furthest = ((responses == highest).view(np.uint8) * steps).max(axis=0)
+            peak_ends[texts] = lasts[texts, None] - np.minimum(furthest, lengths[texts, None])
+        peaks += np.concatenate([layer[-1] for layer in filters])
+        return peaks, peak_ends
+
 
 @dataclass(frozen=True)
 class EncoderWithHead:
@@ -177,35 +216,104 @@ class EncoderWithHead:
         self, weights: Weights, texts: pa.ListArray, chance: np.random.Generator | None = None
     ) -> Forward:
         ids = texts.flatten().to_numpy().reshape(-1, self.frame)
-        active, scale = (ids != PAD_ID)[:, :, None], self.dimensions**-0.5
-        alone = weights["subwords"][ids] + weights["positions"]
-        queries, keys, values = np.split(_apply(weights["attention"], alone), 3, axis=2)
-        shares = softmax(np.where(active.mT, queries @ keys.mT * scale, -np.inf))
-        in_context = (alone + shares @ values) * active
-        logits, head_backward = ConvHead(self.dimensions).read(
-            weights, in_context.reshape(-1, self.dimensions), lengths_of(texts), chance
+        # Attention leaves out the padding that ends a frame, and the head needs just a few zeros.
+        n_used = self.frame - (ids[:, ::-1] != PAD_ID).argmax(axis=1)
+        spans = np.minimum(n_used + -n_used % _SPAN_STEP, self.frame)
+        n_read = np.clip(n_used + max(CONV_WIDTHS) - 1, spans, self.frame)
+        starts = np.concatenate([[0], np.cumsum(n_read)])
+        by_span = np.argsort(spans, kind="stable")
+        ranks, positions = np.nonzero(np.arange(self.frame) < spans[by_span, None])
+        subwords, places = ids[by_span[ranks], positions], starts[by_span[ranks]] + positions
+
+        alone = weights["subwords"].take(subwords, axis=0)
+        alone += weights["positions"].take(positions, axis=0)
+        frames = _Frames(spans)
+        in_context, attention_backward = _attend(
+            weights["attention"], alone, subwords == PAD_ID, frames
         )
+        vectors = np.zeros((starts[-1], self.dimensions))
+        put_rows(vectors, places, in_context)
+        lengths = np.diff(starts[np.cumsum(lengths_of(texts)) // self.frame], prepend=0)
+        logits, head_backward = ConvHead(self.dimensions).read(weights, vectors, lengths, chance)
 
         def backward(d_logits: np.ndarray) -> Gradients:
             found = head_backward(d_logits)
-            d_context = found["vectors"].reshape(alone.shape) * active
-            d_shares = d_context @ values.mT
-            d_scores = shares * (d_shares - (shares * d_shares).sum(2, keepdims=True)) * scale
-            d_parts = np.dstack([d_scores @ keys, d_scores.mT @ queries, shares.mT @ d_context])
-            found["attention"], d_alone = _gradients(weights["attention"], alone, d_parts)
-            d_alone += d_context
-            d_subwords = SomeRows.summed(ids.ravel(), d_alone.reshape(ids.size, -1))
-            return {**found, "positions": d_alone.sum(0), "subwords": d_subwords}
+            found["attention"], d_alone = attention_backward(found["vectors"].take(places, axis=0))
+            found["positions"] = np.zeros_like(weights["positions"])
+            for (block,) in frames.blocks(d_alone):
+                found["positions"][: block.shape[1]] += block.sum(0)
+            return {**found, "subwords": SomeRows.summed(subwords, d_alone)}
 
         return logits, backward
 
 
+class _Frames:
+    """Frames that lie end to end, ordered by their ``spans``."""
+
+    def __init__(self, spans: np.ndarray):
+        self._shapes = [(n, span) for span, n in enumerate(np.bincount(spans).tolist()) if n]
+
+    def blocks(self, *arrays: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """For each span, views of the arrays by frame and position."""
+        stop = 0
+        for n, span in self._shapes:
+            start, stop = stop, stop + n * span
+            yield [array[start:stop].reshape(n, span, *array.shape[1:]) for array in arrays]
+
+
+def _attend(
+    layer: np.ndarray, alone: np.ndarray, is_padding: np.ndarray, frames: _Frames
+) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]:
+    """Each vector plus the values it attends to, and the way back to ``layer`` and ``alone``.
+
+    The layer holds the maps to queries, keys and values side by side. That of the keys is applied
+    to the queries instead, and its biases, which shift all scores of a query alike, drop out.
+    """
+    to_queries, to_keys, to_values = np.hsplit(layer, 3)
+    scale = alone.shape[1] ** -0.5
+    to_probes = to_queries @ to_keys[:-1].T * scale
+    probes, mixed, all_shares = _apply(to_probes, alone), np.empty_like(alone), []
+    for keys, asking, unused, own_mixed in frames.blocks(alone, probes, is_padding, mixed):
+        # With the keys on the first axis, the softmax runs over long contiguous rows.
+        shares = np.empty((keys.shape[1], *unused.shape))
+        np.matmul(keys, asking.mT, out=shares.swapaxes(0, 1))
+        shares[unused.T] = -np.inf
+        shares -= shares.max(0)
+        np.exp(shares, out=shares)
+        shares *= 1 / shares.sum(0)
+        np.matmul(shares.swapaxes(0, 1).mT, keys, out=own_mixed)
+        all_shares.append(shares)
+    in_context = _apply(to_values, mixed)
+    in_context += alone
+    in_context[is_padding] = 0
+
+    def backward(d_alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        d_alone[is_padding] = 0
+        d_to_values, d_mixed = _gradients(to_values, mixed, d_alone)
+        d_probes = np.empty_like(probes)
+        blocks = frames.blocks(alone, probes, d_alone, d_probes, d_mixed)
+        for shares, (keys, asking, d_keys, d_asking, d_own_mixed) in zip(all_shares, blocks):
+            d_scores = np.empty_like(shares)
+            np.matmul(keys, d_own_mixed.mT, out=d_scores.swapaxes(0, 1))
+            d_scores -= (shares * d_scores).sum(0)
+            d_scores *= shares
+            np.matmul(d_scores.swapaxes(0, 1).mT, keys, out=d_asking)
+            d_keys += d_scores.swapaxes(0, 1) @ asking
+            d_keys += shares.swapaxes(0, 1) @ d_own_mixed
+        d_to_probes, d_asked = _gradients(to_probes, alone, d_probes)
+        d_alone += d_asked
+        d_to_keys = np.vstack([d_to_probes.T @ to_queries * scale, np.zeros(alone.shape[1])])
+        return np.hstack([d_to_probes @ to_keys[:-1] * scale, d_to_keys, d_to_values]), d_alone
+
+    return in_context, backward
+
+
 def _random_layer(chance: np.random.Generator, n_inputs: int, n_units: int) -> np.ndarray:
     return chance.uniform(-1, 1, (n_inputs + 1, n_units)) / np.sqrt(n_inputs)
 
 
 def _apply(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    outputs = np.tensordot(inputs, layer[:-1], axes=1)
+    outputs = inputs @ layer[:-1]
     outputs += layer[-1]
     return outputs
 
@@ -214,12 +322,58 @@ def _gradients(
     layer: np.ndarray, inputs: np.ndarray, d_outputs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The gradients of a layer and of its inputs."""
-    d_rows = d_outputs.reshape(-1, layer.shape[1])
-    d_layer = np.vstack([inputs.reshape(len(d_rows), -1).T @ d_rows, d_rows.sum(0)])
-    return d_layer, (d_rows @ layer[:-1].T).reshape(inputs.shape)
+    d_layer = np.vstack([inputs.T @ d_outputs, np.ones(len(inputs)) @ d_outputs])
+    return d_layer, d_outputs @ layer[:-1].T
 
 
-def _windows(vectors: np.ndarray, width: int) -> np.ndarray:
-    """Every ``width`` consecutive vectors of each text, joined."""
-    n_texts, _, size = vectors.shape
-    return sliding_window_view(vectors.reshape(n_texts, -1), width * size, axis=1)[:, ::size]
+def _composed(first: np.ndarray, conv: np.ndarray) -> np.ndarray:
+    """One layer that does what ``conv`` does to a window of vectors that ``first`` has mapped."""
+    parts = first @ conv[:-1].reshape(-1, first.shape[1], conv.shape[1])
+    biases = parts[:, -1:].sum(0) + conv[-1]
+    return np.concatenate([*parts[:, :-1], biases])
+
+
+def _composed_gradients(
+    first: np.ndarray, conv: np.ndarray, d_weights: np.ndarray, d_biases: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients of both layers, from that of their :func:`_composed` layer."""
+    parts = conv[:-1].reshape(-1, first.shape[1], conv.shape[1])
+    d_parts = np.empty((len(parts), len(first), conv.shape[1]))
+    d_parts[:, :-1], d_parts[:, -1] = d_weights.reshape(len(parts), -1, conv.shape[1]), d_biases
+    return (d_parts @ parts.mT).sum(0), np.concatenate([*(first.T @ d_parts), d_biases[None]])
+
+
+def _of_like_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of texts that need little padding, and whose responses fit the processor's cache."""
+    classes = (np.log2(lengths + 8) * _LENGTH_CLASSES_PER_DOUBLING).astype(int)
+    for length_class in np.flatnonzero(np.bincount(classes)):
+        texts = np.flatnonzero(classes == length_class)
+        size = _WINDOWS_PER_GROUP // (lengths[texts[0]] + 1) + 1
+        yield from (texts[first : first + size] for first in range(0, len(texts), size))
+
+
+def _columns_of(layers: list[np.ndarray]) -> list[slice]:
+    """Where the outputs of each layer lie when all stand side by side."""
+    edges = accumulate((layer.shape[1] for layer in layers), initial=0)
+    return [slice(start, stop) for start, stop in pairwise(edges)]
+
+
+def _windows(vectors: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` consecutive vectors up to each of the ``ends``, joined."""
+    places = ends[:, None] + np.arange(1 - width, 1)
+    return vectors.take(places, axis=0).reshape(len(ends), width * vectors.shape[1])
+
+
+def _by_window(
+    peak_ends: np.ndarray, d_peaks: np.ndarray, n_places: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ends of the few windows that have a gradient, and that gradient for each filter."""
+    live, n_filters = np.flatnonzero(d_peaks != 0), d_peaks.shape[1]
+    live_ends = peak_ends.take(live)
+    used, rows = np.zeros(n_places, bool), np.empty(n_places, np.intp)
+    used[live_ends] = True
+    ends = np.flatnonzero(used)
+    rows[ends] = np.arange(len(ends))
+    d_responses = np.zeros(len(ends) * n_filters)
+    d_responses[rows[live_ends] * n_filters + live % n_filters] = d_peaks.take(live)
+    return ends, d_responses.reshape(-1, n_filters)
