@@ -7,14 +7,19 @@ parameter mixing, McDonald, Hall and Mann, 2010). An epoch is as many rounds as
 Shards and rounds follow from the seed and the row ids alone, and are summed in a fixed order. So
 neither the size of the cluster nor a lost task changes the model. The examples never move after
 they are dealt out, and only one copy of the weights leaves the cluster per round.
+
+A round has at most one task per core, which trains its shards one after another and adds them up
+itself. So the tasks of a round, and the weights that they shuffle, do not grow with the shards.
 """
 
 import math
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +32,14 @@ from threadwarden.execution import checkpointed, concurrently
 from threadwarden.functions.arrays import argmax
 from threadwarden.functions.labels import N_LABELS, cross_entropy
 from threadwarden.models.inference import Predictor, check_size, minibatches
-from threadwarden.models.networks import Gradients, Network, SomeRows, Weights, lengths_of, softmax
+from threadwarden.models.networks import (
+    Gradients,
+    Network,
+    SomeRows,
+    Weights,
+    lengths_of,
+    softmax,
+)
 from threadwarden.operators import metrics
 from threadwarden.operators.batching import BATCH_SIZE, EPOCHS, SEED, assign_batches
 from threadwarden.operators.corpus import DEV, TRAIN, split_of
@@ -36,6 +48,7 @@ from threadwarden.sources.folders import scratch_folder
 # Shards of fewer batches would take too few steps in an epoch to learn.
 _MIN_BATCHES_PER_SHARD = 16
 _AVERAGED_PER_KEY = 8192
+_BLOCKS = "block bigint, shard bigint, n_shards bigint, numbers binary"
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.999
 
 
@@ -65,6 +78,14 @@ class Epoch(NamedTuple):
     saved: bool
 
 
+class _Sum(NamedTuple):
+    """The added results of ``n_shards`` consecutive shards, from ``shard`` on."""
+
+    shard: int
+    n_shards: int
+    numbers: np.ndarray
+
+
 def train(
     examples: DataFrame,
     network: Network,
@@ -109,7 +130,7 @@ def train(
 
 
 def _deal_out(examples: DataFrame, schedule: Schedule) -> tuple[list[DataFrame], DataFrame]:
-    """Compute the features once. Returns the rounds, a partition per shard, and the dev rows."""
+    """Compute the features once. Returns the rounds, as packed shards, and the dev rows."""
     spark = examples.sparkSession
     rows = checkpointed(
         split_of(examples, TRAIN, DEV).select("row_id", "split_name", "features", "label_id")
@@ -119,6 +140,7 @@ def _deal_out(examples: DataFrame, schedule: Schedule) -> tuple[list[DataFrame],
         raise ValueError("the train split has no usable rows")
     n_shards = min(math.ceil(n_batches / _MIN_BATCHES_PER_SHARD), schedule.max_shards)
     n_rounds = math.ceil(n_batches / (n_shards * schedule.batches_per_round))
+    n_tasks = min(n_shards, spark.sparkContext.defaultParallelism)
 
     def deal_rounds() -> list[DataFrame]:
         train_rows = split_of(rows, TRAIN)
@@ -136,9 +158,10 @@ def _deal_out(examples: DataFrame, schedule: Schedule) -> tuple[list[DataFrame],
         return [
             checkpointed(
                 dealt.where(F.col("round_no") == round_no)
-                .repartitionById(n_shards, "shard")
-                .sortWithinPartitions("row_id")
+                .repartitionById(n_tasks, F.expr(f"int(shard * {n_tasks} div {n_shards})"))
+                .sortWithinPartitions("shard", "row_id")
                 .select("shard", "features", "label_id")
+                .mapInArrow(_pack, "shard int, examples binary")
             )
             for round_no in range(n_rounds)
         ]
@@ -147,13 +170,34 @@ def _deal_out(examples: DataFrame, schedule: Schedule) -> tuple[list[DataFrame],
     return concurrently(spark, deal_rounds, lambda: checkpointed(dev))
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep examples, which come sorted by shard, in Arrow form: no epoch converts them again."""
+    for batch in batches:
+        runs = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
+        for _, first, n_rows in zip(*runs):
+            examples, packed = batch.slice(first, n_rows), pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, batch.schema) as writer:
+                writer.write_batch(examples)
+            yield pa.record_batch(
+                {"shard": examples["shard"][:1], "examples": [packed.getvalue().to_pybytes()]}
+            )
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The number and the examples of one shard after another."""
+    parts = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["examples"]))
+    for shard_no, own in groupby(parts, itemgetter(0)):
+        readers = (pa.ipc.open_stream(packed.as_buffer()) for _, packed in own)
+        yield shard_no, pa.concat_batches([reader.read_next_batch() for reader in readers])
+
+
 def _run_round(
     shards: DataFrame, weights: Weights, descend: Callable
 ) -> tuple[Weights, np.ndarray]:
     """The averaged weights; and the summed loss, right answers and rows on the way to them."""
     start = shards.sparkSession.sparkContext.broadcast(weights)
     blocks = (
-        shards.mapInArrow(partial(descend, start), "block bigint, shard bigint, numbers binary")
+        shards.mapInArrow(partial(_train_shards, descend, start), _BLOCKS)
         .groupBy("block")
         .applyInArrow(_sum_in_order, "block bigint, numbers binary")
         .toArrow()
@@ -165,8 +209,41 @@ def _run_round(
     return {name: mean.reshape(weights[name].shape) for name, mean in zip(weights, means)}, sums
 
 
+def _train_shards(
+    descend: Callable, start: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's round. Emits the sums of its shards' results, in blocks."""
+    results = (_Sum(no, 1, descend(start.value, no, shard)) for no, shard in _unpack(batches))
+    for shard_no, n_shards, numbers in _add_in_pairs(results):
+        blocks = np.array_split(numbers, math.ceil(len(numbers) / _AVERAGED_PER_KEY))
+        yield pa.record_batch(
+            {
+                "block": range(len(blocks)),
+                "shard": [shard_no] * len(blocks),
+                "n_shards": [n_shards] * len(blocks),
+                "numbers": [block.tobytes() for block in blocks],
+            }
+        )
+
+
+def _add_in_pairs(parts: Iterable[_Sum]) -> list[_Sum]:
+    """Add ordered parts along a fixed tree: shards 0 and 1, 2 and 3, then both sums, and so on.
+
+    Any run of shards can be added ahead of the others without changing a bit of the total.
+    """
+    sums = []
+    for part in parts:
+        while sums and sums[-1][:2] == (part.shard ^ part.n_shards, part.n_shards):
+            left = sums.pop()
+            part = _Sum(left.shard, 2 * left.n_shards, left.numbers + part.numbers)
+        sums.append(part)
+    return sums
+
+
 def _sum_in_order(block: pa.Table) -> pa.Table:
-    total = sum(map(np.frombuffer, block.sort_by("shard")["numbers"].to_pylist()))
+    rows = block.sort_by("shard").to_pylist()
+    parts = (_Sum(row["shard"], row["n_shards"], np.frombuffer(row["numbers"])) for row in rows)
+    total = sum(part.numbers for part in _add_in_pairs(parts))
     return pa.table({"block": block["block"][:1], "numbers": [total.tobytes()]})
 
 
@@ -175,20 +252,16 @@ def _descend(
     schedule: Schedule,
     epoch: int,
     round_no: int,
-    start: Broadcast,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """One shard's round. Emits its weights times its rows and its sums, end to end, in blocks."""
-    batches = list(batches)
-    if not batches:
-        return
-    shard = pa.concat_batches(batches)
-    shard_no = shard["shard"][0].as_py()
+    start: Weights,
+    shard_no: int,
+    shard: pa.RecordBatch,
+) -> np.ndarray:
+    """One shard's round. Gives its weights times its rows and its sums, end to end."""
     texts, labels = shard["features"], shard["label_id"].to_numpy()
     chance = np.random.default_rng([schedule.seed, epoch, round_no, shard_no])
     # Later rounds of an epoch take shorter steps, so that a long one ends near a minimum.
     rate = schedule.learning_rate / math.sqrt(round_no + 1)
-    optimizer = _Adam(start.value, rate, schedule.epsilon)
+    optimizer = _Adam(start, rate, schedule.epsilon)
     portions = list(minibatches(lengths_of(texts), schedule.batch_size, chance))
     chance.shuffle(portions)
     sums = np.zeros(3)
@@ -198,15 +271,7 @@ def _descend(
         optimizer.step(backward((chances - truth) / schedule.batch_size))
         losses = -np.log(np.maximum(chances[truth], np.finfo(float).tiny))
         sums += losses.sum(), (logits.argmax(axis=1) == labels[rows]).sum(), len(rows)
-    numbers = np.concatenate([*(w.ravel() * len(shard) for w in optimizer.weights.values()), sums])
-    blocks = np.array_split(numbers, math.ceil(len(numbers) / _AVERAGED_PER_KEY))
-    yield pa.record_batch(
-        {
-            "block": range(len(blocks)),
-            "shard": [shard_no] * len(blocks),
-            "numbers": [block.tobytes() for block in blocks],
-        }
-    )
+    return np.concatenate([*(w.ravel() * len(shard) for w in optimizer.weights.values()), sums])
 
 
 class _Adam:
