@@ -92,3 +92,12 @@ def megabytes_of_a_step(network, texts):
 def test_an_encoder_step_keeps_only_the_windows_that_matter():
     texts = pa.array([framed(19 + i % 36) for i in range(128)])
     assert megabytes_of_a_step(EncoderWithHead(40, 16), texts) < 18
+
+
+def test_a_head_step_spends_nothing_on_padding_or_on_fixed_vectors():
+    network = ConvHead(16, length=80)
+    texts = pa.array([[[1.0] * 16] * n for n in [31] + [2] * 127])
+    weights = random_weights(network)
+    logits, backward = network.forward(weights, texts)
+    assert backward(logits).keys() == weights.keys()
+    assert megabytes_of_a_step(network, texts) < 4

@@ -121,7 +121,7 @@ class ConvHead:
         self, weights: Weights, texts: pa.ListArray, chance: np.random.Generator | None = None
     ) -> Forward:
         vectors = texts.flatten().flatten().to_numpy().reshape(-1, self.dimensions)
-        return self.read(weights, vectors, lengths_of(texts), chance)
+        return self.read(weights, vectors, lengths_of(texts), chance, frozen=True)
 
     def read(
         self,
@@ -129,8 +129,9 @@ class ConvHead:
         vectors: np.ndarray,
         lengths: np.ndarray,
         chance: np.random.Generator | None,
+        frozen: bool = False,
     ) -> Forward:
-        """Score texts whose ``vectors`` lie end to end. They too get a gradient."""
+        """Score texts whose ``vectors`` lie end to end. Unless ``frozen``, they get a gradient."""
         size, gap = self.dimensions, max(self.widths)
         places = np.arange(len(vectors)) + np.repeat(gap * np.arange(1, len(lengths) + 1), lengths)
         padded = np.zeros((len(vectors) + gap * len(lengths), size))
@@ -144,7 +145,7 @@ class ConvHead:
         features = peaks * gates
 
         def backward(d_logits: np.ndarray) -> Gradients:
-            found, d_padded = {"input": 0.0}, np.zeros_like(padded)
+            found, d_padded = {"input": 0.0}, None if frozen else np.zeros_like(padded)
             found["output"], d_peaks = _gradients(weights["output"], features, d_logits)
             d_peaks *= gates
             for width, layer, own in zip(self.widths, filters, _columns_of(filters)):
@@ -155,11 +156,12 @@ class ConvHead:
                     weights["input"], weights[name], d_filters, d_peaks[:, own].sum(0)
                 )
                 found["input"] += d_input
-                for back, part in enumerate(layer[:-1].reshape(width, size, -1)[::-1]):
-                    d_seen = d_responses @ part.T
-                    d_seen += d_padded.take(ends - back, axis=0)
-                    put_rows(d_padded, ends - back, d_seen)
-            return {**found, "vectors": d_padded.take(places, axis=0)}
+                if not frozen:
+                    for back, part in enumerate(layer[:-1].reshape(width, size, -1)[::-1]):
+                        d_seen = d_responses @ part.T
+                        d_seen += d_padded.take(ends - back, axis=0)
+                        put_rows(d_padded, ends - back, d_seen)
+            return found if frozen else {**found, "vectors": d_padded.take(places, axis=0)}
 
         return _apply(weights["output"], features), backward
 
