@@ -4,6 +4,7 @@ import pytest
 from pyspark import SparkContext
 
 from threadwarden.models import serving, training
+from threadwarden.models.classifier import Words, train_classifier
 from threadwarden.models.training import Schedule
 from threadwarden.sources.tables import read_table
 
@@ -41,3 +42,16 @@ def test_a_round_reads_packed_shards_in_a_task_per_core(
     vectors = read_table(spark, odd_dir, "token_vectors")
     serving.train_conv_head(corpus, vectors, str(tmp_path), SCHEDULE)
     assert rounds == [(3, 13)]
+
+
+def test_a_task_adds_up_its_shards_before_the_shuffle(corpus, tmp_path, monkeypatch):
+    sum_in_order = training._sum_in_order
+
+    def checked(block):
+        if block["shard"].sort().to_pylist() != [0, 8, 12]:
+            raise AssertionError("13 shards should arrive as sums of 8, 4 and 1")
+        return sum_in_order(block)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(training, "_sum_in_order", checked)
+    train_classifier(corpus, "free_text", str(tmp_path), Words(), SCHEDULE)

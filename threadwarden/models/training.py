@@ -38,6 +38,7 @@ from threadwarden.models.networks import (
     SomeRows,
     Weights,
     lengths_of,
+    put_rows,
     softmax,
 )
 from threadwarden.operators import metrics
@@ -288,14 +289,26 @@ class _Adam:
 
     def step(self, gradients: Gradients) -> None:
         self._n_steps += 1
-        rate = self._rate / (1 - _MOMENTUM**self._n_steps)
         for name, (mean, square) in self._moments.items():
-            gradient = gradients[name]
-            rows, gradient = gradient if isinstance(gradient, SomeRows) else (..., gradient)
-            mean[rows] = _MOMENTUM * mean[rows] + (1 - _MOMENTUM) * gradient
-            square[rows] = _SCALE_MEMORY * square[rows] + (1 - _SCALE_MEMORY) * gradient**2
-            scale = np.sqrt(square[rows] / (1 - _SCALE_MEMORY**self._n_steps)) + self._epsilon
-            self.weights[name][rows] -= rate * mean[rows] / scale
+            state, gradient = (self.weights[name], mean, square), gradients[name]
+            if isinstance(gradient, SomeRows):
+                touched = [matrix.take(gradient.ids, axis=0) for matrix in state]
+                self._move(*touched, gradient.values)
+                for matrix, rows in zip(state, touched):
+                    put_rows(matrix, gradient.ids, rows)
+            else:
+                self._move(*state, gradient)
+
+    def _move(
+        self, weight: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray
+    ) -> None:
+        mean *= _MOMENTUM
+        mean += (1 - _MOMENTUM) * gradient
+        square *= _SCALE_MEMORY
+        square += (1 - _SCALE_MEMORY) * gradient**2
+        warmth = math.sqrt(1 - _SCALE_MEMORY**self._n_steps)
+        rate = self._rate * warmth / (1 - _MOMENTUM**self._n_steps)
+        weight -= rate * mean / (np.sqrt(square) + self._epsilon * warmth)
 
 
 def _evaluator(dev: DataFrame, network: Network, labels: Sequence[int]) -> Callable[[Weights], Row]:
