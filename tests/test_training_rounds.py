@@ -1,11 +1,15 @@
 """How the shards of a round are dealt to tasks, and that the model does not depend on it."""
 
+import numpy as np
 import pytest
 from pyspark import SparkContext
 
+from threadwarden.jobs.training import classifier_for_serving
 from threadwarden.models import serving, training
-from threadwarden.models.classifier import Words, train_classifier
+from threadwarden.models.classifier import WEIGHTS, Words, train_classifier
+from threadwarden.models.inference import weights_from
 from threadwarden.models.training import Schedule
+from threadwarden.operators.cleaning import Cleaner
 from threadwarden.sources.tables import read_table
 
 SCHEDULE = Schedule(0.05, batch_size=2, epochs=1, max_shards=13)
@@ -55,3 +59,17 @@ def test_a_task_adds_up_its_shards_before_the_shuffle(corpus, tmp_path, monkeypa
     monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     monkeypatch.setattr(training, "_sum_in_order", checked)
     train_classifier(corpus, "free_text", str(tmp_path), Words(), SCHEDULE)
+
+
+def test_the_served_classifier_is_the_same_for_any_number_of_tasks(
+    spark, corpus, odd_dir, tmp_path, monkeypatch, rounds
+):
+    cleaner, models = Cleaner.load(spark, odd_dir), []
+    monkeypatch.setattr(Words, "schedule", SCHEDULE)
+    for cores in (2, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        classifier_for_serving(corpus, cleaner, f"{tmp_path}/{cores}", Words())
+        models.append(weights_from(read_table(spark, f"{tmp_path}/{cores}", WEIGHTS)))
+
+    assert [n_tasks for n_tasks, _ in rounds] == [2, 5]
+    assert all(np.array_equal(models[1][name], weight) for name, weight in models[0].items())
