@@ -258,3 +258,20 @@ def test_word_vectors_form_a_vocabulary(spark, odd_dir):
     assert tuple(row["token"] for row in rows[:4]) == MARKERS
     vectors = np.array([row["embedding"] for row in rows])
     assert vectors.shape[1] == 16 and np.isfinite(vectors).all()
+
+
+@pytest.mark.parametrize("window", [1, 2, 3])
+def test_neighbours_are_counted_exactly_and_stored_once_per_pair(spark, window):
+    texts = ["a b a a c", "b a", "alone", "c <s> d", "a a", "", None]
+    expected = Counter({("alone", "alone"): 2})
+    for text in filter(None, texts):
+        words = [word for word in text.split() if word not in MARKERS]
+        for i, word in enumerate(words):
+            for other in words[i + 1 : i + 1 + window]:
+                expected.update([(word, other), (other, word)])
+
+    rows = local_table(spark, zip(texts), "text string")
+    counts = cooccurrence.neighbour_counts(rows, "text", window)
+
+    assert_same_rows(counts, [(*pair, n) for pair, n in expected.items()])
+    assert spark.read.parquet(*counts.inputFiles()).count() == len(set(map(frozenset, expected)))

@@ -50,24 +50,24 @@ def neighbour_counts(rows: DataFrame, column: str, window: int) -> DataFrame:
     """How often (``n``) each ``token`` has each ``neighbour`` within ``window`` words.
 
     A word that stands alone is its own neighbour, so that it too gets a profile.
+    Meetings are mutual: each is counted once, and only the totals are turned both ways.
     """
-    words = F.col("words")
-
-    def pairs_at(word: Column, i: Column) -> Column:
-        following = [F.get(words, i + ahead) for ahead in range(1, window + 1)]
-        following[0] = F.when(F.size(words) == 1, word).otherwise(following[0])
-        return F.array(*(F.struct(word.alias("left"), other.alias("right")) for other in following))
-
-    in_order = (
+    words, n_words = F.col("words"), F.size("words")
+    following = [f"ahead_{ahead}" for ahead in range(1, window + 1)]
+    shifted = (F.slice(words, i, n_words).alias(name) for i, name in enumerate(following, start=2))
+    meetings = staged(
         rows.select(F.filter(text.words(F.col(column)), lambda w: ~w.isin(*MARKERS)).alias("words"))
-        .select(F.inline(F.flatten(F.transform(words, pairs_at))))
-        .where("right IS NOT NULL")
-    )
-    return staged(
-        in_order.selectExpr("stack(2, left, right, right, left) AS (token, neighbour)")
-        .groupBy("token", "neighbour")
+        .select(F.when(n_words == 1, F.concat(words, words)).otherwise(words).alias("words"))
+        .select(F.inline(F.arrays_zip(words, *shifted)).alias("word", *following))
+        .select("word", F.stack(F.lit(window), *following).alias("other"))
+        .where("other IS NOT NULL")
+        .groupBy(F.least("word", "other").alias("low"), F.greatest("word", "other").alias("high"))
         .agg(F.count("*").alias("n"))
     )
+    return meetings.selectExpr(
+        "stack(2, low, high, if(low = high, 2 * n, n), high, low, if(low = high, 0L, n))"
+        " AS (token, neighbour, n)"
+    ).where("n > 0")
 
 
 def _profiles(pairs: DataFrame, width: int) -> DataFrame:
