@@ -1,5 +1,6 @@
 """How work is laid out on the cluster: lineage cuts, size checks and parallelism."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -37,6 +38,7 @@ _DEFAULT_LIMITS = {
 }
 _FIRST_TRY_ROWS = 8192
 _N_SALTS = 1024
+_MAX_UNEVEN_WAVES = 4
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
@@ -157,6 +159,17 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return rows if n_splits > cores else rows.repartition(cores)
 
 
+def balanced(rows: DataFrame) -> DataFrame:
+    """Like :func:`spread`, for work that costs many times more than a shuffle of its rows.
+
+    A scan with a few more splits than cores still leaves cores idle, in its empty splits and in its
+    last wave of tasks. So a scan of a few waves is dealt out to whole waves of equal tasks.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_waves = max(1, math.ceil(rows.rdd.getNumPartitions() / cores))
+    return rows if n_waves > _MAX_UNEVEN_WAVES else rows.repartition(n_waves * cores)
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value, which is then computed exactly once per row.
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadwarden.execution import cached, checkpointed, concurrently, spread
+from threadwarden.execution import balanced, cached, checkpointed, concurrently, spread
 from threadwarden.functions.labels import label_name
 from threadwarden.models.classifier import TextClassifier
 from threadwarden.models.serving import ServingModel
@@ -61,7 +61,7 @@ def publish_scored_pages(
     A message's key is ``<page_id>:<item_index>``, so that a consumer can recognise a repeat.
     """
     spark = landed.sparkSession
-    parsed = pages.parse_pages(spread(landed)).select("page_id", "status", "comments", "body")
+    parsed = pages.parse_pages(balanced(landed)).select("page_id", "status", "comments", "body")
     with cached(parsed):
         comments = pages.flatten_comments(parsed).where("comment_text IS NOT NULL")
         scored = scorer.score(comments).withColumnsRenamed(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadwarden.execution import checkpointed, concurrently, spread
+from threadwarden.execution import balanced, checkpointed, concurrently, spread
 from threadwarden.functions.labels import per_label
 from threadwarden.jobs.scoring import Scorer
 from threadwarden.models import cooccurrence, expansion, serving
@@ -42,6 +42,7 @@ def retrain_and_score(
     The model goes to ``<folder>/model`` and the labelled archive to ``<folder>/archive``. Returns
     the test rows and the archive's current comments, each with ``clean_text`` and ``predicted``.
     """
+    cleaner = cleaner.vectorized()
     rows = _cleaned(corpus, cleaner)
     train_classifier(rows, "clean_text", f"{folder}/model", design)
     model = TextClassifier.load(corpus.sparkSession, f"{folder}/model")
@@ -60,6 +61,7 @@ def build_serving_model(
 
     Returns a scorer with the model as it was saved in the new folder.
     """
+    cleaner = cleaner.vectorized()
     rows = _cleaned_for_serving(corpus, cleaner)
     texts = cleaner.clean(versions.current_texts(archive), "comment_text")
     vectors = cooccurrence.train_word_vectors(texts, "clean_text")
@@ -71,6 +73,7 @@ def classifier_for_serving(
     corpus: DataFrame, cleaner: Cleaner, folder: str, design: Design
 ) -> Scorer:
     """A scorer with the folder's classifier, which is trained unless a run has finished there."""
+    cleaner = cleaner.vectorized()
     if not Journal(corpus.sparkSession, folder, WEIGHTS).is_finished():
         train_classifier(_cleaned_for_serving(corpus, cleaner), "clean_text", folder, design)
     return Scorer(cleaner, TextClassifier.load(corpus.sparkSession, folder))
@@ -78,7 +81,7 @@ def classifier_for_serving(
 
 def evaluate_scorer(corpus: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
     """Score the test split as in serving, and save a ``test_report`` and ``test_confusion``."""
-    scored = checkpointed(scorer.score(spread(split_of(usable_rows(corpus), TEST)), "free_text"))
+    scored = checkpointed(scorer.score(balanced(split_of(usable_rows(corpus), TEST)), "free_text"))
     reports = _test_reports(scored.withColumnRenamed("label", "predicted"))
     write_tables(folder, replace=True, **reports)
     return scored
@@ -103,7 +106,7 @@ def train_and_apply_expansions(sheets: DataFrame, folder: str) -> DataFrame:
 
 
 def _cleaned(corpus: DataFrame, cleaner: Cleaner) -> DataFrame:
-    return checkpointed(cleaner.clean(spread(usable_rows(corpus)), "free_text").drop("free_text"))
+    return checkpointed(cleaner.clean(balanced(usable_rows(corpus)), "free_text").drop("free_text"))
 
 
 def _cleaned_for_serving(corpus: DataFrame, cleaner: Cleaner) -> DataFrame:

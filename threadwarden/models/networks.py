@@ -91,8 +91,12 @@ class BagOfWords:
     ) -> Forward:
         ids = texts.flatten().to_numpy()
         owners = np.repeat(np.arange(len(texts)), lengths_of(texts))
-        logits = sum_by(owners, weights["words"][ids], len(texts)) + weights["bias"]
-        return logits, lambda d: {"words": SomeRows.summed(ids, d[owners]), "bias": d.sum(0)}
+        logits = sum_by(owners, weights["words"].take(ids, axis=0), len(texts)) + weights["bias"]
+
+        def backward(d: np.ndarray) -> Gradients:
+            return {"words": SomeRows.summed(ids, d.take(owners, axis=0)), "bias": d.sum(0)}
+
+        return logits, backward
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Find abbreviations that have several meanings and choose one from the context."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +9,9 @@ from threadwarden.functions import spans
 from threadwarden.functions.arrays import argmax, bind, constant
 from threadwarden.operators import examples
 from threadwarden.operators.encoding import LabelCodes
-from threadwarden.operators.lookup import Getter, Lookup, lookup_from
-from threadwarden.operators.tfidf import Tfidf
+from threadwarden.operators.lookup import Getter, InlineLookup, Lookup, lookup_from
+from threadwarden.operators.meaning_scores import MeaningMatrix
+from threadwarden.operators.tfidf import Tfidf, terms_of
 from threadwarden.sources.tables import has_table, read_table
 
 AMBIGUOUS = "ambiguous"
@@ -76,6 +78,12 @@ class ExpansionModel:
         )
         return cls(context, meanings, weights)
 
+    def vectorized(self) -> "ExpansionModel":
+        """The same model, which does its arithmetic in NumPy if its weights are a small table."""
+        if self._meanings and isinstance(self._weights, InlineLookup):
+            return _VectorizedModel(self._context, self._meanings, self._weights)
+        return self
+
     def predict(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Give each span in the array ``name`` its best meaning, ``origin``, and that ``score``.
 
@@ -83,7 +91,6 @@ class ExpansionModel:
         at all if it has none.
         """
         found, terms = F.col(name), F.col("_terms")
-        seen = F.when(F.size(found) > 0, F.substring(column, 1, POSITIONS))
         meanings = constant(self._meanings, "array<string>")
 
         def term_key(term: Column) -> Column:
@@ -114,7 +121,7 @@ class ExpansionModel:
             F.transform(terms, term_key),
             F.flatten(F.transform(found, _span_keys)),
         )
-        rows = rows.withColumn("_terms", self._context.weights(seen))
+        rows = rows.withColumn("_terms", self._context.weights(_seen(column, found)))
         rows = self._weights.with_column(rows, name, keys, chosen).drop("_terms")
         return with_column_once(rows, name, found)
 
@@ -128,6 +135,33 @@ class ExpansionModel:
         )
 
 
+class _VectorizedModel(ExpansionModel):
+    """Spark finds the terms and the spans' features, and an Arrow function weighs them."""
+
+    def predict(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        weights, found = self._weights.mapping, F.col(name)
+        matrix = MeaningMatrix(self._meanings, weights, BIAS, self._context.terms, "term:")
+
+        @F.arrow_udf("array<struct<origin string, score double>>")
+        def best_meanings(terms: pa.Array, span_keys: pa.Array) -> pa.Array:
+            return matrix.best(terms, span_keys)
+
+        def chosen(span: Column, best: Column) -> Column:
+            fields = (span[field].alias(field) for field in _SPAN_FIELDS)
+            return F.struct(*fields, best.origin.alias("origin"), best.score.alias("score"))
+
+        seen = _seen(column, found)
+        rows = with_column_once(rows, "_keys", F.transform(found, _span_keys))
+        rows = rows.withColumn("_best", best_meanings(terms_of(seen), "_keys"))
+        scored = F.when(seen.isNotNull(), F.zip_with(found, "_best", chosen))
+        return with_column_once(rows, name, scored).drop("_keys", "_best")
+
+
+def _seen(column: str, found: Column) -> Column:
+    """The part of a text that the model reads, or null if the text has no span."""
+    return F.when(F.size(found) > 0, F.substring(column, 1, POSITIONS))
+
+
 def _by_feature(weights: DataFrame) -> tuple[list[str], Lookup]:
     """The sorted meanings, and for each feature its weights in that order."""
     distinct = fetch_at_most(weights.select("origin").distinct(), MAX_MEANINGS, "meanings")

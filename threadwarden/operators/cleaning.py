@@ -1,7 +1,7 @@
 """The sixteen-step chain that turns a raw comment into the text a model reads."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -75,6 +75,13 @@ class Cleaner:
             )
         )
 
+    def vectorized(self) -> "Cleaner":
+        """The same chain for long jobs that run Python anyway: NumPy scores the abbreviations.
+
+        It gives the same texts in less time, at the price of one more Python worker per core.
+        """
+        return replace(self, expansions=self.expansions.vectorized())
+
     def steps(self) -> list[Step]:
         """The chain.
 

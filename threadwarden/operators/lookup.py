@@ -72,13 +72,13 @@ class InlineLookup:
     """A small table as a constant in the plan."""
 
     def __init__(self, mapping: Mapping[str, object], value_type: str):
-        self._keys = list(mapping)
+        self.mapping = mapping
         self._maps = constant_map(mapping, value_type)
 
     @cached_property
     def key_pattern(self) -> str | None:
         # Spark compares a pattern with its compiled copy on every row, so long ones do not pay.
-        return any_of(self._keys) if sum(map(len, self._keys)) <= _MAX_PATTERN_CHARS else None
+        return any_of(self.mapping) if sum(map(len, self.mapping)) <= _MAX_PATTERN_CHARS else None
 
     def with_column(
         self, rows: DataFrame, name: str, keys: Column, value: Callable[[Getter], Column]
